@@ -1,0 +1,99 @@
+"""The table behind a stream's result: a row per key, updated once by each batch."""
+
+from collections.abc import Callable, Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructType
+
+from deedflow.operators.keys import latest_per_key
+from deedflow.schemas import require_schema, schema_of, types_of
+from deedflow.session import small_frame
+from deedflow.sources.commits import Commits
+
+_MERGED_AT_ONCE = 8
+
+
+class UpsertTable:
+    """A keyed Parquet table to which a batch writes only the rows that it changes.
+
+    Of a key's rows, the one with the greatest ``newest_by`` counts, by default that of the latest
+    batch. Every 8th batch also merges the changes of the last 8, every 64th those of the last 64,
+    and so on. Reads thus open few folders, and no batch but these rewrites stored rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        key: Sequence[str],
+        newest_by: str = "_batch",
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.key = list(key)
+        self._newest_by = newest_by
+        self._commits = Commits(spark, location)
+        self._stored = schema_of(**types_of(schema), _batch=LongType(), _deleted=BooleanType())
+
+    def batches(self) -> int:
+        """How many batches have been stored."""
+        return self._commits.count()
+
+    def upsert(self, batch_id: int, rows: DataFrame, deleted: Column | bool = False) -> None:
+        """Store a batch's rows, one per key; those that are ``deleted`` remove their key.
+
+        Every batch must call this. A batch that is run again after a stop changes nothing.
+        """
+        changes = rows.select(
+            *self.schema.names,
+            F.lit(batch_id).cast("bigint").alias("_batch"),
+            F.lit(deleted).alias("_deleted"),
+        )
+        require_schema(changes.schema, self._stored, self._commits.location)
+        first_batch = _first_batch_in(batch_id)
+        if first_batch < batch_id:
+            changes = self._newest(changes.union(self._changes(first_batch, batch_id)))
+        self._commits.commit(batch_id, changes)
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows as they are now, or as they were before the given batch.
+
+        ``narrow`` discards stored rows before they are shuffled. If it keeps a row of some key, it
+        must keep that key's newer rows as well.
+        """
+        changes = self._changes(0, self.batches() if before is None else before)
+        newest = self._newest(changes if narrow is None else narrow(changes))
+        return newest.where(~F.col("_deleted")).select(self.schema.names)
+
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows that these keys had before the given batch."""
+        wanted = keys.select(self.key).distinct()
+        return self.read(before, lambda stored: stored.join(wanted, self.key, "left_semi"))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest_per_key(changes, self.key, self._newest_by)
+
+    def _changes(self, first_batch: int, before: int) -> DataFrame:
+        folders = [self._commits.folder(number) for number in _covering(first_batch, before)]
+        if not folders:
+            return small_frame(self.spark, [], self._stored)
+        return self.spark.read.schema(self._stored).parquet(*folders)
+
+
+def _first_batch_in(commit: int) -> int:
+    """The earliest batch whose changes a commit holds; the latest is that of its own number."""
+    span = 1
+    while (commit + 1) % (span * _MERGED_AT_ONCE) == 0:
+        span *= _MERGED_AT_ONCE
+    return commit + 1 - span
+
+
+def _covering(first_batch: int, before: int) -> Iterator[int]:
+    """The fewest commits that together hold the changes of these batches."""
+    while before > first_batch:
+        yield before - 1
+        before = _first_batch_in(before - 1)
