@@ -1,0 +1,17 @@
+"""Plain SQL statements of what the queries return, for checking them against another engine.
+
+A query's definition lies beside its module, in a ``.sql`` file of the query's name. It is written
+for DuckDB, over views that have the tables' names, and may use the terms in ``shared_terms.sql``.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def sql_definition(query: Callable) -> str | None:
+    """The query's definition as one statement; None if its result cannot be stated in SQL."""
+    definition = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    if not definition.is_file():
+        return None
+    terms = (files(__package__) / "shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}\nSELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
