@@ -1,0 +1,81 @@
+"""Expected prices for waiting houses, learned from the loaded ones, to check the stated prices."""
+
+import logging
+
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deedflow.functions.gaps import all_of
+from deedflow.models.linear import Predictions, fit_weighted, linear_term, with_error
+from deedflow.register.houses import (
+    building_year,
+    house_rules,
+    is_complete_house,
+    with_loaded_flag,
+)
+from deedflow.sources import files
+from deedflow.sources.folder import read_tables
+from deedflow.sources.scratch import scratch_path, stage
+
+log = logging.getLogger(__name__)
+
+FEATURES = ("area", "floor", "parking_lot_owned", "year", "is_plot_owned", "is_single_unit")
+
+# Too small to move the fit, but it keeps the equations solvable when features are collinear.
+_RIDGE = 1e-6
+
+
+def usable_houses(houses: DataFrame) -> DataFrame:
+    """The complete houses whose numeric features are in range, with ``is_plausible`` for a price
+    that keeps its rule. Other prices are defects, and are neither learned nor counted as errors.
+    """
+    rules = house_rules()
+    in_range = all_of(rules[name].holds for name in ("area", "floor", "parking_lot_owned", "year"))
+    return (
+        houses.where(is_complete_house() & in_range)
+        .withColumn("year", building_year())
+        .select("id", "house_price", *FEATURES, rules["house_price"].holds.alias("is_plausible"))
+    )
+
+
+def train_price_model(usable: DataFrame) -> LinearRegressionModel | None:
+    """A least-squares fit to the plausible prices of ``usable_houses``; None if there are none.
+
+    Houses with equal features enter as one weighted row, which gives the same coefficients.
+    """
+    kinds = usable.where("is_plausible").groupBy(*FEATURES)
+    examples = kinds.agg(F.avg("house_price").alias("label"), F.count("*").alias("weight"))
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE)
+    return fit_weighted(regression, examples, FEATURES)
+
+
+def expect_prices(usable: DataFrame, model: LinearRegressionModel | None) -> Predictions:
+    """An ``expected_price`` for each of ``usable_houses``, and the error on the plausible ones."""
+    priced = usable.withColumn("expected_price", linear_term(model, FEATURES))
+    miss = F.when(F.col("is_plausible"), F.col("expected_price") - F.col("house_price"))
+    return with_error(priced, miss, "id", "house_price", "expected_price")
+
+
+def price_waiting_houses(houses: DataFrame, target: DataFrame, model_path: str) -> Predictions:
+    """Price the houses that are not in the target, by the model stored at ``model_path``.
+
+    If there is none yet, one is first trained on the houses that are in the target, and stored.
+    """
+    flagged = with_loaded_flag(usable_houses(houses), target)
+    if files.exists(houses.sparkSession, model_path):
+        model = LinearRegressionModel.load(model_path)
+    else:
+        flagged = stage(flagged, "price-features")
+        model = train_price_model(flagged.where("is_loaded"))
+        if model is not None:
+            model.save(model_path)
+    predictions = expect_prices(flagged.where(~F.col("is_loaded")), model)
+    log.info("root mean squared error of expected prices: %s", predictions.root_mean_squared_error)
+    return predictions
+
+
+def price_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and store a new model, and ``price_waiting_houses`` of the folder with it."""
+    houses, target = read_tables(spark, folder, "houses", "loaded_houses")
+    return price_waiting_houses(houses, target, scratch_path(spark, "price-model")).rows
