@@ -1,0 +1,85 @@
+"""Watching the feed as it arrives: dropping what is sent twice, and counting what is defective."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, TimestampNTZType
+
+from deedflow.functions.times import floor_time
+from deedflow.register.houses import is_complete_house
+from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
+from deedflow.sources.folder import read_table
+from deedflow.sources.scratch import scratch_path
+from deedflow.sources.upserts import UpsertTable
+from deedflow.streaming.job import StreamJob
+
+MONITORING_INTERVAL_SECONDS = 15
+
+FEED_COUNTS = schema_of(
+    window_start=TimestampNTZType(),
+    **dict.fromkeys(("source_rows", "no_owner_rows", "rejected_rows", "total_rows"), LongType()),
+)
+
+
+class FirstArrivals(StreamJob):
+    """Passes each waiting house on once, however long after the original a resend arrives."""
+
+    def writer(self, batches: DataFrame) -> DataStreamWriter:
+        # A stream shuffles all copies of a key to one task. Dropping them per input split first
+        # spreads a flood of resends as widely as it arrived.
+        thinned = batches.withColumn("split", F.spark_partition_id()).dropDuplicates(
+            [*BATCH_KEY, "split"]
+        )
+        first_arrivals = thinned.drop("split").dropDuplicates(BATCH_KEY)
+        return first_arrivals.writeStream.format("parquet").option("path", self._output)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(HOUSE_BATCHES).parquet(self._output)
+
+    @property
+    def _output(self) -> str:
+        return f"{self.location}/houses"
+
+
+class FeedHealth(StreamJob):
+    """Counts arriving and defective houses per monitoring interval of their creation time.
+
+    A late house counts in its own interval, and houses without a time share a null interval.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.counts = UpsertTable(spark, f"{location}/counts", FEED_COUNTS, ["window_start"])
+
+    def writer(self, houses: DataFrame) -> DataStreamWriter:
+        window_start = floor_time(F.col("time_stamp"), MONITORING_INTERVAL_SECONDS)
+        counts = houses.groupBy(window_start.alias("window_start")).agg(
+            F.count("*").alias("source_rows"),
+            F.count_if(F.col("owner_id").isNull()).alias("no_owner_rows"),
+            F.count_if(~is_complete_house()).alias("rejected_rows"),
+            F.count_if(is_complete_house()).alias("total_rows"),
+        )
+        return counts.writeStream.outputMode("update").foreachBatch(self.add_batch)
+
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
+    def add_batch(self, changed_counts: DataFrame, batch_id: int) -> None:
+        """Store the new totals of the intervals that the batch added to."""
+        if batch_id < self.counts.batches():
+            # A repeated batch has nothing to store, but Spark saves its state only if it is run.
+            changed_counts.write.format("noop").mode("append").save()
+        else:
+            self.counts.upsert(batch_id, changed_counts)
+
+
+def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's house batches through ``FirstArrivals``."""
+    job = FirstArrivals(spark, scratch_path(spark, "first-arrivals"))
+    return job.replay(read_table(spark, folder, "house_batches"))
+
+
+def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's houses through ``FeedHealth``."""
+    job = FeedHealth(spark, scratch_path(spark, "feed-health"))
+    return job.replay(read_table(spark, folder, "houses"))

@@ -1,0 +1,69 @@
+"""The insert-only load, run on every batch of arriving houses."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, TimestampNTZType
+
+from deedflow.operators.joins import absent_from
+from deedflow.plans.load import append_houses, find_new_houses, rows_with_ids
+from deedflow.plans.metrics import utc_now
+from deedflow.schemas import schema_of
+from deedflow.session import small_frame
+from deedflow.sources.folder import read_tables, table_in, working_copy
+from deedflow.sources.scratch import scratch_path, stage
+from deedflow.sources.table import Table
+from deedflow.sources.upserts import UpsertTable
+from deedflow.streaming.job import StreamJob
+
+_COUNTERS = ("source_rows", "total_rows", "new_rows", "appended_rows")
+
+BATCH_HISTORY = schema_of(
+    batch_id=LongType(), time_stamp=TimestampNTZType(), **dict.fromkeys(_COUNTERS, LongType())
+)
+
+
+class ContinuousLoad(StreamJob):
+    """Cleans, names and appends houses as they arrive, and keeps each batch's counters.
+
+    Persons are read anew for every batch. Ids must be unique within a batch.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, persons: Table, target: Table):
+        super().__init__(spark, location)
+        self.persons = persons
+        self.target = target
+        self.history = UpsertTable(spark, f"{location}/history", BATCH_HISTORY, ["batch_id"])
+
+    def writer(self, houses: DataFrame) -> DataStreamWriter:
+        self.target.create_if_absent()
+        return houses.writeStream.foreachBatch(self.add_batch)
+
+    def result(self) -> DataFrame:
+        return self.target.read()
+
+    def add_batch(self, houses: DataFrame, batch_id: int) -> None:
+        """Append the batch's new houses. A repeat appends just those that a stop left out."""
+        # The target's files are ordered by id, so this skips all but the few that can match.
+        lowest, highest = houses.agg(F.min("id"), F.max("id")).first()
+        nearby = self.target.read().where(F.col("id").between(lowest, highest))
+        new_houses, counters = find_new_houses(houses, nearby)
+        # Counters go first: a repeat would take the rows of its own first attempt for old ones.
+        row = (batch_id, utc_now(), *(counters[name] for name in _COUNTERS))
+        self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
+        if counters["appended_rows"]:
+            append_houses(new_houses, self.persons.snapshot(), self.target)
+
+
+def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's houses into a copy of its target; return the appended rows as stored."""
+    houses, original = read_tables(spark, folder, "houses", "loaded_houses")
+    job = ContinuousLoad(
+        spark,
+        scratch_path(spark, "continuous-load"),
+        table_in(spark, folder, "persons"),
+        working_copy(spark, folder, "loaded_houses"),
+    )
+    final = job.replay(houses)
+    appended_ids = absent_from(final.select("id").distinct(), original, ["id"])
+    return rows_with_ids(final, stage(appended_ids, "appended-ids"))

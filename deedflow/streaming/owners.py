@@ -1,0 +1,154 @@
+"""Streams that follow owners: matching houses to them, and grouping their houses into bursts.
+
+Spark's stream-to-stream join and session window keep all of a key's state in one task, and one
+owner may hold a third of all houses. These jobs keep their state in tables instead.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, TimestampNTZType
+
+from deedflow.functions.numbers import EXACT, exact_sum
+from deedflow.functions.times import floor_time, seconds
+from deedflow.operators.joins import balanced_join
+from deedflow.register.houses import is_complete_house
+from deedflow.register.persons import owner_names
+from deedflow.schemas import schema_of
+from deedflow.session import cached
+from deedflow.sources.folder import read_table, read_tables
+from deedflow.sources.scratch import scratch_path
+from deedflow.sources.upserts import UpsertTable
+from deedflow.streaming.job import StreamJob
+
+SESSIONS = schema_of(
+    owner_id=LongType(),
+    first_at=TimestampNTZType(),
+    last_at=TimestampNTZType(),
+    house_count=LongType(),
+    total_price=EXACT,
+)
+
+_NAMES = schema_of(person_id=LongType(), owner_full_name=StringType())
+_WAITING = schema_of(id=LongType(), person_id=LongType())
+_MATCHED = schema_of(id=LongType(), person_id=LongType(), owner_full_name=StringType())
+
+
+class OwnerMatches(StreamJob):
+    """Joins complete houses to persons, whichever arrives first and however much earlier."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.names = UpsertTable(spark, f"{location}/names", _NAMES, ["person_id"])
+        self.waiting = UpsertTable(spark, f"{location}/waiting", _WAITING, ["id"])
+        self.matched = UpsertTable(spark, f"{location}/matched", _MATCHED, ["id"])
+
+    def writer(self, houses: DataFrame, persons: DataFrame) -> DataStreamWriter:
+        owned = houses.where(is_complete_house()).select("id", F.col("owner_id").alias("person_id"))
+        arrivals = owned.unionByName(owner_names(persons), allowMissingColumns=True)
+        return arrivals.writeStream.foreachBatch(self.add_batch)
+
+    def result(self) -> DataFrame:
+        # The waiting table is written last, so both tables have all of its batches.
+        finished = self.waiting.batches()
+        houses = self.matched.read(finished).unionByName(
+            self.waiting.read(finished), allowMissingColumns=True
+        )
+        status = F.when(F.col("owner_full_name").isNull(), "waiting").otherwise("matched")
+        return houses.select("id", "person_id", status.alias("status"), "owner_full_name")
+
+    def add_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Match the batch's houses, and those that waited for its persons (rows without ``id``)."""
+        persons = arrivals.where(F.col("id").isNull()).drop("id")
+        houses = arrivals.where(F.col("id").isNotNull()).select(_WAITING.names)
+        self.names.upsert(batch_id, persons)
+
+        def of_new_persons(waiting: DataFrame) -> DataFrame:
+            return balanced_join(waiting, persons, ["person_id"], "left_semi", spread_by="id")
+
+        released = self.waiting.read(batch_id, of_new_persons)
+        candidates = houses.withColumn("waited", F.lit(False)).union(
+            released.withColumn("waited", F.lit(True))
+        )
+        names = self.names.look_up(arrivals, before=batch_id + 1)
+        joined = balanced_join(candidates, names, ["person_id"], "left", spread_by="id")
+        is_matched = F.col("owner_full_name").isNotNull()
+        with cached(joined):
+            self.matched.upsert(batch_id, joined.where(is_matched))
+            self.waiting.upsert(batch_id, joined.where(F.col("waited") | ~is_matched), is_matched)
+
+
+class OwnerSessions(StreamJob):
+    """Groups each owner's houses into sessions, which a pause of over ``gap_seconds`` ends.
+
+    A batch is first reduced to cells as long as that pause. An owner's window then grows with the
+    time that the batch spans, not with the number of houses.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 60):
+        super().__init__(spark, location)
+        self.gap_seconds = gap_seconds
+        self.sessions = UpsertTable(
+            spark, f"{location}/sessions", SESSIONS, ["owner_id", "first_at"]
+        )
+
+    def writer(self, houses: DataFrame) -> DataStreamWriter:
+        timed = houses.where(F.col("owner_id").isNotNull() & F.col("time_stamp").isNotNull())
+        needed = timed.select("owner_id", "time_stamp", "house_price")
+        return needed.writeStream.foreachBatch(self.add_batch)
+
+    def result(self) -> DataFrame:
+        return self.sessions.read()
+
+    def add_batch(self, houses: DataFrame, batch_id: int) -> None:
+        """Merge the batch into the stored sessions around it, which a late house may join up."""
+        cells = houses.groupBy("owner_id", floor_time(F.col("time_stamp"), self.gap_seconds)).agg(
+            F.min("time_stamp").alias("first_at"),
+            F.max("time_stamp").alias("last_at"),
+            F.count("*").alias("house_count"),
+            exact_sum("house_price").alias("total_price"),
+        )
+        pieces = cells.select(*SESSIONS.names, F.lit(False).alias("is_stored")).union(
+            self._stored_around(houses, batch_id).withColumn("is_stored", F.lit(True))
+        )
+        self.sessions.upsert(batch_id, self._changes(pieces), deleted=~F.col("starts"))
+
+    def _stored_around(self, houses: DataFrame, batch_id: int) -> DataFrame:
+        gap = seconds(self.gap_seconds)
+        reach = houses.groupBy(F.col("owner_id").alias("owner")).agg(
+            (F.min("time_stamp") - gap).alias("earliest"), (F.max("time_stamp") + gap).alias("latest")
+        )
+        # A session with the same start only ever grows, so its newer rows pass if an older does.
+        is_near = F.expr("owner_id = owner AND last_at >= earliest AND first_at <= latest")
+        return self.sessions.read(batch_id, lambda stored: stored.join(reach, is_near, "left_semi"))
+
+    def _changes(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that got houses (``starts``), and the stored ones that these absorbed."""
+        in_time = Window.partitionBy("owner_id").orderBy("first_at", F.desc("is_stored"))
+        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        continues = (F.col("first_at") - reached <= seconds(self.gap_seconds)).eqNullSafe(True)
+        session = Window.partitionBy("owner_id", "session_no")
+        totals = {
+            "last_at": F.max("last_at").over(session),
+            "house_count": F.sum("house_count").over(session),
+            "total_price": F.sum("total_price").over(session),
+            "is_unchanged": F.bool_and("is_stored").over(session),
+        }
+        return (
+            pieces.withColumn("starts", ~continues)
+            .withColumn("session_no", F.count_if("starts").over(in_time))
+            .withColumns(totals)
+            .where(~F.col("is_unchanged") & (F.col("starts") | F.col("is_stored")))
+        )
+
+
+def stream_join_houses_to_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's houses and persons through ``OwnerMatches``."""
+    job = OwnerMatches(spark, scratch_path(spark, "owner-matches"))
+    return job.replay(*read_tables(spark, folder, "houses", "persons"))
+
+
+def stream_owner_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's houses through ``OwnerSessions``."""
+    job = OwnerSessions(spark, scratch_path(spark, "owner-sessions"))
+    return job.replay(read_table(spark, folder, "houses"))
