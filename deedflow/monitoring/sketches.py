@@ -1,5 +1,6 @@
 """Estimates from small summaries that can be merged, where an exact answer would cost a shuffle."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,6 +12,7 @@ from deedflow.operators.bloom import FILTER, build_filter, probe_filter
 from deedflow.register.houses import creation_day, is_complete_house
 from deedflow.schemas import schema_of
 from deedflow.sources.folder import read_table, read_tables, scratch_table
+from deedflow.sources.scratch import stage_and_count
 
 DAILY_SKETCHES = schema_of(
     day=DateType(), target_rows=LongType(), ids=BinaryType(), owners=BinaryType()
@@ -82,26 +84,30 @@ def price_percentiles(houses: DataFrame, percents: Sequence[int] = (1, 25, 50, 7
 
 
 def heavy_owners(houses: DataFrame, share: float = 0.005) -> DataFrame:
-    """All owners of at least ``share`` of the owned houses, and none of under 80% of that share."""
-    threshold = 0.9 * share
-    most_owners = int(1 / (0.8 * share)) + 1
-    tracked = 40 * most_owners
-    parts = (
+    """All owners of at least ``share`` of the owned houses, and none of under 80% of that share.
+
+    Each part of the input gives its most frequent owners from a sketch, and their counts are added.
+    What a sketch misjudges, or a part leaves unlisted, stays under a tenth of ``share``.
+    """
+    listed = math.ceil(25 / share)
+    parts, totals = stage_and_count(
         houses.where(F.col("owner_id").isNotNull())
         .select("owner_id", _merge_group().alias("part"))
         .groupBy("part")
         .agg(
-            F.expr(f"approx_top_k_accumulate(owner_id, {tracked})").alias("sketch"),
-            F.count("*").alias("owned_rows"),
-        )
+            F.expr(f"approx_top_k(owner_id, {listed}, {4 * listed})").alias("frequent"),
+            F.count("*").alias("houses"),
+        ),
+        "frequent-owners",
+        owned_rows=F.sum("houses"),
     )
-    merged = parts.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("owned_rows").alias("owned_rows"),
+    return (
+        parts.select(F.inline("frequent").alias("owner_id", "houses"))
+        .groupBy("owner_id")
+        .agg(F.sum("houses").alias("estimated_houses"))
+        .withColumn("owned_rows", F.lit(totals["owned_rows"]).cast("bigint"))
+        .where(F.col("estimated_houses") >= 0.9 * share * F.col("owned_rows"))
     )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_owners})"))
-    owners = merged.select(frequent.alias("owner_id", "estimated_houses"), "owned_rows")
-    return owners.where(F.col("estimated_houses") >= threshold * F.col("owned_rows"))
 
 
 def screen_houses(houses: DataFrame, id_filter: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from deedflow.schemas import schema_of
 # 256 bits for 16 keys: two bytes per key, and under two false positives in a thousand.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
+_BLOCKS_PER_FILE = 100_000
 
 FILTER = schema_of(**dict.fromkeys(("blocks", "block", *_WORDS), LongType()))
 
@@ -39,7 +40,8 @@ def build_filter(rows: DataFrame, key: str) -> DataFrame:
     blocks = rows.count() // _KEYS_PER_BLOCK + 1
     words = (F.bit_or(mask).alias(word) for word, mask in _masks(key).items())
     built = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
-    return built.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
+    sized = built.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
+    return sized.coalesce(blocks // _BLOCKS_PER_FILE + 1)
 
 
 def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> DataFrame:

@@ -43,11 +43,11 @@ def is_born_in_region() -> Column:
 
 
 def birthplace_json(lat: Column, long: Column) -> Column:
-    """The standard text of a birthplace, from two values of type ``COORDINATE``."""
+    """The standard text of a birthplace, from two values of type ``COORDINATE``, or null."""
 
     def written(degrees: Column) -> Column:
         digits = F.format_string(f"%.{limits.COORDINATE_DECIMALS}f", degrees.cast("double"))
-        return F.regexp_replace(digits, r"(?<=[0-9])0+\z", "")
+        return F.when(degrees.isNotNull(), F.regexp_replace(digits, r"(?<=[0-9])0+\z", ""))
 
     return F.concat(F.lit('{"lat": '), written(lat), F.lit(', "long": '), written(long), F.lit("}"))
 

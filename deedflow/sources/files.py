@@ -1,5 +1,9 @@
 """The few file operations that Spark has no call for, on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +61,15 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system, path = _resolve(spark, source)
     if not system.rename(path, _resolve(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and afterwards remove that folder and nothing else."""
+    folder = f"{parent}/deedflow-{uuid4().hex}"
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)

@@ -4,28 +4,50 @@ They lie on storage that all executors see, so losing an executor loses none of
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
-def scratch_root(spark: SparkSession) -> str:
-    """The folder that holds all intermediate results of this application."""
-    shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/deedflow-{spark.sparkContext.applicationId}"
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get(_SETTING, None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A location in the scratch folder that has not been used before."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    root = _temporary_root.get() or f"{_shared_folder(spark)}/deedflow-{application}"
+    return f"{root}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own, which is removed when the block ends.
+
+    Frames that the block made may depend on that folder, so they must be used up inside it.
+    """
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(token)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

@@ -11,7 +11,7 @@ from deedflow.plans.metrics import utc_now
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
 from deedflow.sources.folder import read_tables, table_in, working_copy
-from deedflow.sources.scratch import scratch_path, stage
+from deedflow.sources.scratch import scratch_path, stage, temporary_scratch
 from deedflow.sources.table import Table
 from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
@@ -47,12 +47,13 @@ class ContinuousLoad(StreamJob):
         # The target's files are ordered by id, so this skips all but the few that can match.
         lowest, highest = houses.agg(F.min("id"), F.max("id")).first()
         nearby = self.target.read().where(F.col("id").between(lowest, highest))
-        new_houses, counters = find_new_houses(houses, nearby)
-        # Counters go first: a repeat would take the rows of its own first attempt for old ones.
-        row = (batch_id, utc_now(), *(counters[name] for name in _COUNTERS))
-        self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
-        if counters["appended_rows"]:
-            append_houses(new_houses, self.persons.snapshot(), self.target)
+        with temporary_scratch(self.spark):
+            new_houses, counters = find_new_houses(houses, nearby)
+            # Counters go first: a repeat would count the rows of its first attempt as old.
+            row = (batch_id, utc_now(), *(counters[name] for name in _COUNTERS))
+            self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
+            if counters["appended_rows"]:
+                append_houses(new_houses, self.persons.snapshot(), self.target)
 
 
 def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:

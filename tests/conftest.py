@@ -2,10 +2,13 @@
 
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
 
+from deedflow.session import SESSION_SETTINGS
+from deedflow.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.rows import settings, write_tables
 
@@ -15,6 +18,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
@@ -52,3 +56,17 @@ def odd_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def database():
+    """A new, empty database inside the JVM of the session; it opens no port."""
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_folder(request):
+    """Each folder of tables in turn; the odd ones are given the plans of large tables."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_folder")

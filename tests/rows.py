@@ -1,16 +1,20 @@
 """Building small tables, and comparing results. All persons and houses are made up for the tests."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from deedflow.schemas import TABLE_SCHEMAS, TARGET
 from deedflow.session import small_frame
+from deedflow.sources.folder import scratch_table
+from deedflow.sources.parquet import ParquetTable
 
 NOON = datetime(2026, 1, 10, 12)
 
@@ -68,6 +72,14 @@ def frame(spark, schema, rows):
     return small_frame(spark, [[row[name] for name in schema.names] for row in rows], schema)
 
 
+def table_of(spark, schema, rows=None, kind=ParquetTable):
+    """A new table with these rows; without any, one that does not exist yet."""
+    table = scratch_table(spark, "test", schema, kind)
+    if rows is not None:
+        table.create(frame(spark, schema, rows))
+    return table
+
+
 def write_tables(folder, **tables):
     """Write a folder of all tables; those that are not given are empty."""
     for name, schema in TABLE_SCHEMAS.items():
@@ -80,11 +92,42 @@ def stored_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def complete_houses(folder):
+    def is_gap(value):
+        return value is None or (isinstance(value, float) and math.isnan(value))
+
+    return [row for row in stored_rows(folder, "houses") if not any(map(is_gap, row.values()))]
+
+
 def dicts(rows):
     """A frame's rows as dictionaries, in a fixed order."""
     return sorted(rows.toArrow().to_pylist(), key=_sort_key)
 
 
+def values(rows, *columns):
+    """The sorted values of one column, or the sorted tuples of several."""
+    found = [tuple(row.values()) for row in dicts(rows.select(*columns))]
+    return [value for (value,) in found] if len(columns) == 1 else found
+
+
+def largest_share(rows):
+    """The share of a frame's rows that lie in its fullest partition."""
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
+def ids_per_file(table):
+    """The ids of each non-empty file of a table as stored, ordered by the files' first ids."""
+    stored = (pq.ParquetFile(path).read(["id"])["id"] for path in table.read().inputFiles())
+    return sorted(ids.to_pylist() for ids in stored if len(ids))
+
+
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement, folder):
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
@@ -101,10 +144,12 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(rows, statement, folder):
+    """Compare a frame with DuckDB's result, types included, and return the number of rows."""
     actual, expected = rows.toArrow(), run_sql(statement, folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    return actual.num_rows
 
 
 @contextmanager

@@ -1,26 +1,14 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
-import importlib
-import inspect
-import pkgutil
 from pathlib import Path
 
 import pytest
 
 import deedflow
-from deedflow.definitions import sql_definition
+from deedflow.queries import all_queries, sql_definition
 from tests.rows import assert_matches_sql, settings
 
-
-def _defined_queries():
-    for found in pkgutil.walk_packages(deedflow.__path__, "deedflow."):
-        module = importlib.import_module(found.name)
-        for _, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == found.name and sql_definition(function):
-                yield function
-
-
-QUERIES = list(_defined_queries())
+QUERIES = [query for query in all_queries().values() if sql_definition(query)]
 each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
@@ -38,7 +26,8 @@ def test_on_sample_tables(spark, sample_folder, query):
 def test_on_odd_tables_with_the_plans_of_large_ones(spark, as_if_large, odd_folder, query):
     # One of the odd times does not exist in this zone, which skips it for summer time.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(query(spark, odd_folder), sql_definition(query), odd_folder)
+        rows = assert_matches_sql(query(spark, odd_folder), sql_definition(query), odd_folder)
+    assert rows > 0
 
 
 @each_query
