@@ -43,7 +43,7 @@ def rank_portfolios(houses: DataFrame, persons: DataFrame) -> DataFrame:
     return ranked.select(*portfolios.columns, "price_rank")
 
 
-def dearest_houses(houses: DataFrame, persons: DataFrame, per_owner: int = 3) -> DataFrame:
+def most_expensive_houses(houses: DataFrame, persons: DataFrame, per_owner: int = 3) -> DataFrame:
     """Each owner's most expensive complete houses, ties by the lower id, with the owner's name."""
     owned = houses.where(is_complete_house()).withColumnRenamed("owner_id", "person_id")
     order = [F.desc("house_price"), F.asc("id")]
@@ -81,15 +81,15 @@ def ownership_by_origin(
 
 
 def owner_portfolios(spark: SparkSession, folder: str) -> DataFrame:
-    """``rank_portfolios`` over the folder's tables."""
+    """Sum up what each person owns, and rank all persons by its value."""
     return rank_portfolios(*read_tables(spark, folder, "houses", "persons"))
 
 
 def top_houses_per_owner(spark: SparkSession, folder: str) -> DataFrame:
-    """``dearest_houses`` over the folder's tables."""
-    return dearest_houses(*read_tables(spark, folder, "houses", "persons"))
+    """List each owner's three most expensive houses, with the owner's name."""
+    return most_expensive_houses(*read_tables(spark, folder, "houses", "persons"))
 
 
 def ownership_by_age_and_birthplace(spark: SparkSession, folder: str) -> DataFrame:
-    """``ownership_by_origin`` over the folder's tables."""
+    """Break ownership down by the owners' decade of birth and their birthplace on a map grid."""
     return ownership_by_origin(*read_tables(spark, folder, "houses", "persons"))

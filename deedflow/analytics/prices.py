@@ -1,37 +1,55 @@
 """What the houses are worth: totals, outliers, comparable houses, and the stock over time."""
 
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.functions.text import first_label
+from deedflow.operators.id_sets import WORD, packed, size_of, word_of
 from deedflow.operators.joins import balanced_join
 from deedflow.operators.keys import latest_per_key
 from deedflow.operators.quantiles import quantile, ranked_values
-from deedflow.operators.sliding import sliding_sums
+from deedflow.operators.sliding import sliding_sums, sliding_sums_per_row
 from deedflow.register.houses import is_complete_house
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import stage
 
 
 def total_by_kind(houses: DataFrame) -> DataFrame:
-    """Totals of the complete houses by building year, floor and unit type, with all subtotals."""
+    """Totals of the complete houses by building year, floor and unit type, with all subtotals.
+
+    Sums are rolled up from the finest groups. Distinct owners do not add up, so they are counted
+    as bitmaps, of which far fewer are shuffled than pairs of group and owner.
+    """
     kind = ["year", "floor", "is_single_unit"]
+    complete = houses.where(is_complete_house())
+    sums = {
+        "house_count": F.count("*"),
+        "total_price": exact_sum("house_price"),
+        "total_area": F.sum("area"),
+    }
+    finest = complete.groupBy(*kind).agg(*(total.alias(name) for name, total in sums.items()))
+    totals = finest.cube(*kind).agg(*(F.sum(name).alias(name) for name in sums))
+    subsets = [[*subset, WORD] for n in range(len(kind) + 1) for subset in combinations(kind, n)]
+    owners = (
+        complete.withColumn(WORD, word_of("owner_id"))
+        .groupingSets(subsets, *kind, WORD)
+        .agg(packed("owner_id").alias("owners"))
+    )
     return (
-        houses.where(is_complete_house())
-        .cube(*kind)
+        totals.unionByName(owners, allowMissingColumns=True)
+        .groupBy(*kind)
         .agg(
-            F.count("*").alias("house_count"),
-            F.count_distinct("owner_id").alias("owner_count"),
-            exact_sum("house_price").alias("total_price"),
-            F.sum("area").alias("total_area"),
+            F.sum("house_count").alias("house_count"),
+            size_of("owners").alias("owner_count"),
+            F.sum("total_price").alias("total_price"),
+            F.try_divide(F.sum("total_price").cast("double"), F.sum("total_area")).alias(
+                "price_per_area"
+            ),
         )
-        .withColumn(
-            "price_per_area", F.try_divide(F.col("total_price").cast("double"), "total_area")
-        )
-        .drop("total_area")
     )
 
 
@@ -67,19 +85,16 @@ def compare_with_similar(houses: DataFrame, area_tolerance: int = 5) -> DataFram
     formed: the totals of the owner's own comparable houses are taken from those of everyone's.
     """
     kind = ["year", "floor", "number_of_bedroom"]
-    complete = houses.where(is_complete_house()).select(
-        "id", "house_price", "owner_id", "area", *kind
+    own_kind, offsets = [*kind, "owner_id"], (-area_tolerance, area_tolerance)
+    complete = houses.where(is_complete_house()).select("id", "house_price", "area", *own_kind)
+    one, price = F.lit(1), F.col("house_price").cast(EXACT)
+    with_own = sliding_sums_per_row(
+        complete, "area", offsets, own_kind, spread_by="id", own_houses=one, own_price=price
+    )
+    of_all = sliding_sums(complete, "area", offsets, kind, all_houses=one, all_price=price)
+    compared = balanced_join(
+        with_own, stage(of_all, "comparables"), [*kind, "area"], "inner", spread_by="id"
     )
-    compared = complete
-    for whose, group in {"all": kind, "own": [*kind, "owner_id"]}.items():
-        cells = complete.groupBy(*group, "area").agg(
-            F.count("*").alias("houses"), exact_sum("house_price").alias("price")
-        )
-        sums = {f"{whose}_houses": "houses", f"{whose}_price": "price"}
-        nearby = sliding_sums(cells, "area", (-area_tolerance, area_tolerance), group, **sums)
-        compared = balanced_join(
-            compared, nearby.drop("houses", "price"), [*group, "area"], "inner", spread_by="id"
-        )
     count = F.col("all_houses") - F.col("own_houses")
     total = (F.col("all_price") - F.col("own_price")).cast("double")
     return compared.select(
@@ -127,20 +142,20 @@ def stock_per_day(extracts: DataFrame) -> DataFrame:
 
 
 def price_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """``total_by_kind`` over the folder's houses."""
+    """Total the houses by building year, floor and unit type, with subtotals for dashboards."""
     return total_by_kind(read_table(spark, folder, "houses"))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """``unusual_unit_prices`` among the folder's houses."""
+    """Find prices that are far from those of the same building year, such as unit errors."""
     return unusual_unit_prices(read_table(spark, folder, "houses"))
 
 
 def comparable_house_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """``compare_with_similar`` over the folder's houses."""
+    """Set each house's price beside the mean price of comparable houses of other owners."""
     return compare_with_similar(read_table(spark, folder, "houses"))
 
 
 def daily_stock_value(spark: SparkSession, folder: str) -> DataFrame:
-    """``stock_per_day`` over the folder's extracts."""
+    """Rebuild from the extracts how many houses were known each day, and what they were worth."""
     return stock_per_day(read_table(spark, folder, "house_extracts"))

@@ -11,16 +11,24 @@ from deedflow.cli.command import (
     option,
     table_option,
 )
-from deedflow.models.prices import price_waiting_houses
+from deedflow.models.expected_prices import price_waiting_houses
 from deedflow.monitoring import sketches
 from deedflow.operators.bloom import FILTER, build_filter
-from deedflow.queries import all_queries
+from deedflow.queries import QUERIES, QUERIES_BY_AREA, purpose_of
 from deedflow.schemas import HOUSES, TARGET
 
 
+def queries(call: Call) -> None:
+    """List the named queries and what each is for."""
+    for area, members in QUERIES_BY_AREA.items():
+        print(area)
+        for member in members:
+            print(f"  {member.__name__:33}{purpose_of(member)}")
+
+
 def query(call: Call) -> None:
     """Run a named query over a folder of tables, which it leaves unchanged."""
-    call.deliver(all_queries()[call.arguments.name](call.spark, call.arguments.tables))
+    call.deliver(QUERIES[call.arguments.name](call.spark, call.arguments.tables))
 
 
 def sketch_target(call: Call) -> None:
@@ -51,10 +59,11 @@ _SKETCHES = table_option("--sketches", "the table of daily sketches")
 _FILTER = table_option("--filter", "the table of the id filter")
 
 COMMANDS = [
+    Command(queries, []),
     Command(
         query,
         [
-            option("name", "one of: %(choices)s", metavar="NAME", choices=all_queries()),
+            option("name", "a name from the queries command", metavar="NAME", choices=QUERIES),
             option("--tables", "the folder with houses.parquet and the others", required=True),
             OUTPUT_OPTION,
         ],

@@ -11,10 +11,11 @@ from deedflow.cli.command import (
     option,
 )
 from deedflow.schemas import HOUSE_BATCHES, HOUSE_EXTRACTS, HOUSES, PERSONS, TARGET
-from deedflow.streaming.feed import FeedHealth, FirstArrivals
+from deedflow.streaming.arrivals import FeedHealth, FirstArrivals
+from deedflow.streaming.continuous_load import ContinuousLoad
 from deedflow.streaming.job import StreamJob, watch_folder
-from deedflow.streaming.load import ContinuousLoad
-from deedflow.streaming.owners import OwnerMatches, OwnerSessions
+from deedflow.streaming.matches import OwnerMatches
+from deedflow.streaming.sessions import OwnerSessions
 from deedflow.streaming.versions import LatestHouses, OwnerHoldings
 
 # Each job, and what arrives in its inboxes.

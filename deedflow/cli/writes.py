@@ -44,7 +44,11 @@ def load(call: Call) -> None:
     """Append the complete houses that the target lacks, and print the run's counters."""
     target, history = call.table("target", TARGET), call.table("history", RUN_HISTORY)
     result = run_load(
-        *_source(call), target, history, call.arguments.fail_on_overflow, call.arguments.verify
+        *_source(call),
+        target,
+        history,
+        fail_on_overflow=call.arguments.fail_on_overflow,
+        verify=call.arguments.verify,
     )
     if call.arguments.gauges:
         print(result.metrics.as_gauges())

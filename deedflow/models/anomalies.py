@@ -6,7 +6,8 @@ bits under that model. So it is high for a rare value, and also for common value
 together, and the feature that contributes most says where to look.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,13 +15,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.text import all_labels
 from deedflow.operators.keys import top_per_key
 from deedflow.operators.ordering import numbered
-from deedflow.operators.reshape import labelled_rows
-from deedflow.register.houses import is_complete_house, with_loaded_flag
+from deedflow.register.houses import building_year, house_rules, is_complete_house, with_loaded_flag
+from deedflow.session import concurrently
 from deedflow.sources.folder import read_tables
 from deedflow.sources.scratch import stage
 
+_MEASURES = ("area", "plot_size", "unit_price")
 _CATEGORIES = (
     "number_of_bedroom",
     "number_of_bathroom",
@@ -30,7 +33,6 @@ _CATEGORIES = (
     "parking_lot_owned",
     "is_single_unit",
 )
-_MEASURES = ("area", "plot_size", "unit_price")
 _FEATURES = (*_MEASURES, *_CATEGORIES)
 
 # A category's most frequent values get a class each, and all others share class 0.
@@ -50,58 +52,88 @@ class _Branch:
     bits: np.ndarray
 
     def surprise(self) -> Column:
-        table = F.expr(f"array({', '.join(f'{bits:.6f}D' for bits in self.bits.ravel())})")
-        return table[F.col(self.given) * _CLASSES + F.col(self.feature)]
+        cell = F.col(self.given) * _CLASSES + F.col(self.feature)
+        return _constant_array(self.bits.ravel().tolist())[cell]
 
 
-def rank_unusual_houses(houses: DataFrame, target: DataFrame) -> DataFrame:
-    """Each complete house that is not in the target, with its ``anomaly_score``, the feature that
-    is ``most_unusual``, and its ``anomaly_rank`` from 1. Without loaded houses all score alike.
-    """
-    described = houses.where(is_complete_house()).select(
-        "id",
-        "area",
-        "plot_size",
-        (F.col("house_price") / F.greatest("area", F.lit(1))).alias("unit_price"),
-        *(F.col(name).cast("string") for name in _CATEGORIES),
-    )
-    flagged = stage(with_loaded_flag(described, target), "anomaly-features")
-    loaded, waiting = flagged.where("is_loaded"), flagged.where(~F.col("is_loaded"))
-    classes = {**_measure_classes(loaded), **_category_classes(loaded)}
-    tree = _strongest_tree(_pair_counts(loaded.withColumns(classes)))
-    parts = F.array(
-        *(F.struct(b.surprise().alias("bits"), F.lit(b.feature).alias("feature")) for b in tree)
-    )
-    scored = (
-        waiting.withColumns(classes)
-        .select("id", parts.alias("parts"))
-        .select(
-            "id",
-            sum(F.col("parts")[place]["bits"] for place in range(len(tree))).alias("anomaly_score"),
-            F.array_max("parts")["feature"].alias("most_unusual"),
+@dataclass(frozen=True, eq=False)
+class AnomalyModel:
+    """How to cut each feature into classes, and how the classes of usual houses go together."""
+
+    classes: dict[str, Column]
+    tree: list[_Branch]
+
+    @classmethod
+    def fit(cls, usual: DataFrame) -> "AnomalyModel":
+        """Learn from ``house_features``. The model's size does not depend on their number."""
+        measures, categories = concurrently(
+            usual.sparkSession, lambda: _measure_classes(usual), lambda: _category_classes(usual)
         )
-        .withColumn("usualness", -F.col("anomaly_score"))
+        classes = measures | categories
+        return cls(classes, _strongest_tree(_pair_counts(usual.withColumns(classes))))
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Replace the features by ``anomaly_score``, and the one that is ``most_unusual``."""
+        bits = features.withColumns(self.classes).withColumns(
+            {branch.feature: branch.surprise() for branch in self.tree}
+        )
+        named = (F.struct(F.col(n).alias("bits"), F.lit(n).alias("feature")) for n in _FEATURES)
+        verdict = {
+            "anomaly_score": sum(F.col(name) for name in _FEATURES),
+            "most_unusual": F.greatest(*named)["feature"],
+        }
+        return bits.withColumns(verdict).drop(*_FEATURES)
+
+
+def house_features(houses: DataFrame) -> DataFrame:
+    """The complete houses as numbers, with their ``id`` and the names of their ``broken_rules``."""
+    features = {name: F.col(name) for name in _FEATURES} | {
+        "unit_price": F.col("house_price") / F.greatest("area", F.lit(1)),
+        "year": F.coalesce(building_year(), F.lit(-1)),
+    }
+    broken = {name: ~rule.holds for name, rule in house_rules().items()}
+    return houses.where(is_complete_house()).select(
+        "id",
+        all_labels(broken).alias("broken_rules"),
+        *(value.cast("double").alias(name) for name, value in features.items()),
     )
-    return numbered(scored, ["usualness", "id"], "anomaly_rank").drop("usualness")
 
 
-def _measure_classes(loaded: DataFrame) -> dict[str, Column]:
-    quantiles = loaded.approxQuantile(list(_MEASURES), list(_CUTS), relativeError=_CUTS[0] / 5)
+def rank_unusual_houses(houses: DataFrame, target: DataFrame) -> DataFrame:
+    """Score each complete house that is not in the target, and rank from 1 for the most unusual.
+
+    A high rank with empty ``broken_rules`` points to a defect that no rule names. Without loaded
+    houses to learn from, all score alike.
+    """
+    features = stage(with_loaded_flag(house_features(houses), target), "anomaly-features")
+    model = AnomalyModel.fit(features.where("is_loaded"))
+    scored = model.score(features.where(~F.col("is_loaded")).drop("is_loaded"))
+    ranked = numbered(scored, [F.desc("anomaly_score"), "id"], "anomaly_rank")
+    return ranked.select("id", "anomaly_rank", "anomaly_score", "most_unusual", "broken_rules")
+
+
+def _constant_array(numbers: Sequence[float]) -> Column:
+    """The numbers as a single literal, which keeps the plan small."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
+
+
+def _measure_classes(usual: DataFrame) -> dict[str, Column]:
+    quantiles = usual.approxQuantile(list(_MEASURES), list(_CUTS), relativeError=_CUTS[0] / 5)
     return {
-        name: sum(((F.col(name) > cut).cast("int") for cut in sorted(set(cuts))), F.lit(0))
+        name: F.expr(" + ".join(["0", *(f"int({name} > {cut!r}D)" for cut in sorted(set(cuts)))]))
         for name, cuts in zip(_MEASURES, quantiles, strict=True)
     }
 
 
-def _category_classes(loaded: DataFrame) -> dict[str, Column]:
-    values = labelled_rows("feature", {name: {"value": F.col(name)} for name in _CATEGORIES})
-    counted = loaded.select(values).groupBy("feature", "value").count()
+def _category_classes(usual: DataFrame) -> dict[str, Column]:
+    values = usual.unpivot([], list(_CATEGORIES), "feature", "value")
+    counted = values.groupBy("feature", "value").count()
     order = [F.desc("count"), F.asc("value")]
     frequent = top_per_key(counted, ["feature"], order, _CLASSES - 1, rank="rank").collect()
 
     def class_of(name: str) -> Column:
         known = sorted(row.value for row in frequent if row.feature == name)
-        return F.array_position(F.lit(known).cast("array<string>"), F.col(name)).cast("int")
+        return F.array_position(_constant_array(known), F.col(name)).cast("int")
 
     return {name: class_of(name) for name in _CATEGORIES}
 
@@ -115,8 +147,8 @@ def _pair_counts(classified: DataFrame) -> dict[tuple[str, str], np.ndarray]:
     )
     met = classified.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
     counts = np.full((len(pairs), _CLASSES, _CLASSES), _PSEUDO_COUNT)
-    for cell, count in met.collect():
-        counts.flat[cell] += count
+    found = met.toArrow()
+    counts.flat[found["cell"].to_numpy()] += found["count"].to_numpy()
     forward = dict(zip(pairs, counts, strict=True))
     return forward | {(second, first): table.T for (first, second), table in forward.items()}
 
@@ -143,5 +175,5 @@ def _mutual_information(counts: np.ndarray) -> float:
 
 
 def house_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """``rank_unusual_houses`` over the folder's tables."""
+    """Rank waiting houses by how unlike the loaded ones they are, to find unforeseen defects."""
     return rank_unusual_houses(*read_tables(spark, folder, "houses", "loaded_houses"))

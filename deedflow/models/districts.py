@@ -59,5 +59,5 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 
 def birthplace_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """``find_districts`` for the folder's persons."""
+    """Group the persons' birthplaces into twelve districts, to report by area of origin."""
     return find_districts(read_table(spark, folder, "persons"))

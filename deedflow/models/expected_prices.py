@@ -76,6 +76,9 @@ def price_waiting_houses(houses: DataFrame, target: DataFrame, model_path: str)
 
 
 def price_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and store a new model, and ``price_waiting_houses`` of the folder with it."""
+    """Give each waiting house an expected price, against which its stated one can be checked.
+
+    Trains a new model on the loaded houses, stores it, and logs its error on the waiting ones.
+    """
     houses, target = read_tables(spark, folder, "houses", "loaded_houses")
     return price_waiting_houses(houses, target, scratch_path(spark, "price-model")).rows

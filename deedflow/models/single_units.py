@@ -45,5 +45,8 @@ def predict_single_units(houses: DataFrame, target: DataFrame) -> Predictions:
 
 
 def fill_single_unit_flags(spark: SparkSession, folder: str) -> DataFrame:
-    """``predict_single_units`` over the folder's tables."""
+    """Estimate whether a house is a single unit, so that a missing flag need not cost the row.
+
+    Logs the error on those of the returned houses whose flag is known.
+    """
     return predict_single_units(*read_tables(spark, folder, "houses", "loaded_houses")).rows

@@ -2,79 +2,66 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import first_label
+from deedflow.operators import id_sets
+from deedflow.operators.id_sets import WORD
 from deedflow.operators.ordering import max_before, running, sum_before
 from deedflow.operators.reshape import stack_labelled
 from deedflow.register.houses import creation_day, is_complete_house, is_loadable, with_loaded_flag
-from deedflow.sources.folder import read_table, read_tables
-
-_BLOCK_BITS = 12
-
-
-def _id_block() -> Column:
-    """A run of 4,096 possible ids. Ids are unique, so a window over one block is always small."""
-    return F.shiftright("id", _BLOCK_BITS)
+from deedflow.sources.folder import read_tables, tables_by_name
 
 
 def missing_id_ranges(houses: DataFrame, target: DataFrame) -> DataFrame:
     """The longest runs of loadable houses, in id order, that are not in the target.
 
-    ``below_mark`` counts those under the target's highest id, which a load that only continued from
-    that id would never pick up.
+    The houses of a run are those with the same number of loaded houses below them. ``below_mark``
+    counts those under the target's highest id, which a load that only continued from that id would
+    never pick up.
     """
+    stored = id_sets.id_set(target).select(WORD, F.col("bits").alias("stored"))
+    words = (
+        id_sets.id_set(houses.where(is_loadable()))
+        .join(stored, WORD, "left")
+        .withColumn("waiting", id_sets.without("bits", "stored"))
+        .select(WORD, "waiting", id_sets.without("bits", "waiting").alias("loaded"))
+    )
+    counted = running(words, [WORD], in_lower_words=sum_before(F.bit_count("loaded")))
+    loaded_below = F.coalesce("in_lower_words", F.lit(0)) + F.bit_count(id_sets.below_id("loaded"))
     mark = target.agg(F.max("id")).scalar()
-    flagged = with_loaded_flag(houses.where(is_loadable()).select("id"), target)
-    in_block = Window.partitionBy("block").orderBy("id")
-    switches = F.col("is_loaded") != F.lag("is_loaded").over(in_block)
-    stretches = (
-        flagged.withColumns({"block": _id_block(), "is_below": F.col("id") < mark})
-        .withColumn("switches", switches)
-        .withColumn("stretch", F.count_if("switches").over(in_block))
-        .groupBy("block", "stretch", "is_loaded")
+    return (
+        id_sets.unpacked(counted.where(F.col("waiting") != 0), "waiting")
+        .withColumns({"loaded_below": loaded_below, "is_below_mark": F.col("id") < mark})
+        .groupBy("loaded_below")
         .agg(
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
             F.count("*").alias("house_count"),
-            F.count_if("is_below").alias("below_mark"),
-        )
-    )
-    breaks = sum_before(F.col("is_loaded").cast("int"))
-    return (
-        running(stretches.drop("block", "stretch"), ["first_id"], breaks=breaks)
-        .where(~F.col("is_loaded"))
-        .groupBy(F.coalesce("breaks", F.lit(0)).alias("range_no"))
-        .agg(
-            F.min("first_id").alias("first_id"),
-            F.max("last_id").alias("last_id"),
-            F.sum("house_count").alias("house_count"),
-            F.sum("below_mark").alias("below_mark"),
+            F.count_if("is_below_mark").alias("below_mark"),
         )
-        .drop("range_no")
+        .drop("loaded_below")
     )
 
 
 def skipped_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table with a unique ``id``, the gaps between neighbouring ids."""
-    ids = stack_labelled("table_name", {name: rows.select("id") for name, rows in tables.items()})
-    # Among consecutive ids, the place in the block and the row number rise in step.
-    place = F.col("id").bitwiseAND(2**_BLOCK_BITS - 1)
-    number = F.row_number().over(Window.partitionBy("table_name", "block").orderBy("id"))
-    stretches = (
-        ids.withColumn("block", _id_block())
-        .withColumn("stretch", place - number)
-        .groupBy("table_name", "block", "stretch")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        .drop("block", "stretch")
-    )
-    neighbours = running(stretches, ["first_id"], ["table_name"], previous=max_before("last_id"))
-    return neighbours.where(F.col("previous") + 1 < F.col("first_id")).select(
-        "table_name",
-        (F.col("previous") + 1).alias("gap_start"),
-        (F.col("first_id") - 1).alias("gap_end"),
-        F.try_subtract(F.col("first_id") - 1, "previous").alias("missing_ids"),
+    """Per table, the gaps between neighbouring values of ``id``."""
+    words = stack_labelled("table_name", {n: id_sets.id_set(rows) for n, rows in tables.items()})
+    highest_before = max_before(id_sets.highest_member(F.col("bits")))
+    linked = running(words, [WORD], ["table_name"], in_lower_words=highest_before)
+    previous = F.coalesce(id_sets.highest_member(id_sets.below_id("bits")), "in_lower_words")
+    after_a_hole = F.col("bits").bitwiseAND(F.bitwise_not(F.shiftleft("bits", 1)))
+    return (
+        id_sets.unpacked(linked.withColumn("after_a_hole", after_a_hole), "after_a_hole")
+        .withColumn("previous", previous)
+        .where(F.col("previous") + 1 < F.col("id"))
+        .select(
+            "table_name",
+            (F.col("previous") + 1).alias("gap_start"),
+            (F.col("id") - 1).alias("gap_end"),
+            F.try_subtract(F.col("id") - 1, "previous").alias("missing_ids"),
+        )
     )
 
 
@@ -107,15 +94,15 @@ def backlog_per_day(houses: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def unloaded_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """``missing_id_ranges`` over the folder's tables."""
+    """List the stretches of ids that the target still lacks, such as those a stopped run left."""
     return missing_id_ranges(*read_tables(spark, folder, "houses", "loaded_houses"))
 
 
 def source_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """``skipped_ids`` of the folder's persons and houses: rolled-back batches and deleted rows."""
-    return skipped_ids({name: read_table(spark, folder, name) for name in ("persons", "houses")})
+    """List the gaps in the source's serial ids, left by rolled-back batches and deleted rows."""
+    return skipped_ids(tables_by_name(spark, folder, "persons", "houses"))
 
 
 def daily_load_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """``backlog_per_day`` over the folder's tables."""
+    """Show how far the load is behind: each day's houses as dropped, loaded or still waiting."""
     return backlog_per_day(*read_tables(spark, folder, "houses", "loaded_houses"))

@@ -1,4 +1,4 @@
-"""The health of the feed: silences, jumps in the defect rate, and delay until a house is read."""
+"""The health of the feed: outages, jumps in the defect rate, and delay until a house is read."""
 
 from fractions import Fraction
 
@@ -10,12 +10,12 @@ from deedflow.functions.times import floor_time, seconds, whole_seconds_between
 from deedflow.operators.keys import earliest_per_key
 from deedflow.operators.ordering import max_before, running, sum_before
 from deedflow.operators.quantiles import HALF, quantile, ranked_values
-from deedflow.operators.sliding import sliding_sums
+from deedflow.operators.sliding import with_sliding_sums
 from deedflow.register.houses import creation_day
 from deedflow.sources.folder import read_table
 
 
-def silences(houses: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
+def find_outages(houses: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
     """The periods without a new house, each with the number of houses since the one before.
 
     No such period fits inside a cell of that length, so only each cell's ends have to be ordered.
@@ -48,21 +48,19 @@ def missing_owner_alerts(
     """Per hour, whether the share of houses without an owner exceeds ``factor`` times that of the
     24 hours before. There is no alert unless both periods have ``fewest_rows`` houses.
     """
+    moment = F.col("time_stamp")
+    hour_no = F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
     hours = (
-        houses.where(F.col("time_stamp").isNotNull())
-        .groupBy(floor_time(F.col("time_stamp"), 3600).alias("hour_start"))
+        houses.where(moment.isNotNull())
+        .groupBy(hour_no.alias("hour_no"))
         .agg(
+            floor_time(F.min(moment), 3600).alias("hour_start"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("owner_id").isNull()).alias("no_owner_rows"),
         )
     )
-    hour_no = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
-    compared = sliding_sums(
-        hours.withColumn("hour_no", hour_no),
-        "hour_no",
-        (-24, -1),
-        base_rows="row_count",
-        base_no_owner_rows="no_owner_rows",
+    compared = with_sliding_sums(
+        hours, "hour_no", (-24, -1), base_rows="row_count", base_no_owner_rows="no_owner_rows"
     )
     observed = F.col("no_owner_rows").cast(EXACT) * F.col("base_rows") * factor.denominator
     tolerated = F.col("base_no_owner_rows").cast(EXACT) * F.col("row_count") * factor.numerator
@@ -87,15 +85,15 @@ def first_read_delays(extracts: DataFrame, late_after_seconds: int = 3600) -> Da
 
 
 def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
-    """``silences`` of more than five minutes in the folder's houses."""
-    return silences(read_table(spark, folder, "houses"))
+    """Find the times when the source, normally fed every few seconds, got no house for minutes."""
+    return find_outages(read_table(spark, folder, "houses"))
 
 
 def defect_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """``missing_owner_alerts`` over the folder's houses."""
+    """Flag the hours in which houses without an owner are far more common than the day before."""
     return missing_owner_alerts(read_table(spark, folder, "houses"))
 
 
 def extraction_delay_report(spark: SparkSession, folder: str) -> DataFrame:
-    """``first_read_delays`` over the folder's extracts."""
+    """Measure per day how long new houses took to be read, to show freshness and late rows."""
     return first_read_delays(read_table(spark, folder, "house_extracts"))

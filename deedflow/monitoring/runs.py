@@ -35,5 +35,5 @@ def audit_runs(history: DataFrame) -> DataFrame:
 
 
 def run_history_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """``audit_runs`` over the folder's run history."""
+    """Find past runs whose counters do not add up, or whose rows never reached the target."""
     return audit_runs(read_table(spark, folder, "run_history"))

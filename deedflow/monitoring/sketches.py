@@ -120,24 +120,30 @@ def screen_houses(houses: DataFrame, id_filter: DataFrame) -> DataFrame:
 
 
 def approx_target_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store daily sketches of the folder's target, and return ``estimate_to_date`` from them."""
+    """Estimate the target's distinct houses and owners, per day and to date.
+
+    Stores a sketch per day, from which ``estimate_span`` answers for any span without the target.
+    """
     sketches = scratch_table(spark, "daily-sketches", DAILY_SKETCHES)
     sketches.create(sketch_days(read_table(spark, folder, "loaded_houses")))
     return estimate_to_date(sketches.read())
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """``price_percentiles`` over the folder's houses."""
+    """Estimate the price percentiles of each building year in one pass, without sorting."""
     return price_percentiles(read_table(spark, folder, "houses"))
 
 
 def approx_heavy_owners(spark: SparkSession, folder: str) -> DataFrame:
-    """``heavy_owners`` of the folder's houses."""
+    """Find the few owners who hold at least half a percent of all owned houses, in one pass."""
     return heavy_owners(read_table(spark, folder, "houses"))
 
 
 def approx_loaded_id_screen(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a filter of the ids in the folder's target, and ``screen_houses`` with it."""
+    """Tell from a small summary of the target's ids which houses are certainly new.
+
+    Stores the summary, so that later runs can screen houses without reading the target.
+    """
     houses, target = read_tables(spark, folder, "houses", "loaded_houses")
     id_filter = scratch_table(spark, "id-filter", FILTER)
     id_filter.create(build_filter(target, "id"))

@@ -2,7 +2,7 @@
 
 Claimants are served in ascending order. One is refused if an earlier, accepted claimant holds one
 of its keys; a refused claimant holds nothing. That is how a unique column treats a sequence of
-transactions, and it is settled here without visiting the claimants one by one.
+transactions. Only keys that several want take part, and their conflicts are settled in parallel.
 """
 
 from collections.abc import Iterator
@@ -15,32 +15,30 @@ from pyspark.sql import functions as F
 from deedflow.operators.joins import balanced_join
 from deedflow.sources.scratch import stage, stage_and_count
 
-_CLAIMS_PER_WALK = 200_000
 
-
-def refused_claimants(claims: DataFrame) -> DataFrame:
+def refused_claimants(claims: DataFrame, claims_per_task: int = 200_000) -> DataFrame:
     """The refused ones among the ``claimant`` of distinct rows (``claimant``, ``key``).
 
-    Each pass accepts everyone who is first in line for all of their keys, and refuses their
-    rivals. That settles most conflicts at once, but only two links of a chain. So after a pass that
-    leaves more than half, the next also walks through a bounded number of the earliest claims.
+    Each pass accepts everyone who is first in line for all of their keys, and refuses their rivals.
+    That settles most conflicts at once, but only two links of a chain. So after a pass that leaves
+    more than half, the next also serves the earliest ``claims_per_task`` claims in turn. Once no
+    more than that are left, they are all served in turn.
     """
     refused = [claims.select("claimant").limit(0)]
     contested, count = _contested(claims)
     is_slow = False
-    while count:
+    while count > claims_per_task:
         accepted = _first_in_every_line(contested)
         if is_slow:
-            accepted = accepted.union(_accepted_among_earliest(contested)).distinct()
-        accepted = stage(accepted, "accepted")
-        taken = _matching(contested, accepted, "claimant", "left_semi").select(
-            "key", F.col("claimant").alias("holder")
-        )
-        rivals = _matching(contested, taken, "key", "inner").where("claimant <> holder")
-        refused.append(stage(rivals.select("claimant").distinct(), "refused"))
+            accepted = accepted.union(_accepted_among_earliest(contested, claims_per_task))
+        accepted = stage(accepted.distinct(), "accepted")
+        refused.append(stage(_rivals_of(accepted, contested), "refused"))
         undecided = _matching(contested, accepted.union(refused[-1]), "claimant", "left_anti")
         contested, remaining = _contested(undecided)
         is_slow, count = remaining > count / 2, remaining
+    if count:
+        served = _serve_in_turn(contested, skip_last=False)
+        refused.append(stage(served.where(~F.col("is_accepted")).select("claimant"), "refused"))
     return reduce(DataFrame.union, refused)
 
 
@@ -50,8 +48,8 @@ def _matching(claims: DataFrame, other: DataFrame, column: str, how: str) -> Dat
 
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
     """The claims on keys that several want, with the ``first`` in line, and their number."""
-    lines = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("length"))
-    wanted = lines.where(F.col("length") > 1).select("key", "first")
+    lines = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("size"))
+    wanted = lines.where(F.col("size") > 1).select("key", "first")
     contested = _matching(claims.select("claimant", "key"), wanted, "key", "inner")
     staged, counters = stage_and_count(contested, "claims", claims=F.count("*"))
     return staged, counters["claims"]
@@ -62,21 +60,35 @@ def _first_in_every_line(contested: DataFrame) -> DataFrame:
     return contested.groupBy("claimant").agg(leads).where("leads").select("claimant")
 
 
-def _accepted_among_earliest(contested: DataFrame) -> DataFrame:
-    """Serve the earliest claimants one by one; no later claimant can change their fate."""
+def _rivals_of(accepted: DataFrame, contested: DataFrame) -> DataFrame:
+    taken = _matching(contested, accepted, "claimant", "left_semi")
+    holders = taken.select("key", F.col("claimant").alias("holder"))
+    rivals = _matching(contested, holders, "key", "inner").where("claimant <> holder")
+    return rivals.select("claimant").distinct()
+
+
+def _accepted_among_earliest(contested: DataFrame, claims: int) -> DataFrame:
+    """No later claimant can change their fate, but the limit may cut off keys of the last one."""
+    earliest = contested.orderBy("claimant").limit(claims)
+    return _serve_in_turn(earliest, skip_last=True).where("is_accepted").select("claimant")
+
+
+def _serve_in_turn(few_claims: DataFrame, skip_last: bool) -> DataFrame:
+    """Whether each claimant ``is_accepted``, for claims that are known to fit one task."""
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_of: dict[int, list] = {}
         for batch in batches:
             for claim in batch.to_pylist():
                 keys_of.setdefault(claim["claimant"], []).append(claim["key"])
-        taken, accepted = set(), []
-        # The limit may have cut off some of the last claimant's keys, so it stays undecided.
-        for claimant in sorted(keys_of)[:-1]:
-            if taken.isdisjoint(keys_of[claimant]):
+        claimants = sorted(keys_of)[: -1 if skip_last else None]
+        taken, verdicts = set(), []
+        for claimant in claimants:
+            verdicts.append(taken.isdisjoint(keys_of[claimant]))
+            if verdicts[-1]:
                 taken.update(keys_of[claimant])
-                accepted.append(claimant)
-        yield pa.record_batch({"claimant": pa.array(accepted, pa.int64())})
+        columns = [pa.array(claimants, pa.int64()), pa.array(verdicts, pa.bool_())]
+        yield pa.record_batch(columns, ["claimant", "is_accepted"])
 
-    earliest = contested.select("claimant", "key").orderBy("claimant").limit(_CLAIMS_PER_WALK)
-    return earliest.repartition(1).mapInArrow(walk, "claimant bigint")
+    in_one_task = few_claims.select("claimant", "key").repartition(1)
+    return in_one_task.mapInArrow(serve, "claimant bigint, is_accepted boolean")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow.session import shuffle_partitions
 
-COPY = "_copy"
+ROW_TAG = "_row_tag"
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 5
@@ -83,20 +83,14 @@ def balanced_join(
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")
 
 
-def told_apart(stored: DataFrame) -> DataFrame:
-    """Add the column ``COPY``, by which even identical rows can be spread over tasks.
+def with_row_tag(stored: DataFrame) -> DataFrame:
+    """Add the column ``ROW_TAG``, by which even identical rows can be spread over tasks.
 
     It is a row's place in the scan, so it survives a retry only for rows read straight from files.
     """
-    return stored.withColumn(COPY, F.monotonically_increasing_id())
+    return stored.withColumn(ROW_TAG, F.monotonically_increasing_id())
 
 
 def absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, where it may occur any number of times."""
     return rows.join(other.select(*key).distinct(), list(key), "left_anti")
-
-
-def flag_present(rows: DataFrame, other: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
-    """The rows with a column that tells whether their key occurs in ``other``."""
-    present = other.select(*key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(present, list(key), "left").withColumn(flag, F.col(flag).isNotNull())

@@ -12,14 +12,19 @@ from deedflow.session import shuffle_partitions
 from deedflow.sources.scratch import stage
 
 _IDS_PER_TILE = 256
+_CHUNK_LENGTH = 1024
 
 
 def pairs_within_one_edit(rows: DataFrame) -> DataFrame:
     """From rows (``id``, ``block``, ``text``), the pairs ``id_a`` < ``id_b`` with their ``block``
     and ``distance``: 0 for equal texts, 1 if a code point is inserted, deleted or replaced.
     """
-    tiles = F.ceil(F.count("*") / _IDS_PER_TILE).alias("tiles")
-    texts = stage(rows.groupBy("block", "text").agg(tiles, F.count("*").alias("rows")), "texts")
+    distinct_texts = rows.groupBy("block", "text").agg(
+        F.min("id").alias("text_id"),
+        F.count("*").alias("rows"),
+        F.ceil(F.count("*") / _IDS_PER_TILE).alias("tiles"),
+    )
+    texts = stage(distinct_texts, "texts")
     equal = texts.where(F.col("rows") > 1).select(
         "block", *_side("a"), *_side("b"), F.lit(0).alias("distance")
     )
@@ -33,22 +38,40 @@ def _side(suffix: str, names: tuple[str, ...] = ("text", "tiles")) -> list[Colum
 def _one_edit_apart(texts: DataFrame) -> DataFrame:
     """Pairs of different texts that are equal before and after one hole.
 
-    A text has a hole in place of each code point, and between any two. The texts that share a
-    pattern differ only in what fills the hole, so each candidate is a match, hash collisions aside.
+    Texts that share a pattern differ only in what fills the hole, so each candidate is a match,
+    hash collisions aside.
     """
-    hole = F.col("hole")
-    before = F.left("text", F.shiftright(hole, 1))
-    after = F.substr("text", F.shiftright(hole + 1, 1) + 1)
-    holes = texts.withColumn("hole", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-    patterns = holes.withColumn("pattern", F.xxhash64(before, after))
+    patterns = _hole_patterns(texts)
+    left, right = (patterns.select("pattern", *_side(side, ("text_id",))) for side in "ab")
     # Spark sizes a generator by its input, and would otherwise broadcast all the patterns.
-    left = patterns.select("block", "pattern", *_side("a")).hint("merge")
+    sharing = left.hint("merge").join(right, "pattern").where("text_id_a < text_id_b")
+    pairs = sharing.drop("pattern").distinct()
+    for side in "ab":
+        described = texts.select(*_side(side, ("text_id", "block", "text", "tiles")))
+        pairs = pairs.join(described, f"text_id_{side}")
+    is_match = (F.col("block_a") == F.col("block_b")) & (F.levenshtein("text_a", "text_b", 1) == 1)
+    return pairs.where(is_match).selectExpr(
+        "block_a AS block", "text_a", "tiles_a", "text_b", "tiles_b", "1 AS distance"
+    )
+
+
+def _hole_patterns(texts: DataFrame) -> DataFrame:
+    """Per ``text_id`` a hash for each hole, which ``covers`` one code point or none between two.
+
+    The text outside the hole's chunk is hashed once per chunk, which keeps long texts affordable.
+    """
+    start, covers, hole = F.col("start"), F.col("covers"), F.col("hole")
+    last_hole = F.length("text") - covers
+    chunk_length = _CHUNK_LENGTH - 1 + covers
+    outside = F.xxhash64("block", F.left("text", start), F.substr("text", start + chunk_length + 1))
+    pattern = F.xxhash64("outside", F.left("chunk", hole), F.substr("chunk", hole + covers + 1))
     return (
-        left.join(patterns.select("block", "pattern", *_side("b")), ["block", "pattern"])
-        .where((F.col("text_a") < F.col("text_b")) & (F.levenshtein("text_a", "text_b", 1) == 1))
-        .drop("pattern")
-        .distinct()
-        .withColumn("distance", F.lit(1))
+        texts.withColumn("covers", F.explode(F.lit([0, 1])))
+        .where(last_hole >= 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_hole, F.lit(_CHUNK_LENGTH))))
+        .withColumns({"chunk": F.substr("text", start + 1, chunk_length), "outside": outside})
+        .withColumn("hole", F.explode(F.sequence(F.lit(0), F.length("chunk") - covers)))
+        .select("text_id", pattern.alias("pattern"))
     )
 
 

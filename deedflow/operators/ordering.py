@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.gaps import all_of, any_of
-from deedflow.sources.scratch import stage
+from deedflow.sources.scratch import stage_and_count
 
 _SLICE = "_slice"
 
@@ -72,11 +72,12 @@ def running(
 
     No two rows of a group may be equal in ``order``.
     """
-    # Range boundaries come from a sample. Staging fixes them for both uses and for any retry.
-    ranged = rows.repartitionByRange(*groups, *order)
-    sliced = stage(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    sliced, slices = _stage_slices(rows.repartitionByRange(*groups, *order))
     piece = [*groups, _SLICE]
-    inside = running_in_small_groups(sliced, order, piece, **measures).alias("inside")
+    if slices == 1:
+        return running_in_small_groups(sliced, order, piece, **measures).drop(_SLICE)
+    task_per_slice = sliced.repartitionById(slices, _SLICE)
+    inside = running_in_small_groups(task_per_slice, order, piece, **measures).alias("inside")
     outside = _from_other_slices(sliced, groups, measures).alias("outside")
     same_piece = all_of(
         F.col(f"inside.{name}").eqNullSafe(F.col(f"outside.{name}")) for name in piece
@@ -90,6 +91,16 @@ def running(
     )
 
 
+def _stage_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
+    """Range-partitioned rows with the number of their slice, and how many slices there are.
+
+    Range boundaries come from a sample. Staging fixes them for every later use and for any retry.
+    """
+    numbered_slices = ranged.withColumn(_SLICE, F.spark_partition_id())
+    sliced, found = stage_and_count(numbered_slices, "slices", last_slice=F.max(_SLICE))
+    return sliced, found["last_slice"] + 1
+
+
 def _from_other_slices(
     sliced: DataFrame, groups: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
@@ -104,16 +115,20 @@ def _from_other_slices(
     return carried.where(any_of(F.col(name).isNotNull() for name in measures))
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number the rows in ascending ``order``, without gaps, in one shuffle."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = stage(ranged.withColumns(places), "slices")
-    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-    shifts = running_in_small_groups(slices, [_SLICE], earlier=sum_before("rows")).select(
+def numbered(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Number the rows in ``order``, without gaps, in one shuffle."""
+    placed = in_key_order(rows, *order).withColumn("_place", F.monotonically_increasing_id())
+    sliced, slices = _stage_slices(placed)
+    if slices == 1:
+        return sliced.select(*rows.columns, (F.col("_place") + start).alias(name))
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    shifts = running_in_small_groups(sizes, [_SLICE], earlier=sum_before("rows")).select(
         _SLICE, (F.coalesce("earlier", F.lit(0)) - F.col("first")).alias("_shift")
     )
     number = F.col("_place") + F.col("_shift") + start
+    # One shift per slice, whatever the data.
     return sliced.join(F.broadcast(shifts), _SLICE).select(*rows.columns, number.alias(name))
 
 

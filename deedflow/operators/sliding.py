@@ -1,26 +1,31 @@
-"""Sums over a sliding range of whole-number positions, such as areas or hours."""
+"""Sums over a sliding range of whole-number positions, such as areas or hours.
+
+Each sum covers the rows of the same ``groups`` whose position is within ``offsets`` of the own.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import floor_div
+from deedflow.operators.joins import balanced_join, find_hot_keys
+from deedflow.sources.scratch import stage
 
 _BAND_WIDTH = 512
 
 
-def sliding_sums(
+def with_sliding_sums(
     rows: DataFrame,
     position: str,
     offsets: tuple[int, int],
     groups: Sequence[str] = (),
-    **sums: str,
+    **sums: Column | str,
 ) -> DataFrame:
-    """Add sums over the group's rows whose position is within ``offsets`` of the row's own.
+    """Add the sums to rows of which a group has only few per position.
 
-    A group must have one row per position. Positions are cut into bands of fixed width, so that no
-    window grows with the data; a row near an edge is also shown to the band across it.
+    Positions are cut into bands of fixed width, so that no window grows with their number; a row
+    near an edge is also shown to the band across it.
     """
     low, high = offsets
     place = F.col(position).cast("bigint")
@@ -35,3 +40,37 @@ def sliding_sums(
         .where(F.col("_band") == floor_div(place, _BAND_WIDTH))
         .drop("_band")
     )
+
+
+def sliding_sums(
+    rows: DataFrame, position: str, offsets: tuple[int, int], groups: Sequence[str], **sums: Column
+) -> DataFrame:
+    """The sums for each group and position that occurs, however many rows share them."""
+    cell = [*groups, position]
+    at_position = (F.sum(value).alias(f"_{name}") for name, value in sums.items())
+    cells = rows.groupBy(*cell).agg(*at_position)
+    summed = with_sliding_sums(cells, position, offsets, groups, **{n: f"_{n}" for n in sums})
+    return summed.select(*cell, *sums)
+
+
+def sliding_sums_per_row(
+    rows: DataFrame,
+    position: str,
+    offsets: tuple[int, int],
+    groups: Sequence[str],
+    spread_by: str,
+    **sums: Column,
+) -> DataFrame:
+    """Add the sums to rows whose groups are mostly small, in one shuffle.
+
+    A hot group is reduced to a row per position instead, and that is joined back to its rows.
+    Groups and positions must not be null.
+    """
+    hot = find_hot_keys(rows, groups)
+    if not hot:
+        return with_sliding_sums(rows, position, offsets, groups, **sums)
+    ordinary = with_sliding_sums(rows.where(~hot.holds_row()), position, offsets, groups, **sums)
+    crowded = rows.where(hot.holds_row())
+    totals = stage(sliding_sums(crowded, position, offsets, groups, **sums), "sliding-sums")
+    joined = balanced_join(crowded, totals, [*groups, position], "inner", spread_by)
+    return ordinary.unionByName(joined)

@@ -17,6 +17,7 @@ from deedflow.register.houses import (
     with_owner_name,
 )
 from deedflow.schemas import HOUSES, schema_of, types_of
+from deedflow.session import concurrently
 from deedflow.sources.folder import read_table, read_tables, scratch_table
 from deedflow.sources.scratch import stage
 from deedflow.sources.table import Table
@@ -41,8 +42,11 @@ def split_loadable(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine(houses: DataFrame, accepted: Table, rejected: Table) -> None:
     """Write each house to exactly one of two new tables."""
     accepted_rows, rejected_rows = split_loadable(houses)
-    rejected.create(rejected_rows)
-    accepted.create(accepted_rows)
+    concurrently(
+        houses.sparkSession,
+        lambda: accepted.create(accepted_rows),
+        lambda: rejected.create(rejected_rows),
+    )
 
 
 def name_owned_houses(houses: DataFrame, persons: DataFrame) -> DataFrame:
@@ -105,7 +109,10 @@ def _medians_by_year(houses: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the folder's houses into two tables; return the rejected ones as stored."""
+    """Keep the houses that the load would drop silently, each with its reason and its gaps.
+
+    Writes accepted and rejected houses to a table each, and returns the rejected ones as stored.
+    """
     rejected = scratch_table(spark, "rejected-houses", REJECTED_HOUSES)
     accepted = scratch_table(spark, "accepted-houses", HOUSES)
     quarantine(read_table(spark, folder, "houses"), accepted, rejected)
@@ -113,12 +120,15 @@ def quarantine_rejected_houses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def owned_houses_with_names(spark: SparkSession, folder: str) -> DataFrame:
-    """``name_owned_houses`` over the folder's tables."""
+    """Name the owner of every owned house, for uses that can live with gaps in other columns."""
     return name_owned_houses(*read_tables(spark, folder, "houses", "persons"))
 
 
 def repair_incomplete_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a repaired copy of the folder's houses; return what was filled in."""
+    """Fill the numeric gaps of owned houses with typical values, so that they need not be dropped.
+
+    Writes a repaired copy of the folder's houses, and returns a row per filled gap.
+    """
     repaired, report = repair_gaps(read_table(spark, folder, "houses"))
     scratch_table(spark, "repaired-houses", HOUSES).create(repaired)
     return report

@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
-from deedflow.operators.joins import absent_from, balanced_join, find_hot_keys
+from deedflow.operators.id_sets import id_set, size_of
+from deedflow.operators.joins import balanced_join, find_hot_keys
 from deedflow.operators.keys import latest_per_key
 from deedflow.operators.ordering import (
+    in_key_order,
     max_before,
     min_after,
     running,
     running_in_small_groups,
     sum_before,
 )
-from deedflow.plans.load import LoadResult, append_houses, run_load
+from deedflow.plans.load import LoadResult, run_load
 from deedflow.plans.metrics import record_runs
-from deedflow.register.houses import is_complete_house, is_loadable, price_fits_target
+from deedflow.register.houses import (
+    in_target_form,
+    is_complete_house,
+    is_loadable,
+    not_loaded,
+    price_fits_target,
+)
 from deedflow.schemas import HOUSES, RUN_HISTORY, schema_of
+from deedflow.session import concurrently
 from deedflow.sources.folder import read_table, read_tables, scratch_table, working_copy
 from deedflow.sources.scratch import stage
 from deedflow.sources.table import Table
@@ -38,7 +47,7 @@ def load_latest_versions(
 ) -> LoadResult:
     """Load all extracts as one run, each new house in its latest loadable version."""
     latest = latest_per_key(extracts.where(is_loadable()), ["id"], "extracted_at")
-    return run_load(latest.select(HOUSES.names), persons, target, history)
+    return run_load(stage(latest.select(HOUSES.names), "latest"), persons, target, history)
 
 
 def catch_up(
@@ -53,13 +62,18 @@ def catch_up(
     loaded = target.read()
     complete = extracts.where(is_complete_house())
     entered_at = F.when(price_fits_target(), F.col("extracted_at"))
-    entries = complete.groupBy("id").agg(
+    first_versions = complete.groupBy("id").agg(
         F.min(entered_at).alias("entered_at"),
         F.min_by(F.struct(*HOUSES.names), entered_at).alias("house"),
     )
-    entries = stage(absent_from(entries, loaded, ["id"]), "entering-houses")
-    runs = _counters_per_run(extracts, entries, loaded.select("id").distinct().count())
-    append_houses(entries.where(F.col("entered_at").isNotNull()).select("house.*"), persons, target)
+    entries, ids_at_start = concurrently(
+        target.spark,
+        lambda: stage(not_loaded(first_versions, loaded), "entering-houses"),
+        lambda: id_set(loaded).agg(size_of("bits")).first()[0],
+    )
+    runs = _counters_per_run(extracts, entries, ids_at_start)
+    entering = entries.where(F.col("entered_at").isNotNull()).select("house.*")
+    target.append(in_key_order(in_target_form(entering, persons), "id"))
     if history is not None:
         record_runs(history, runs.withColumnRenamed("extracted_at", "time_stamp"))
     return runs
@@ -124,14 +138,21 @@ def _periods(states: DataFrame, along: Callable[..., DataFrame]) -> DataFrame:
 
 
 def load_deduplicated_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """``load_latest_versions`` into a copy of the folder's target; return the appended rows."""
+    """Load a batch in which ids repeat, each new house once and in its latest usable version.
+
+    Works on a copy of the folder's target, and returns the appended rows as stored.
+    """
     extracts, persons = read_tables(spark, folder, "house_extracts", "persons")
     target = working_copy(spark, folder, "loaded_houses")
-    return load_latest_versions(extracts, persons, target).read_back()
+    load_latest_versions(extracts, persons, target)
+    return target.written()
 
 
 def load_successive_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """``catch_up`` into a copy of the folder's target and a new history table."""
+    """Catch up on a backlog of extracts, as if each had been loaded in its own run at the time.
+
+    Works on a copy of the folder's target and a new history table, and returns a row per run.
+    """
     return catch_up(
         *read_tables(spark, folder, "house_extracts", "persons"),
         working_copy(spark, folder, "loaded_houses"),
@@ -140,7 +161,10 @@ def load_successive_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the ``version_periods`` of the folder's extracts, and return them as stored."""
+    """Record who owned each house when, and at what price, which the source itself forgets.
+
+    Writes a table with a row per period, and returns it as stored.
+    """
     history = scratch_table(spark, "house-versions", HOUSE_VERSIONS)
     history.create(version_periods(read_table(spark, folder, "house_extracts")))
     return history.read()

@@ -13,6 +13,7 @@ from deedflow.register.houses import (
     house_rules,
     in_target_types,
     is_complete_house,
+    not_loaded,
     with_owner_name,
 )
 from deedflow.schemas import HOUSES, schema_of, types_of
@@ -34,7 +35,7 @@ def run_gated_load(
     gets a further quarantine row only if it then breaks other rules than before.
     """
     target.create_if_absent()
-    new = absent_from(houses.where(is_complete_house()), target.read(), ["id"])
+    new = not_loaded(houses.where(is_complete_house()), target.read())
     broken = {name: ~rule.holds for name, rule in house_rules().items()}
     broken["owner_id"] = F.col("owner_full_name").isNull()
     passes = F.col("broken_rules") == ""
@@ -56,7 +57,10 @@ def run_gated_load(
 
 
 def quality_gated_load(spark: SparkSession, folder: str) -> DataFrame:
-    """``run_gated_load`` into a copy of the folder's target and a new quarantine table."""
+    """Keep implausible houses out of the target: load those that keep every rule, hold the rest.
+
+    Works on a copy of the folder's target, and returns the outcome for each new complete house.
+    """
     return run_gated_load(
         *read_tables(spark, folder, "houses", "persons"),
         working_copy(spark, folder, "loaded_houses"),

@@ -116,14 +116,20 @@ def _with_cycle_no(rows: DataFrame, per_cycle: int) -> DataFrame:
 
 
 def generate_test_persons(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Write and return the persons of as many cycles as the folder's houses would fill."""
+    """Make up valid persons to test the load with, for as many cycles as the folder's houses fill.
+
+    Writes them to a new table, and returns it with each row's ``cycle_no``.
+    """
     table = scratch_table(spark, "test-persons", PERSONS)
     table.create(make_persons(spark, _cycles_to_match(spark, folder), seed))
     return _with_cycle_no(table.read(), PERSONS_PER_CYCLE)
 
 
 def generate_test_houses(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
-    """Write and return the houses of as many cycles as the folder's houses would fill."""
+    """Make up about as many houses as the folder has, an eighth without owner, to test the load.
+
+    Writes them to a new table, and returns it with each row's ``cycle_no``.
+    """
     table = scratch_table(spark, "test-houses", HOUSES)
     table.create(make_houses(spark, _cycles_to_match(spark, folder), seed))
     return _with_cycle_no(table.read(), HOUSES_PER_CYCLE)

@@ -125,7 +125,10 @@ def _insert(batches: DataFrame, refused: DataFrame, table: Table, refusals: Tabl
 
 
 def ingest_person_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the folder's person batches into a copy of its persons; return the accepted rows."""
+    """Register the waiting persons, each batch whole or not at all, and hand out their ids.
+
+    Works on a copy of the folder's persons, and returns the accepted rows.
+    """
     return ingest_persons(
         read_table(spark, folder, "person_batches"),
         working_copy(spark, folder, "persons"),
@@ -134,7 +137,10 @@ def ingest_person_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_house_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert the folder's house batches into a copy of its houses; return the accepted rows."""
+    """Register the waiting houses, each batch whole or not at all, and hand out their ids.
+
+    Works on a copy of the folder's houses, and returns the accepted rows.
+    """
     return ingest_houses(
         *read_tables(spark, folder, "house_batches", "persons"),
         working_copy(spark, folder, "houses"),
@@ -143,7 +149,7 @@ def ingest_house_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refused_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's waiting batches that an insert would refuse, and why. Nothing is inserted."""
+    """Tell producers which waiting batches an insert would refuse, and why. Nothing is inserted."""
     persons, person_batches, house_batches = read_tables(
         spark, folder, "persons", "person_batches", "house_batches"
     )

@@ -48,10 +48,10 @@ def _rounded(number: Column, limit: int) -> Column:
 
 
 def flatten_persons(spark: SparkSession, folder: str) -> DataFrame:
-    """``flatten`` over the folder's persons."""
+    """Make persons usable in plain SQL, with a full name and the birthplace as two numbers."""
     return flatten(read_table(spark, folder, "persons"))
 
 
 def normalize_birth_places(spark: SparkSession, folder: str) -> DataFrame:
-    """``standard_birthplaces`` over the folder's persons."""
+    """Rewrite each birthplace in one standard JSON form, so that equal places have equal text."""
     return standard_birthplaces(read_table(spark, folder, "persons"))

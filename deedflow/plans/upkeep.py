@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.gaps import all_of
 from deedflow.functions.numbers import exact_sum
 from deedflow.functions.text import first_label
-from deedflow.operators.joins import COPY, balanced_join, told_apart
+from deedflow.operators.joins import ROW_TAG, balanced_join, with_row_tag
 from deedflow.operators.keys import count_on_both_sides
 from deedflow.operators.ordering import in_key_order
 from deedflow.register.houses import (
@@ -22,9 +22,10 @@ from deedflow.register.houses import (
 from deedflow.register.persons import owner_names
 from deedflow.schemas import TARGET
 from deedflow.session import small_frame
-from deedflow.sources.folder import read_table, read_tables, scratch_table, working_copy
+from deedflow.sources.folder import copy_as, read_table, read_tables, working_copy
 from deedflow.sources.scratch import stage_and_count
-from deedflow.sources.versioned import DailyTable, VersionedTable
+from deedflow.sources.table import RewritableTable
+from deedflow.sources.versioned import DailyTable
 
 log = logging.getLogger(__name__)
 
@@ -39,19 +40,17 @@ class MergeResult:
     counters: dict[str, int]
 
 
-def compacted(target: DataFrame) -> DataFrame:
-    """One row per id, in id order. Of differing copies, the greatest with an owner's name wins."""
-    preference = F.struct((F.col("owner_full_name") != "").alias("is_named"), *TARGET_VALUES)
-    best = target.groupBy("id").agg(F.max(preference).alias("best"))
-    return in_key_order(best.select("id", "best.*").drop("is_named"), "id")
-
+def compact(target: RewritableTable) -> None:
+    """Rewrite the target in id order, without the copies that overlapping runs left.
 
-def compact(target: VersionedTable) -> None:
-    """Rewrite the target without the copies that overlapping runs left."""
-    target.replace(compacted(target.read()))
+    Of differing copies, those with an owner's name are preferred, and of these the greatest wins.
+    """
+    preference = F.struct((F.col("owner_full_name") != "").alias("is_named"), *TARGET_VALUES)
+    best = target.read().groupBy("id").agg(F.max(preference).alias("best"))
+    target.replace(in_key_order(best.select("id", "best.*").drop("is_named"), "id"))
 
 
-def merge(houses: DataFrame, persons: DataFrame, target: VersionedTable) -> MergeResult:
+def merge(houses: DataFrame, persons: DataFrame, target: RewritableTable) -> MergeResult:
     """Carry the source's inserts, edits and deletions over to the target.
 
     A house that exists but can no longer be loaded keeps its old rows. If nothing differs, no new
@@ -65,22 +64,22 @@ def merge(houses: DataFrame, persons: DataFrame, target: VersionedTable) -> Merg
     planned, counters = stage_and_count(
         _plan_merge(as_expected_in_target(houses, persons), stored),
         "merge",
-        keep=action.isNotNull() & (action != "deleted"),
+        keep=lambda plan: plan.where(action != "deleted"),
         **{name: F.sum(F.when(action == name, weight)) for name in _ACTIONS},
     )
     kept = balanced_join(
-        told_apart(stored),
+        with_row_tag(stored),
         planned.where(action == "kept").select("id", "action"),
         ["id"],
         "inner",
-        spread_by=COPY,
+        spread_by=ROW_TAG,
     )
-    rewritten = planned.where(is_rewritten).drop("copies").withColumn(COPY, F.lit(0))
+    rewritten = planned.where(is_rewritten).drop("copies").withColumn(ROW_TAG, F.lit(0))
     final = rewritten.unionByName(kept)
     if counters["inserted"] or counters["updated"] or counters["deleted"]:
-        target.replace(in_key_order(final, "id", COPY).select(TARGET.names))
+        target.replace(in_key_order(final, "id", ROW_TAG).select(TARGET.names))
     log.info("merged into %s: %s", target.location, counters)
-    return MergeResult(final.drop(COPY), counters)
+    return MergeResult(final.drop(ROW_TAG), counters)
 
 
 def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
     return both.select(*TARGET.names, "copies", action.alias("action"))
 
 
-def refresh_names(persons: DataFrame, target: VersionedTable) -> DataFrame:
+def refresh_names(persons: DataFrame, target: RewritableTable) -> DataFrame:
     """Give the target's rows their owners' current names; return the changes per owner.
 
     Rows of owners who are not among the persons stay as they are.
@@ -121,13 +120,13 @@ def refresh_names(persons: DataFrame, target: VersionedTable) -> DataFrame:
     )
     if counters["updated_rows"]:
         renamed = balanced_join(
-            told_apart(stored),
+            with_row_tag(stored),
             changes.select("person_id", "new_name").distinct(),
             ["person_id"],
             "left",
-            spread_by=COPY,
+            spread_by=ROW_TAG,
         ).withColumn("owner_full_name", F.coalesce("new_name", "owner_full_name"))
-        target.replace(in_key_order(renamed, "id", COPY).select(TARGET.names))
+        target.replace(in_key_order(renamed, "id", ROW_TAG).select(TARGET.names))
     log.info("refreshed names in %s: %s", target.location, counters)
     return changes.select("person_id", "old_name", "new_name", "updated_rows")
 
@@ -159,26 +158,38 @@ def reload_days(houses: DataFrame, persons: DataFrame, target: DailyTable) -> Da
 
 
 def compact_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the folder's target compacted; return it with the number of ``copies`` each id had."""
-    original = read_table(spark, folder, "loaded_houses")
-    target = scratch_table(spark, "loaded_houses", TARGET)
-    target.create(compacted(original))
-    return target.read().join(original.groupBy("id").agg(F.count("*").alias("copies")), "id")
+    """Rewrite the target with one row per id, so that no house is counted twice.
+
+    Works on a copy of the folder's target, and returns it with the ``copies`` that each id had.
+    """
+    target = working_copy(spark, folder, "loaded_houses")
+    repeated = target.read().groupBy("id").agg(F.count("*").alias("copies")).where("copies > 1")
+    compact(target)
+    return target.read().join(repeated, "id", "left").fillna(1, "copies")
 
 
 def merge_source_into_target(spark: SparkSession, folder: str) -> DataFrame:
-    """``merge`` into a copy of the folder's target; return the final rows with their action."""
-    target = working_copy(spark, folder, "loaded_houses", VersionedTable)
+    """Bring the source's edits and deletions into the target, along with its new houses.
+
+    Works on a copy of the folder's target, and returns its final rows with their ``action``.
+    """
+    target = working_copy(spark, folder, "loaded_houses")
     return merge(*read_tables(spark, folder, "houses", "persons"), target).rows
 
 
 def refresh_owner_names(spark: SparkSession, folder: str) -> DataFrame:
-    """``refresh_names`` in a copy of the folder's target."""
-    target = working_copy(spark, folder, "loaded_houses", VersionedTable)
+    """Replace the owner names that have gone stale, or were empty, since their houses were loaded.
+
+    Works on a copy of the folder's target, and returns a row per owner and replaced name.
+    """
+    target = working_copy(spark, folder, "loaded_houses")
     return refresh_names(read_table(spark, folder, "persons"), target)
 
 
 def reload_mismatched_days(spark: SparkSession, folder: str) -> DataFrame:
-    """``reload_days`` in a copy of the folder's target that is stored by day."""
-    target = working_copy(spark, folder, "loaded_houses", DailyTable)
+    """Repair a target that is stored by day, rewriting only the days that differ from the source.
+
+    Works on a copy of the folder's target, and returns a row per day.
+    """
+    target = copy_as(spark, folder, "loaded_houses", DailyTable)
     return reload_days(*read_tables(spark, folder, "houses", "persons"), target)

@@ -59,10 +59,10 @@ def _identity_keys() -> list[Column]:
 
 
 def similar_person_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """``similar_persons`` among the folder's persons."""
+    """Find persons who were probably registered twice: same birthday, nearly the same name."""
     return similar_persons(read_table(spark, folder, "persons"))
 
 
 def person_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """``identity_groups`` over the folder's tables."""
+    """Gather all registrations of one person into a group, and count the group's houses."""
     return identity_groups(*read_tables(spark, folder, "persons", "houses"))

@@ -10,7 +10,7 @@ from deedflow.operators.joins import balanced_join
 from deedflow.operators.keys import copies_per_key
 from deedflow.operators.reshape import stack_labelled
 from deedflow.schemas import BATCH_KEY
-from deedflow.sources.folder import read_table, read_tables
+from deedflow.sources.folder import read_table, read_tables, tables_by_name
 from deedflow.sources.scratch import stage
 
 TABLE_KEYS = {
@@ -93,30 +93,29 @@ def retried_inserts(houses: DataFrame) -> DataFrame:
 
 
 def table_key_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """``count_keys`` for each of the folder's keyed tables."""
-    counts = {
-        name: count_keys(read_table(spark, folder, name), key) for name, key in TABLE_KEYS.items()
-    }
+    """Count the rows and keys of every keyed table, to show where a key is not unique."""
+    tables = tables_by_name(spark, folder, *TABLE_KEYS)
+    counts = {name: count_keys(tables[name], key) for name, key in TABLE_KEYS.items()}
     return stack_labelled("table_name", counts)
 
 
 def target_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that the folder's target holds more than once, and whether their copies disagree."""
+    """List the ids that the target holds more than once, and whether their copies disagree."""
     return repeated_keys(read_table(spark, folder, "loaded_houses"), ["id"])
 
 
 def duplicate_national_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """``shared_national_codes`` over the folder's tables."""
+    """Find the national codes that break uniqueness, or would once waiting persons are inserted."""
     return shared_national_codes(*read_tables(spark, folder, "persons", "person_batches"))
 
 
 def orphan_owner_references(spark: SparkSession, folder: str) -> DataFrame:
-    """``unknown_owners`` of the folder's source, target and waiting houses."""
-    names = ("houses", "house_batches", "loaded_houses")
-    tables = {name: read_table(spark, folder, name) for name in names}
-    return unknown_owners(tables, read_table(spark, folder, "persons"))
+    """Find the owners whom source, target or waiting houses name, but who are not registered."""
+    tables = tables_by_name(spark, folder, "persons", "houses", "house_batches", "loaded_houses")
+    persons = tables.pop("persons")
+    return unknown_owners(tables, persons)
 
 
 def repeated_house_inserts(spark: SparkSession, folder: str) -> DataFrame:
-    """``retried_inserts`` over the folder's houses."""
+    """Find houses that a retry stored again under a new id, which the load takes for new ones."""
     return retried_inserts(read_table(spark, folder, "houses"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from deedflow.functions.gaps import is_floating, is_gap
-from deedflow.functions.numbers import is_finite
+from deedflow.functions.gaps import is_floating
+from deedflow.functions.numbers import is_finite, sum_or_zero
 from deedflow.functions.text import first_label, is_blank
 from deedflow.functions.times import floor_time
 from deedflow.operators.conform import is_altered
@@ -16,7 +16,8 @@ from deedflow.operators.quantiles import median, ranked_values
 from deedflow.operators.reshape import aggregate_rows, finite_values, stack_labelled
 from deedflow.register.houses import NUMERIC_COLUMNS, is_complete_house, with_loaded_flag
 from deedflow.schemas import TARGET
-from deedflow.sources.folder import read_table, read_tables
+from deedflow.session import small_frame
+from deedflow.sources.folder import read_table, read_tables, tables_by_name
 from deedflow.sources.scratch import stage_and_count
 
 DRIFT_COLUMNS = (
@@ -31,24 +32,44 @@ DRIFT_COLUMNS = (
     "is_single_unit",
 )
 
+_FILLED, _NULL, _NAN, _BLANK = range(4)
+
 
 def profile_gaps(rows: DataFrame) -> DataFrame:
-    """Per column its nulls, NaN and blank texts, and the rows in which it has the only gap."""
-    gaps_in_row = sum(is_gap(field).cast("int") for field in rows.schema)
+    """Per column its nulls, NaN and blank texts, and the rows in which it has the only gap.
+
+    Rows are first counted by the states of their columns, of which there are few combinations.
+    """
+    patterns = rows.groupBy(*map(_state, rows.schema)).agg(F.count("*").alias("_rows"))
+    # A pattern that no row has, so that an empty table reports its columns too.
+    nothing = small_frame(rows.sparkSession, [[0] * len(patterns.columns)], patterns.schema)
+    gaps_in_row = sum(F.col(name).isin(_NULL, _NAN).cast("int") for name in rows.columns)
+    per_column = (
+        patterns.union(nothing)
+        .withColumn("_gaps", gaps_in_row)
+        .unpivot(["_rows", "_gaps"], rows.columns, "column_name", "state")
+    )
+    state = F.col("state")
+    counted = {
+        "row_count": F.lit(True),
+        "null_rows": state == _NULL,
+        "nan_rows": state == _NAN,
+        "blank_rows": state == _BLANK,
+        "sole_gap_rows": state.isin(_NULL, _NAN) & (F.col("_gaps") == 1),
+    }
+    return per_column.groupBy("column_name").agg(
+        *(sum_or_zero(F.when(holds, F.col("_rows"))).alias(name) for name, holds in counted.items())
+    )
 
-    def counts(field: StructField) -> dict[str, Column]:
-        value, never = F.col(field.name), F.lit(False)
-        is_text = isinstance(field.dataType, StringType)
-        return {
-            "row_count": F.count("*"),
-            "null_rows": F.count_if(value.isNull()),
-            "nan_rows": F.count_if(F.isnan(value) if is_floating(field) else never),
-            "blank_rows": F.count_if(is_blank(value) if is_text else never),
-            "sole_gap_rows": F.count_if(is_gap(field) & (F.col("_gaps") == 1)),
-        }
 
-    per_column = {field.name: counts(field) for field in rows.schema}
-    return aggregate_rows(rows.withColumn("_gaps", gaps_in_row), "column_name", per_column)
+def _state(field: StructField) -> Column:
+    value = F.col(field.name)
+    state = F.when(value.isNull(), _NULL)
+    if is_floating(field):
+        state = state.when(F.isnan(value), _NAN)
+    if isinstance(field.dataType, StringType):
+        state = state.when(is_blank(value), _BLANK)
+    return state.otherwise(_FILLED).alias(field.name)
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -137,22 +158,21 @@ def drift_of_pending(houses: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """``profile_gaps`` for the folder's persons and houses."""
-    names = ("persons", "houses")
-    profiles = {name: profile_gaps(read_table(spark, folder, name)) for name in names}
-    return stack_labelled("table_name", profiles)
+    """Count the gaps in each source column, to see which one costs the load the most rows."""
+    tables = tables_by_name(spark, folder, "persons", "houses")
+    return stack_labelled("table_name", {name: profile_gaps(rows) for name, rows in tables.items()})
 
 
 def numeric_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """``profile_numbers`` for the numeric columns of the folder's houses."""
+    """Describe the spread of each numeric house column exactly, to check ranges and types."""
     return profile_numbers(read_table(spark, folder, "houses"), NUMERIC_COLUMNS)
 
 
 def conversion_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    """``conversion_losses`` over the folder's tables."""
+    """Show how many values the target's narrower, non-null types would alter or refuse."""
     return conversion_losses(*read_tables(spark, folder, "houses", "persons"))
 
 
 def pending_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """``drift_of_pending`` over the folder's tables."""
+    """Before a load, measure per column how far the waiting houses differ from the loaded ones."""
     return drift_of_pending(*read_tables(spark, folder, "houses", "loaded_houses"))

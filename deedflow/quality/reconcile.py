@@ -81,15 +81,15 @@ def sample_per_day(target: DataFrame, size: int = 20, seed: int = 0) -> DataFram
 
 
 def reconcile_source_target(spark: SparkSession, folder: str) -> DataFrame:
-    """``compare_houses`` over the folder's tables."""
+    """List every house on which source and target disagree, and say in what way."""
     return compare_houses(*read_tables(spark, folder, "houses", "persons", "loaded_houses"))
 
 
 def reconcile_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """``compare_id_ranges`` over the folder's tables."""
+    """Compare source and target by control totals per 1,000 ids, to narrow down differences."""
     return compare_id_ranges(*read_tables(spark, folder, "houses", "loaded_houses"))
 
 
 def inspection_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """``sample_per_day`` of the folder's target."""
+    """Draw 20 loaded houses per day, the same on every run, to check against the source by hand."""
     return sample_per_day(read_table(spark, folder, "loaded_houses"))

@@ -53,7 +53,7 @@ def broken_person_rules(persons: DataFrame) -> DataFrame:
 
 
 def overlong_text_values(spark: SparkSession, folder: str) -> DataFrame:
-    """``overlong_values`` of the folder's waiting persons and houses."""
+    """List the waiting values that are too long for the register and would cost their batch."""
     lengths = {
         "person_batches": limits.PERSON_TEXT_LENGTHS,
         "house_batches": limits.HOUSE_TEXT_LENGTHS,
@@ -66,10 +66,10 @@ def overlong_text_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def house_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """``count_house_rules`` over the folder's houses."""
+    """Count, for each rule of the register, the houses that keep it, break it or have a gap."""
     return count_house_rules(read_table(spark, folder, "houses"))
 
 
 def person_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """``broken_person_rules`` over the folder's persons."""
+    """List the persons whose name, code, birthday or birthplace breaks a rule of the register."""
     return broken_person_rules(read_table(spark, folder, "persons"))

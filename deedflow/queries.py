@@ -1,42 +1,121 @@
 """The named queries, and plain SQL statements of what they return.
 
-A query is a public function of a session and a folder of tables that returns a DataFrame. Where
-SQL can state its result, a ``.sql`` file of the query's name lies beside its module. These files are
-written for DuckDB, over views with the tables' names, and may use the terms in ``shared_terms.sql``.
+A query is a function of a session and a folder of tables that returns a DataFrame and leaves the
+folder as it is. Where SQL can state its result, a ``.sql`` file of the query's name lies beside its
+module. These files are written for DuckDB, over views with the tables' names, and may use the terms
+in ``shared_terms.sql``.
 """
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from deedflow.analytics import owners, prices
+from deedflow.models import anomalies, districts, expected_prices, single_units
+from deedflow.monitoring import backlog, feed, runs, sketches
+from deedflow.plans import cleaning, extracts, gated_load, generate, ingest, load, persons, upkeep
+from deedflow.quality import identity, keys, profiles, reconcile, rules
+from deedflow.streaming import arrivals, continuous_load, matches, sessions, versions
 
-_PACKAGES = ("plans", "quality", "monitoring", "analytics", "models", "streaming")
+Query = Callable[[SparkSession, str], DataFrame]
 
+QUERIES_BY_AREA: dict[str, list[Query]] = {
+    "Loading": [
+        load.load_new_houses,
+        load.load_run_metrics,
+        load.create_target_and_first_load,
+        load.load_from_csv_dumps,
+        gated_load.quality_gated_load,
+        extracts.load_deduplicated_extracts,
+        extracts.load_successive_extracts,
+    ],
+    "Filling the register": [
+        ingest.ingest_person_batches,
+        ingest.ingest_house_batches,
+        ingest.refused_batches,
+        generate.generate_test_persons,
+        generate.generate_test_houses,
+    ],
+    "Cleaning": [
+        cleaning.quarantine_rejected_houses,
+        cleaning.owned_houses_with_names,
+        cleaning.repair_incomplete_houses,
+        persons.flatten_persons,
+        persons.normalize_birth_places,
+    ],
+    "Upkeep of the target": [
+        upkeep.compact_target,
+        upkeep.merge_source_into_target,
+        upkeep.refresh_owner_names,
+        upkeep.reload_mismatched_days,
+    ],
+    "Data quality": [
+        keys.table_key_counts,
+        keys.target_duplicate_ids,
+        keys.duplicate_national_codes,
+        keys.orphan_owner_references,
+        keys.repeated_house_inserts,
+        rules.overlong_text_values,
+        rules.house_rule_counts,
+        rules.person_rule_violations,
+        profiles.null_profile,
+        profiles.numeric_column_profile,
+        profiles.conversion_loss_report,
+        profiles.pending_distribution_drift,
+        reconcile.reconcile_source_target,
+        reconcile.reconcile_id_ranges,
+        reconcile.inspection_sample,
+        identity.similar_person_pairs,
+        identity.person_identity_groups,
+    ],
+    "Monitoring": [
+        backlog.unloaded_id_ranges,
+        backlog.daily_load_backlog,
+        backlog.source_id_gaps,
+        feed.feed_outages,
+        feed.defect_rate_alerts,
+        feed.extraction_delay_report,
+        runs.run_history_audit,
+        sketches.approx_target_counts,
+        sketches.approx_price_quantiles,
+        sketches.approx_heavy_owners,
+        sketches.approx_loaded_id_screen,
+    ],
+    "Owners and prices": [
+        owners.owner_portfolios,
+        owners.top_houses_per_owner,
+        owners.ownership_by_age_and_birthplace,
+        extracts.house_version_history,
+        prices.price_cube,
+        prices.price_outliers,
+        prices.comparable_house_prices,
+        prices.daily_stock_value,
+    ],
+    "Models": [
+        expected_prices.price_model,
+        single_units.fill_single_unit_flags,
+        anomalies.house_anomaly_scores,
+        districts.birthplace_clusters,
+    ],
+    "Streams": [
+        continuous_load.stream_load_new_houses,
+        arrivals.stream_drop_resent_rows,
+        arrivals.stream_feed_health,
+        matches.stream_join_houses_to_owners,
+        sessions.stream_owner_sessions,
+        versions.stream_upsert_latest_houses,
+        versions.stream_owner_holdings,
+    ],
+}
 
-def all_queries() -> dict[str, Query]:
-    """Every query by name."""
-    packages = (importlib.import_module(f"{__package__}.{name}") for name in _PACKAGES)
-    modules = (
-        importlib.import_module(found.name)
-        for package in packages
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and _is_query(function)
-    }
+QUERIES = {query.__name__: query for members in QUERIES_BY_AREA.values() for query in members}
 
 
-def _is_query(function: Callable) -> bool:
-    takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
-    return takes_folder and not function.__name__.startswith("_")
+def purpose_of(query: Query) -> str:
+    """What the query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]
 
 
 def sql_definition(query: Query) -> str | None:

@@ -10,7 +10,8 @@ from deedflow.functions.gaps import is_complete
 from deedflow.functions.text import is_digits
 from deedflow.functions.times import floor_time
 from deedflow.operators.conform import conform, fits
-from deedflow.operators.joins import balanced_join, flag_present
+from deedflow.operators.id_sets import flag_members, id_set
+from deedflow.operators.joins import balanced_join
 from deedflow.register import limits
 from deedflow.register.persons import owner_names
 from deedflow.schemas import HOUSES, TARGET
@@ -50,7 +51,12 @@ def creation_day() -> Column:
 
 def with_loaded_flag(houses: DataFrame, target: DataFrame) -> DataFrame:
     """Add ``is_loaded``: whether the house's id is in the target."""
-    return flag_present(houses, target, ["id"], "is_loaded")
+    return flag_members(houses, id_set(target), "is_loaded")
+
+
+def not_loaded(houses: DataFrame, target: DataFrame) -> DataFrame:
+    """The houses whose id is not in the target."""
+    return with_loaded_flag(houses, target).where(~F.col("is_loaded")).drop("is_loaded")
 
 
 def with_owner_name(houses: DataFrame, persons: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from deedflow.schemas import require_schema
 from deedflow.sources.table import Table
 
 
@@ -17,8 +16,6 @@ class CatalogTable(Table):
 
     def _append(self, rows: DataFrame) -> None:
         if self.exists():
-            stored = self._scan()
-            require_schema(stored.schema, self.schema, self.location)
-            rows.select(stored.columns).write.insertInto(self.location)
+            rows.select(self._scan().columns).write.insertInto(self.location)
         else:
             rows.write.saveAsTable(self.location)

@@ -1,19 +1,21 @@
-"""Numbered Parquet folders that become visible whole or not at all."""
+"""Making written folders visible whole or not at all."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.sources import files
 
-_MARKERS_PER_FOLDER = 1000
+# Keeps each listing short for a stream that has run for months.
+_COMMITS_PER_GROUP = 1000
 
 
 class Commits:
-    """Write-once folders under one location, numbered from 0 without gaps.
+    """Small files under ``_commits``, numbered from 0, that each name folders of the location.
 
-    Every attempt writes to a folder of its own, and then names it by an empty marker file under
-    ``_committed``. An attempt that stops half way is never read, and nothing is overwritten.
+    Rows are first written to a folder of their own and only then named by a commit. So an attempt
+    that stops half way is never read, and nothing has to be overwritten.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -22,37 +24,35 @@ class Commits:
 
     def count(self) -> int:
         """How many commits there are, which is also the next free number."""
-        markers = f"{self.location}/_committed"
-        for group in reversed(files.names_in(self.spark, markers)):
-            if names := files.names_in(self.spark, f"{markers}/{group}"):
-                return int(names[-1].partition("-")[0]) + 1
+        groups = f"{self.location}/_commits"
+        for group in reversed(files.names_in(self.spark, groups)):
+            if numbers := files.names_in(self.spark, f"{groups}/{group}"):
+                return int(numbers[-1]) + 1
         return 0
 
-    def folder(self, number: int) -> str:
-        """The folder of a commit."""
-        markers = files.matching(self.spark, self._marker(number, "*"))
-        if not markers:
-            raise FileNotFoundError(f"{self.location} has no commit {number}")
-        return f"{self.location}/{markers[0].rpartition('/')[2]}"
+    def folders(self, number: int) -> list[str]:
+        """The folders that a commit names, relative to the location."""
+        return files.read_text(self.spark, self._file(number)).splitlines()
 
-    def latest(self) -> str:
-        """The folder of the last commit."""
-        return self.folder(max(self.count() - 1, 0))
+    def latest(self) -> list[str]:
+        """The folders that the last commit names."""
+        if not (count := self.count()):
+            raise FileNotFoundError(f"nothing has been committed to {self.location}")
+        return self.folders(count - 1)
 
-    def commit(self, number: int, rows: DataFrame) -> None:
-        """Store the rows under the number, unless an earlier attempt has done so."""
+    def record(self, number: int, folders: Sequence[str]) -> None:
+        """Commit folders that are completely written. It is an error if the number is taken."""
+        files.write_text(self.spark, self._file(number), "\n".join(folders))
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Write and commit the rows under the number, unless an earlier attempt has done so."""
         count = self.count()
         if number > count:
             raise ValueError(f"{self.location} expects commit {count}, not {number}")
         if number == count:
-            marker = self._marker(number, uuid4().hex)
-            rows.write.parquet(f"{self.location}/{marker.rpartition('/')[2]}")
-            files.touch(self.spark, marker)
-
-    def commit_next(self, rows: DataFrame) -> None:
-        """Store the rows under the next free number."""
-        self.commit(self.count(), rows)
+            folder = f"{number:09d}-{uuid4().hex}"
+            rows.write.parquet(f"{self.location}/{folder}")
+            self.record(number, [folder])
 
-    def _marker(self, number: int, attempt: str) -> str:
-        group = number // _MARKERS_PER_FOLDER
-        return f"{self.location}/_committed/{group:06d}/{number:09d}-{attempt}"
+    def _file(self, number: int) -> str:
+        return f"{self.location}/_commits/{number // _COMMITS_PER_GROUP:06d}/{number:09d}"

@@ -1,17 +1,34 @@
-"""The few file operations that Spark has no call for, on any file system that Spark can read."""
+"""The few file operations that Spark has no call for, on any file system that Spark can read.
+
+As in Spark, names that start with an underscore or a dot are hidden.
+"""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, path = _resolve(spark, folder)
+    if system.exists(path):
+        entries = system.listStatusIterator(path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(_HIDDEN):
+                yield name
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
@@ -19,29 +36,21 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries, sorted; none if the folder is absent."""
-    system, path = _resolve(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a pattern with wildcards."""
-    system, path = _resolve(spark, pattern)
-    return [entry.getPath().toString() for entry in system.globStatus(path) or []]
+    """The names of a folder's visible entries, sorted; none if the folder is absent."""
+    return sorted(_visible_names(spark, folder))
 
 
 def holds_data(spark: SparkSession, location: str) -> bool:
     """Whether the location has anything besides the hidden leftovers of an unfinished write."""
-    system, path = _resolve(spark, location)
-    if not system.exists(path):
-        return False
-    entries = system.listStatusIterator(path)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    return any(_visible_names(spark, location))
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under a folder, relative to it, that match a pattern with wildcards; sorted."""
+    system, path = _resolve(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in system.globStatus(path) or [])
+    return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -50,17 +59,29 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(path)
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file. It is an error if the file exists."""
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new, unused name on the same file system."""
+    system, new_path = _resolve(spark, destination)
+    if system.exists(new_path):
+        raise FileExistsError(f"{destination} exists already")
+    if not system.rename(_resolve(spark, source)[1], new_path):
+        raise OSError(f"could not move {source} to {destination}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
     system, path = _resolve(spark, location)
-    system.create(path, False).close()
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file or folder a new name on the same file system."""
-    system, path = _resolve(spark, source)
-    if not system.rename(path, _resolve(spark, destination)[1]):
-        raise OSError(f"could not move {source} to {destination}")
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small text file, which appears only once it is complete."""
+    draft = f"{location.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    system, path = _resolve(spark, draft)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, location)
 
 
 @contextmanager

@@ -4,19 +4,54 @@ Jobs that take such a folder leave it as it is: whatever they write goes to work
 scratch folder. That makes them rehearsals of the same jobs on tables that the caller names.
 """
 
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedflow.schemas import TABLE_SCHEMAS
+from deedflow.session import concurrently
 from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.table import Table
+from deedflow.sources.table import RewritableTable, Table
+from deedflow.sources.versioned import VersionedTable
 
 AnyTable = TypeVar("AnyTable", bound=Table)
 
 
+class WorkingCopy(RewritableTable):
+    """A copy of a table that costs nothing to make, however large the table is.
+
+    It reads the original's files without ever changing them, and keeps what is written to it under
+    its own location. It lasts as long as this object.
+    """
+
+    _reads_are_snapshots = True
+
+    def __init__(self, original: Table, location: str):
+        super().__init__(original.spark, location, original.schema)
+        self._inherited = original.snapshot()
+        self._own = VersionedTable(self.spark, location, self.schema)
+
+    def exists(self) -> bool:
+        return True
+
+    def written(self) -> DataFrame:
+        """The rows that were written to the copy, as read back from its files."""
+        return self._own.read() if self._own.exists() else self._no_rows()
+
+    def replace(self, rows: DataFrame) -> None:
+        self._own.replace(rows)
+        self._inherited = self._no_rows()
+
+    def _scan(self) -> DataFrame:
+        return self._inherited.union(self._own.read()) if self._own.exists() else self._inherited
+
+    def _append(self, rows: DataFrame) -> None:
+        self._own.append(rows)
+
+
 def table_in(spark: SparkSession, folder: str, name: str) -> ParquetTable:
     """One of the folder's tables."""
     return ParquetTable(spark, f"{folder}/{name}.parquet", TABLE_SCHEMAS[name])
@@ -29,7 +64,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The rows of several of the folder's tables, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return concurrently(spark, *(partial(read_table, spark, folder, name) for name in names))
+
+
+def tables_by_name(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Like ``read_tables``, for reports that label their rows with the table's name."""
+    return dict(zip(names, read_tables(spark, folder, *names), strict=True))
 
 
 def scratch_table(
@@ -39,10 +79,13 @@ def scratch_table(
     return kind(spark, scratch_path(spark, purpose), schema)
 
 
-def working_copy(
-    spark: SparkSession, folder: str, name: str, kind: type[AnyTable] = ParquetTable
-) -> AnyTable:
+def working_copy(spark: SparkSession, folder: str, name: str) -> WorkingCopy:
     """A copy of one of the folder's tables that a job may change."""
+    return WorkingCopy(table_in(spark, folder, name), scratch_path(spark, name))
+
+
+def copy_as(spark: SparkSession, folder: str, name: str, kind: type[AnyTable]) -> AnyTable:
+    """One of the folder's tables, written out whole to the scratch folder in another form."""
     copy = scratch_table(spark, name, TABLE_SCHEMAS[name], kind)
     copy.create(read_table(spark, folder, name))
     return copy

@@ -1,6 +1,6 @@
 """A table that is a Parquet file or a plain folder of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from deedflow.sources import files
 from deedflow.sources.table import Table
@@ -9,15 +9,17 @@ from deedflow.sources.table import Table
 class ParquetTable(Table):
     """An append-only table that any Parquet reader can open."""
 
+    _reads_are_snapshots = True
+
     def exists(self) -> bool:
         return files.holds_data(self.spark, self.location)
 
-    def snapshot(self) -> DataFrame:
-        """No copy is needed: a frame keeps the files it listed, and files never change."""
-        return self.read()
+    def _reader(self) -> DataFrameReader:
+        """Finding the stored schema takes a Spark job, so only the first read does it."""
+        return self.spark.read.schema(self.schema) if self._is_checked else self.spark.read
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.parquet(self.location)
+        return self._reader().parquet(self.location)
 
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.location)

@@ -4,7 +4,7 @@ They lie on storage that all executors see, so losing an executor loses none of
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -61,16 +61,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def stage_and_count(
-    rows: DataFrame, purpose: str, keep: Column | None = None, **counters: Column
+    rows: DataFrame,
+    purpose: str,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    **counters: Column,
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Stage the rows for which ``keep`` holds, and evaluate aggregates over all of them.
+    """Stage the rows, or what ``keep`` selects of them, and evaluate aggregates over all of them.
 
     The aggregates are taken in the last stage of the write. There Spark counts each partition
     once, whereas an earlier stage that is run again after an executor's loss would count twice.
+    An aggregate over no rows gives 0.
     """
     observation = Observation()
     observed = rows.observe(
         observation, *(F.coalesce(value, F.lit(0)).alias(name) for name, value in counters.items())
     )
-    staged = stage(observed if keep is None else observed.where(keep), purpose)
-    return staged, observation.get
+    return stage(observed if keep is None else keep(observed), purpose), observation.get

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,15 +12,19 @@ from deedflow.sources.scratch import stage
 
 
 class Table(ABC):
-    """A stored table with a declared schema, which is checked on every read and write.
+    """A stored table with a declared schema. Rows that differ from it are not read or written.
 
     A table takes one writer at a time, and no operation on it deletes a file.
     """
 
+    # A snapshot is a copy, unless a read keeps the files it listed and is cheap to repeat.
+    _reads_are_snapshots = False
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self.spark = spark
         self.location = location
         self.schema = schema
+        self._is_checked = False
 
     @abstractmethod
     def exists(self) -> bool:
@@ -36,15 +40,21 @@ class Table(ABC):
 
     def read(self) -> DataFrame:
         """The table's rows. Raises ``SchemaMismatch`` if they are not as declared."""
-        return self._in_declared_form(self._scan())
+        rows = self._in_declared_form(self._scan())
+        self._is_checked = True
+        return rows
 
-    def snapshot(self) -> DataFrame:
-        """The table's rows, read once, so that every later use of them sees the same."""
-        return stage(self.read(), "snapshot")
+    def snapshot(self, where: Column | None = None) -> DataFrame:
+        """The table's rows, or those that meet a condition, as a frame that no write changes."""
+        rows = self.read() if where is None else self.read().where(where)
+        return rows if self._reads_are_snapshots else stage(rows, "snapshot")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. An absent table is created."""
+        if not self._is_checked and self.exists():
+            self.read()
         self._append(self._in_declared_form(rows))
+        self._is_checked = True
 
     def create(self, rows: DataFrame) -> None:
         """Create the table with these rows. It is an error if it exists."""
@@ -56,13 +66,24 @@ class Table(ABC):
         """Create the table empty, unless it exists. Tells whether it was created."""
         if self.exists():
             return False
-        self.append(small_frame(self.spark, [], self.schema))
+        self.append(self._no_rows())
         return True
 
     def highest(self, column: str) -> int | None:
         """The greatest value of a column, or None for an empty table."""
         return self.read().agg(F.max(column)).first()[0]
 
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self.spark, [], self.schema)
+
     def _in_declared_form(self, rows: DataFrame) -> DataFrame:
         require_schema(rows.schema, self.schema, self.location)
         return rows if rows.columns == self.schema.names else rows.select(self.schema.names)
+
+
+class RewritableTable(Table):
+    """A table whose stored rows can also be changed and removed."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, which may be computed from the table, its whole content in one step."""

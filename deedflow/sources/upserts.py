@@ -55,7 +55,7 @@ class UpsertTable:
         first_batch = _first_batch_in(batch_id)
         if first_batch < batch_id:
             changes = self._newest(changes.union(self._changes(first_batch, batch_id)))
-        self._commits.commit(batch_id, changes)
+        self._commits.write(batch_id, changes)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -78,7 +78,11 @@ class UpsertTable:
         return latest_per_key(changes, self.key, self._newest_by)
 
     def _changes(self, first_batch: int, before: int) -> DataFrame:
-        folders = [self._commits.folder(number) for number in _covering(first_batch, before)]
+        folders = [
+            f"{self._commits.location}/{folder}"
+            for number in _covering(first_batch, before)
+            for folder in self._commits.folders(number)
+        ]
         if not folders:
             return small_frame(self.spark, [], self._stored)
         return self.spark.read.schema(self._stored).parquet(*folders)

@@ -1,7 +1,8 @@
 """Parquet tables whose rows can be replaced, as a whole or day by day.
 
-New rows are written beside the old ones and take over in one step. So a job can rewrite the table
-it is reading, a failed rewrite changes nothing, and readers that are under way can finish.
+Spark's overwrite mode deletes the old files first and cannot read the table it writes. Here new
+rows are written beside the old ones and take over in one step, so a failed rewrite changes nothing
+and readers that are under way can finish.
 """
 
 from collections.abc import Collection
@@ -10,59 +11,47 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from deedflow.schemas import schema_of
-from deedflow.session import small_frame
 from deedflow.sources import files
 from deedflow.sources.commits import Commits
-from deedflow.sources.table import Table
+from deedflow.sources.parquet import ParquetTable
+from deedflow.sources.table import RewritableTable
 
-_INDEX = schema_of(folder=StringType())
 
-
-class VersionedTable(Table):
-    """A table with one folder per version. Reads and appends go to the latest."""
+class _CommittedTable(ParquetTable):
+    """A table that consists of the folders which its latest commit names."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema)
-        self.versions = Commits(spark, location)
+        self.commits = Commits(spark, location)
 
     def exists(self) -> bool:
-        return self.versions.count() > 0
+        return self.commits.count() > 0
 
-    def snapshot(self) -> DataFrame:
-        return self.read()
+    def _scan(self) -> DataFrame:
+        folders = [f"{self.location}/{name}" for name in self.commits.latest()]
+        if not folders:
+            return self._no_rows()
+        return self._reader().parquet(*folders, recursiveFileLookup=True)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table's whole content."""
-        self.versions.commit_next(self._in_declared_form(rows))
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.parquet(self.versions.latest())
+class VersionedTable(_CommittedTable, RewritableTable):
+    """A table with one folder per version. Reads and appends go to the latest."""
+
+    def replace(self, rows: DataFrame) -> None:
+        self.commits.write(self.commits.count(), self._in_declared_form(rows))
 
     def _append(self, rows: DataFrame) -> None:
         if self.exists():
-            rows.write.mode("append").parquet(self.versions.latest())
+            (version,) = self.commits.latest()
+            rows.write.mode("append").parquet(f"{self.location}/{version}")
         else:
             self.replace(rows)
 
 
-class DailyTable(Table):
-    """A table with one folder per day of ``time_stamp``: ``day=2026-01-31/revision=...``.
-
-    A small index, with a row per day and write, says which revisions are current.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        super().__init__(spark, location, schema)
-        self._index = Commits(spark, f"{location}/_index")
-
-    def exists(self) -> bool:
-        return self._index.count() > 0
-
-    def snapshot(self) -> DataFrame:
-        return self.read()
+class DailyTable(_CommittedTable):
+    """A table with one folder per day of ``time_stamp``: ``day=2026-01-31/revision=...``."""
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Empty the given days and add the rows, in one step. No other day's files are touched."""
@@ -73,26 +62,11 @@ class DailyTable(Table):
             .sortWithinPartitions("day", "revision", self.schema.names[0])
             .write.parquet(self.location, mode="append", partitionBy=["day", "revision"])
         )
-        written = files.matching(self.spark, f"{self.location}/day=*/revision={revision}")
+        written = files.matching(self.spark, self.location, f"day=*/revision={revision}")
         emptied = {f"day={day}" for day in days}
-        kept = [folder for folder in self._current() if folder.split("/")[0] not in emptied]
-        current = kept + ["/".join(path.split("/")[-2:]) for path in written]
-        index = small_frame(self.spark, [[folder] for folder in current], _INDEX)
-        self._index.commit_next(index.coalesce(1))
-
-    def _current(self) -> list[str]:
-        if not self.exists():
-            return []
-        index = self.spark.read.schema(_INDEX).parquet(self._index.latest())
-        return [row.folder for row in index.collect()]
-
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"there is no daily table at {self.location}")
-        folders = [f"{self.location}/{folder}" for folder in self._current()]
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.parquet(*folders, recursiveFileLookup=True)
+        current = self.commits.latest() if self.exists() else []
+        kept = [folder for folder in current if folder.partition("/")[0] not in emptied]
+        self.commits.record(self.commits.count(), kept + written)
 
     def _append(self, rows: DataFrame) -> None:
         self.replace_days([], rows)

@@ -74,12 +74,18 @@ class FeedHealth(StreamJob):
 
 
 def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's house batches through ``FirstArrivals``."""
+    """Pass each waiting house on exactly once, although producers resend rows and whole batches.
+
+    Replays the folder's house batches as a stream, and returns the job's output table.
+    """
     job = FirstArrivals(spark, scratch_path(spark, "first-arrivals"))
     return job.replay(read_table(spark, folder, "house_batches"))
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's houses through ``FeedHealth``."""
+    """Keep live counts of arriving and defective houses per 15 seconds.
+
+    Replays the folder's houses as a stream, and returns the stored counts.
+    """
     job = FeedHealth(spark, scratch_path(spark, "feed-health"))
     return job.replay(read_table(spark, folder, "houses"))

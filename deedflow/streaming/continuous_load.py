@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
-from deedflow.operators.joins import absent_from
-from deedflow.plans.load import append_houses, find_new_houses, rows_with_ids
+from deedflow.plans.load import find_new_houses
 from deedflow.plans.metrics import utc_now
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
-from deedflow.sources.folder import read_tables, table_in, working_copy
-from deedflow.sources.scratch import scratch_path, stage, temporary_scratch
+from deedflow.sources.folder import read_table, table_in, working_copy
+from deedflow.sources.scratch import scratch_path, temporary_scratch
 from deedflow.sources.table import Table
 from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
@@ -26,7 +25,7 @@ BATCH_HISTORY = schema_of(
 class ContinuousLoad(StreamJob):
     """Cleans, names and appends houses as they arrive, and keeps each batch's counters.
 
-    Persons are read anew for every batch. Ids must be unique within a batch.
+    Persons are read anew for every batch. A house that is sent again is appended only once.
     """
 
     def __init__(self, spark: SparkSession, location: str, persons: Table, target: Table):
@@ -48,23 +47,20 @@ class ContinuousLoad(StreamJob):
         lowest, highest = houses.agg(F.min("id"), F.max("id")).first()
         nearby = self.target.read().where(F.col("id").between(lowest, highest))
         with temporary_scratch(self.spark):
-            new_houses, counters = find_new_houses(houses, nearby)
+            new = find_new_houses(houses, nearby)
             # Counters go first: a repeat would count the rows of its first attempt as old.
-            row = (batch_id, utc_now(), *(counters[name] for name in _COUNTERS))
+            row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
             self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
-            if counters["appended_rows"]:
-                append_houses(new_houses, self.persons.snapshot(), self.target)
+            new.append_to(self.target, self.persons.snapshot())
 
 
 def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's houses into a copy of its target; return the appended rows as stored."""
-    houses, original = read_tables(spark, folder, "houses", "loaded_houses")
-    job = ContinuousLoad(
-        spark,
-        scratch_path(spark, "continuous-load"),
-        table_in(spark, folder, "persons"),
-        working_copy(spark, folder, "loaded_houses"),
-    )
-    final = job.replay(houses)
-    appended_ids = absent_from(final.select("id").distinct(), original, ["id"])
-    return rows_with_ids(final, stage(appended_ids, "appended-ids"))
+    """Load houses as they arrive instead of on a schedule, each exactly once.
+
+    Replays the folder's houses into a copy of its target, and returns the appended rows as stored.
+    """
+    persons = table_in(spark, folder, "persons")
+    target = working_copy(spark, folder, "loaded_houses")
+    job = ContinuousLoad(spark, scratch_path(spark, "continuous-load"), persons, target)
+    job.replay(read_table(spark, folder, "houses"))
+    return target.written()

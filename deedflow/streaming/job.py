@@ -81,7 +81,8 @@ class _Feed:
     def deliver(self, count: int) -> DataFrame:
         """Let the next deliveries arrive; return a stream that takes about one per batch."""
         files_per_batch = 1
-        for held in sorted(files.matching(self._spark, f"{self._held}/delivery=*"))[:count]:
+        for name in files.matching(self._spark, self._held, "delivery=*")[:count]:
+            held = f"{self._held}/{name}"
             files_per_batch = max(files_per_batch, len(files.names_in(self._spark, held)))
-            files.move(self._spark, held, f"{self._inbox}/{held.rpartition('=')[2]}")
+            files.move(self._spark, held, f"{self._inbox}/{name.partition('=')[2]}")
         return watch_folder(self._spark, self._inbox, self._schema, files_per_batch)

@@ -87,12 +87,18 @@ def _moves(changed: DataFrame) -> DataFrame:
 
 
 def stream_upsert_latest_houses(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's extracts through ``LatestHouses``."""
+    """Keep each house's latest version current, from extracts that arrive late or twice.
+
+    Replays the folder's extracts as a stream, and returns the stored table.
+    """
     job = LatestHouses(spark, scratch_path(spark, "latest-houses"))
     return job.replay(read_table(spark, folder, "house_extracts"))
 
 
 def stream_owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the folder's extracts through ``OwnerHoldings``."""
+    """Keep each owner's number and value of houses current while houses are sold and repriced.
+
+    Replays the folder's extracts as a stream, and returns the stored holdings.
+    """
     job = OwnerHoldings(spark, scratch_path(spark, "owner-holdings"))
     return job.replay(read_table(spark, folder, "house_extracts"))

@@ -5,16 +5,16 @@ from pathlib import Path
 import pytest
 
 import deedflow
-from deedflow.queries import all_queries, sql_definition
+from deedflow.queries import QUERIES, sql_definition
 from tests.rows import assert_matches_sql, settings
 
-QUERIES = [query for query in all_queries().values() if sql_definition(query)]
-each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+DEFINED = [query for query in QUERIES.values() if sql_definition(query)]
+each_query = pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
 
 
 def test_every_definition_belongs_to_a_query():
     definitions = {path.stem for path in Path(deedflow.__file__).parent.glob("*/*.sql")}
-    assert definitions == {query.__name__ for query in QUERIES}
+    assert definitions == {query.__name__ for query in DEFINED}
 
 
 @each_query

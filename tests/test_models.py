@@ -8,7 +8,7 @@ import pytest
 
 from deedflow.models.anomalies import house_anomaly_scores, rank_unusual_houses
 from deedflow.models.districts import birthplace_clusters
-from deedflow.models.prices import price_model, price_waiting_houses
+from deedflow.models.expected_prices import price_model, price_waiting_houses
 from deedflow.models.single_units import fill_single_unit_flags, predict_single_units
 from deedflow.plans.generate import make_houses
 from deedflow.plans.persons import flatten_persons

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -11,8 +12,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from deedflow.operators import claims
 from deedflow.operators.bloom import build_filter, probe_filter
+from deedflow.operators.claims import refused_claimants
 from deedflow.operators.components import connected_components
 from deedflow.operators.conform import conform, fits
 from deedflow.operators.joins import balanced_join, find_hot_keys
@@ -27,7 +28,7 @@ from deedflow.operators.ordering import (
     sum_before,
 )
 from deedflow.operators.quantiles import median, quantile, ranked_values
-from deedflow.operators.sliding import sliding_sums
+from deedflow.operators.sliding import sliding_sums_per_row, with_sliding_sums
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
 from tests.rows import dicts, largest_share, plan_of, settings, values
@@ -115,12 +116,24 @@ def test_quantiles_are_exact(spark):
 def test_sliding_sums_cross_bands(spark, offsets):
     places = sorted(random.Random(4).sample(range(-1100, 1100), 900))
     rows = numbers(spark, "place value", [(place, place**2) for place in places])
-    assert values(sliding_sums(rows, "place", offsets, total="value"), "place", "total") == [
+    assert values(with_sliding_sums(rows, "place", offsets, total="value"), "place", "total") == [
         (place, sum(p**2 for p in places if offsets[0] <= p - place <= offsets[1]))
         for place in places
     ]
 
 
+def test_sliding_sums_per_row_split_a_hot_group(spark):
+    rows = [(n, 0 if n % 2 else n // 20, n % 7) for n in range(20_000)]
+    at_place = Counter((team, place) for _, team, place in rows)
+    summed = sliding_sums_per_row(
+        numbers(spark, "id team place", rows), "place", (-1, 1), ["team"], "id", near=F.lit(1)
+    )
+    assert values(summed, "id", "near") == [
+        (n, sum(at_place[team, place + step] for step in (-1, 0, 1))) for n, team, place in rows
+    ]
+    assert largest_share(summed.where("near > 0")) < 1 / 4
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     top = top_per_key(skewed, ["key"], [F.desc("id")], 2, rank="rank")
     assert "row_number(), 2, Partial" in plan_of(top)
@@ -153,23 +166,24 @@ def served_in_turn(keys_of):
     return refused
 
 
-def refused_by_spark(spark, keys_of):
+def refused_by_spark(spark, keys_of, claims_per_task):
     rows = [(claimant, key) for claimant, keys in keys_of.items() for key in keys]
-    return values(claims.refused_claimants(numbers(spark, "claimant key", rows)), "claimant")
+    refused = refused_claimants(numbers(spark, "claimant key", rows), claims_per_task)
+    return values(refused, "claimant")
 
 
-def test_claims_with_a_long_chain_and_a_key_that_many_want(spark):
+@pytest.mark.parametrize("claims_per_task", [2500, 200_000])
+def test_claims_with_a_long_chain_and_a_key_that_many_want(spark, claims_per_task):
     chance = random.Random(6)
     keys_of = {n: {n, n + 1} for n in range(3000)}
     keys_of |= {n: {-1, chance.randrange(3000)} for n in range(3000, 5000)}
     keys_of |= {n: set(chance.sample(range(9000, 9300), 3)) for n in range(5000, 5200)}
-    assert refused_by_spark(spark, keys_of) == served_in_turn(keys_of)
+    assert refused_by_spark(spark, keys_of, claims_per_task) == served_in_turn(keys_of)
 
 
-def test_claims_beyond_the_reach_of_one_walk(spark, monkeypatch):
-    monkeypatch.setattr(claims, "_CLAIMS_PER_WALK", 20)
+def test_claims_whose_keys_are_cut_off_by_the_limit_of_a_task(spark):
     keys_of = {n: {n, n + 1, n + 2} for n in range(25)}
-    assert refused_by_spark(spark, keys_of) == served_in_turn(keys_of)
+    assert refused_by_spark(spark, keys_of, claims_per_task=20) == served_in_turn(keys_of)
 
 
 def is_one_edit(a, b):
@@ -195,6 +209,20 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark):
     ]
 
 
+def test_near_matches_at_the_edges_of_a_long_text_and_its_chunks(spark):
+    original = "".join(random.Random(8).choices("abcdefgh😀", k=2048))
+    words = [original]
+    for place in (0, 1022, 1023, 1024, 2047, 2048):
+        head, tail = original[:place], original[place:]
+        words += [head + "+" + tail, head + "*" + tail[1:], head + tail[1:]]
+    rows = [(number, 0, word) for number, word in enumerate(words)]
+    assert values(pairs_within_one_edit(texts(spark, rows)), "id_a", "id_b") == [
+        (id_a, id_b)
+        for (id_a, _, a), (id_b, _, b) in combinations(rows, 2)
+        if a == b or is_one_edit(a, b)
+    ]
+
+
 def test_the_pairs_of_a_common_text_come_from_many_tasks(spark):
     assert largest_share(pairs_within_one_edit(texts(spark, [(n, 0, "a") for n in range(3000)]))) < 1 / 4
 

@@ -11,9 +11,9 @@ from deedflow.schemas import HOUSE_BATCHES, HOUSE_EXTRACTS, HOUSES, PERSONS, TAR
 from deedflow.sources.commits import Commits
 from deedflow.sources.folder import read_table
 from deedflow.sources.parquet import ParquetTable
-from deedflow.streaming import feed, owners, versions
+from deedflow.streaming import arrivals, matches, sessions, versions
+from deedflow.streaming.continuous_load import ContinuousLoad
 from deedflow.streaming.job import watch_folder
-from deedflow.streaming.load import ContinuousLoad
 from tests.rows import NOON, assert_matches_sql, frame, house, person, stored_rows, table_of, values
 
 
@@ -43,26 +43,26 @@ class Inboxes:
 @pytest.mark.parametrize(
     ("kind", "query", "tables", "commits_before_stop"),
     [
-        (feed.FeedHealth, feed.stream_feed_health, ["houses"], 1),
+        (arrivals.FeedHealth, arrivals.stream_feed_health, ["houses"], 1),
         (versions.LatestHouses, versions.stream_upsert_latest_houses, ["house_extracts"], 1),
         (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 3),
         (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 4),
-        (owners.OwnerSessions, owners.stream_owner_sessions, ["houses"], 2),
-        (owners.OwnerMatches, owners.stream_join_houses_to_owners, ["houses", "persons"], 4),
-        (owners.OwnerMatches, owners.stream_join_houses_to_owners, ["houses", "persons"], 5),
+        (sessions.OwnerSessions, sessions.stream_owner_sessions, ["houses"], 2),
+        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 4),
+        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 5),
     ],
 )
 def test_a_job_resumes_inside_a_batch(
     spark, odd_folder, tmp_path, monkeypatch, kind, query, tables, commits_before_stop
 ):
-    commit, commits = Commits.commit, []
+    commit, commits = Commits.write, []
 
     def commit_and_stop_once(self, number, rows):
         commits.append(commit(self, number, rows))
         if len(commits) == commits_before_stop:
             raise OSError("stopped")
 
-    monkeypatch.setattr(Commits, "commit", commit_and_stop_once)
+    monkeypatch.setattr(Commits, "write", commit_and_stop_once)
     streams = [stream_of(read_table(spark, odd_folder, name)) for name in tables]
     with pytest.raises(StreamingQueryException, match="stopped"):
         kind(spark, str(tmp_path)).start(*streams).awaitTermination()
@@ -73,12 +73,12 @@ def test_a_job_resumes_inside_a_batch(
 
 def test_resends_are_still_dropped_after_a_batch_was_run_twice(spark, odd_folder, tmp_path):
     rows = stored_rows(odd_folder, "house_batches")
-    inboxes = Inboxes(feed.FirstArrivals(spark, str(tmp_path)), HOUSE_BATCHES)
+    inboxes = Inboxes(arrivals.FirstArrivals(spark, str(tmp_path)), HOUSE_BATCHES)
     inboxes.deliver(rows[:1000])
     # Without its commit record, Spark takes the batch for unfinished.
     for record in ("0", ".0.crc"):
         Path(tmp_path, "checkpoint", "commits", record).unlink()
-    definition = sql_definition(feed.stream_drop_resent_rows)
+    definition = sql_definition(arrivals.stream_drop_resent_rows)
     assert_matches_sql(inboxes.deliver(rows), definition, odd_folder)
 
 
@@ -109,7 +109,7 @@ def test_the_continuous_load_sees_new_persons_and_skips_resent_houses(spark, tmp
 
 
 def test_a_house_waits_until_its_owner_arrives(spark, tmp_path):
-    inboxes = Inboxes(owners.OwnerMatches(spark, str(tmp_path)), HOUSES, PERSONS)
+    inboxes = Inboxes(matches.OwnerMatches(spark, str(tmp_path)), HOUSES, PERSONS)
     assert values(inboxes.deliver([house(1)], []), "status") == ["waiting"]
     matched = inboxes.deliver([], [person(1)])
     assert values(matched, "status", "owner_full_name") == [("matched", "Ada Stone1")]
@@ -119,7 +119,7 @@ def test_a_late_house_joins_two_sessions(spark, tmp_path):
     def after(seconds):
         return house(seconds, time_stamp=NOON + timedelta(seconds=seconds))
 
-    inboxes = Inboxes(owners.OwnerSessions(spark, str(tmp_path)), HOUSES)
+    inboxes = Inboxes(sessions.OwnerSessions(spark, str(tmp_path)), HOUSES)
     assert values(inboxes.deliver([after(0), after(120), after(181)]), "house_count") == [1, 1, 1]
     assert values(inboxes.deliver([after(60)]), "first_at", "house_count") == [
         (NOON, 3),
@@ -138,5 +138,5 @@ def test_a_sold_house_leaves_its_owner_and_an_old_extract_does_not_bring_it_back
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
-    Inboxes(feed.FeedHealth(spark, str(tmp_path)), HOUSES).deliver([house(1)])
+    Inboxes(arrivals.FeedHealth(spark, str(tmp_path)), HOUSES).deliver([house(1)])
     assert spark.conf.getAll == before

@@ -6,7 +6,7 @@ from deedflow.plans.cleaning import REJECTED_HOUSES, quarantine, repair_gaps
 from deedflow.plans.upkeep import compact, merge, refresh_names, reload_days
 from deedflow.quality.reconcile import compare_houses
 from deedflow.schemas import HOUSES, PERSONS, TARGET
-from deedflow.sources.folder import read_table, read_tables, working_copy
+from deedflow.sources.folder import read_table, read_tables, copy_as
 from deedflow.sources.versioned import DailyTable, VersionedTable
 from tests.rows import (
     assert_same_rows,
@@ -47,7 +47,7 @@ def test_a_repair_fills_in_large_prices_exactly(spark):
 
 
 def test_compaction_orders_files_and_is_stable(spark, as_if_large, odd_folder):
-    target = working_copy(spark, odd_folder, "loaded_houses", VersionedTable)
+    target = copy_as(spark, odd_folder, "loaded_houses", VersionedTable)
     ids = sorted(set(values(target.read(), "id")))
     compact(target)
     once, files = dicts(target.read()), ids_per_file(target)
@@ -72,13 +72,13 @@ def test_a_merge_stores_and_counts_each_action(spark):
 
 def test_after_a_merge_nothing_is_left_to_merge(spark, odd_folder):
     source = read_tables(spark, odd_folder, "houses", "persons")
-    target = working_copy(spark, odd_folder, "loaded_houses", VersionedTable)
+    target = copy_as(spark, odd_folder, "loaded_houses", VersionedTable)
     reported = merge(*source, target).rows.drop("action")
     assert_same_rows(dicts(target.read()), dicts(reported))
     assert set(values(compare_houses(*source, target.read()), "status")) == {"unloadable"}
-    version = target.versions.latest()
+    version = target.commits.latest()
     assert set(values(merge(*source, target).rows, "action")) == {"unchanged", "kept"}
-    assert target.versions.latest() == version
+    assert target.commits.latest() == version
 
 
 def test_refreshing_names_changes_only_names(spark, as_if_large, odd_folder):
@@ -91,7 +91,7 @@ def test_refreshing_names_changes_only_names(spark, as_if_large, odd_folder):
         for row in stored_rows(odd_folder, "loaded_houses")
     ]
     persons = read_table(spark, odd_folder, "persons")
-    target = working_copy(spark, odd_folder, "loaded_houses", VersionedTable)
+    target = copy_as(spark, odd_folder, "loaded_houses", VersionedTable)
     assert not refresh_names(persons, target).isEmpty()
     assert_same_rows(dicts(target.read()), expected)
     assert refresh_names(persons, target).isEmpty()
@@ -99,7 +99,7 @@ def test_refreshing_names_changes_only_names(spark, as_if_large, odd_folder):
 
 def test_reloading_keeps_the_files_of_matching_days(spark, sample_folder):
     source = read_tables(spark, sample_folder, "houses", "persons")
-    target = working_copy(spark, sample_folder, "loaded_houses", DailyTable)
+    target = copy_as(spark, sample_folder, "loaded_houses", DailyTable)
     before = set(target.read().inputFiles())
     matching = values(reload_days(*source, target).where("NOT reloaded"), "day")
     kept = {path for path in before if any(f"/day={day}/" in path for day in matching)}
