@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.functions.text import first_label
 from deedflow.operators.id_sets import WORD, packed, size_of, word_of
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.keys import latest_per_key
-from deedflow.operators.quantiles import quantile, ranked_values
+from deedflow.operators.quantiles import quantiles_per_group
 from deedflow.operators.sliding import sliding_sums, sliding_sums_per_row
 from deedflow.register.houses import is_complete_house
 from deedflow.sources.folder import read_table
-from deedflow.sources.scratch import stage
 
 
 def total_by_kind(houses: DataFrame) -> DataFrame:
@@ -60,19 +59,15 @@ def unusual_unit_prices(houses: DataFrame, fence: float = 1.5) -> DataFrame:
     priced = houses.where("area > 0 AND year IS NOT NULL AND house_price IS NOT NULL").select(
         "id", "year", F.try_divide("house_price", "area").alias("unit_price")
     )
-    quartiles = (
-        ranked_values(priced, ["year"], ["unit_price"])
-        .groupBy("year")
-        .agg(
-            quantile("unit_price", Fraction(1, 4)).alias("q1"),
-            quantile("unit_price", Fraction(3, 4)).alias("q3"),
-        )
+    shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    quartiles = with_known_size(
+        quantiles_per_group(priced, ["year"], "unit_price", spread_by="id", **shares), "quartiles"
     )
     price, q1, q3 = F.col("unit_price"), F.col("q1"), F.col("q3")
     reach = fence * (q3 - q1)
     side = first_label({"low": price < q1 - reach, "high": price > q3 + reach})
     return (
-        balanced_join(priced, stage(quartiles, "quartiles"), ["year"], "inner", spread_by="id")
+        balanced_join(priced, quartiles, ["year"], "inner", spread_by="id")
         .select("id", "year", price, q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
@@ -93,7 +88,7 @@ def compare_with_similar(houses: DataFrame, area_tolerance: int = 5) -> DataFram
     )
     of_all = sliding_sums(complete, "area", offsets, kind, all_houses=one, all_price=price)
     compared = balanced_join(
-        with_own, stage(of_all, "comparables"), [*kind, "area"], "inner", spread_by="id"
+        with_own, with_known_size(of_all, "comparables"), [*kind, "area"], "inner", spread_by="id"
     )
     count = F.col("all_houses") - F.col("own_houses")
     total = (F.col("all_price") - F.col("own_price")).cast("double")

@@ -1,5 +1,6 @@
 """Tests and compositions of text. Only U+0020 counts as a space."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,8 +14,8 @@ def is_blank(text: Column) -> Column:
 
 def is_digits(text: Column, count: int | None = None) -> Column:
     """True for text of ASCII digits only: exactly ``count`` of them, or else at least one."""
-    repeat = "+" if count is None else f"{{{count}}}"
-    return text.rlike(rf"\A[0-9]{repeat}\z")
+    has_length = text != "" if count is None else F.octet_length(text) == count
+    return has_length & (F.ltrim(text, F.lit(string.digits)) == "")
 
 
 def folded(text: Column) -> Column:

@@ -7,8 +7,6 @@ times that a change to summer time skips. These expressions give the same result
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from deedflow.functions.numbers import floor_to
-
 
 def seconds(count: int) -> Column:
     """An interval of so many seconds."""
@@ -16,10 +14,13 @@ def seconds(count: int) -> Column:
 
 
 def floor_time(moment: Column, step_seconds: int = 1) -> Column:
-    """The moment rounded down to a multiple of ``step_seconds`` since midnight."""
-    midnight = moment.cast("date").cast("timestamp_ntz")
-    second_of_day = (moment - midnight).cast("bigint")
-    return midnight + seconds(1) * floor_to(second_of_day, step_seconds)
+    """The moment rounded down to a multiple of ``step_seconds``; null for null.
+
+    This is the start of a tumbling window, of which Spark allows one per ``select`` or ``groupBy``.
+    """
+    # A window over a null would drop its row.
+    never_null = F.coalesce(moment, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.when(moment.isNotNull(), F.window(never_null, f"{step_seconds} seconds").start)
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

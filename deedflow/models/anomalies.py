@@ -74,15 +74,17 @@ class AnomalyModel:
 
     def score(self, features: DataFrame) -> DataFrame:
         """Replace the features by ``anomaly_score``, and the one that is ``most_unusual``."""
-        bits = features.withColumns(self.classes).withColumns(
-            {branch.feature: branch.surprise() for branch in self.tree}
-        )
-        named = (F.struct(F.col(n).alias("bits"), F.lit(n).alias("feature")) for n in _FEATURES)
+        bits, names = F.col("_bits"), F.lit([branch.feature for branch in self.tree])
         verdict = {
-            "anomaly_score": sum(F.col(name) for name in _FEATURES),
-            "most_unusual": F.greatest(*named)["feature"],
+            "anomaly_score": F.aggregate(bits, F.lit(0.0), lambda total, part: total + part),
+            "most_unusual": names[F.array_position(bits, F.array_max(bits)) - 1],
         }
-        return bits.withColumns(verdict).drop(*_FEATURES)
+        return (
+            features.withColumns(self.classes)
+            .withColumn("_bits", F.array(*(branch.surprise() for branch in self.tree)))
+            .withColumns(verdict)
+            .drop("_bits", *_FEATURES)
+        )
 
 
 def house_features(houses: DataFrame) -> DataFrame:
@@ -119,10 +121,12 @@ def _constant_array(numbers: Sequence[float]) -> Column:
 
 def _measure_classes(usual: DataFrame) -> dict[str, Column]:
     quantiles = usual.approxQuantile(list(_MEASURES), list(_CUTS), relativeError=_CUTS[0] / 5)
-    return {
-        name: F.expr(" + ".join(["0", *(f"int({name} > {cut!r}D)" for cut in sorted(set(cuts)))]))
-        for name, cuts in zip(_MEASURES, quantiles, strict=True)
-    }
+
+    def class_of(name: str, cuts: Sequence[float]) -> Column:
+        branches = (f"WHEN {name} <= {cut!r}D THEN {n}" for n, cut in enumerate(sorted(set(cuts))))
+        return F.expr(f"CASE {' '.join(branches)} ELSE {len(_CUTS)} END") if cuts else F.lit(0)
+
+    return {name: class_of(name, cuts) for name, cuts in zip(_MEASURES, quantiles, strict=True)}
 
 
 def _category_classes(usual: DataFrame) -> dict[str, Column]:

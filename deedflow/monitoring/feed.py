@@ -48,16 +48,15 @@ def missing_owner_alerts(
     """Per hour, whether the share of houses without an owner exceeds ``factor`` times that of the
     24 hours before. There is no alert unless both periods have ``fewest_rows`` houses.
     """
-    moment = F.col("time_stamp")
-    hour_no = F.unix_date(moment.cast("date")).cast("bigint") * 24 + F.hour(moment)
+    moment, start = F.col("time_stamp"), F.col("hour_start")
     hours = (
         houses.where(moment.isNotNull())
-        .groupBy(hour_no.alias("hour_no"))
+        .groupBy(floor_time(moment, 3600).alias("hour_start"))
         .agg(
-            floor_time(F.min(moment), 3600).alias("hour_start"),
             F.count("*").alias("row_count"),
             F.count_if(F.col("owner_id").isNull()).alias("no_owner_rows"),
         )
+        .withColumn("hour_no", F.unix_date(start.cast("date")).cast("bigint") * 24 + F.hour(start))
     )
     compared = with_sliding_sums(
         hours, "hour_no", (-24, -1), base_rows="row_count", base_no_owner_rows="no_owner_rows"

@@ -67,7 +67,8 @@ def flag_members(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
 
 def members_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in the set."""
-    return flag_members(rows, ids, "_is_member").where("_is_member").drop("_is_member")
+    joined = rows.withColumn(WORD, word_of()).join(ids.select(WORD, "bits"), WORD)
+    return joined.where(is_member()).select(rows.columns)
 
 
 def unpacked(words: DataFrame, bits: str = "bits") -> DataFrame:

@@ -1,60 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.session import shuffle_partitions
-
-ROW_TAG = "_row_tag"
-
-_SAMPLE_FRACTION = 0.01
-_FEWEST_SAMPLED_ROWS = 5
-_MOST_HOT_KEYS = 1000
-_PIECES_PER_PARTITION = 4
-
-
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that would each fill half a shuffle partition or more, known by their hashes.
-
-    ``pieces`` is how many ways to split them. Both are estimates, which decide only how work is
-    spread and never what it returns.
-    """
-
-    columns: Sequence[str]
-    hashes: Sequence[int]
-    pieces: int
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def holds_row(self) -> Column:
-        """True for the rows that have one of these keys; never null."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
-
-
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Estimate the hot keys from a sample of the key columns. Null counts as a key."""
-    total, *heaviest = (
-        rows.select(F.xxhash64(*columns).alias("hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .rollup("hash")
-        .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(_MOST_HOT_KEYS + 1)
-    ) or [None]
-    partitions = shuffle_partitions(rows.sparkSession)
-    filled = {
-        key.hash: key.rows / total.rows * partitions
-        for key in heaviest
-        if key.rows >= max(_FEWEST_SAMPLED_ROWS, total.rows / partitions / 2)
-    }
-    pieces = math.ceil(max(filled.values(), default=0) * _PIECES_PER_PARTITION)
-    return HotKeys(columns, list(filled), pieces)
+from deedflow.operators.skew import find_hot_keys
+from deedflow.sources.scratch import stage
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -63,6 +15,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def with_known_size(summary: DataFrame, purpose: str) -> DataFrame:
+    """Prepare a side of a join that is probably far smaller than the table it is computed from.
+
+    Spark sizes such a side by that table, and by the time it learns better, it has shuffled the
+    other side. So the summary is staged, unless even that estimate allows a broadcast.
+    """
+    return summary if fits_broadcast(summary) else stage(summary, purpose)
+
+
 def balanced_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: Column | str
 ) -> DataFrame:
@@ -83,14 +44,6 @@ def balanced_join(
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")
 
 
-def with_row_tag(stored: DataFrame) -> DataFrame:
-    """Add the column ``ROW_TAG``, by which even identical rows can be spread over tasks.
-
-    It is a row's place in the scan, so it survives a retry only for rows read straight from files.
-    """
-    return stored.withColumn(ROW_TAG, F.monotonically_increasing_id())
-
-
 def absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, where it may occur any number of times."""
     return rows.join(other.select(*key).distinct(), list(key), "left_anti")

@@ -36,10 +36,16 @@ def top_per_key(
 
 
 def copies_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key its number of rows, ``copies``."""
+    return rows.groupBy(*key).agg(F.count("*").alias("copies"))
+
+
+def versions_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key its number of rows, ``copies``, and of different whole rows, ``versions``."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    return versions.groupBy(*key).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("versions")
+    return (
+        copies_per_key(rows, rows.columns)
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
     )
 
 

@@ -10,10 +10,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.ordering import running, sum_after, sum_before
 
 HALF = Fraction(1, 2)
 
+# percentile_approx never misses a rank by more than 1 / accuracy. Brackets leave thrice that room.
+_SKETCH_ACCURACY = 2000
+_BRACKET_REACH = 3 / _SKETCH_ACCURACY
+
 
 def ranked_values(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str | None = None
@@ -40,3 +45,30 @@ def median(value: str) -> Column:
     """Aggregate: the middle value, or the mean of the two middle ones."""
     past_half = F.col("below") + F.col("copies") > F.col("above")
     return quantile(value, HALF) / 2 + F.min(F.when(past_half, F.col(value))) / 2
+
+
+def quantiles_per_group(
+    rows: DataFrame, groups: Sequence[str], value: str, spread_by: str, **shares: Fraction
+) -> DataFrame:
+    """A row per group with its exact quantiles, of doubles that are mostly different.
+
+    A sketch first puts a narrow bracket around each quantile. The values outside the brackets are
+    then moved to an edge, which passes no quantile and leaves few different values to be ranked.
+    Groups and values must not be null.
+    """
+    ends = [
+        min(max(share + reach, 0.0), 1.0)
+        for share in sorted(shares.values())
+        for reach in (-_BRACKET_REACH, _BRACKET_REACH)
+    ]
+    sketch = F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("_edges")
+    brackets = with_known_size(rows.groupBy(*groups).agg(sketch), "brackets")
+    lowest, *inner, highest = (F.col("_edges")[place] for place in range(len(ends)))
+    own = F.col(value)
+    moved = F.when(own < lowest, lowest).when(own > highest, highest)
+    for gap_start, gap_end in zip(inner[::2], inner[1::2], strict=True):
+        moved = moved.when((own > gap_start) & (own < gap_end), gap_start)
+    bracketed = balanced_join(rows, brackets, groups, "inner", spread_by)
+    ranked = ranked_values(bracketed.withColumn(value, moved.otherwise(own)), groups, [value])
+    wanted = (quantile(value, share).alias(name) for name, share in shares.items())
+    return ranked.groupBy(*groups).agg(*wanted)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import floor_div
-from deedflow.operators.joins import balanced_join, find_hot_keys
-from deedflow.sources.scratch import stage
+from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.skew import with_hot_keys_apart
 
 _BAND_WIDTH = 512
 
@@ -66,11 +66,12 @@ def sliding_sums_per_row(
     A hot group is reduced to a row per position instead, and that is joined back to its rows.
     Groups and positions must not be null.
     """
-    hot = find_hot_keys(rows, groups)
-    if not hot:
-        return with_sliding_sums(rows, position, offsets, groups, **sums)
-    ordinary = with_sliding_sums(rows.where(~hot.holds_row()), position, offsets, groups, **sums)
-    crowded = rows.where(hot.holds_row())
-    totals = stage(sliding_sums(crowded, position, offsets, groups, **sums), "sliding-sums")
-    joined = balanced_join(crowded, totals, [*groups, position], "inner", spread_by)
-    return ordinary.unionByName(joined)
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        return with_sliding_sums(ordinary, position, offsets, groups, **sums)
+
+    def by_join(crowded: DataFrame) -> DataFrame:
+        totals = with_known_size(sliding_sums(crowded, position, offsets, groups, **sums), "sums")
+        return balanced_join(crowded, totals, [*groups, position], "inner", spread_by)
+
+    return with_hot_keys_apart(rows, groups, by_window, by_join)

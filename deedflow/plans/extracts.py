@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from deedflow.operators.id_sets import id_set, size_of
-from deedflow.operators.joins import balanced_join, find_hot_keys
+from deedflow.operators.joins import balanced_join
 from deedflow.operators.keys import latest_per_key
 from deedflow.operators.ordering import (
-    in_key_order,
     max_before,
     min_after,
     running,
     running_in_small_groups,
     sum_before,
 )
+from deedflow.operators.skew import with_hot_keys_apart
 from deedflow.plans.load import LoadResult, run_load
 from deedflow.plans.metrics import record_runs
 from deedflow.register.houses import (
@@ -73,18 +73,18 @@ def catch_up(
     )
     runs = _counters_per_run(extracts, entries, ids_at_start)
     entering = entries.where(F.col("entered_at").isNotNull()).select("house.*")
-    target.append(in_key_order(in_target_form(entering, persons), "id"))
+    target.append(in_target_form(entering, persons).sortWithinPartitions("id"))
     if history is not None:
         record_runs(history, runs.withColumnRenamed("extracted_at", "time_stamp"))
     return runs
 
 
 def _counters_per_run(extracts: DataFrame, entries: DataFrame, ids_at_start: int) -> DataFrame:
-    seen = extracts.select("id", "extracted_at", is_complete_house().alias("is_complete")).distinct()
+    seen = extracts.select("id", "extracted_at", is_complete_house().alias("is_complete"))
     absent = entries.select("id", "entered_at", F.lit(True).alias("was_absent"))
     has_entered = (F.col("entered_at") < F.col("extracted_at")).eqNullSafe(True)
     runs = (
-        balanced_join(seen, absent, ["id"], "left", spread_by="extracted_at")
+        balanced_join(seen.distinct(), absent, ["id"], "left", spread_by="extracted_at")
         .groupBy("extracted_at")
         .agg(
             F.count_if(F.col("is_complete") & F.col("was_absent") & ~has_entered).alias("new_rows"),
@@ -107,12 +107,12 @@ def version_periods(extracts: DataFrame) -> DataFrame:
 
     Ordinary houses take one shuffle. A house with a large share of all rows is split over tasks.
     """
-    states = extracts.select("id", "extracted_at", "owner_id", "house_price")
-    hot = find_hot_keys(states, ["id"])
-    if not hot:
-        return _periods(states.distinct(), running_in_small_groups)
-    ordinary = _periods(states.where(~hot.holds_row()).distinct(), running_in_small_groups)
-    return ordinary.union(_periods(states.where(hot.holds_row()).distinct(), running))
+    return with_hot_keys_apart(
+        extracts.select("id", "extracted_at", "owner_id", "house_price"),
+        ["id"],
+        ordinary=lambda rows: _periods(rows.repartition("id").distinct(), running_in_small_groups),
+        crowded=lambda rows: _periods(rows.distinct(), running),
+    )
 
 
 def _periods(states: DataFrame, along: Callable[..., DataFrame]) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import StringType
 
 from deedflow.functions.text import all_labels
 from deedflow.operators.joins import absent_from
-from deedflow.operators.ordering import in_key_order
 from deedflow.register.houses import (
     house_rules,
     in_target_types,
@@ -46,7 +45,7 @@ def run_gated_load(
         quarantined=F.count_if(~passes),
     )
     if counters["loaded"]:
-        target.append(in_key_order(in_target_types(judged.where(passes)), "id"))
+        target.append(in_target_types(judged.where(passes)).sortWithinPartitions("id"))
     failed = judged.where(~passes).withColumnRenamed("person_id", "owner_id")
     if quarantine.exists():
         failed = absent_from(failed, quarantine.read(), ["id", "broken_rules"])

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.gaps import all_of
 from deedflow.functions.numbers import exact_sum
 from deedflow.functions.text import first_label
-from deedflow.operators.joins import ROW_TAG, balanced_join, with_row_tag
-from deedflow.operators.keys import count_on_both_sides
+from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.keys import copies_per_key, count_on_both_sides
 from deedflow.operators.ordering import in_key_order
+from deedflow.operators.skew import ROW_TAG, with_hot_keys_apart, with_row_tag
 from deedflow.register.houses import (
     TARGET_VALUES,
     as_expected_in_target,
@@ -45,9 +45,15 @@ def compact(target: RewritableTable) -> None:
 
     Of differing copies, those with an owner's name are preferred, and of these the greatest wins.
     """
+    # Once the hot ids are down to a row each, one shuffle both orders ids and gathers their copies.
+    thinned = with_hot_keys_apart(target.read(), ["id"], lambda rows: rows, _best_copies)
+    target.replace(_best_copies(thinned.repartitionByRange("id")).sortWithinPartitions("id"))
+
+
+def _best_copies(rows: DataFrame) -> DataFrame:
     preference = F.struct((F.col("owner_full_name") != "").alias("is_named"), *TARGET_VALUES)
-    best = target.read().groupBy("id").agg(F.max(preference).alias("best"))
-    target.replace(in_key_order(best.select("id", "best.*").drop("is_named"), "id"))
+    best = rows.groupBy("id").agg(F.max(preference).alias("best"))
+    return best.select("id", "best.*").drop("is_named")
 
 
 def merge(houses: DataFrame, persons: DataFrame, target: RewritableTable) -> MergeResult:
@@ -67,13 +73,9 @@ def merge(houses: DataFrame, persons: DataFrame, target: RewritableTable) -> Mer
         keep=lambda plan: plan.where(action != "deleted"),
         **{name: F.sum(F.when(action == name, weight)) for name in _ACTIONS},
     )
-    kept = balanced_join(
-        with_row_tag(stored),
-        planned.where(action == "kept").select("id", "action"),
-        ["id"],
-        "inner",
-        spread_by=ROW_TAG,
-    )
+    kept_ids = with_known_size(planned.where(action == "kept").select("id", "action"), "kept-ids")
+    kept = balanced_join(with_row_tag(stored), kept_ids, ["id"], "inner", spread_by=ROW_TAG)
+    kept = with_known_size(kept, "kept-rows")
     rewritten = planned.where(is_rewritten).drop("copies").withColumn(ROW_TAG, F.lit(0))
     final = rewritten.unionByName(kept)
     if counters["inserted"] or counters["updated"] or counters["deleted"]:
@@ -83,11 +85,15 @@ def merge(houses: DataFrame, persons: DataFrame, target: RewritableTable) -> Mer
 
 
 def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per id of either side: the house in target form, its stored ``copies`` and the ``action``."""
+    """Per id of either side: the house in target form, its stored ``copies`` and the ``action``.
+
+    Stored values only tell an update from no change, so just their fingerprint is shuffled.
+    """
+    fingerprint = F.xxhash64(*TARGET_VALUES)
     summary = stored.groupBy("id").agg(
-        F.count("*").alias("copies"), F.any_value(F.struct(*TARGET_VALUES)).alias("stored")
+        F.count("*").alias("copies"), F.max(fingerprint).alias("stored_fingerprint")
     )
-    is_same = all_of(F.col(name) == F.col(f"stored.{name}") for name in TARGET_VALUES)
+    is_same = fingerprint == F.col("stored_fingerprint")
     is_stored = F.col("copies").isNotNull()
     action = first_label(
         {
@@ -151,8 +157,11 @@ def reload_days(houses: DataFrame, persons: DataFrame, target: DailyTable) -> Da
     if mismatched := [row.day for row in days if row.reloaded]:
         fresh = in_target_form(loadable.where(creation_day().isin(mismatched)), persons)
         target.replace_days(mismatched, fresh.repartitionByRange(creation_day(), "id"))
-    after = target.read().groupBy(creation_day())
-    totals = after.agg(F.count("*").alias("rows_after"), exact_sum("house_price").alias("price_after"))
+    totals = (
+        target.read()
+        .groupBy(creation_day())
+        .agg(F.count("*").alias("rows_after"), exact_sum("house_price").alias("price_after"))
+    )
     report = small_frame(target.spark, days, per_day.schema).join(totals, "day", "left")
     return report.fillna(0, ["rows_after", "price_after"])
 
@@ -163,7 +172,7 @@ def compact_target(spark: SparkSession, folder: str) -> DataFrame:
     Works on a copy of the folder's target, and returns it with the ``copies`` that each id had.
     """
     target = working_copy(spark, folder, "loaded_houses")
-    repeated = target.read().groupBy("id").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = with_known_size(copies_per_key(target.read(), ["id"]).where("copies > 1"), "copies")
     compact(target)
     return target.read().join(repeated, "id", "left").fillna(1, "copies")
 

@@ -1,17 +1,20 @@
 """Keys that are not unique, and foreign keys that lead nowhere."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import sum_or_zero
-from deedflow.operators.joins import balanced_join
-from deedflow.operators.keys import copies_per_key
+from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.keys import copies_per_key, versions_per_key
 from deedflow.operators.reshape import stack_labelled
+from deedflow.operators.skew import ROW_TAG, with_row_tag
 from deedflow.schemas import BATCH_KEY
+from deedflow.session import concurrently
 from deedflow.sources.folder import read_table, read_tables, tables_by_name
-from deedflow.sources.scratch import stage
+from deedflow.sources.scratch import stage, stage_and_count
 
 TABLE_KEYS = {
     "persons": ["id"],
@@ -25,17 +28,32 @@ TABLE_KEYS = {
 
 def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: the number of rows, of different and of repeated keys, and of different rows."""
-    return copies_per_key(rows, key).agg(
-        sum_or_zero("copies").alias("row_count"),
-        F.count("*").alias("distinct_keys"),
-        F.count_if(F.col("copies") > 1).alias("repeated_keys"),
-        sum_or_zero("versions").alias("distinct_rows"),
+    is_repeated = F.col("copies") > 1
+    repeated, counts = stage_and_count(
+        copies_per_key(rows, key),
+        "repeated-keys",
+        keep=lambda keys: keys.where(is_repeated),
+        row_count=F.sum("copies"),
+        distinct_keys=F.count("*"),
+        repeated_keys=F.count_if(is_repeated),
+    )
+    suspects = rows if counts["repeated_keys"] else rows.limit(0)
+    return _versions_of(suspects, repeated, key).agg(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        (sum_or_zero(F.col("versions") - 1) + counts["distinct_keys"]).alias("distinct_rows"),
     )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys with several rows, with their ``copies`` and different ``versions``."""
-    return copies_per_key(rows, key).where(F.col("copies") > 1)
+    repeated = copies_per_key(rows, key).where(F.col("copies") > 1)
+    return _versions_of(rows, with_known_size(repeated, "repeated-keys"), key)
+
+
+def _versions_of(rows: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Whole rows are compared only for the repeated keys, which are found from the key alone."""
+    copies = balanced_join(with_row_tag(rows), repeated, key, "left_semi", spread_by=ROW_TAG)
+    return versions_per_key(copies.drop(ROW_TAG), key)
 
 
 def shared_national_codes(persons: DataFrame, batches: DataFrame) -> DataFrame:
@@ -83,8 +101,8 @@ def retried_inserts(houses: DataFrame) -> DataFrame:
     rows = houses.where(F.col("time_stamp").isNotNull()).select(
         "id", values.alias("values"), F.xxhash64(values).alias("hash")
     )
-    shared = stage(rows.groupBy("hash").count().where("count > 1").select("hash"), "shared-hashes")
-    candidates = balanced_join(rows, shared, ["hash"], "left_semi", spread_by="id")
+    shared = with_known_size(copies_per_key(rows, ["hash"]).where("copies > 1"), "shared-hashes")
+    candidates = stage(balanced_join(rows, shared, ["hash"], "left_semi", "id"), "candidates")
     groups = candidates.groupBy("values").agg(
         F.min("id").alias("first_id"), F.count("*").alias("group_size")
     )
@@ -94,9 +112,12 @@ def retried_inserts(houses: DataFrame) -> DataFrame:
 
 def table_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows and keys of every keyed table, to show where a key is not unique."""
-    tables = tables_by_name(spark, folder, *TABLE_KEYS)
-    counts = {name: count_keys(tables[name], key) for name, key in TABLE_KEYS.items()}
-    return stack_labelled("table_name", counts)
+
+    def count(name: str) -> DataFrame:
+        return count_keys(read_table(spark, folder, name), TABLE_KEYS[name])
+
+    counts = concurrently(spark, *(partial(count, name) for name in TABLE_KEYS))
+    return stack_labelled("table_name", dict(zip(TABLE_KEYS, counts, strict=True)))
 
 
 def target_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,71 +3,92 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.numbers import EXACT, exact_sum, floor_to
+from deedflow.functions.numbers import exact_sum, floor_to, sum_or_zero
 from deedflow.functions.text import all_labels, first_label
+from deedflow.operators import id_sets
+from deedflow.operators.joins import balanced_join
 from deedflow.operators.keys import count_on_both_sides, top_per_key
+from deedflow.operators.skew import ROW_TAG, with_row_tag
 from deedflow.register.houses import (
     TARGET_VALUES,
     as_expected_in_target,
     creation_day,
     is_loadable,
+    not_loaded,
 )
 from deedflow.sources.folder import read_table, read_tables
 
+_COLUMN_BITS = {name: 1 << place for place, name in enumerate(TARGET_VALUES)}
 
-def compare_houses(houses: DataFrame, persons: DataFrame, target: DataFrame) -> DataFrame:
-    """Each id that is missing, extra, no longer loadable, different or repeated in the target.
 
-    Some copy differs in a column exactly if the least or the greatest of the copies' values does,
-    so any number of copies shrinks to one row before the join.
-    """
-    stored = target.groupBy("id").agg(
-        F.count("*").alias("copies"),
-        *(F.min(name).alias(f"least_{name}") for name in TARGET_VALUES),
-        *(F.max(name).alias(f"greatest_{name}") for name in TARGET_VALUES),
+def compare_houses(houses: DataFrame, persons: DataFrame, target: DataFrame) -> DataFrame:
+    """Each id that is missing, extra, no longer loadable, different or repeated in the target."""
+    missing = not_loaded(houses.where(is_loadable()), target).selectExpr(
+        "id", "'missing' AS status", "0L AS target_copies", "'' AS differing_columns"
     )
-    differs = {
-        name: (F.col(name) != F.col(f"least_{name}")) | (F.col(name) != F.col(f"greatest_{name}"))
-        for name in TARGET_VALUES
-    }
     status = first_label(
         {
-            "missing": F.col("is_loadable") & F.col("copies").isNull(),
             "extra": F.col("is_loadable").isNull(),
-            "unloadable": ~F.col("is_loadable") & F.col("copies").isNotNull(),
-            "different": F.col("differing") != "",
-            "repeated": F.col("copies") > 1,
+            "unloadable": ~F.col("is_loadable"),
+            "different": F.col("differing") != 0,
+            "repeated": F.col("target_copies") > 1,
         }
     )
+    differs = {name: F.col("differing").bitwiseAND(bit) != 0 for name, bit in _COLUMN_BITS.items()}
+    faulty = _compare_copies(as_expected_in_target(houses, persons), target).select(
+        "id",
+        status.alias("status"),
+        "target_copies",
+        all_labels(differs).alias("differing_columns"),
+    )
+    return missing.unionByName(faulty.where(F.col("status").isNotNull()))
+
+
+def _compare_copies(expected: DataFrame, target: DataFrame) -> DataFrame:
+    """Per id of the target, its copies and a bit for each column in which any of them differs."""
+    stored = target.withColumnsRenamed({name: f"stored_{name}" for name in TARGET_VALUES})
+    bits = " | ".join(f"if({name} <=> stored_{name}, 0, {n})" for name, n in _COLUMN_BITS.items())
     return (
-        as_expected_in_target(houses, persons)
-        .join(stored, "id", "full")
-        .withColumn("differing", F.when(F.col("is_loadable"), all_labels(differs)).otherwise(""))
-        .select(
-            "id",
-            status.alias("status"),
-            F.coalesce("copies", F.lit(0)).alias("target_copies"),
-            F.col("differing").alias("differing_columns"),
+        balanced_join(with_row_tag(stored), expected, ["id"], "left", spread_by=ROW_TAG)
+        .groupBy("id", "is_loadable")
+        .agg(
+            F.count("*").alias("target_copies"),
+            F.bit_or(F.when(F.col("is_loadable"), F.expr(bits)).otherwise(0)).alias("differing"),
         )
-        .where(F.col("status").isNotNull())
     )
 
 
 def compare_id_ranges(houses: DataFrame, target: DataFrame, width: int = 1000) -> DataFrame:
-    """Control totals per range of ids, and whether both sides hold the same owners and prices."""
+    """Control totals per range of ids, and whether both sides hold the same owners and prices.
+
+    The totals are taken where the rows are read. Only the exact comparison shuffles every house.
+    """
     owner = F.col("owner_id").alias("person_id")
-    counted = count_on_both_sides(
-        houses.where(is_loadable()).select("id", owner, "house_price"),
-        target.select("id", "person_id", "house_price"),
+    source = houses.where(is_loadable()).select("id", owner, "house_price")
+    stored = target.select(source.columns)
+    range_start = floor_to(F.col("id"), width).alias("range_start")
+    source_totals = source.groupBy(range_start).agg(
+        F.count("*").alias("source_rows"), exact_sum("house_price").alias("source_price")
+    )
+    target_totals = stored.groupBy(range_start, id_sets.word_of()).agg(
+        F.count("*").alias("target_rows"),
+        exact_sum("house_price").alias("target_price"),
+        id_sets.packed().alias("ids"),
     )
-    price = F.col("house_price").cast(EXACT)
-    return counted.groupBy(floor_to(F.col("id"), width).alias("range_start")).agg(
-        F.sum("source_rows").alias("source_rows"),
-        F.sum("target_rows").alias("target_rows"),
-        F.count_distinct(F.when(F.col("target_rows") > 0, F.col("id"))).alias("target_ids"),
-        exact_sum(price * F.col("source_rows")).alias("source_price"),
-        exact_sum(price * F.col("target_rows")).alias("target_price"),
-        F.bool_and(F.col("source_rows") == F.col("target_rows")).alias("matches"),
+    unequal = count_on_both_sides(source, stored).where("source_rows <> target_rows")
+    differences = unequal.select(range_start, F.lit(True).alias("differs"))
+    return (
+        source_totals.unionByName(target_totals, allowMissingColumns=True)
+        .unionByName(differences, allowMissingColumns=True)
+        .groupBy("range_start")
+        .agg(
+            sum_or_zero("source_rows").alias("source_rows"),
+            sum_or_zero("target_rows").alias("target_rows"),
+            id_sets.size_of("ids").alias("target_ids"),
+            exact_sum("source_price").alias("source_price"),
+            exact_sum("target_price").alias("target_price"),
+            (F.count("differs") == 0).alias("matches"),
+        )
     )
 
 

@@ -50,6 +50,10 @@ class OwnerMatches(StreamJob):
 
     def add_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         """Match the batch's houses, and those that waited for its persons (rows without ``id``)."""
+        with cached(arrivals):
+            self._match(arrivals, batch_id)
+
+    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
         persons = arrivals.where(F.col("id").isNull()).drop("id")
         houses = arrivals.where(F.col("id").isNotNull()).select(_WAITING.names)
         self.names.upsert(batch_id, persons)

@@ -12,16 +12,22 @@ from deedflow.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.rows import settings, write_tables
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # No test runs long enough to gain from the JVM's optimizing compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(f"local[*,{ATTEMPTS_PER_TASK}]")
         .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"{java_options} -Dderby.system.home={folder}")
         .config("spark.checkpoint.dir", str(folder / "scratch"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.ui.enabled", "false")

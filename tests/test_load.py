@@ -3,6 +3,8 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from deedflow.plans.extracts import catch_up, load_latest_versions
 from deedflow.plans.gated_load import QUARANTINED_HOUSES, run_gated_load
@@ -100,6 +102,35 @@ def test_a_first_load_writes_sorted_files_with_separate_id_ranges(spark, as_if_l
     assert [house_id for ids in files for house_id in ids] == values(target.read(), "id")
 
 
+def test_a_later_load_writes_sorted_files(spark, as_if_large, target):
+    run_load(make_houses(spark, 20, seed=1), make_persons(spark, 20, seed=1), target)
+    files = ids_per_file(target)
+    assert max(map(len, files)) > 100
+    assert all(ids == sorted(ids) for ids in files)
+
+
+def test_a_repeated_id_is_appended_once_in_a_loadable_version(spark, as_if_large, persons, target):
+    copies = [house(2, area=None), house(2, house_price=2**31), house(2), house(2)]
+    assert dicts(run_load(frame(spark, HOUSES, copies), persons, target).read_back()) == APPENDED[:1]
+
+
+def test_rows_and_counters_are_exact_when_tasks_fail(spark, as_if_large, houses, persons, target):
+    @F.udf("bigint")
+    def failing_at_first(value):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return value
+
+    class Flaky(ParquetTable):
+        def append(self, rows):
+            super().append(rows.withColumn("person_id", failing_at_first("person_id")))
+
+    flaky_houses = houses.repartition(2).withColumn("id", failing_at_first("id"))
+    result = run_load(flaky_houses, persons, Flaky(spark, target.location, TARGET), verify=True)
+    assert result.metrics.counters() == COUNTERS
+    assert dicts(result.read_back()) == APPENDED
+
+
 @pytest.mark.parametrize("stored_before_stop", [0, 1, 2])
 def test_a_restart_finishes_a_stopped_write(spark, houses, persons, target, stored_before_stop):
     class Stopping(ParquetTable):

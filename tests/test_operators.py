@@ -12,11 +12,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
+from deedflow.operators import id_sets
 from deedflow.operators.bloom import build_filter, probe_filter
 from deedflow.operators.claims import refused_claimants
 from deedflow.operators.components import connected_components
 from deedflow.operators.conform import conform, fits
-from deedflow.operators.joins import balanced_join, find_hot_keys
+from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.keys import top_per_key
 from deedflow.operators.near_matches import pairs_within_one_edit
 from deedflow.operators.ordering import (
@@ -27,7 +28,8 @@ from deedflow.operators.ordering import (
     sum_after,
     sum_before,
 )
-from deedflow.operators.quantiles import median, quantile, ranked_values
+from deedflow.operators.quantiles import median, quantile, quantiles_per_group, ranked_values
+from deedflow.operators.skew import find_hot_keys, with_hot_keys_apart
 from deedflow.operators.sliding import sliding_sums_per_row, with_sliding_sums
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
@@ -66,6 +68,32 @@ def test_balanced_join_refuses_joins_that_would_return_repeated_rows(skewed):
         balanced_join(skewed, skewed, ["key"], "full", spread_by="id")
 
 
+def test_only_the_rows_of_hot_keys_are_treated_apart(skewed):
+    def marked(is_hot):
+        return lambda rows: rows.withColumn("is_hot", F.lit(is_hot))
+
+    treated = with_hot_keys_apart(skewed, ["key"], marked(False), marked(True))
+    assert values(treated, "id", "is_hot") == [(n, n % 3 != 1) for n in range(30_000)]
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(10, True), (100_000, False)])
+def test_a_summary_is_broadcast_only_if_it_proves_small(spark, skewed, keys, is_broadcast):
+    summary = spark.range(100_000).select(F.xxhash64(F.col("id") % keys).alias("key")).distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50kb"}):
+        joined = skewed.join(with_known_size(summary, "keys"), "key", "left")
+        assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
+def test_id_sets_hold_exactly_their_ids(spark):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    members = sorted({*edges, *random.Random(1).sample(range(-300, 300), 200)})
+    ids = id_sets.id_set(numbers(spark, "id", [[n] for n in members * 2]))
+    candidates = numbers(spark, "id", [[n] for n in {*edges, 2**63 - 2, *range(-400, 400)}])
+    assert values(id_sets.unpacked(ids), "id") == members
+    assert values(id_sets.members_among(candidates, ids), "id") == members
+    assert values(id_sets.flag_members(candidates, ids, "found").where("found"), "id") == members
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_running_measures_cross_slices(spark, groups):
     chance = random.Random(2)
@@ -112,6 +140,19 @@ def test_quantiles_are_exact(spark):
     ]
 
 
+def test_bracketed_quantiles_are_exact_for_more_values_than_the_sketch_holds(spark):
+    team = "CASE WHEN id < 500 THEN int(sqrt(id)) ELSE -1 - id % 3 END"
+    value = "CASE team WHEN -1 THEN id WHEN -2 THEN id % 7 ELSE tan(xxhash64(id)) END"
+    rows = spark.range(300_000, numPartitions=20).withColumn("team", F.expr(team))
+    rows = rows.withColumn("value", F.expr(value))
+    shares = {"top": Fraction(1), "low": Fraction(1, 4), "close": Fraction(2501, 10_000)}
+    teams = rows.toPandas().groupby("team")["value"].apply(sorted)
+    assert values(quantiles_per_group(rows, ["team"], "value", "id", **shares), "team", *shares) == [
+        (team, *(members[math.ceil(share * len(members)) - 1] for share in shares.values()))
+        for team, members in teams.items()
+    ]
+
+
 @pytest.mark.parametrize("offsets", [(-5, 5), (-24, -1), (3, 700)])
 def test_sliding_sums_cross_bands(spark, offsets):
     places = sorted(random.Random(4).sample(range(-1100, 1100), 900))
