@@ -27,7 +27,9 @@ class Call:
     arguments: Namespace
     databases: Mapping[str, Database]
 
-    def table(self, option: str, schema: StructType, kind: type[AnyTable] = Table) -> AnyTable | None:
+    def table(
+        self, option: str, schema: StructType, kind: type[AnyTable] = Table
+    ) -> AnyTable | None:
         """The table that an option names, or None if the option was left out."""
         location = getattr(self.arguments, option)
         if location is None:
@@ -43,8 +45,8 @@ class Call:
 
     def deliver(self, report: DataFrame) -> None:
         """Write the whole report to ``--output``; without that option, show its beginning."""
-        if self.arguments.output:
-            open_table(self.spark, self.arguments.output, report.schema, self.databases).create(report)
+        if output := self.table("output", report.schema):
+            output.create(report)
         else:
             report.show(_ROWS_SHOWN, truncate=False)
 

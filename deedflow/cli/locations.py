@@ -51,7 +51,7 @@ def open_table(
 def read_connections(path: str) -> dict[str, Database]:
     """The databases in an INI file, by section.
 
-    A section has ``url``, optionally ``connections`` and ``quote``, and any of Spark's JDBC options.
+    A section has ``url``, optionally ``connections`` and ``quote``, and Spark's JDBC options.
     ``${NAME}`` stands for an environment variable, which keeps passwords out of the file.
     """
     sections = ConfigParser(interpolation=None)

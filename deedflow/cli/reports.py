@@ -13,9 +13,12 @@ from deedflow.cli.command import (
 )
 from deedflow.models.expected_prices import price_waiting_houses
 from deedflow.monitoring import sketches
+from deedflow.monitoring.layout import describe_files
 from deedflow.operators.bloom import FILTER, build_filter
 from deedflow.queries import QUERIES, QUERIES_BY_AREA, purpose_of
 from deedflow.schemas import HOUSES, TARGET
+from deedflow.sources.parquet import ParquetTable
+from deedflow.sources.versioned import CommittedTable
 
 
 def queries(call: Call) -> None:
@@ -31,6 +34,17 @@ def query(call: Call) -> None:
     call.deliver(QUERIES[call.arguments.name](call.spark, call.arguments.tables))
 
 
+def layout(call: Call) -> None:
+    """Report the target's files and how their id ranges overlap, to tell when to compact it."""
+    call.deliver(describe_files(call.table("target", TARGET, ParquetTable).read()))
+
+
+def obsolete(call: Call) -> None:
+    """List the folders that a versioned or daily target no longer needs. None is removed."""
+    for folder in call.table("target", TARGET, CommittedTable).obsolete_folders():
+        print(folder)
+
+
 def sketch_target(call: Call) -> None:
     """Store small summaries of the target: its distinct counts per day, and a filter of its ids."""
     target = call.rows("target", TARGET)
@@ -68,6 +82,8 @@ COMMANDS = [
             OUTPUT_OPTION,
         ],
     ),
+    Command(layout, [TARGET_OPTION, OUTPUT_OPTION]),
+    Command(obsolete, [TARGET_OPTION]),
     Command(sketch_target, [TARGET_OPTION, _SKETCHES, _FILTER]),
     Command(
         estimate_span,

@@ -135,7 +135,8 @@ def compact(call: Call) -> None:
 
 def merge(call: Call) -> None:
     """Bring inserts, edits and deletions into a versioned target."""
-    print_json(**upkeep.merge(*_source(call), call.table("target", TARGET, VersionedTable)).counters)
+    target = call.table("target", TARGET, VersionedTable)
+    print_json(**upkeep.merge(*_source(call), target).counters)
 
 
 def refresh_names(call: Call) -> None:
@@ -170,7 +171,12 @@ def generate(call: Call) -> None:
 _LIVE = switch("--live", "pin one moment of a source that is taking inserts")
 _HISTORY = table_option("--history", "the run history, created if absent", required=False)
 _FROM_SOURCE = [HOUSES_OPTION, PERSONS_OPTION, TARGET_OPTION, _LIVE]
-_FROM_EXTRACTS = [table_option("--extracts", "the extracts"), PERSONS_OPTION, TARGET_OPTION, _HISTORY]
+_FROM_EXTRACTS = [
+    table_option("--extracts", "the versions of houses that successive reads saw"),
+    PERSONS_OPTION,
+    TARGET_OPTION,
+    _HISTORY,
+]
 _FROM_BATCHES = [
     table_option("--batches", "the waiting batches"),
     table_option("--refusals", "gets each refused batch with its reason"),
@@ -220,7 +226,7 @@ COMMANDS = [
         [
             HOUSES_OPTION,
             PERSONS_OPTION,
-            option("--cycles", "how many cycles of 7 persons and 130 houses", type=int, required=True),
+            option("--cycles", "cycles of 7 persons and 130 houses", type=int, required=True),
             option("--seed", "the same seed gives the same rows", type=int, default=0),
             option("--first-cycle", "continue after so many earlier cycles", type=int, default=0),
         ],

@@ -24,7 +24,9 @@ class Predictions:
         return None if self.mean_squared_error is None else math.sqrt(self.mean_squared_error)
 
 
-def fit_weighted(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> Model | None:
+def fit_weighted(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str]
+) -> Model | None:
     """Fit to rows of features, ``label`` and ``weight``; None if there are no rows."""
     staged, counters = stage_and_count(examples, "examples", examples=F.count("*"))
     if not counters["examples"]:

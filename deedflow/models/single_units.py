@@ -1,4 +1,4 @@
-"""Which houses are single units, so that a missing flag can be filled instead of costing the row."""
+"""Which houses are single units, so that a missing flag can be filled and the row kept."""
 
 import logging
 
@@ -35,7 +35,8 @@ def predict_single_units(houses: DataFrame, target: DataFrame) -> Predictions:
     # The features' ranges allow some 34,000 different examples, so iterating over them is cheap.
     kinds = flagged.where(trains).groupBy(*FEATURES, label.alias("label"))
     examples = kinds.agg(F.count("*").alias("weight"))
-    model = fit_weighted(LogisticRegression(weightCol="weight", family="binomial"), examples, FEATURES)
+    regression = LogisticRegression(weightCol="weight", family="binomial")
+    model = fit_weighted(regression, examples, FEATURES)
     probability = 1 / (1 + F.exp(-linear_term(model, FEATURES)))
     scored = flagged.where(~trains).withColumn("probability", probability)
     miss = F.col("probability") - label

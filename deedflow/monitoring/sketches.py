@@ -60,7 +60,9 @@ def estimate_span(sketches: DataFrame, first_day: date, last_day: date) -> DataF
     )
 
 
-def price_percentiles(houses: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def price_percentiles(
+    houses: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Per building year, estimated percentiles of the complete houses' prices.
 
     Unlike ``percentile_approx``, a KLL sketch keeps 64-bit prices exact, so each one really occurs.

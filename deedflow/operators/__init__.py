@@ -1 +1 @@
-"""DataFrame operators that know nothing of houses, and stay parallel when one key is very common."""
+"""DataFrame operators that know nothing of houses, and stay parallel when a key is very common."""

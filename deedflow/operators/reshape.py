@@ -33,13 +33,12 @@ def finite_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
     Doubles cannot tell all 64-bit integers apart, so ``whole`` has those exactly, and else is null.
     """
-    values = {
-        name: {
-            "value": F.col(name).cast("double"),
-            "whole": (F.lit(None) if is_floating(rows.schema[name]) else F.col(name)).cast("bigint"),
-        }
-        for name in columns
-    }
+
+    def forms(name: str) -> dict[str, Column]:
+        whole = F.lit(None) if is_floating(rows.schema[name]) else F.col(name)
+        return {"value": F.col(name).cast("double"), "whole": whole.cast("bigint")}
+
+    values = {name: forms(name) for name in columns}
     return rows.select(*keep, labelled_rows("column_name", values)).where(is_finite(F.col("value")))
 
 

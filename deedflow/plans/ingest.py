@@ -90,8 +90,8 @@ def _refused_person_batches(batches: DataFrame, persons: DataFrame) -> DataFrame
     )
     contenders = balanced_join(
         claims, on_their_own, ["batch_id"], "left_anti", spread_by="national_code"
-    )
-    beaten = refused_claimants(contenders.selectExpr("batch_id AS claimant", "national_code AS key"))
+    ).selectExpr("batch_id AS claimant", "national_code AS key")
+    beaten = refused_claimants(contenders)
     return on_their_own.union(beaten.select("claimant", F.lit("code_in_earlier_batch")))
 
 

@@ -1 +1 @@
-"""Data-quality reports: the checks that a database would enforce row by row, and those it cannot."""
+"""Data-quality reports: the checks that a database enforces row by row, and those it cannot."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import sum_or_zero
+from deedflow.functions.times import whole_seconds_between
 from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.keys import copies_per_key, versions_per_key
 from deedflow.operators.reshape import stack_labelled
@@ -92,6 +93,19 @@ def unknown_owners(tables: Mapping[str, DataFrame], persons: DataFrame) -> DataF
     return owners.join(persons, owners["owner_id"] == persons["id"], "left_anti")
 
 
+def premature_houses(houses: DataFrame, persons: DataFrame) -> DataFrame:
+    """The houses that were created before their owner was, and by how many whole seconds."""
+    created, registered = F.col("time_stamp"), F.col("registered_at")
+    owned = houses.select("id", "owner_id", "time_stamp").where(F.col("owner_id").isNotNull())
+    owners = persons.selectExpr("id AS owner_id", "time_stamp AS registered_at")
+    return (
+        balanced_join(owned, owners, ["owner_id"], "inner", spread_by="id")
+        .where(created < registered)
+        .select(*owned.columns, registered)
+        .withColumn("early_seconds", whole_seconds_between(created, registered))
+    )
+
+
 def retried_inserts(houses: DataFrame) -> DataFrame:
     """The houses that equal one with a lower id in all other columns, the creation time included.
 
@@ -137,6 +151,11 @@ def orphan_owner_references(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_owners(tables, persons)
 
 
+def houses_older_than_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Find houses that came before their owner; a load in between stores them without a name."""
+    return premature_houses(*read_tables(spark, folder, "houses", "persons"))
+
+
 def repeated_house_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """Find houses that a retry stored again under a new id, which the load takes for new ones."""
     return retried_inserts(read_table(spark, folder, "houses"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.analytics import owners, prices
 from deedflow.models import anomalies, districts, expected_prices, single_units
-from deedflow.monitoring import backlog, feed, runs, sketches
+from deedflow.monitoring import backlog, edits, feed, runs, sketches
 from deedflow.plans import cleaning, extracts, gated_load, generate, ingest, load, persons, upkeep
 from deedflow.quality import identity, keys, profiles, reconcile, rules
 from deedflow.streaming import arrivals, continuous_load, matches, sessions, versions
@@ -56,6 +56,7 @@ QUERIES_BY_AREA: dict[str, list[Query]] = {
         keys.target_duplicate_ids,
         keys.duplicate_national_codes,
         keys.orphan_owner_references,
+        keys.houses_older_than_owner,
         keys.repeated_house_inserts,
         rules.overlong_text_values,
         rules.house_rule_counts,
@@ -77,6 +78,7 @@ QUERIES_BY_AREA: dict[str, list[Query]] = {
         feed.feed_outages,
         feed.defect_rate_alerts,
         feed.extraction_delay_report,
+        edits.edits_since_first_read,
         runs.run_history_audit,
         sketches.approx_target_counts,
         sketches.approx_price_quantiles,

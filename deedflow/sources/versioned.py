@@ -19,9 +19,11 @@ from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.table import RewritableTable
 
 
-class _CommittedTable(ParquetTable):
+class CommittedTable(ParquetTable):
     """A table that consists of the folders which its latest commit names."""
 
+    _folder_pattern = "[0-9]*"
+
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema)
         self.commits = Commits(spark, location)
@@ -29,14 +31,22 @@ class _CommittedTable(ParquetTable):
     def exists(self) -> bool:
         return self.commits.count() > 0
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of earlier versions and of failed writes.
+
+        They may be removed at a time when nothing writes the table and no older read is under way.
+        """
+        stored = files.matching(self.spark, self.location, self._folder_pattern)
+        current = set(self.commits.latest())
+        return [f"{self.location}/{folder}" for folder in stored if folder not in current]
+
     def _scan(self) -> DataFrame:
         folders = [f"{self.location}/{name}" for name in self.commits.latest()]
-        if not folders:
-            return self._no_rows()
-        return self._reader().parquet(*folders, recursiveFileLookup=True)
+        reader = self._reader() if folders else self.spark.read.schema(self.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
 
-class VersionedTable(_CommittedTable, RewritableTable):
+class VersionedTable(CommittedTable, RewritableTable):
     """A table with one folder per version. Reads and appends go to the latest."""
 
     def replace(self, rows: DataFrame) -> None:
@@ -50,9 +60,11 @@ class VersionedTable(_CommittedTable, RewritableTable):
             self.replace(rows)
 
 
-class DailyTable(_CommittedTable):
+class DailyTable(CommittedTable):
     """A table with one folder per day of ``time_stamp``: ``day=2026-01-31/revision=...``."""
 
+    _folder_pattern = "day=*/revision=*"
+
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Empty the given days and add the rows, in one step. No other day's files are touched."""
         revision = f"r{uuid4().hex}"

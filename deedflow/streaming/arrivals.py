@@ -10,8 +10,8 @@ from deedflow.register.houses import is_complete_house
 from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
+from deedflow.streaming.upserts import UpsertTable
 
 MONITORING_INTERVAL_SECONDS = 15
 

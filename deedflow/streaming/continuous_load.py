@@ -12,8 +12,8 @@ from deedflow.session import small_frame
 from deedflow.sources.folder import read_table, table_in, working_copy
 from deedflow.sources.scratch import scratch_path, temporary_scratch
 from deedflow.sources.table import Table
-from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
+from deedflow.streaming.upserts import UpsertTable
 
 _COUNTERS = ("source_rows", "total_rows", "new_rows", "appended_rows")
 

@@ -17,8 +17,8 @@ from deedflow.schemas import schema_of
 from deedflow.session import cached
 from deedflow.sources.folder import read_tables
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
+from deedflow.streaming.upserts import UpsertTable
 
 _NAMES = schema_of(person_id=LongType(), owner_full_name=StringType())
 _WAITING = schema_of(id=LongType(), person_id=LongType())

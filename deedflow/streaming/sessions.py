@@ -14,8 +14,8 @@ from deedflow.functions.times import floor_time, seconds
 from deedflow.schemas import schema_of
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
+from deedflow.streaming.upserts import UpsertTable
 
 SESSIONS = schema_of(
     owner_id=LongType(),
@@ -64,7 +64,8 @@ class OwnerSessions(StreamJob):
     def _stored_around(self, houses: DataFrame, batch_id: int) -> DataFrame:
         gap = seconds(self.gap_seconds)
         reach = houses.groupBy(F.col("owner_id").alias("owner")).agg(
-            (F.min("time_stamp") - gap).alias("earliest"), (F.max("time_stamp") + gap).alias("latest")
+            (F.min("time_stamp") - gap).alias("earliest"),
+            (F.max("time_stamp") + gap).alias("latest"),
         )
         # A session with the same start only ever grows, so its newer rows pass if an older does.
         is_near = F.expr("owner_id = owner AND last_at >= earliest AND first_at <= latest")

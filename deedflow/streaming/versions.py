@@ -11,8 +11,8 @@ from deedflow.schemas import HOUSE_EXTRACTS, schema_of
 from deedflow.session import cached
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.upserts import UpsertTable
 from deedflow.streaming.job import StreamJob
+from deedflow.streaming.upserts import UpsertTable
 
 HOLDINGS = schema_of(owner_id=LongType(), house_count=LongType(), total_price=EXACT)
 

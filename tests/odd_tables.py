@@ -169,7 +169,8 @@ def _extracts(chance, houses):
             changed = chance.choice(["owner_id", "house_price", "area"])
             change = {changed: chance.choice([row[changed]] * 8 + ODD_HOUSE_VALUES[changed])}
             silence = timedelta(days=4 if read > 600 else 0)
-            rows.append(row | change | {"extracted_at": NOON + read * timedelta(minutes=30) + silence})
+            read_at = NOON + read * timedelta(minutes=30) + silence
+            rows.append(row | change | {"extracted_at": read_at})
     return rows
 
 

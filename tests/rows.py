@@ -1,4 +1,4 @@
-"""Building small tables, and comparing results. All persons and houses are made up for the tests."""
+"""Building small tables and comparing results. All persons and houses are made up for the tests."""
 
 import io
 import math

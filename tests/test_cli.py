@@ -67,6 +67,8 @@ def test_upkeep_commands(run):
     source = "--houses @houses --persons @persons"
     run("copy --table @loaded_houses --to versioned:~/target")
     run("compact --target versioned:~/target")
+    assert "overlapping_files" in run("layout --target versioned:~/target")
+    assert len(run("obsolete --target versioned:~/target").splitlines()) == 1
     assert "old_name" in run("refresh-names --persons @persons --target versioned:~/target")
     assert run(f"merge {source} --target versioned:~/target")["deleted"] == 1
     run("copy --table versioned:~/target --to daily:~/days")
@@ -86,7 +88,8 @@ def test_cleaning_and_extract_commands(run, count):
 
 
 def test_ingest_commands(run, count):
-    persons = run("ingest-persons --batches @person_batches --persons ~/persons --refusals ~/refused")
+    tables = "--batches @person_batches --persons ~/persons --refusals ~/refused"
+    persons = run(f"ingest-persons {tables}")
     assert persons["accepted_rows"] == persons["table_rows"] == count("persons")
     assert sum(persons["refused_batches"].values()) == count("refused")
     tables = "--batches @house_batches --persons @persons --houses ~/houses --refusals ~/refused"

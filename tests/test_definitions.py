@@ -1,12 +1,13 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 import deedflow
-from deedflow.queries import QUERIES, sql_definition
-from tests.rows import assert_matches_sql, settings
+from deedflow.queries import QUERIES, purpose_of, sql_definition
+from tests.rows import assert_matches_sql, plan_of, settings
 
 DEFINED = [query for query in QUERIES.values() if sql_definition(query)]
 each_query = pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
@@ -17,6 +18,12 @@ def test_every_definition_belongs_to_a_query():
     assert definitions == {query.__name__ for query in DEFINED}
 
 
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"`{name}`" in listed and purpose_of(query) in listed
+
+
 @each_query
 def test_on_sample_tables(spark, sample_folder, query):
     assert_matches_sql(query(spark, sample_folder), sql_definition(query), sample_folder)
@@ -26,8 +33,9 @@ def test_on_sample_tables(spark, sample_folder, query):
 def test_on_odd_tables_with_the_plans_of_large_ones(spark, as_if_large, odd_folder, query):
     # One of the odd times does not exist in this zone, which skips it for summer time.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        rows = assert_matches_sql(query(spark, odd_folder), sql_definition(query), odd_folder)
-    assert rows > 0
+        result = query(spark, odd_folder)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+        assert assert_matches_sql(result, sql_definition(query), odd_folder) > 0
 
 
 @each_query

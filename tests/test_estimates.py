@@ -27,7 +27,8 @@ def assert_close(estimate, exact):
 
 
 def assert_at_percent(estimate, prices):
-    first, last = bisect_left(prices, estimate["price"]) + 1, bisect_right(prices, estimate["price"])
+    first = bisect_left(prices, estimate["price"]) + 1
+    last = bisect_right(prices, estimate["price"])
     wanted, slack = estimate["percent"] * len(prices) / 100, len(prices) / 1000 + 1
     assert estimate["house_count"] == len(prices)
     assert first <= last and first - slack <= wanted <= last + slack
@@ -57,7 +58,8 @@ def test_distinct_counts_per_day_and_to_date(spark, any_folder):
 
 def test_any_span_of_days_can_be_estimated(spark, sample_folder):
     first, last = date(2025, 12, 10), date(2025, 12, 20)
-    rows = [r for day, rows in rows_per_day(sample_folder).items() if first <= day <= last for r in rows]
+    loaded = stored_rows(sample_folder, "loaded_houses")
+    rows = [row for row in loaded if first <= row["time_stamp"].date() <= last]
     daily = sketches.sketch_days(read_table(spark, sample_folder, "loaded_houses"))
     span = sketches.estimate_span(daily, first, last).first()
     assert_close(span.ids, len({row["id"] for row in rows}))
@@ -98,7 +100,8 @@ def test_heavy_owners_among_more_owners_than_a_sketch_holds(spark):
 def test_the_id_screen_never_misses_a_loaded_house(spark, any_folder):
     loaded = {row["id"] for row in stored_rows(any_folder, "loaded_houses")}
     found = values(sketches.approx_loaded_id_screen(spark, any_folder), "id", "maybe_loaded")
-    assert [house_id for house_id, _ in found] == sorted(r["id"] for r in complete_houses(any_folder))
+    complete_ids = sorted(row["id"] for row in complete_houses(any_folder))
+    assert [house_id for house_id, _ in found] == complete_ids
     assert all(maybe for house_id, maybe in found if house_id in loaded)
     others = [maybe for house_id, maybe in found if house_id not in loaded]
     assert sum(others) <= len(others) / 100 + 10
@@ -115,14 +118,18 @@ def test_the_sample_has_twenty_distinct_ids_of_each_day(spark, any_folder):
     days = {day: {row["id"] for row in rows} for day, rows in rows_per_day(any_folder).items()}
     found = values(inspection_sample(spark, any_folder), "day", "sample_no", "day_ids", "id")
     assert [row[:3] for row in found] == [
-        (day, number + 1, len(ids)) for day, ids in days.items() for number in range(min(20, len(ids)))
+        (day, number + 1, len(ids))
+        for day, ids in days.items()
+        for number in range(min(20, len(ids)))
     ]
     assert len({(day, drawn) for day, *_, drawn in found if drawn in days[day]}) == len(found)
 
 
 def test_the_sample_is_repeatable_and_blind_to_copies(spark):
     day = F.expr("timestamp_ntz '2020-01-01' + make_dt_interval(int(id div 100))")
-    target = spark.range(50_000).select(F.expr("least(id % 100, 39) AS id"), day.alias("time_stamp"))
+    target = spark.range(50_000).withColumns(
+        {"id": F.expr("least(id % 100, 39)"), "time_stamp": day}
+    )
     drawn = dicts(sample_per_day(target, seed=5))
     assert drawn == dicts(sample_per_day(target.repartition(3), seed=5))
     assert drawn != dicts(sample_per_day(target, seed=6))

@@ -88,8 +88,9 @@ def test_times_round_down_alike_in_every_zone(spark, zone):
             floor_time(F.col("moment"), 15).alias("floor"),
             whole_seconds_between(F.col("start"), F.col("moment")).alias("seconds"),
         )
+        second = timedelta(seconds=1)
         assert values(rows, "floor", "seconds") == [
-            (m.replace(second=m.second // 15 * 15, microsecond=0), (m - start) // timedelta(seconds=1))
+            (m.replace(second=m.second // 15 * 15, microsecond=0), (m - start) // second)
             for m in moments
         ]
 
@@ -109,5 +110,5 @@ def test_completeness_equals_dropna_but_reaches_the_scan(spark, odd_folder):
 
 
 def test_unique_digits_are_a_permutation(spark):
-    codes = spark.range(5, 10_005).select(Draws(3, F.col("id")).unique_digits("code", 4).alias("code"))
-    assert values(codes, "code") == [f"{number:04d}" for number in range(10_000)]
+    code = Draws(3, F.col("id")).unique_digits("code", 4).alias("code")
+    assert values(spark.range(5, 10_005), code) == [f"{number:04d}" for number in range(10_000)]

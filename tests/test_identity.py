@@ -38,7 +38,8 @@ def test_groups_equal_union_find(spark, any_folder):
     houses = Counter(root(owner) for owner in owners if owner in parent)
     found = person_identity_groups(spark, any_folder)
     assert values(found, *found.columns) == [
-        (member, root(member), sizes[root(member)], houses[root(member)]) for member in sorted(parent)
+        (member, root(member), sizes[root(member)], houses[root(member)])
+        for member in sorted(parent)
     ]
 
 

@@ -111,7 +111,8 @@ def test_each_refusal_of_persons_has_its_reason(spark):
     ]
     persons, refusals = table_of(spark, PERSONS, [person(9)]), table_of(spark, REFUSALS)
     assert ingest_persons(frame(spark, PERSON_BATCHES, batches), persons, refusals).table_rows == 3
-    assert values(persons.read(), "id", "national_code") == [(9, "0000000009"), (10, "a"), (11, "b")]
+    codes = values(persons.read(), "id", "national_code")
+    assert codes == [(9, "0000000009"), (10, "a"), (11, "b")]
     assert dict(refusals.read().collect()) == {
         1: "f_name_too_long",
         3: "code_in_earlier_batch",

@@ -111,7 +111,8 @@ def test_a_later_load_writes_sorted_files(spark, as_if_large, target):
 
 def test_a_repeated_id_is_appended_once_in_a_loadable_version(spark, as_if_large, persons, target):
     copies = [house(2, area=None), house(2, house_price=2**31), house(2), house(2)]
-    assert dicts(run_load(frame(spark, HOUSES, copies), persons, target).read_back()) == APPENDED[:1]
+    result = run_load(frame(spark, HOUSES, copies), persons, target)
+    assert dicts(result.read_back()) == [loaded_house(2)]
 
 
 def test_rows_and_counters_are_exact_when_tasks_fail(spark, as_if_large, houses, persons, target):

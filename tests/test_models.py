@@ -33,7 +33,8 @@ def target_with(spark, ids):
 
 
 def test_districts_equal_ten_iterations_in_numpy(spark, any_folder):
-    places = values(flatten_persons(spark, any_folder).dropna(subset=["birth_lat", "birth_long"]), "birth_lat", "birth_long")
+    located = flatten_persons(spark, any_folder).dropna(subset=["birth_lat", "birth_long"])
+    places = values(located, "birth_lat", "birth_long")
     inside = [(lat, long) for lat, long in places if 35.6 <= lat <= 35.8 and 51.24 <= long <= 51.5]
     points = np.array(inside).reshape(-1, 2)
     centres = np.array([(35.6 + i / 21, 51.24 + j / 19) for i in (1, 2, 3) for j in (1, 2, 3, 4)])
@@ -50,7 +51,8 @@ def test_expected_prices_are_as_good_as_least_squares(spark, any_folder):
     def is_usable(row):
         year = int(row["year"]) if re.fullmatch("[0-9]{4}", row["year"]) else 0
         in_range = 60 <= row["area"] <= 200 and 0 <= row["floor"] <= 10
-        return in_range and 0 <= row["parking_lot_owned"] <= 5 and 2000 <= year <= row["time_stamp"].year
+        is_built = 2000 <= year <= row["time_stamp"].year
+        return in_range and is_built and 0 <= row["parking_lot_owned"] <= 5
 
     usable, loaded = list(filter(is_usable, complete_houses(any_folder))), loaded_ids(any_folder)
     found = {row["id"]: row for row in dicts(price_model(spark, any_folder))}
@@ -81,7 +83,8 @@ def test_single_unit_probabilities_are_as_good_as_logistic_regression(spark, any
         in_range = row["area"] in range(60, 201) and row["plot_size"] in range(61)
         return in_range and row["floor"] in (0, 1) and row["is_plot_owned"] is not None
 
-    usable, loaded = list(filter(is_usable, stored_rows(any_folder, "houses"))), loaded_ids(any_folder)
+    usable = list(filter(is_usable, stored_rows(any_folder, "houses")))
+    loaded = loaded_ids(any_folder)
     known = [row for row in usable if row["is_single_unit"] is not None]
     train = [row for row in known if row["id"] in loaded]
     found = {row["id"]: row for row in dicts(fill_single_unit_flags(spark, any_folder))}
@@ -92,9 +95,10 @@ def test_single_unit_probabilities_are_as_good_as_logistic_regression(spark, any
         for _ in range(15):
             p = 1 / (1 + np.exp(-x @ weights))
             weights += np.linalg.lstsq((x.T * (p * (1 - p))) @ x, x.T @ (y - p))[0]
+        fitted = 1 / (1 + np.exp(-design(test, features) @ weights))
         best, own = (
             np.mean((p - column(test, "is_single_unit")) ** 2)
-            for p in (1 / (1 + np.exp(-design(test, features) @ weights)), column(test, "probability"))
+            for p in (fitted, column(test, "probability"))
         )
         assert own <= best + 0.001
 

@@ -147,7 +147,8 @@ def test_bracketed_quantiles_are_exact_for_more_values_than_the_sketch_holds(spa
     rows = rows.withColumn("value", F.expr(value))
     shares = {"top": Fraction(1), "low": Fraction(1, 4), "close": Fraction(2501, 10_000)}
     teams = rows.toPandas().groupby("team")["value"].apply(sorted)
-    assert values(quantiles_per_group(rows, ["team"], "value", "id", **shares), "team", *shares) == [
+    found = quantiles_per_group(rows, ["team"], "value", "id", **shares)
+    assert values(found, "team", *shares) == [
         (team, *(members[math.ceil(share * len(members)) - 1] for share in shares.values()))
         for team, members in teams.items()
     ]
@@ -242,7 +243,7 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark):
     chance = random.Random(7)
     words = ["".join(chance.choices("ab😀", k=chance.randint(0, 5))) for _ in range(250)]
     words += ["ab"] * 600 + ["x" * 3000 + "y", "x" * 3000 + "z", "y" + "x" * 3000]
-    rows = [(number, int(len(word) < 9 and number % 7 == 0), word) for number, word in enumerate(words)]
+    rows = [(n, int(len(word) < 9 and n % 7 == 0), word) for n, word in enumerate(words)]
     assert values(pairs_within_one_edit(texts(spark, rows)), "id_a", "id_b", "distance") == [
         (id_a, id_b, int(a != b))
         for (id_a, block_a, a), (id_b, block_b, b) in combinations(rows, 2)
@@ -265,7 +266,8 @@ def test_near_matches_at_the_edges_of_a_long_text_and_its_chunks(spark):
 
 
 def test_the_pairs_of_a_common_text_come_from_many_tasks(spark):
-    assert largest_share(pairs_within_one_edit(texts(spark, [(n, 0, "a") for n in range(3000)]))) < 1 / 4
+    alike = texts(spark, [(n, 0, "a") for n in range(3000)])
+    assert largest_share(pairs_within_one_edit(alike)) < 1 / 4
 
 
 def test_bloom_filter_has_all_keys_and_few_others(spark):

@@ -16,8 +16,8 @@ from deedflow.sources.csv import CsvTable
 from deedflow.sources.jdbc import JdbcTable
 from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path, stage, temporary_scratch
-from deedflow.sources.upserts import UpsertTable
 from deedflow.sources.versioned import DailyTable, VersionedTable
+from deedflow.streaming.upserts import UpsertTable
 from tests.odd_tables import odd_tables
 from tests.rows import (
     assert_same_rows,
@@ -31,9 +31,10 @@ from tests.rows import (
 )
 
 COUNTS = schema_of(key=LongType(), count=LongType())
+KINDS = [ParquetTable, CsvTable, VersionedTable, DailyTable, CatalogTable, JdbcTable]
 
 
-@pytest.fixture(params=[ParquetTable, CsvTable, VersionedTable, DailyTable, CatalogTable, JdbcTable])
+@pytest.fixture(params=KINDS)
 def persons_table(request, spark, database, tmp_path):
     if request.param is JdbcTable:
         return JdbcTable(spark, "persons", PERSONS, database)
@@ -135,6 +136,12 @@ def test_a_failed_rewrite_changes_nothing(spark, kind):
     assert values(table.read(), "id") == [2]
     assert values(earlier_reader, "id") == [1, 2]
 
+    def is_obsolete(path):
+        return any(f"{folder}/" in path for folder in table.obsolete_folders())
+
+    assert all(map(is_obsolete, earlier_reader.inputFiles()))
+    assert not any(map(is_obsolete, table.read().inputFiles()))
+
 
 def test_days_are_replaced_and_emptied_without_touching_others(spark):
     def on_day(house_id, day):

@@ -90,7 +90,8 @@ def test_the_continuous_load_finishes_a_half_written_batch(spark, tmp_path):
 
     persons, target = table_of(spark, PERSONS, [person(1)]), table_of(spark, TARGET, [])
     stream = stream_of(frame(spark, HOUSES, [house(1), house(2), house(3, area=None)]), files=1)
-    stopping = ContinuousLoad(spark, str(tmp_path), persons, Stopping(spark, target.location, TARGET))
+    failing_target = Stopping(spark, target.location, TARGET)
+    stopping = ContinuousLoad(spark, str(tmp_path), persons, failing_target)
     with pytest.raises(StreamingQueryException, match="stopped"):
         stopping.start(stream).awaitTermination()
     resumed = ContinuousLoad(spark, str(tmp_path), persons, target)
@@ -100,12 +101,12 @@ def test_the_continuous_load_finishes_a_half_written_batch(spark, tmp_path):
 
 
 def test_the_continuous_load_sees_new_persons_and_skips_resent_houses(spark, tmp_path):
-    persons = table_of(spark, PERSONS, [])
-    inboxes = Inboxes(ContinuousLoad(spark, str(tmp_path), persons, table_of(spark, TARGET)), HOUSES)
+    persons, target = table_of(spark, PERSONS, []), table_of(spark, TARGET)
+    inboxes = Inboxes(ContinuousLoad(spark, str(tmp_path), persons, target), HOUSES)
     inboxes.deliver([house(5)])
     persons.append(frame(spark, PERSONS, [person(1)]))
-    target = inboxes.deliver([house(5), house(2)])
-    assert values(target, "id", "owner_full_name") == [(2, "Ada Stone1"), (5, "")]
+    loaded = inboxes.deliver([house(5), house(2)])
+    assert values(loaded, "id", "owner_full_name") == [(2, "Ada Stone1"), (5, "")]
 
 
 def test_a_house_waits_until_its_owner_arrives(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""What the cleaning and upkeep jobs leave in their tables, and that a second run changes nothing."""
+"""What the cleaning and upkeep jobs leave in their tables, and that a rerun changes nothing."""
 
 import math
 
@@ -6,7 +6,7 @@ from deedflow.plans.cleaning import REJECTED_HOUSES, quarantine, repair_gaps
 from deedflow.plans.upkeep import compact, merge, refresh_names, reload_days
 from deedflow.quality.reconcile import compare_houses
 from deedflow.schemas import HOUSES, PERSONS, TARGET
-from deedflow.sources.folder import read_table, read_tables, copy_as
+from deedflow.sources.folder import copy_as, read_table, read_tables
 from deedflow.sources.versioned import DailyTable, VersionedTable
 from tests.rows import (
     assert_same_rows,
@@ -58,7 +58,7 @@ def test_compaction_orders_files_and_is_stable(spark, as_if_large, odd_folder):
 
 
 def test_a_merge_stores_and_counts_each_action(spark):
-    houses = [house(1), house(2, area=61), house(3), house(4, area=None), house(6), house(7, year=None)]
+    houses = [*map(house, (1, 3, 6)), house(2, area=61), house(4, area=None), house(7, year=None)]
     source = frame(spark, HOUSES, houses), frame(spark, PERSONS, [person(1)])
     target = table_of(spark, TARGET, [*map(loaded_house, (1, 2, 3, 3, 4, 4, 5, 5))], VersionedTable)
     counters = merge(*source, target).counters
