@@ -51,7 +51,7 @@ def open_table(
 def read_connections(path: str) -> dict[str, Database]:
     """The databases in an INI file, by section.
 
-    A section has ``url``, optionally ``connections`` and ``quote``, and Spark's JDBC options.
+    A section has ``url``, and any of ``connections``, ``quote``, ``atomic`` and Spark's options.
     ``${NAME}`` stands for an environment variable, which keeps passwords out of the file.
     """
     sections = ConfigParser(interpolation=None)
@@ -67,5 +67,6 @@ def _database(section: Mapping[str, str]) -> Database:
         url=options.pop("url"),
         connections=int(options.pop("connections", Database.connections)),
         quote=options.pop("quote", Database.quote),
+        atomic=ConfigParser.BOOLEAN_STATES[options.pop("atomic", "false").lower()],
         options=options,
     )

@@ -88,6 +88,7 @@ def ingest_persons(call: Call) -> None:
             call.rows("batches", PERSON_BATCHES),
             call.table("persons", PERSONS),
             call.table("refusals", ingest.REFUSALS),
+            call.table("receipts", ingest.RECEIPTS),
         )
     )
 
@@ -100,6 +101,7 @@ def ingest_houses(call: Call) -> None:
             call.rows("persons", PERSONS),
             call.table("houses", HOUSES),
             call.table("refusals", ingest.REFUSALS),
+            call.table("receipts", ingest.RECEIPTS),
         )
     )
 
@@ -180,6 +182,7 @@ _FROM_EXTRACTS = [
 _FROM_BATCHES = [
     table_option("--batches", "the waiting batches"),
     table_option("--refusals", "gets each refused batch with its reason"),
+    table_option("--receipts", "notes inserted batches, so that reruns skip them", required=False),
     PERSONS_OPTION,
 ]
 _ANY_TABLE = [

@@ -1,16 +1,19 @@
 """Strict reading of JSON text.
 
 On their own, Spark's JSON functions ignore whatever follows the first value, cannot tell ``1.5``
-from ``"1.5"`` once a member is repeated, and round numbers to doubles. These expressions still use
-Spark's parser, but frame its input so that none of that is lost.
+from ``"1.5"`` once a member is repeated, and round numbers to doubles. Here flat objects, the usual
+case, are matched by a pattern. All else goes to Spark's parser, framed so that nothing is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = f"{_NUMBER}|{_STRING}|true|false|null"
+_SPACE = r"[ \t\r\n]*+"
 _STRING_OR_NUMBER = rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})'
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {
@@ -22,6 +25,15 @@ _STRICT = {
 }
 
 
+def _flat_object(names: Sequence[str] = ()) -> str:
+    """A pattern for an object of scalars with plain names. Its groups are the named members."""
+    colon = f"{_SPACE}:{_SPACE}"
+    named = [f'"{name}"{colon}({_SCALAR})' for name in names]
+    member = "|".join([*named, rf'"\w*+"{colon}(?:{_SCALAR})'])
+    next_or_end = rf',{_SPACE}(?=")|(?=\}})'
+    return rf"\A{_SPACE}\{{{_SPACE}(?:(?:{member}){_SPACE}(?:{next_or_end}))*+\}}{_SPACE}\z"
+
+
 def is_json(text: Column) -> Column:
     """True if the text is exactly one valid JSON value; false otherwise, also for null.
 
@@ -37,7 +49,8 @@ def is_json(text: Column) -> Column:
         )
         return F.from_json(framed, "end string", _STRICT)["end"] == digest
 
-    return F.coalesce(parses_between("", "") & parses_between("[", "]"), F.lit(False))
+    parses = parses_between("", "") & parses_between("[", "]")
+    return F.when(text.rlike(_flat_object()), True).otherwise(parses.eqNullSafe(True))
 
 
 def number_members(text: Column, names: Sequence[str]) -> Column:
@@ -46,13 +59,17 @@ def number_members(text: Column, names: Sequence[str]) -> Column:
     An element is null if the member is missing or is not a number; of repeated members the last
     counts. The array is null for invalid JSON. Names must consist of letters.
     """
-    # Most texts hold just these members in this order, and need no parser.
-    plain = r"\A\{" + ", ?".join(f'"{name}": ?({_NUMBER})' for name in names) + r"\}\z"
-    plain_members = [F.regexp_extract(text, plain, group + 1) for group in range(len(names))]
+
+    def numbers(values: Iterable[Column]) -> Column:
+        leading = F.lit(rf"\A({_NUMBER})")
+        return F.array(*(F.get(F.regexp_extract_all(value, leading), 0) for value in values))
+
+    flat = _flat_object(names)
+    matched = numbers(F.regexp_extract(text, flat, group + 1) for group in range(len(names)))
 
     # "abc" becomes "|abc" and 1.50 becomes "1.50|": numbers keep their digits and stay apart.
     tagged = F.regexp_replace(text, _STRING_OR_NUMBER, '"$2|$1"')
     parsed = F.from_json(tagged, ", ".join(f"`|{name}` string" for name in names), _STRICT)
-    members = [F.regexp_substr(parsed[f"|{name}"], F.lit(rf"\A{_NUMBER}")) for name in names]
+    members = numbers(parsed[f"|{name}"] for name in names)
 
-    return F.when(text.rlike(plain), F.array(*plain_members)).when(is_json(text), F.array(*members))
+    return F.when(text.rlike(flat), matched).when(is_json(text), members)

@@ -42,8 +42,3 @@ def balanced_join(
     dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
     repeated = other.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")
-
-
-def absent_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, where it may occur any number of times."""
-    return rows.join(other.select(*key).distinct(), list(key), "left_anti")

@@ -1,7 +1,8 @@
 """Reductions to one or a few rows per key. Each shrinks a key's rows before they are shuffled."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,20 @@ def _one_per_key(
     return rows.groupBy(*key).agg(*chosen)
 
 
+def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop most copies of a very common key, without shuffle or state. Copies must be identical.
+
+    A stream's ``dropDuplicates`` sends every copy to one task. This leaves one per Arrow batch.
+    """
+
+    def thinned(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            is_copy = chunk.select(list(key)).to_pandas(integer_object_nulls=True).duplicated()
+            yield chunk.filter(pa.array(~is_copy))
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

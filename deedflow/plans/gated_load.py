@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from deedflow.functions.text import all_labels
-from deedflow.operators.joins import absent_from
 from deedflow.register.houses import (
     house_rules,
     in_target_types,
@@ -47,9 +46,7 @@ def run_gated_load(
     if counters["loaded"]:
         target.append(in_target_types(judged.where(passes)).sortWithinPartitions("id"))
     failed = judged.where(~passes).withColumnRenamed("person_id", "owner_id")
-    if quarantine.exists():
-        failed = absent_from(failed, quarantine.read(), ["id", "broken_rules"])
-    quarantine.append(failed.select(QUARANTINED_HOUSES.names))
+    quarantine.append_absent(failed.select(QUARANTINED_HOUSES.names), ["id", "broken_rules"])
     log.info("gated load of %s: %s", target.location, counters)
     outcome = F.when(passes, "loaded").otherwise("quarantined")
     return judged.select("id", outcome.alias("outcome"), "broken_rules")

@@ -2,6 +2,10 @@
 
 The outcome is that of inserting one batch per transaction, in the order of ``batch_id``, into a
 database with the register's length, type, unique and foreign-key constraints.
+
+The register does not say which batch a row came from. With a table of receipts an insert can still
+be repeated: each batch's highest id is noted before the rows are written, and later runs skip the
+batch if that id is in the register. Ids that a stopped run noted but never wrote stay unused.
 """
 
 import logging
@@ -15,7 +19,8 @@ from pyspark.sql.types import LongType, StringType
 from deedflow.functions.json_text import is_json
 from deedflow.functions.text import first_label
 from deedflow.operators.claims import refused_claimants
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.id_sets import id_set, members_among
+from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.ordering import numbered
 from deedflow.operators.reshape import stack_labelled
 from deedflow.register import limits
@@ -27,6 +32,7 @@ from deedflow.sources.table import Table
 log = logging.getLogger(__name__)
 
 REFUSALS = schema_of(batch_id=LongType(), reason=StringType())
+RECEIPTS = schema_of(batch_id=LongType(), id=LongType())
 
 
 @dataclass(frozen=True)
@@ -38,27 +44,48 @@ class IngestResult:
     table_rows: int
 
 
-def ingest_persons(batches: DataFrame, persons: Table, refusals: Table) -> IngestResult:
+def ingest_persons(
+    batches: DataFrame, persons: Table, refusals: Table, receipts: Table | None = None
+) -> IngestResult:
     """Append the acceptable batches to ``persons``, and a reason for each other to ``refusals``.
 
     A batch is refused for an overlong text, a birthplace that is not JSON, a birthday that is not a
     date, or a national code that is registered, twice in the batch, or in an earlier accepted one.
     """
     persons.create_if_absent()
-    refused = _refused_person_batches(batches, persons.read())
-    return _insert(batches.withColumn("birthday", _birthday()), refused, persons, refusals)
+    waiting = _not_yet_inserted(batches, persons, receipts)
+    refused = _refused_person_batches(waiting, persons.read())
+    typed = waiting.withColumn("birthday", _birthday())
+    return _insert(typed, refused, persons, refusals, receipts)
 
 
 def ingest_houses(
-    batches: DataFrame, persons: DataFrame, houses: Table, refusals: Table
+    batches: DataFrame,
+    persons: DataFrame,
+    houses: Table,
+    refusals: Table,
+    receipts: Table | None = None,
 ) -> IngestResult:
     """Append the acceptable batches to ``houses``, and a reason for each other to ``refusals``.
 
     A batch is refused for an overlong year, or an owner who is not among the persons.
     """
     houses.create_if_absent()
-    refused = _refused_house_batches(batches, persons)
-    return _insert(batches, refused, houses, refusals)
+    waiting = _not_yet_inserted(batches, houses, receipts)
+    return _insert(waiting, _refused_house_batches(waiting, persons), houses, refusals, receipts)
+
+
+def _not_yet_inserted(batches: DataFrame, table: Table, receipts: Table | None) -> DataFrame:
+    if receipts is None or receipts.create_if_absent():
+        return batches
+    inserted = with_known_size(members_among(receipts.read(), id_set(table.read())), "receipts")
+    return stage(_without_batches(batches, inserted), "waiting-batches")
+
+
+def _without_batches(batches: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of the other batches, each once."""
+    once = batches.dropDuplicates(BATCH_KEY)
+    return balanced_join(once, unwanted, ["batch_id"], "left_anti", spread_by="row_no")
 
 
 def _birthday() -> Column:
@@ -113,12 +140,15 @@ def _refusals(rows: DataFrame, faults: Mapping[str, Column], **offenders: DataFr
     return stage(reasons, "refusals")
 
 
-def _insert(batches: DataFrame, refused: DataFrame, table: Table, refusals: Table) -> IngestResult:
-    passed = balanced_join(batches, refused, ["batch_id"], "left_anti", spread_by="row_no")
-    first_id = (table.highest("id") or 0) + 1
-    accepted = numbered(passed.dropDuplicates(BATCH_KEY), BATCH_KEY, "id", first_id)
+def _insert(
+    batches: DataFrame, refused: DataFrame, table: Table, refusals: Table, receipts: Table | None
+) -> IngestResult:
+    last_id = max(used.highest("id") or 0 for used in (table, receipts) if used is not None)
+    accepted = numbered(_without_batches(batches, refused), BATCH_KEY, "id", last_id + 1)
+    if receipts is not None:
+        receipts.append(accepted.groupBy("batch_id").agg(F.max("id").alias("id")))
     table.append(accepted.drop(*BATCH_KEY))
-    refusals.append(refused)
+    refusals.append_absent(refused, REFUSALS.names)
     table_rows = table.read().count()
     log.info("%s has %d rows; refusals are in %s", table.location, table_rows, refusals.location)
     return IngestResult(accepted.select(*BATCH_KEY, *table.schema.names), refused, table_rows)

@@ -1,6 +1,7 @@
 """What every stored table offers, wherever it is kept."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ class Table(ABC):
         self._append(self._in_declared_form(rows))
         self._is_checked = True
 
+    def append_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add those of the rows whose key the table does not hold yet."""
+        if self.exists():
+            rows = rows.join(self.snapshot().select(*key).distinct(), list(key), "left_anti")
+        self.append(rows)
+
     def create(self, rows: DataFrame) -> None:
         """Create the table with these rows. It is an error if it exists."""
         if self.exists():

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from deedflow.functions.times import floor_time
+from deedflow.operators.keys import thin_out_copies
 from deedflow.register.houses import is_complete_house
 from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
 from deedflow.sources.folder import read_table
@@ -25,12 +26,7 @@ class FirstArrivals(StreamJob):
     """Passes each waiting house on once, however long after the original a resend arrives."""
 
     def writer(self, batches: DataFrame) -> DataStreamWriter:
-        # A stream shuffles all copies of a key to one task. Dropping them per input split first
-        # spreads a flood of resends as widely as it arrived.
-        thinned = batches.withColumn("split", F.spark_partition_id()).dropDuplicates(
-            [*BATCH_KEY, "split"]
-        )
-        first_arrivals = thinned.drop("split").dropDuplicates(BATCH_KEY)
+        first_arrivals = thin_out_copies(batches, BATCH_KEY).dropDuplicates(BATCH_KEY)
         return first_arrivals.writeStream.format("parquet").option("path", self._output)
 
     def result(self) -> DataFrame:

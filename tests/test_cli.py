@@ -89,9 +89,10 @@ def test_cleaning_and_extract_commands(run, count):
 
 def test_ingest_commands(run, count):
     tables = "--batches @person_batches --persons ~/persons --refusals ~/refused"
-    persons = run(f"ingest-persons {tables}")
+    persons = run(f"ingest-persons {tables} --receipts ~/receipts")
     assert persons["accepted_rows"] == persons["table_rows"] == count("persons")
     assert sum(persons["refused_batches"].values()) == count("refused")
+    assert run(f"ingest-persons {tables} --receipts ~/receipts")["accepted_rows"] == 0
     tables = "--batches @house_batches --persons @persons --houses ~/houses --refusals ~/refused"
     assert run(f"ingest-houses {tables}")["table_rows"] == count("houses")
 

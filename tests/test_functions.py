@@ -30,6 +30,7 @@ def damaged_texts():
         cut = chance.randrange(len(text))
         inserted = chance.choice(["", *'{}[]",:\\ \n.-+e019ux\x00 '])
         texts.append(text[:cut] + inserted + text[cut + chance.randint(0, 1) :])
+    texts.append("{" + '"lat": 1, "long": "2", ' * 50_000 + '"long": 3}')
     return [*texts, "", None, '{"note": "' + '\\"x' * 200_000 + '", "lat": 1.0}', "9" * 3000]
 
 

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from deedflow.plans.ingest import (
+    RECEIPTS,
     REFUSALS,
     ingest_house_batches,
     ingest_houses,
@@ -14,6 +15,7 @@ from deedflow.plans.ingest import (
     refused_batches,
 )
 from deedflow.schemas import HOUSE_BATCHES, HOUSES, PERSON_BATCHES, PERSONS
+from deedflow.sources.parquet import ParquetTable
 from tests.rows import (
     assert_same_rows,
     dicts,
@@ -134,3 +136,27 @@ def test_houses_start_a_table_that_is_absent(spark):
     ingest_houses(frame(spark, HOUSE_BATCHES, batches), persons, houses, refusals)
     assert dicts(houses.read()) == [house(1, owner_id=None, area=-1)]
     assert dict(refusals.read().collect()) == {1: "unknown_owner", 2: "year_too_long"}
+
+
+@pytest.mark.parametrize(("is_written", "ids"), [(False, [3, 4, 5]), (True, [1, 2, 3])])
+def test_with_receipts_a_stopped_insert_can_be_run_again(spark, is_written, ids):
+    class Stopping(ParquetTable):
+        def append(self, rows):
+            if is_written:
+                super().append(rows)
+            raise OSError("stopped")
+
+    def ingest(batches, table):
+        persons = frame(spark, PERSONS, [person(1)])
+        ingest_houses(frame(spark, HOUSE_BATCHES, batches), persons, table, refusals, receipts)
+
+    batches = [waiting_house(n, row_no, floor=n) for n, row_no in ((1, 1), (1, 2), (3, 1))]
+    refused = [waiting_house(2, 1, owner_id=9)]
+    houses = table_of(spark, HOUSES, [])
+    refusals, receipts = table_of(spark, REFUSALS), table_of(spark, RECEIPTS)
+    with pytest.raises(OSError, match="stopped"):
+        ingest(batches[:2], Stopping(spark, houses.location, HOUSES))
+    for _ in range(2):
+        ingest(batches + refused, houses)
+        assert values(houses.read(), "id", "floor") == list(zip(ids, [1, 1, 3]))
+        assert values(refusals.read(), "batch_id") == [2]

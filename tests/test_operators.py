@@ -18,7 +18,7 @@ from deedflow.operators.claims import refused_claimants
 from deedflow.operators.components import connected_components
 from deedflow.operators.conform import conform, fits
 from deedflow.operators.joins import balanced_join, with_known_size
-from deedflow.operators.keys import top_per_key
+from deedflow.operators.keys import thin_out_copies, top_per_key
 from deedflow.operators.near_matches import pairs_within_one_edit
 from deedflow.operators.ordering import (
     max_before,
@@ -182,6 +182,13 @@ def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert values(top.where("key = 0"), "rank", "id") == [(1, 29_997), (2, 29_994)]
 
 
+def test_thinning_keeps_every_key_and_few_copies(skewed):
+    rows = skewed.select((F.col("key") + 2**62).alias("key"))
+    kept = Counter(values(thin_out_copies(rows, ["key"]), "key"))
+    assert list(kept) == values(rows.distinct(), "key")
+    assert max(kept.values()) <= 3 + rows.rdd.getNumPartitions()
+
+
 def test_components_of_a_long_chain_a_large_star_and_random_edges(spark):
     chance = random.Random(5)
     chain = chance.sample(range(300), 300)

@@ -1,6 +1,8 @@
 """Every kind of table gives back what was put in, and refuses what is not as declared."""
 
 import random
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -121,6 +123,24 @@ def test_a_database_is_read_evenly_despite_huge_id_gaps(spark, database):
     assert largest_share(table.read()) < 2 / database.connections
 
 
+@pytest.mark.parametrize(("stutters", "stored"), [(1, [1, 2, 3]), (3, [1])])
+def test_an_atomic_append_lands_once_or_not_at_all(spark, database, monkeypatch, stutters, stored):
+    table = JdbcTable(spark, "persons", PERSONS, replace(database, atomic=True))
+    table.append(frame(spark, PERSONS, [person(1, f_name=None)]))
+    insert, repeats = JdbcTable._insert, iter(["id = 3"] * stutters)
+
+    def insert_a_part_twice(self, rows):
+        repeated = next(repeats, "false") if self is not table else "false"
+        insert(self, rows.union(rows.where(repeated)))
+
+    monkeypatch.setattr(JdbcTable, "_insert", insert_a_part_twice)
+    with pytest.raises(OSError, match="nothing was appended") if stored == [1] else nullcontext():
+        table.append(frame(spark, PERSONS, [person(2), person(3)]))
+    assert values(table.read(), "id") == stored
+    catalog = spark.read.jdbc(database.url, "sys.systables")
+    assert values(catalog.where("tabletype = 'T'"), "tablename") == ["PERSONS"]
+
+
 @pytest.mark.parametrize("kind", [VersionedTable, DailyTable])
 def test_a_failed_rewrite_changes_nothing(spark, kind):
     table = table_of(spark, TARGET, [loaded_house(1), loaded_house(2)], kind)
