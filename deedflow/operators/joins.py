@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that shuffle no more than they must, and stay balanced when one key is very common."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators.skew import find_hot_keys
-from deedflow.sources.scratch import stage
+from deedflow.sources.scratch import stage, stage_and_count
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -42,3 +42,21 @@ def balanced_join(
     dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
     repeated = other.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")
+
+
+def rows_with_keys(
+    stored: DataFrame, keys: DataFrame, key: str, spread_by: str | None = None
+) -> DataFrame:
+    """The rows of a large table whose whole-number ``key`` occurs in ``keys``, usually few.
+
+    The keys are staged first. Their span then lets the scan skip files, and if they can be
+    broadcast, the table is not shuffled. Give ``spread_by`` if the table may have hot keys.
+    """
+    wanted = keys.select(key).distinct()
+    if fits_broadcast(stored):
+        return stored.join(wanted, key, "left_semi")
+    wanted, span = stage_and_count(wanted, "keys", lowest=F.min(key), highest=F.max(key))
+    in_span = stored.where(F.col(key).between(span["lowest"], span["highest"]))
+    if spread_by:
+        return balanced_join(in_span, wanted, [key], "left_semi", spread_by)
+    return in_span.join(wanted, key, "left_semi")

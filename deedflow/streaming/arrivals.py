@@ -11,7 +11,7 @@ from deedflow.register.houses import is_complete_house
 from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
 
 MONITORING_INTERVAL_SECONDS = 15
@@ -55,7 +55,7 @@ class FeedHealth(StreamJob):
             F.count_if(~is_complete_house()).alias("rejected_rows"),
             F.count_if(is_complete_house()).alias("total_rows"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.add_batch)
+        return for_each_batch(counts, self.add_batch).outputMode("update")
 
     def result(self) -> DataFrame:
         return self.counts.read()

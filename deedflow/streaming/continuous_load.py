@@ -10,9 +10,9 @@ from deedflow.plans.metrics import utc_now
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
 from deedflow.sources.folder import read_table, table_in, working_copy
-from deedflow.sources.scratch import scratch_path, temporary_scratch
+from deedflow.sources.scratch import scratch_path
 from deedflow.sources.table import Table
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
 
 _COUNTERS = ("source_rows", "total_rows", "new_rows", "appended_rows")
@@ -36,22 +36,21 @@ class ContinuousLoad(StreamJob):
 
     def writer(self, houses: DataFrame) -> DataStreamWriter:
         self.target.create_if_absent()
-        return houses.writeStream.foreachBatch(self.add_batch)
+        return for_each_batch(houses, self.add_batch)
 
     def result(self) -> DataFrame:
         return self.target.read()
 
     def add_batch(self, houses: DataFrame, batch_id: int) -> None:
         """Append the batch's new houses. A repeat appends just those that a stop left out."""
-        # The target's files are ordered by id, so this skips all but the few that can match.
+        # Each of the target's files covers a span of ids, so this skips those that cannot match.
         lowest, highest = houses.agg(F.min("id"), F.max("id")).first()
         nearby = self.target.read().where(F.col("id").between(lowest, highest))
-        with temporary_scratch(self.spark):
-            new = find_new_houses(houses, nearby)
-            # Counters go first: a repeat would count the rows of its first attempt as old.
-            row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
-            self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
-            new.append_to(self.target, self.persons.snapshot())
+        new = find_new_houses(houses, nearby)
+        # Counters go first: a repeat would count the rows of its first attempt as old.
+        row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
+        self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
+        new.append_to(self.target, self.persons.snapshot())
 
 
 def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:

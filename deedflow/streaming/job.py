@@ -1,6 +1,7 @@
 """What all continuous jobs share: their folder, how they start, and how a table is replayed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from deedflow.session import default_settings
 from deedflow.sources import files
-from deedflow.sources.scratch import scratch_path
+from deedflow.sources.scratch import scratch_path, temporary_scratch
 
 # State is kept on disk instead of the heap, and only its changes are uploaded after a batch.
 _STATE_SETTINGS = {
@@ -29,6 +30,16 @@ def watch_folder(
     )
 
 
+def for_each_batch(stream: DataFrame, add: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that calls ``add`` with each batch and its number, and then frees what it staged."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            add(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(run)
+
+
 class StreamJob(ABC):
     """A continuous job whose checkpoint and tables lie together under ``location``.
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.joins import balanced_join, rows_with_keys
 from deedflow.register.houses import is_complete_house
 from deedflow.register.persons import owner_names
 from deedflow.schemas import schema_of
 from deedflow.session import cached
 from deedflow.sources.folder import read_tables
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
 
 _NAMES = schema_of(person_id=LongType(), owner_full_name=StringType())
@@ -37,7 +37,7 @@ class OwnerMatches(StreamJob):
     def writer(self, houses: DataFrame, persons: DataFrame) -> DataStreamWriter:
         owned = houses.where(is_complete_house()).select("id", F.col("owner_id").alias("person_id"))
         arrivals = owned.unionByName(owner_names(persons), allowMissingColumns=True)
-        return arrivals.writeStream.foreachBatch(self.add_batch)
+        return for_each_batch(arrivals, self.add_batch)
 
     def result(self) -> DataFrame:
         # The waiting table is written last, so both tables have all of its batches.
@@ -59,7 +59,7 @@ class OwnerMatches(StreamJob):
         self.names.upsert(batch_id, persons)
 
         def of_new_persons(waiting: DataFrame) -> DataFrame:
-            return balanced_join(waiting, persons, ["person_id"], "left_semi", spread_by="id")
+            return rows_with_keys(waiting, persons, "person_id", spread_by="id")
 
         released = self.waiting.read(batch_id, of_new_persons)
         candidates = houses.withColumn("waited", F.lit(False)).union(

@@ -11,10 +11,11 @@ from pyspark.sql.types import LongType, TimestampNTZType
 
 from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.functions.times import floor_time, seconds
+from deedflow.operators.joins import fits_broadcast
 from deedflow.schemas import schema_of
 from deedflow.sources.folder import read_table
-from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob
+from deedflow.sources.scratch import scratch_path, stage
+from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
 
 SESSIONS = schema_of(
@@ -43,7 +44,7 @@ class OwnerSessions(StreamJob):
     def writer(self, houses: DataFrame) -> DataStreamWriter:
         timed = houses.where(F.col("owner_id").isNotNull() & F.col("time_stamp").isNotNull())
         needed = timed.select("owner_id", "time_stamp", "house_price")
-        return needed.writeStream.foreachBatch(self.add_batch)
+        return for_each_batch(needed, self.add_batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -68,8 +69,7 @@ class OwnerSessions(StreamJob):
             (F.max("time_stamp") + gap).alias("latest"),
         )
         # A session with the same start only ever grows, so its newer rows pass if an older does.
-        is_near = F.expr("owner_id = owner AND last_at >= earliest AND first_at <= latest")
-        return self.sessions.read(batch_id, lambda stored: stored.join(reach, is_near, "left_semi"))
+        return self.sessions.read(batch_id, lambda stored: _within_reach(stored, reach))
 
     def _changes(self, pieces: DataFrame) -> DataFrame:
         """The sessions that got houses (``starts``), and the stored ones that these absorbed."""
@@ -91,6 +91,16 @@ class OwnerSessions(StreamJob):
         )
 
 
+def _within_reach(sessions: DataFrame, reach: DataFrame) -> DataFrame:
+    """The sessions that touch the time from their ``owner``'s ``earliest`` to ``latest``."""
+    if not fits_broadcast(sessions):
+        # Lets Spark see the size of the reach, and skip the files of sessions that ended long ago.
+        reach = stage(reach, "reach")
+        sessions = sessions.where(F.col("last_at") >= reach.agg(F.min("earliest")).scalar())
+    is_near = F.expr("owner_id = owner AND last_at >= earliest AND first_at <= latest")
+    return sessions.join(reach, is_near, "left_semi")
+
+
 def stream_owner_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each owner's arriving houses into bursts, to spot bulk registrations.
 

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from deedflow.operators.joins import rows_with_keys
 from deedflow.operators.keys import latest_per_key
+from deedflow.operators.ordering import in_key_order
 from deedflow.schemas import require_schema, schema_of, types_of
 from deedflow.session import small_frame
 from deedflow.sources.commits import Commits
@@ -19,7 +21,8 @@ class UpsertTable:
 
     Of a key's rows, the one with the greatest ``newest_by`` counts, by default that of the latest
     batch. Every 8th batch also merges the changes of the last 8, every 64th those of the last 64,
-    and so on. Reads thus open few folders, and no batch but these rewrites stored rows.
+    and so on. Reads thus open few folders, and no batch but these rewrites stored rows. Merged
+    files are ordered by the key's last column, so that a search for recent keys skips the old ones.
     """
 
     def __init__(
@@ -54,7 +57,8 @@ class UpsertTable:
         require_schema(changes.schema, self._stored, self._commits.location)
         first_batch = _first_batch_in(batch_id)
         if first_batch < batch_id:
-            changes = self._newest(changes.union(self._changes(first_batch, batch_id)))
+            merged = self._newest(changes.union(self._changes(first_batch, batch_id)))
+            changes = in_key_order(merged, self.key[-1])
         self._commits.write(batch_id, changes)
 
     def read(
@@ -70,9 +74,9 @@ class UpsertTable:
         return newest.where(~F.col("_deleted")).select(self.schema.names)
 
     def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that these keys had before the given batch."""
-        wanted = keys.select(self.key).distinct()
-        return self.read(before, lambda stored: stored.join(wanted, self.key, "left_semi"))
+        """The rows that these keys had before the given batch. The key must be one whole number."""
+        (key,) = self.key
+        return self.read(before, lambda stored: rows_with_keys(stored, keys, key))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.key, self._newest_by)

@@ -11,7 +11,7 @@ from deedflow.schemas import HOUSE_EXTRACTS, schema_of
 from deedflow.session import cached
 from deedflow.sources.folder import read_table
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob
+from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
 
 HOLDINGS = schema_of(owner_id=LongType(), house_count=LongType(), total_price=EXACT)
@@ -31,7 +31,7 @@ class LatestHouses(StreamJob):
         )
 
     def writer(self, extracts: DataFrame) -> DataStreamWriter:
-        return extracts.writeStream.foreachBatch(self.add_batch)
+        return for_each_batch(extracts, self.add_batch)
 
     def result(self) -> DataFrame:
         return self.houses.read()
@@ -54,7 +54,7 @@ class OwnerHoldings(StreamJob):
         self.holdings = UpsertTable(spark, f"{location}/holdings", HOLDINGS, ["owner_id"])
 
     def writer(self, extracts: DataFrame) -> DataStreamWriter:
-        return extracts.select(_OWNERSHIP.names).writeStream.foreachBatch(self.add_batch)
+        return for_each_batch(extracts.select(_OWNERSHIP.names), self.add_batch)
 
     def result(self) -> DataFrame:
         return self.holdings.read()

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from deedflow.session import SESSION_SETTINGS
 from deedflow.sources.jdbc import Database
 from tests.odd_tables import odd_tables
-from tests.rows import settings, write_tables
+from tests.rows import AS_IF_LARGE, settings, write_tables
 
 ATTEMPTS_PER_TASK = 2
 
@@ -41,11 +41,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: no broadcasts, and many partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

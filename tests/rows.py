@@ -1,8 +1,7 @@
 """Building small tables and comparing results. All persons and houses are made up for the tests."""
 
-import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -18,6 +17,11 @@ from deedflow.sources.parquet import ParquetTable
 
 NOON = datetime(2026, 1, 10, 12)
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def person(person_id, **changes):
     """A person who keeps every rule, but for the changes."""
@@ -123,9 +127,8 @@ def ids_per_file(table):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print; capturing its output is not safe in threads."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement, folder):

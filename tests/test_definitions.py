@@ -1,43 +1,56 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import deedflow
 from deedflow.queries import QUERIES, purpose_of, sql_definition
-from tests.rows import assert_matches_sql, plan_of, settings
+from tests.rows import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
-DEFINED = [query for query in QUERIES.values() if sql_definition(query)]
-each_query = pytest.mark.parametrize("query", DEFINED, ids=lambda query: query.__name__)
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
+SETTINGS_FOR_TABLES = {
+    "sample": {},
+    # One of the odd times does not exist in this zone, which skips it for summer time.
+    "odd": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
 
-def test_every_definition_belongs_to_a_query():
-    definitions = {path.stem for path in Path(deedflow.__file__).parent.glob("*/*.sql")}
-    assert definitions == {query.__name__ for query in DEFINED}
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, odd_folder, empty_folder):
+    """The selected comparisons, started side by side because each leaves most cores idle."""
+    folders = {"sample": sample_folder, "odd": odd_folder, "empty": empty_folder}
 
-def test_every_query_is_documented():
-    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    for name, query in QUERIES.items():
-        assert f"`{name}`" in listed and purpose_of(query) in listed
+    def compare(name, tables):
+        session, query = spark.newSession(), QUERIES[name]
+        with settings(session, SETTINGS_FOR_TABLES[tables]):
+            result = query(session, folders[tables])
+            assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+            return assert_matches_sql(result, sql_definition(query), folders[tables])
 
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
-@each_query
-def test_on_sample_tables(spark, sample_folder, query):
-    assert_matches_sql(query(spark, sample_folder), sql_definition(query), sample_folder)
 
+@pytest.mark.parametrize("tables", SETTINGS_FOR_TABLES)
+@pytest.mark.parametrize("name", DEFINED)
+def test_a_query_equals_its_definition(request, comparisons, name, tables):
+    rows = comparisons[request.node].result()
+    assert rows > 0 or tables == "empty"
 
-@each_query
-def test_on_odd_tables_with_the_plans_of_large_ones(spark, as_if_large, odd_folder, query):
-    # One of the odd times does not exist in this zone, which skips it for summer time.
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        result = query(spark, odd_folder)
-        assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
-        assert assert_matches_sql(result, sql_definition(query), odd_folder) > 0
 
+def test_every_definition_belongs_to_a_query():
+    definitions = {path.stem for path in Path(deedflow.__file__).parent.glob("*/*.sql")}
+    assert definitions == set(DEFINED)
 
-@each_query
-def test_on_empty_tables(spark, empty_folder, query):
-    assert_matches_sql(query(spark, empty_folder), sql_definition(query), empty_folder)
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"`{name}`" in listed and purpose_of(query) in listed

@@ -7,7 +7,7 @@ import pytest
 from deedflow.plans.load import find_new_houses
 from deedflow.register.houses import is_loadable
 from deedflow.schemas import HOUSES, PERSONS, TARGET
-from tests.rows import house, loaded_house, person, plan_of, table_of
+from tests.rows import house, loaded_house, person, plan_of, settings, table_of
 
 
 class PlanOfAppend:
@@ -26,7 +26,7 @@ def houses(spark):
 def plan_of_append(spark, houses):
     def plan():
         target, recorder = table_of(spark, TARGET, [loaded_house(1)]), PlanOfAppend()
-        persons = table_of(spark, PERSONS, [person(1)])
+        persons = table_of(spark, PERSONS, [person(number) for number in range(20_000)])
         find_new_houses(houses, target.read()).append_to(recorder, persons.read())
         return recorder.plan
 
@@ -43,8 +43,11 @@ def test_an_append_shuffles_nothing_while_new_ids_and_names_can_be_broadcast(pla
     assert not re.search(r"\bExchange\b", plan_of_append())
 
 
-def test_of_many_persons_only_the_new_houses_owners_are_shuffled(as_if_large, plan_of_append):
-    assert "BroadcastHashJoin LeftSemi" in plan_of_append()
+def test_of_many_persons_only_the_new_houses_owners_are_shuffled(spark, plan_of_append):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        plan = plan_of_append()
+    assert "BroadcastHashJoin LeftSemi" in plan
+    assert "GreaterThanOrEqual(id,1), LessThanOrEqual(id,1)" in plan
 
 
 def test_the_limits_of_the_target_reach_the_scan(houses):
