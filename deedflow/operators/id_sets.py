@@ -9,6 +9,9 @@ Sets are intersected and subtracted word by word, without touching the rows they
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.operators.joins import fits_broadcast, with_known_size
+from deedflow.sources.scratch import stage
+
 WORD = "word"
 IDS_PER_WORD = 64
 
@@ -65,6 +68,19 @@ def flag_members(rows: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
     return joined.select(*rows.columns, is_member().alias(flag))
 
 
+def flag_shared_ids(rows: DataFrame, other: DataFrame, flag: str) -> DataFrame:
+    """Add a column that tells whether ``id`` also occurs in ``other``.
+
+    The rows are not shuffled if the other's ids, or else the ids that it lacks, can be broadcast.
+    """
+    present = with_known_size(id_set(other), "ids")
+    if fits_broadcast(present):
+        return flag_members(rows, present, flag)
+    both = id_set(rows).join(present.select(WORD, F.col("bits").alias("present")), WORD, "left")
+    lacking = both.select(WORD, without("bits", "present").alias("bits")).where("bits <> 0")
+    return flag_members(rows, stage(lacking, "ids"), flag).withColumn(flag, ~F.col(flag))
+
+
 def members_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``id`` is in the set."""
     joined = rows.withColumn(WORD, word_of()).join(ids.select(WORD, "bits"), WORD)

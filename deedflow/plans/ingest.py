@@ -25,6 +25,7 @@ from deedflow.operators.ordering import numbered
 from deedflow.operators.reshape import stack_labelled
 from deedflow.register import limits
 from deedflow.schemas import BATCH_KEY, schema_of
+from deedflow.session import concurrently
 from deedflow.sources.folder import read_table, read_tables, scratch_table, working_copy
 from deedflow.sources.scratch import stage
 from deedflow.sources.table import Table
@@ -147,8 +148,11 @@ def _insert(
     accepted = numbered(_without_batches(batches, refused), BATCH_KEY, "id", last_id + 1)
     if receipts is not None:
         receipts.append(accepted.groupBy("batch_id").agg(F.max("id").alias("id")))
-    table.append(accepted.drop(*BATCH_KEY))
-    refusals.append_absent(refused, REFUSALS.names)
+    concurrently(
+        table.spark,
+        lambda: table.append(accepted.drop(*BATCH_KEY)),
+        lambda: refusals.append_absent(refused, REFUSALS.names),
+    )
     table_rows = table.read().count()
     log.info("%s has %d rows; refusals are in %s", table.location, table_rows, refusals.location)
     return IngestResult(accepted.select(*BATCH_KEY, *table.schema.names), refused, table_rows)

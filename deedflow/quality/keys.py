@@ -46,7 +46,7 @@ def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with several rows, with their ``copies`` and different ``versions``."""
+    """The non-null keys with several rows, with their ``copies`` and different ``versions``."""
     repeated = copies_per_key(rows, key).where(F.col("copies") > 1)
     return _versions_of(rows, with_known_size(repeated, "repeated-keys"), key)
 

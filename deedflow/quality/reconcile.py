@@ -94,10 +94,11 @@ def compare_id_ranges(houses: DataFrame, target: DataFrame, width: int = 1000) -
 
 def sample_per_day(target: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each day's distinct ids, to be inspected by hand."""
-    ids = target.select(creation_day(), "id").distinct()
+    words = target.groupBy(creation_day(), id_sets.word_of()).agg(id_sets.packed().alias("bits"))
+    ids = id_sets.unpacked(words).select("day", "id")
     lot = F.xxhash64(F.lit(seed), "day", "id")
     drawn = top_per_key(ids, ["day"], [lot, F.col("id")], size, rank="sample_no")
-    day_sizes = ids.groupBy("day").agg(F.count("*").alias("day_ids"))
+    day_sizes = words.groupBy("day").agg(id_sets.size_of("bits").alias("day_ids"))
     return drawn.join(day_sizes, "day").select("day", "sample_no", "id", "day_ids")
 
 

@@ -10,8 +10,8 @@ from deedflow.functions.gaps import is_complete
 from deedflow.functions.text import is_digits
 from deedflow.functions.times import floor_time
 from deedflow.operators.conform import conform, fits
-from deedflow.operators.id_sets import flag_members, id_set
-from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.id_sets import flag_shared_ids
+from deedflow.operators.joins import balanced_join
 from deedflow.register import limits
 from deedflow.register.persons import owner_names
 from deedflow.schemas import HOUSES, TARGET
@@ -51,7 +51,7 @@ def creation_day() -> Column:
 
 def with_loaded_flag(houses: DataFrame, target: DataFrame) -> DataFrame:
     """Add ``is_loaded``: whether the house's id is in the target."""
-    return flag_members(houses, with_known_size(id_set(target), "target-ids"), "is_loaded")
+    return flag_shared_ids(houses, target, "is_loaded")
 
 
 def not_loaded(houses: DataFrame, target: DataFrame) -> DataFrame:

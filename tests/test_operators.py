@@ -94,6 +94,14 @@ def test_id_sets_hold_exactly_their_ids(spark):
     assert values(id_sets.flag_members(candidates, ids, "found").where("found"), "id") == members
 
 
+def test_rows_are_not_shuffled_if_few_of_their_ids_are_missing_from_a_large_table(spark):
+    rows = spark.range(50_000).selectExpr("xxhash64(id) AS id", "id AS place")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
+        flagged = id_sets.flag_shared_ids(rows, rows.where("place >= 3"), "is_shared")
+        assert "hashpartitioning" not in plan_of(flagged)
+        assert values(flagged.where("NOT is_shared"), "place") == [0, 1, 2]
+
+
 @pytest.mark.parametrize("groups", [[], ["team"]])
 def test_running_measures_cross_slices(spark, groups):
     chance = random.Random(2)
