@@ -13,7 +13,7 @@ from deedflow.cli.command import (
 from deedflow.schemas import HOUSE_BATCHES, HOUSE_EXTRACTS, HOUSES, PERSONS, TARGET
 from deedflow.streaming.arrivals import FeedHealth, FirstArrivals
 from deedflow.streaming.continuous_load import ContinuousLoad
-from deedflow.streaming.job import StreamJob, watch_folder
+from deedflow.streaming.job import FILES_PER_BATCH, StreamJob, watch_folder
 from deedflow.streaming.matches import OwnerMatches
 from deedflow.streaming.sessions import OwnerSessions
 from deedflow.streaming.versions import LatestHouses, OwnerHoldings
@@ -65,7 +65,7 @@ _LOCATION = option("--location", "the folder of the job's checkpoint and tables"
 _RUNNING = [
     _LOCATION,
     option("--inbox", "the folder in which Parquet files arrive", nargs="+", required=True),
-    option("--files-per-batch", "the most files in one batch", type=int, default=1000),
+    option("--files-per-batch", "the most files in one batch", type=int, default=FILES_PER_BATCH),
     option("--interval", "such as '15 seconds'; without it, stop when the inbox is worked off"),
 ]
 

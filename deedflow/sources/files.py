@@ -53,21 +53,6 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create the folder and its parents, unless they exist."""
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-
-
-def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Give a file or folder a new, unused name on the same file system."""
-    system, new_path = _resolve(spark, destination)
-    if system.exists(new_path):
-        raise FileExistsError(f"{destination} exists already")
-    if not system.rename(_resolve(spark, source)[1], new_path):
-        raise OSError(f"could not move {source} to {destination}")
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _resolve(spark, location)
@@ -76,12 +61,15 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file, which appears only once it is complete."""
-    draft = f"{location.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    system, path = _resolve(spark, draft)
-    with closing(system.create(path)) as stream:
+    """Create a small text file under an unused name. It appears only once it is complete."""
+    system, path = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid4().hex}")
+    with closing(system.create(draft)) as stream:
         stream.write(text.encode())
-    move(spark, draft, location)
+    if system.exists(path):
+        raise FileExistsError(f"{location} exists already")
+    if not system.rename(draft, path):
+        raise OSError(f"could not create {location}")
 
 
 @contextmanager

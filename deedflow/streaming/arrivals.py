@@ -9,7 +9,7 @@ from deedflow.functions.times import floor_time
 from deedflow.operators.keys import thin_out_copies
 from deedflow.register.houses import is_complete_house
 from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
-from deedflow.sources.folder import read_table
+from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
 from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
@@ -75,7 +75,7 @@ def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's house batches as a stream, and returns the job's output table.
     """
     job = FirstArrivals(spark, scratch_path(spark, "first-arrivals"))
-    return job.replay(read_table(spark, folder, "house_batches"))
+    return job.replay(table_in(spark, folder, "house_batches"))
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +84,4 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's houses as a stream, and returns the stored counts.
     """
     job = FeedHealth(spark, scratch_path(spark, "feed-health"))
-    return job.replay(read_table(spark, folder, "houses"))
+    return job.replay(table_in(spark, folder, "houses"))

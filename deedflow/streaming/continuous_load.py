@@ -9,7 +9,7 @@ from deedflow.plans.load import find_new_houses
 from deedflow.plans.metrics import utc_now
 from deedflow.schemas import schema_of
 from deedflow.session import small_frame
-from deedflow.sources.folder import read_table, table_in, working_copy
+from deedflow.sources.folder import table_in, working_copy
 from deedflow.sources.scratch import scratch_path
 from deedflow.sources.table import Table
 from deedflow.streaming.job import StreamJob, for_each_batch
@@ -61,5 +61,5 @@ def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:
     persons = table_in(spark, folder, "persons")
     target = working_copy(spark, folder, "loaded_houses")
     job = ContinuousLoad(spark, scratch_path(spark, "continuous-load"), persons, target)
-    job.replay(read_table(spark, folder, "houses"))
+    job.replay(table_in(spark, folder, "houses"))
     return target.written()

@@ -1,17 +1,22 @@
 """What all continuous jobs share: their folder, how they start, and how a table is replayed."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from deedflow.session import default_settings
-from deedflow.sources import files
+from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path, temporary_scratch
 
+FILES_PER_BATCH = 1000
+
+_FEWEST_BATCHES = 3
+
 # State is kept on disk instead of the heap, and only its changes are uploaded after a batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,12 +27,12 @@ _STATE_SETTINGS = {
 
 
 def watch_folder(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int
+    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int, names: str = "*"
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder or its subfolders."""
-    return spark.readStream.schema(schema).load(
-        inbox, "parquet", maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-    )
+    """A stream of the Parquet files with such names that arrive in a folder or its subfolders."""
+    # By default Spark ignores a file that is a week older than the newest one that it has read.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(schema).parquet(inbox, pathGlobFilter=names, recursiveFileLookup=True)
 
 
 def for_each_batch(stream: DataFrame, add: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -66,34 +71,27 @@ class StreamJob(ABC):
         with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.location}/checkpoint")
 
-    def replay(self, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
+    def replay(self, *tables: ParquetTable) -> DataFrame:
         """Feed stored tables through the job in several batches, and return its result.
 
-        Rows are dealt to the deliveries in turn, so most arrive out of order. The job stops after
-        the first delivery and resumes from its checkpoint for the others.
+        The job stops after each table's first file, and resumes from its checkpoint for the rest.
         """
-        feeds = [_Feed(rows, deliveries) for rows in tables]
-        for count in (1, deliveries - 1):
-            self.start(*(feed.deliver(count) for feed in feeds)).awaitTermination()
+        for streams in zip(*map(_beginning_and_whole, tables), strict=True):
+            self.start(*streams).awaitTermination()
         return self.result()
 
 
-class _Feed:
-    """A table's rows, cut into deliveries that are moved into an inbox in the scratch folder."""
-
-    def __init__(self, rows: DataFrame, deliveries: int):
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        folder = scratch_path(self._spark, "feed")
-        self._held, self._inbox = f"{folder}/held", f"{folder}/inbox"
-        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.parquet(self._held, partitionBy="delivery")
-        files.make_folder(self._spark, self._inbox)
-
-    def deliver(self, count: int) -> DataFrame:
-        """Let the next deliveries arrive; return a stream that takes about one per batch."""
-        files_per_batch = 1
-        for name in files.matching(self._spark, self._held, "delivery=*")[:count]:
-            held = f"{self._held}/{name}"
-            files_per_batch = max(files_per_batch, len(files.names_in(self._spark, held)))
-            files.move(self._spark, held, f"{self._inbox}/{name.partition('=')[2]}")
-        return watch_folder(self._spark, self._inbox, self._schema, files_per_batch)
+def _beginning_and_whole(table: ParquetTable) -> tuple[DataFrame, DataFrame]:
+    """A stream of the table's first file, and one of all its files.
+
+    They are read where they lie. Only a table with too few files for several batches is copied.
+    """
+    folder, rows = table.location, table.read()
+    if len(rows.inputFiles()) < _FEWEST_BATCHES:
+        folder, rows_per_file = scratch_path(table.spark, "feed"), rows.count() / _FEWEST_BATCHES
+        rows.write.option("maxRecordsPerFile", math.ceil(rows_per_file)).parquet(folder)
+        rows = table.spark.read.schema(table.schema).parquet(folder)
+    first, *others = sorted(rows.inputFiles())
+    files_per_batch = min(math.ceil(len(others) / (_FEWEST_BATCHES - 1)) or 1, FILES_PER_BATCH)
+    watch = partial(watch_folder, table.spark, folder, table.schema, files_per_batch)
+    return watch(names=first.rpartition("/")[2]), watch()

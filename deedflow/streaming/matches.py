@@ -15,7 +15,7 @@ from deedflow.register.houses import is_complete_house
 from deedflow.register.persons import owner_names
 from deedflow.schemas import schema_of
 from deedflow.session import cached
-from deedflow.sources.folder import read_tables
+from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
 from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
@@ -79,4 +79,4 @@ def stream_join_houses_to_owners(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's houses and persons as streams, and returns matched and waiting houses.
     """
     job = OwnerMatches(spark, scratch_path(spark, "owner-matches"))
-    return job.replay(*read_tables(spark, folder, "houses", "persons"))
+    return job.replay(table_in(spark, folder, "houses"), table_in(spark, folder, "persons"))

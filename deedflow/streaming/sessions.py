@@ -13,7 +13,7 @@ from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.functions.times import floor_time, seconds
 from deedflow.operators.joins import fits_broadcast
 from deedflow.schemas import schema_of
-from deedflow.sources.folder import read_table
+from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path, stage
 from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
@@ -107,4 +107,4 @@ def stream_owner_sessions(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's houses as a stream, and returns the stored sessions.
     """
     job = OwnerSessions(spark, scratch_path(spark, "owner-sessions"))
-    return job.replay(read_table(spark, folder, "houses"))
+    return job.replay(table_in(spark, folder, "houses"))

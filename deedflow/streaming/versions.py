@@ -9,7 +9,7 @@ from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.operators.keys import latest_per_key
 from deedflow.schemas import HOUSE_EXTRACTS, schema_of
 from deedflow.session import cached
-from deedflow.sources.folder import read_table
+from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
 from deedflow.streaming.job import StreamJob, for_each_batch
 from deedflow.streaming.upserts import UpsertTable
@@ -92,7 +92,7 @@ def stream_upsert_latest_houses(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's extracts as a stream, and returns the stored table.
     """
     job = LatestHouses(spark, scratch_path(spark, "latest-houses"))
-    return job.replay(read_table(spark, folder, "house_extracts"))
+    return job.replay(table_in(spark, folder, "house_extracts"))
 
 
 def stream_owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,4 +101,4 @@ def stream_owner_holdings(spark: SparkSession, folder: str) -> DataFrame:
     Replays the folder's extracts as a stream, and returns the stored holdings.
     """
     job = OwnerHoldings(spark, scratch_path(spark, "owner-holdings"))
-    return job.replay(read_table(spark, folder, "house_extracts"))
+    return job.replay(table_in(spark, folder, "house_extracts"))

@@ -1,5 +1,6 @@
 """Continuous jobs give the same result wherever they are stopped, and however late rows come."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -109,6 +110,27 @@ def test_the_continuous_load_sees_new_persons_and_skips_resent_houses(spark, tmp
     assert values(loaded, "id", "owner_full_name") == [(2, "Ada Stone1"), (5, "")]
 
 
+@pytest.mark.parametrize(("files", "batches"), [(1, [2, 2, 1]), (5, [1, 2, 2])])
+def test_a_replay_takes_several_batches_and_each_row_once(spark, tmp_path, files, batches):
+    houses = table_of(spark, HOUSES)
+    for first in range(files):
+        houses.append(frame(spark, HOUSES, map(house, range(first, 5, files))).coalesce(1))
+    persons, target = table_of(spark, PERSONS, []), table_of(spark, TARGET)
+    job = ContinuousLoad(spark, str(tmp_path), persons, target)
+    assert values(job.replay(houses), "id") == list(range(5))
+    assert values(job.history.read(), "batch_id", "source_rows") == list(enumerate(batches))
+
+
+def test_a_file_is_read_however_old_it_is_when_it_arrives(spark, tmp_path):
+    inboxes = Inboxes(versions.LatestHouses(spark, str(tmp_path)), HOUSE_EXTRACTS)
+    inboxes.deliver([house(1, extracted_at=NOON)])
+    (inbox,) = inboxes.tables
+    inbox.append(frame(spark, HOUSE_EXTRACTS, [house(2, extracted_at=NOON)]))
+    for path in Path(inbox.location).iterdir():
+        os.utime(path, (1, 1))
+    assert values(inboxes.deliver([]), "id") == [1, 2]
+
+
 def test_a_house_waits_until_its_owner_arrives(spark, tmp_path):
     inboxes = Inboxes(matches.OwnerMatches(spark, str(tmp_path)), HOUSES, PERSONS)
     assert values(inboxes.deliver([house(1)], []), "status") == ["waiting"]
