@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from deedflow.session import default_settings
+from deedflow.sources.files import own_attempt
 from deedflow.sources.table import Table
 
 
@@ -16,6 +18,8 @@ class CatalogTable(Table):
 
     def _append(self, rows: DataFrame) -> None:
         if self.exists():
-            rows.select(self._scan().columns).write.insertInto(self.location)
+            # insertInto ignores the options of its writer.
+            with default_settings(self.spark, own_attempt()):
+                rows.select(self._scan().columns).write.insertInto(self.location)
         else:
             rows.write.saveAsTable(self.location)

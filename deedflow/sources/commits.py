@@ -45,9 +45,9 @@ class Commits:
         files.write_text(self.spark, self._file(number), "\n".join(folders))
 
     def write(self, number: int, rows: DataFrame) -> None:
-        """Write and commit the rows under the number, unless an earlier attempt has done so."""
+        """Write and commit the rows under the next number. Repeating the last one does nothing."""
         count = self.count()
-        if number > count:
+        if number not in (count - 1, count):
             raise ValueError(f"{self.location} expects commit {count}, not {number}")
         if number == count:
             folder = f"{number:09d}-{uuid4().hex}"

@@ -1,7 +1,7 @@
 """Text dumps that change no value.
 
-The form is RFC 4180 with a header. As in most database dumps, an empty field is null and a quoted
-empty field is empty text.
+Files have a header, records end with a line feed, and quoting follows RFC 4180. As in most database
+dumps, an empty field is null and a quoted empty field is empty text.
 """
 
 from uuid import uuid4
@@ -46,8 +46,8 @@ class CsvTable(Table):
         )
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.options(
+        files.appender(rows).options(
             **_FORMAT,
             timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
             maxRecordsPerFile=_ROWS_PER_FILE,
-        ).csv(self.location, mode="append")
+        ).csv(self.location)

@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _HIDDEN = ("_", ".")
 
@@ -53,6 +53,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
 
+def own_attempt() -> dict[str, str]:
+    """The setting that keeps an append from publishing what a killed write left in the folder.
+
+    Hadoop commits all finished tasks that it finds under ``_temporary/<attempt>``, and Spark always
+    uses attempt 0. Without a number of its own, a restart would store those tasks' rows twice.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + uuid4().int % (2**31 - 1))}
+
+
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends the rows to a folder, as ``own_attempt``."""
+    return rows.write.mode("append").options(**own_attempt())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _resolve(spark, location)

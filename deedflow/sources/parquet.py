@@ -22,4 +22,4 @@ class ParquetTable(Table):
         return self._reader().parquet(self.location)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.location)
+        files.appender(rows).parquet(self.location)

@@ -29,7 +29,11 @@ class CommittedTable(ParquetTable):
         self.commits = Commits(spark, location)
 
     def exists(self) -> bool:
-        return self.commits.count() > 0
+        if self.commits.count():
+            return True
+        if files.matching(self.spark, self.location, "*.parquet"):
+            raise ValueError(f"{self.location} is a plain Parquet table; copy it to a new location")
+        return False
 
     def obsolete_folders(self) -> list[str]:
         """The folders of earlier versions and of failed writes.
@@ -55,7 +59,7 @@ class VersionedTable(CommittedTable, RewritableTable):
     def _append(self, rows: DataFrame) -> None:
         if self.exists():
             (version,) = self.commits.latest()
-            rows.write.mode("append").parquet(f"{self.location}/{version}")
+            files.appender(rows).parquet(f"{self.location}/{version}")
         else:
             self.replace(rows)
 

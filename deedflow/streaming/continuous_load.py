@@ -50,7 +50,7 @@ class ContinuousLoad(StreamJob):
         # Counters go first: a repeat would count the rows of its first attempt as old.
         row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
         self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
-        new.append_to(self.target, self.persons.snapshot())
+        new.append_to(self.target, self.persons.read())
 
 
 def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Every kind of table gives back what was put in, and refuses what is not as declared."""
 
 import random
+import shutil
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +88,26 @@ def test_undeclared_rows_are_neither_read_nor_written(spark, tmp_path, change, c
         table.read()
 
 
+@pytest.mark.parametrize("kind", [ParquetTable, CsvTable, VersionedTable, DailyTable, CatalogTable])
+def test_an_append_publishes_nothing_of_a_killed_write(spark, tmp_path, kind):
+    table = kind(spark, tmp_path.name if kind is CatalogTable else str(tmp_path), PERSONS)
+    table.append(frame(spark, PERSONS, [person(1)]))
+    (stored,) = (Path(urlparse(path).path) for path in table.read().inputFiles())
+    # A killed write leaves its finished tasks here.
+    for folder in (stored.parent, tmp_path):
+        finished_task = folder / "_temporary" / "0" / "task_202601100000_0001_m_000000"
+        finished_task.mkdir(parents=True, exist_ok=True)
+        shutil.copy(stored, finished_task / f"part-of-killed-run{stored.suffix}")
+    table.append(frame(spark, PERSONS, [person(2)]))
+    assert values(table.read(), "id") == [1, 2]
+
+
+def test_a_plain_table_is_not_taken_for_an_empty_versioned_one(spark):
+    plain = table_of(spark, TARGET, [loaded_house(1)])
+    with pytest.raises(ValueError, match="plain Parquet"):
+        VersionedTable(spark, plain.location, TARGET).create_if_absent()
+
+
 def test_csv_keeps_every_text(spark):
     # Made-up names from the characters that text formats tend to lose.
     chance = random.Random(8)
@@ -187,8 +209,9 @@ def test_upserts_follow_a_dictionary_through_merges_and_repeats(spark, tmp_path)
     for before in (0, 7, 8, 9, 16, 18):
         assert dict(table.read(before).collect()) == states[before]
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 4
-    with pytest.raises(ValueError, match="expects commit 18"):
-        table.upsert(19, rows)
+    for out_of_turn in (0, 19):
+        with pytest.raises(ValueError, match="expects commit 18"):
+            table.upsert(out_of_turn, rows)
 
 
 def test_temporary_scratch_removes_only_its_own_folder(spark):
