@@ -1,4 +1,4 @@
-"""Arithmetic that neither overflows nor rounds."""
+"""Arithmetic that holds for numbers of any size."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,11 @@ def floor_to(value: Column, step: int) -> Column:
 def floor_div(value: Column, divisor: int) -> Column:
     """Whole-number division that rounds down, without passing through a double."""
     return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+
+
+def log_bucket(value: Column, relative_width: float) -> Column:
+    """A finite value's bucket on a logarithmic scale; a greater value never has a lower one.
+
+    There are at most ``1420 / relative_width`` buckets, whatever the values.
+    """
+    return F.signum(value) * F.floor(F.log1p(F.abs(value)) / relative_width)

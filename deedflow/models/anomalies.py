@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.numbers import log_bucket
 from deedflow.functions.text import all_labels
 from deedflow.operators.keys import top_per_key
 from deedflow.operators.ordering import numbered
@@ -39,6 +40,8 @@ _FEATURES = (*_MEASURES, *_CATEGORIES)
 _CLASSES = 32
 # A measure is cut at these quantiles, finely in the tails so that far values fall in rare classes.
 _CUTS = (0.0005, 0.005, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.97, 0.995, 0.9995)
+# Measures are first put in buckets of this relative width, so that their histograms are bounded.
+_BUCKET_WIDTH = 0.004
 # What an unseen combination counts as, so that its surprise is large but finite.
 _PSEUDO_COUNT = 1 / _CLASSES
 
@@ -93,6 +96,8 @@ def house_features(houses: DataFrame) -> DataFrame:
         "unit_price": F.col("house_price") / F.greatest("area", F.lit(1)),
         "year": F.coalesce(building_year(), F.lit(-1)),
     }
+    for name in _MEASURES:
+        features[name] = log_bucket(features[name].cast("double"), _BUCKET_WIDTH)
     broken = {name: ~rule.holds for name, rule in house_rules().items()}
     return houses.where(is_complete_house()).select(
         "id",
@@ -119,19 +124,23 @@ def _constant_array(numbers: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
 
 
-def _measure_classes(usual: DataFrame) -> dict[str, Column]:
-    quantiles = usual.approxQuantile(list(_MEASURES), list(_CUTS), relativeError=_CUTS[0] / 5)
+def _value_counts(usual: DataFrame, features: Sequence[str]) -> DataFrame:
+    return usual.unpivot([], list(features), "feature", "value").groupBy("feature", "value").count()
 
-    def class_of(name: str, cuts: Sequence[float]) -> Column:
-        branches = (f"WHEN {name} <= {cut!r}D THEN {n}" for n, cut in enumerate(sorted(set(cuts))))
-        return F.expr(f"CASE {' '.join(branches)} ELSE {len(_CUTS)} END") if cuts else F.lit(0)
 
-    return {name: class_of(name, cuts) for name, cuts in zip(_MEASURES, quantiles, strict=True)}
+def _measure_classes(usual: DataFrame) -> dict[str, Column]:
+    histograms = _value_counts(usual, _MEASURES).toArrow().to_pandas().sort_values("value")
+    classes = dict.fromkeys(_MEASURES, F.lit(0))
+    for name, histogram in histograms.groupby("feature"):
+        reached = histogram["count"].cumsum() / histogram["count"].sum()
+        cuts = histogram["value"].iloc[reached.searchsorted(_CUTS)].unique()
+        branches = " ".join(f"WHEN {name} <= {cut} THEN {n}" for n, cut in enumerate(cuts))
+        classes[name] = F.expr(f"CASE {branches} ELSE {len(cuts)} END")
+    return classes
 
 
 def _category_classes(usual: DataFrame) -> dict[str, Column]:
-    values = usual.unpivot([], list(_CATEGORIES), "feature", "value")
-    counted = values.groupBy("feature", "value").count()
+    counted = _value_counts(usual, _CATEGORIES)
     order = [F.desc("count"), F.asc("value")]
     frequent = top_per_key(counted, ["feature"], order, _CLASSES - 1, rank="rank").collect()
 

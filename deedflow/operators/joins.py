@@ -38,7 +38,7 @@ def balanced_join(
     hot = None if fits_broadcast(other) else find_hot_keys(rows, on)
     if not hot:
         return rows.join(other, list(on), how)
-    pieces = F.when(hot.holds_row(), hot.pieces).otherwise(1).cast("bigint")
+    pieces = hot.pieces()
     dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by), pieces))
     repeated = other.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")

@@ -4,24 +4,27 @@ Spark's ``percentile`` gathers all of a group's distinct values in one task. Her
 counted before the shuffle, and their positions come from running totals over many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.numbers import log_bucket
 from deedflow.operators.joins import balanced_join, with_known_size
-from deedflow.operators.ordering import running, sum_after, sum_before
+from deedflow.operators.ordering import running, running_in_small_groups, sum_after, sum_before
 
 HALF = Fraction(1, 2)
 
-# percentile_approx never misses a rank by more than 1 / accuracy. Brackets leave thrice that room.
-_SKETCH_ACCURACY = 2000
-_BRACKET_REACH = 3 / _SKETCH_ACCURACY
+_BUCKET_WIDTH = 0.004
 
 
 def ranked_values(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weight: str | None = None
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    weight: str | None = None,
+    along: Callable[..., DataFrame] = running,
 ) -> DataFrame:
     """One row per group and distinct value of ``order``, for the aggregates of this module.
 
@@ -30,7 +33,7 @@ def ranked_values(
     """
     copies = F.count("*") if weight is None else F.sum(weight)
     counted = rows.groupBy(*groups, *order).agg(copies.alias("copies"))
-    ranked = running(counted, order, groups, below=sum_before("copies"), above=sum_after("copies"))
+    ranked = along(counted, order, groups, below=sum_before("copies"), above=sum_after("copies"))
     return ranked.fillna(0, ["below", "above"])
 
 
@@ -50,25 +53,22 @@ def median(value: str) -> Column:
 def quantiles_per_group(
     rows: DataFrame, groups: Sequence[str], value: str, spread_by: str, **shares: Fraction
 ) -> DataFrame:
-    """A row per group with its exact quantiles, of doubles that are mostly different.
+    """A row per group with its exact quantiles, of finite doubles that are mostly different.
 
-    A sketch first puts a narrow bracket around each quantile. The values outside the brackets are
-    then moved to an edge, which passes no quantile and leaves few different values to be ranked.
+    A first pass counts the rows per narrow bucket of values, which tells the bucket of each
+    quantile. The second ranks the values of just those buckets, and every other bucket as a whole.
     Groups and values must not be null.
     """
-    ends = [
-        min(max(share + reach, 0.0), 1.0)
-        for share in sorted(shares.values())
-        for reach in (-_BRACKET_REACH, _BRACKET_REACH)
-    ]
-    sketch = F.percentile_approx(value, ends, _SKETCH_ACCURACY).alias("_edges")
-    brackets = with_known_size(rows.groupBy(*groups).agg(sketch), "brackets")
-    lowest, *inner, highest = (F.col("_edges")[place] for place in range(len(ends)))
-    own = F.col(value)
-    moved = F.when(own < lowest, lowest).when(own > highest, highest)
-    for gap_start, gap_end in zip(inner[::2], inner[1::2], strict=True):
-        moved = moved.when((own > gap_start) & (own < gap_end), gap_start)
-    bracketed = balanced_join(rows, brackets, groups, "inner", spread_by)
-    ranked = ranked_values(bracketed.withColumn(value, moved.otherwise(own)), groups, [value])
-    wanted = (quantile(value, share).alias(name) for name, share in shares.items())
-    return ranked.groupBy(*groups).agg(*wanted)
+    bucketed = rows.withColumn("_bucket", log_bucket(F.col(value), _BUCKET_WIDTH))
+    wanted = (
+        ranked_values(bucketed, groups, ["_bucket"], along=running_in_small_groups)
+        .groupBy(*groups)
+        .agg(F.array(*(quantile("_bucket", share) for share in shares.values())).alias("_wanted"))
+    )
+    marked = balanced_join(bucketed, with_known_size(wanted, "buckets"), groups, "inner", spread_by)
+    if_wanted = F.when(F.array_contains("_wanted", F.col("_bucket")), F.col(value))
+    return (
+        ranked_values(marked.withColumn(value, if_wanted), groups, ["_bucket", value])
+        .groupBy(*groups)
+        .agg(*(quantile(value, share).alias(name) for name, share in shares.items()))
+    )

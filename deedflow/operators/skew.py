@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, so that they can be treated apart."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ ROW_TAG = "_row_tag"
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 5
-_PIECES_PER_PARTITION = 4
+# Pieces reach partitions by hash, so it takes many small ones to fill them evenly.
+_PIECES_PER_PARTITION = 64
 # Any further key holds under a thousandth of the rows, and is treated like an ordinary one.
 _MOST_HOT_KEYS = 1000
 
@@ -22,15 +23,14 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that would each fill half a shuffle partition or more, known by their hashes.
+    """The keys that would each fill half a shuffle partition or more.
 
-    ``pieces`` is how many ways to split them. Both are estimates, which decide only how work is
-    spread and never what it returns.
+    ``hashes`` maps the hash of each to its number of pieces, which grows with its share of the
+    rows. These are estimates, which decide only how work is spread and never what it returns.
     """
 
     columns: Sequence[str]
-    hashes: Sequence[int]
-    pieces: int
+    hashes: Mapping[int, int]
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -39,24 +39,34 @@ class HotKeys:
         """True for the rows that have one of these keys; never null."""
         return F.xxhash64(*self.columns).isin(list(self.hashes))
 
+    def pieces(self) -> Column:
+        """Into how many pieces to split the row's key; 1 unless it is hot."""
+        entries = ", ".join(f"{key}L, {pieces}L" for key, pieces in self.hashes.items())
+        of_hot_key = F.expr(f"map({entries})")[F.xxhash64(*self.columns)]
+        return F.when(self.holds_row(), of_hot_key).otherwise(1)
+
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample of the key columns. Null counts as a key."""
     counts = (
         rows.select(F.xxhash64(*columns).alias("hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
+        .sample(fraction=_SAMPLE_FRACTION, seed=0)
         .rollup("hash")
         .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
         .take(_MOST_HOT_KEYS + 1)
     )
-    if not counts:
-        return HotKeys(columns, [], 0)
+    if len(counts) < 2:
+        return HotKeys(columns, {})
     total, *heaviest = counts
     rows_per_partition = total.rows / shuffle_partitions(rows.sparkSession)
-    hot = [key for key in heaviest if key.rows >= max(_FEWEST_SAMPLED_ROWS, rows_per_partition / 2)]
-    pieces = math.ceil(heaviest[0].rows / rows_per_partition * _PIECES_PER_PARTITION)
-    return HotKeys(columns, [key.hash for key in hot], pieces)
+    pieces = {
+        key.hash: math.ceil(key.rows / rows_per_partition * _PIECES_PER_PARTITION)
+        for key in heaviest
+        if key.rows >= rows_per_partition / 2
+    }
+    return HotKeys(columns, pieces)
 
 
 def with_hot_keys_apart(

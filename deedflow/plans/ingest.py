@@ -6,7 +6,7 @@ database with the register's length, type, unique and foreign-key constraints.
 The register does not say which batch a row came from. With a table of receipts an insert can still
 be repeated: each batch's highest id is noted before the rows are written, and later runs skip the
 batch if that id is in the register. Ids that a stopped run noted but never wrote stay unused.
-This relies on appends that are all or nothing, so a database must be set to ``atomic``.
+This relies on appends that are all or nothing, as in versioned tables and ``atomic`` databases.
 """
 
 import logging

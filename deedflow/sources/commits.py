@@ -44,15 +44,18 @@ class Commits:
         """Commit folders that are completely written. It is an error if the number is taken."""
         files.write_text(self.spark, self._file(number), "\n".join(folders))
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Write and commit the rows under the next number. Repeating the last one does nothing."""
+    def write(self, number: int, rows: DataFrame, beside: Sequence[str] = ()) -> None:
+        """Write the rows, and commit them ``beside`` earlier folders under the next number.
+
+        Repeating the last number does nothing.
+        """
         count = self.count()
         if number not in (count - 1, count):
             raise ValueError(f"{self.location} expects commit {count}, not {number}")
         if number == count:
             folder = f"{number:09d}-{uuid4().hex}"
             rows.write.parquet(f"{self.location}/{folder}")
-            self.record(number, [folder])
+            self.record(number, [*beside, folder])
 
     def _file(self, number: int) -> str:
         return f"{self.location}/_commits/{number // _COMMITS_PER_GROUP:06d}/{number:09d}"

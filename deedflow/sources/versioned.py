@@ -44,6 +44,9 @@ class CommittedTable(ParquetTable):
         current = set(self.commits.latest())
         return [f"{self.location}/{folder}" for folder in stored if folder not in current]
 
+    def _current_folders(self) -> list[str]:
+        return self.commits.latest() if self.exists() else []
+
     def _scan(self) -> DataFrame:
         folders = [f"{self.location}/{name}" for name in self.commits.latest()]
         reader = self._reader() if folders else self.spark.read.schema(self.schema)
@@ -51,17 +54,13 @@ class CommittedTable(ParquetTable):
 
 
 class VersionedTable(CommittedTable, RewritableTable):
-    """A table with one folder per version. Reads and appends go to the latest."""
+    """A table with one folder per write, each of which takes effect whole or not at all."""
 
     def replace(self, rows: DataFrame) -> None:
         self.commits.write(self.commits.count(), self._in_declared_form(rows))
 
     def _append(self, rows: DataFrame) -> None:
-        if self.exists():
-            (version,) = self.commits.latest()
-            files.appender(rows).parquet(f"{self.location}/{version}")
-        else:
-            self.replace(rows)
+        self.commits.write(self.commits.count(), rows, beside=self._current_folders())
 
 
 class DailyTable(CommittedTable):
@@ -80,8 +79,7 @@ class DailyTable(CommittedTable):
         )
         written = files.matching(self.spark, self.location, f"day=*/revision={revision}")
         emptied = {f"day={day}" for day in days}
-        current = self.commits.latest() if self.exists() else []
-        kept = [folder for folder in current if folder.partition("/")[0] not in emptied]
+        kept = [name for name in self._current_folders() if name.partition("/")[0] not in emptied]
         self.commits.record(self.commits.count(), kept + written)
 
     def _append(self, rows: DataFrame) -> None:

@@ -148,7 +148,7 @@ def test_quantiles_are_exact(spark):
     ]
 
 
-def test_bracketed_quantiles_are_exact_for_more_values_than_the_sketch_holds(spark):
+def test_quantiles_found_through_buckets_are_exact(spark):
     team = "CASE WHEN id < 500 THEN int(sqrt(id)) ELSE -1 - id % 3 END"
     value = "CASE team WHEN -1 THEN id WHEN -2 THEN id % 7 ELSE tan(xxhash64(id)) END"
     rows = spark.range(300_000, numPartitions=20).withColumn("team", F.expr(team))
