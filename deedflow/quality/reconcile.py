@@ -16,6 +16,7 @@ from deedflow.register.houses import (
     is_loadable,
     not_loaded,
 )
+from deedflow.session import shuffle_partitions
 from deedflow.sources.folder import read_table, read_tables
 
 _COLUMN_BITS = {name: 1 << place for place, name in enumerate(TARGET_VALUES)}
@@ -95,7 +96,9 @@ def compare_id_ranges(houses: DataFrame, target: DataFrame, width: int = 1000) -
 def sample_per_day(target: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each day's distinct ids, to be inspected by hand."""
     words = target.groupBy(creation_day(), id_sets.word_of()).agg(id_sets.packed().alias("bits"))
-    ids = id_sets.unpacked(words).select("day", "id")
+    # Spark would merge the small bitmaps into few tasks, which would then have to sort all ids.
+    spread = words.repartition(shuffle_partitions(target.sparkSession), id_sets.WORD)
+    ids = id_sets.unpacked(spread).select("day", "id")
     lot = F.xxhash64(F.lit(seed), "day", "id")
     drawn = top_per_key(ids, ["day"], [lot, F.col("id")], size, rank="sample_no")
     day_sizes = words.groupBy("day").agg(id_sets.size_of("bits").alias("day_ids"))
