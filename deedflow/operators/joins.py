@@ -9,10 +9,14 @@ from deedflow.operators.skew import find_hot_keys
 from deedflow.sources.scratch import stage, stage_and_count
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The rows' size as Spark knows it without computing them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size, as Spark knows it, is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(summary: DataFrame, purpose: str) -> DataFrame:

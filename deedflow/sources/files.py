@@ -29,6 +29,12 @@ def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield name
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full address, with the scheme of its file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     system, path = _resolve(spark, location)
@@ -75,11 +81,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file under an unused name. It appears only once it is complete."""
+    """Like ``write_bytes``, for text."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file under an unused name. It appears only once it is complete."""
     system, path = _resolve(spark, location)
     _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid4().hex}")
     with closing(system.create(draft)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if system.exists(path):
         raise FileExistsError(f"{location} exists already")
     if not system.rename(draft, path):

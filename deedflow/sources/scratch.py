@@ -29,11 +29,14 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that stays for as long as the application runs."""
+    return f"{_shared_folder(spark)}/deedflow-{spark.sparkContext.applicationId}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A location in the scratch folder that has not been used before."""
-    application = spark.sparkContext.applicationId
-    root = _temporary_root.get() or f"{_shared_folder(spark)}/deedflow-{application}"
-    return f"{root}/{purpose}-{uuid4().hex}"
+    return f"{_temporary_root.get() or application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
