@@ -38,14 +38,16 @@ def map_partitions(
     A batch has one row at least, and more only if they stay within a megabyte.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = to_arrow_schema(declared)
+    layout, names = to_arrow_schema(declared), rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for made in step(part for batch in batches for part in _halved(batch)):
+        named = (batch.rename_columns(names) for batch in batches)
+        for made in step(part for batch in named for part in _halved(batch)):
             yield pa.RecordBatch.from_pydict(made, layout) if isinstance(made, dict) else made
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(run, declared)
+    # mapInArrow would take a dot in a column's name for the access to a field.
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, declared)
 
 
 def map_batches(
