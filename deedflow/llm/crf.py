@@ -35,7 +35,7 @@ class ChainModel:
         return labels
 
     def fitted(
-        self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, trust: float = 1.0
+        self, features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, trust: float
     ) -> "ChainModel":
         """The most probable model given labelled chains, with this one as the prior's centre.
 

@@ -9,18 +9,18 @@ import pyarrow.compute as pc
 from deedflow.llm import arrays
 from deedflow.llm.words import Words
 
-# Each feature lies between 0 and 1. Its value here is its weight for content before any training.
+# The features of a line, with their weights for content before any training.
 PRIOR_WEIGHTS = {
-    "constant": 0.0,
+    "constant": -0.5,
+    "ends_sentence": 1.0,
+    "is_notice": -9.0,
     "length": 3.0,
-    "ends_sentence": 1.5,
-    "symbols_per_word": -8.0,
-    "capital_share": -7.0,
+    "symbols_per_word": -10.0,
+    "capital_share": -6.0,
     "digit_share": -6.0,
-    "mark_share": -8.0,
+    "mark_share": -10.0,
     "repeated_share": -2.0,
-    "is_duplicate": -4.0,
-    "is_notice": -9.0,
+    "is_duplicate": -5.0,
 }
 
 # Phrases of legal and navigational notices, looked for in lines of at most so many words.
@@ -29,7 +29,7 @@ _NOTICE = (
     "|uses? cookies|enable javascript|sign (in|up)|subscribe|read more|click here"
 )
 _MOST_NOTICE_WORDS = 16
-_FULL_LENGTH_WORDS = 40
+_USUAL_LINE_WORDS = 16
 
 _BYTES_OF_KIND = {
     "symbol": b"#*$%&|<>",
@@ -75,22 +75,28 @@ class Lines:
         self.is_duplicate[np.unique(keys, return_index=True)[1]] = False
 
     def features(self) -> np.ndarray:
-        """A row per line, with the columns of ``PRIOR_WEIGHTS``."""
+        """A row per line, with the columns of ``PRIOR_WEIGHTS``.
+
+        A share says more in a long line than in a short one, so it is scaled by the line's length.
+        """
         last_bytes = self._words.data[self._words.ends[self._word_bounds[1:] - 1] - 1]
         n_chars = np.maximum(self.n_chars, 1)
-        measured = {
-            "constant": np.ones(len(n_chars)),
-            "length": np.log1p(self.n_words) / np.log1p(_FULL_LENGTH_WORDS),
-            "ends_sentence": np.isin(last_bytes, _SENTENCE_ENDS),
-            "symbols_per_word": self.n_symbols / self.n_words,
+        length = np.sqrt(self.n_words / _USUAL_LINE_WORDS)
+        shares = {
+            "symbols_per_word": np.minimum(self.n_symbols / self.n_words, 1),
             "capital_share": self._kinds["capital"] / n_chars,
             "digit_share": self._kinds["digit"] / n_chars,
             "mark_share": self._kinds["mark"] / n_chars,
             "repeated_share": self.n_repeat_words / self.n_words,
             "is_duplicate": self.is_duplicate,
+        }
+        measured = {name: share * length for name, share in shares.items()} | {
+            "constant": np.ones(len(length)),
+            "ends_sentence": np.isin(last_bytes, _SENTENCE_ENDS),
             "is_notice": self._are_notices(),
+            "length": length,
         }
-        return np.minimum(np.column_stack([measured[name] for name in PRIOR_WEIGHTS]), 1.0)
+        return np.column_stack([measured[name] for name in PRIOR_WEIGHTS])
 
     def _are_notices(self) -> np.ndarray:
         is_notice = self.n_words <= _MOST_NOTICE_WORDS

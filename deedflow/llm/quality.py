@@ -26,6 +26,8 @@ _VERDICT = """
     boilerplate_lines array<long>"""
 
 _RUNS_PER_CHAIN = 4
+# Labels of whole documents are often wrong for single lines, so the prior is given much weight.
+_TRUST_IN_PRIOR = 30.0
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,7 @@ def fit_line_model(
         return UNTRAINED_MODEL
     chains = np.append(arrays.bounds_of(lengths)[:-1:_RUNS_PER_CHAIN], len(is_content))
     matrix = features.flatten().to_numpy().reshape(len(is_content), -1)
-    return UNTRAINED_MODEL.fitted(matrix, is_content, chains)
+    return UNTRAINED_MODEL.fitted(matrix, is_content, chains, _TRUST_IN_PRIOR)
 
 
 def _training_runs(batch: pa.RecordBatch, run_lines: int) -> Record:
