@@ -11,7 +11,8 @@ from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
 from hashlib import blake2b
-from html.parser import HTMLParser
+
+from deedflow.llm import html_tokens
 
 
 def _names(names: str) -> frozenset[str]:
@@ -21,8 +22,7 @@ def _names(names: str) -> frozenset[str]:
 # Kinds of HTML elements.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template"
-    " textarea title video"
+    "audio button canvas datalist iframe noframes noscript object select svg template video"
 )
 _FURNITURE = _names("aside dialog footer form header menu nav")
 _LAYOUT = _names("article center div main section") | _FURNITURE
@@ -93,14 +93,13 @@ def hash_of(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-class Outline(HTMLParser):
+class Outline:
     """A page's ``nodes``, parents first, and its ``blocks`` as (place of the content node, text).
 
     Unclosed and stray tags are tolerated. A line break is white space, and two end a block.
     """
 
     def __init__(self, site: str, html: str):
-        super().__init__()
         self.nodes = [Node(hash_of(site), parent=-1, place=0)]
         self.blocks: list[tuple[int, str]] = []
         # The open elements, each with the node that takes its text, or None if that is unseen.
@@ -109,41 +108,42 @@ class Outline(HTMLParser):
         self._pending: list[str] = []
         self._link_chars = 0
         self._after_break = False
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in html_tokens.tokens(html):
+            if kind == html_tokens.TEXT:
+                self._add_text(value)
+            elif kind == html_tokens.START:
+                self._start(value, attributes)
+            else:
+                self._end(value)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._close_implied(_ENDED_BY_START_OF.get(tag, ()))
         elif tag == "br":
             self._break_line()
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open.append((tag, self._node_for(tag, dict(attrs))))
+            self._open.append((tag, self._node_for(tag, attributes)))
             self._open_count[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._open_count[tag]:
             while self._close() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if self._open[-1][1]:
-            self._pending.append(data)
-            self._after_break = self._after_break and data.isspace()
+            self._pending.append(text)
+            self._after_break = self._after_break and text.isspace()
             if self._open_count["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def _node_for(self, tag: str, attributes: dict[str, str | None]) -> Node | None:
+    def _node_for(self, tag: str, attributes: str) -> Node | None:
         """The node that takes the text of an element that starts here."""
-        outer, names = self._open[-1][1], ""
-        if not outer or tag in _UNSEEN:
+        outer, names = self._open[-1][1], _names_if_visible(attributes)
+        if not outer or tag in _UNSEEN or names is None:
             return None
-        if attributes:
-            if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
-                return None
-            names = " ".join(filter(None, map(attributes.get, ("id", "class", "role", "itemprop"))))
         label, role = _described(tag, names, outer.in_article)
         is_layout = tag in _LAYOUT or (tag in _LAYOUT_OUTSIDE_ARTICLES and not outer.in_article)
         if not is_layout and (role != Role.ASIDE or self._open_count["code"]):
@@ -202,6 +202,15 @@ class Outline(HTMLParser):
         self._pending, self._link_chars = [], 0
 
 
+@lru_cache(maxsize=256)
+def _names_if_visible(attributes: str) -> str | None:
+    """What an element's attributes call it, or None if they hide it."""
+    given = html_tokens.attributes_in(attributes)
+    if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
+        return None
+    return " ".join(filter(None, map(given.get, ("id", "class", "role", "itemprop"))))
+
+
 @lru_cache(maxsize=4096)
 def _described(tag: str, names: str, in_article: bool) -> tuple[str, Role]:
     """An element's label, without the numbers by which pages differ, and its role."""

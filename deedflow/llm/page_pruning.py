@@ -37,7 +37,8 @@ class Pruning:
         main = _main_text(masses, roles)
         trunk = _path_to(nodes, main)
         if roles[main] > Role.UNKNOWN or nodes[main]["has_headline"]:
-            importances[main] = 1.0
+            # If even the announced main text is repeated, that much repetition means nothing.
+            importances = [min(1.0, own + 1 - importances[main]) for own in importances]
         values = [weight * importance for weight, importance in zip(weights, importances)]
         headlines = [
             place
