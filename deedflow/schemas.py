@@ -86,6 +86,9 @@ TARGET = schema_of(
     time_stamp=TimestampNTZType(),
 )
 
+# The target's rows with the file that holds each, and the time of the run that wrote it.
+TARGET_FILES = schema_of(**types_of(TARGET), file_id=LongType(), written_at=TimestampNTZType())
+
 HOUSE_EXTRACTS = schema_of(**types_of(HOUSES), extracted_at=TimestampNTZType())
 
 # Waiting rows have no id yet. They are known by their batch and their place in it.
@@ -115,6 +118,7 @@ TABLE_SCHEMAS = {
     "persons": PERSONS,
     "houses": HOUSES,
     "loaded_houses": TARGET,
+    "loaded_house_files": TARGET_FILES,
     "house_extracts": HOUSE_EXTRACTS,
     "person_batches": PERSON_BATCHES,
     "house_batches": HOUSE_BATCHES,

@@ -10,9 +10,16 @@ from deedflow.sources import files
 # Keeps each listing short for a stream that has run for months.
 _COMMITS_PER_GROUP = 1000
 
+FOLDER_PATTERN = "[0-9]*"
+
+
+def new_folder(number: int) -> str:
+    """A name for the folder of one attempt at a commit."""
+    return f"{number:09d}-{uuid4().hex}"
+
 
 class Commits:
-    """Small files under ``_commits``, numbered from 0, that each name folders of the location.
+    """Small files under ``_commits``, numbered from 0, that each name folders or files.
 
     Rows are first written to a folder of their own and only then named by a commit. So an attempt
     that stops half way is never read, and nothing has to be overwritten.
@@ -53,7 +60,7 @@ class Commits:
         if number not in (count - 1, count):
             raise ValueError(f"{self.location} expects commit {count}, not {number}")
         if number == count:
-            folder = f"{number:09d}-{uuid4().hex}"
+            folder = new_folder(number)
             rows.write.parquet(f"{self.location}/{folder}")
             self.record(number, [*beside, folder])
 

@@ -4,9 +4,10 @@ Files have a header, records end with a line feed, and quoting follows RFC 4180.
 dumps, an empty field is null and a quoted empty field is empty text.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from deedflow.sources import files
 from deedflow.sources.table import Table
@@ -33,6 +34,9 @@ class CsvTable(Table):
     def exists(self) -> bool:
         return files.holds_data(self.spark, self.location)
 
+    def snapshot(self, where: Column | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
+        return super().snapshot(where).select(*columns)
+
     def _scan(self) -> DataFrame:
         # Spark turns any text equal to nullValue into null, so it must be one that cannot occur.
         return self.spark.read.options(**_FORMAT).csv(

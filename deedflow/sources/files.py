@@ -5,6 +5,7 @@ As in Spark, names that start with an underscore or a dot are hidden.
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -13,9 +14,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 _HIDDEN = ("_", ".")
 
 
+def hadoop_path(spark: SparkSession, location: str) -> JavaObject:
+    """The location as Hadoop's ``Path``."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = hadoop_path(spark, location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -41,6 +47,24 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def read_by(rows: DataFrame) -> frozenset[str]:
+    """The URIs of the files that a frame reads."""
+    # Unlike ``inputFiles``, this takes one call to the JVM instead of one per file.
+    joiner = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return frozenset(joiner.join("\r\n", rows._jdf.inputFiles()).split())
+
+
+def location_of(uri: str) -> str:
+    """A file's URI as a location, spelled alike wherever Spark reported it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's visible entries, sorted; none if the folder is absent."""
     return sorted(_visible_names(spark, folder))

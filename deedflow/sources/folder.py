@@ -4,6 +4,7 @@ Jobs that take such a folder leave it as it is: whatever they write goes to work
 scratch folder. That makes them rehearsals of the same jobs on tables that the caller names.
 """
 
+from collections.abc import Collection
 from functools import partial
 from typing import TypeVar
 
@@ -12,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from deedflow.schemas import TABLE_SCHEMAS
 from deedflow.session import concurrently
+from deedflow.sources import files
 from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path
-from deedflow.sources.table import RewritableTable, Table
+from deedflow.sources.table import RewritableTable, Table, with_file
 from deedflow.sources.versioned import VersionedTable
 
 AnyTable = TypeVar("AnyTable", bound=Table)
@@ -29,9 +31,9 @@ class WorkingCopy(RewritableTable):
 
     _reads_are_snapshots = True
 
-    def __init__(self, original: Table, location: str):
+    def __init__(self, original: ParquetTable, location: str):
         super().__init__(original.spark, location, original.schema)
-        self._inherited = original.snapshot()
+        self._inherited = original.read()
         self._own = VersionedTable(self.spark, location, self.schema)
 
     def exists(self) -> bool:
@@ -43,7 +45,16 @@ class WorkingCopy(RewritableTable):
 
     def replace(self, rows: DataFrame) -> None:
         self._own.replace(rows)
-        self._inherited = self._no_rows()
+        self._inherited = self.read_files([])
+
+    def replace_files(self, locations: Collection[str], rows: DataFrame) -> None:
+        inherited = set(map(files.location_of, files.read_by(self._inherited)))
+        self._own.replace_files(set(locations) - inherited, rows)
+        self._inherited = self.read_files(inherited.difference(locations))
+
+    def read_with_files(self) -> DataFrame:
+        inherited = with_file(self._inherited)
+        return inherited.union(self._own.read_with_files()) if self._own.exists() else inherited
 
     def _scan(self) -> DataFrame:
         return self._inherited.union(self._own.read()) if self._own.exists() else self._inherited
@@ -89,3 +100,11 @@ def copy_as(spark: SparkSession, folder: str, name: str, kind: type[AnyTable]) -
     copy = scratch_table(spark, name, TABLE_SCHEMAS[name], kind)
     copy.create(read_table(spark, folder, name))
     return copy
+
+
+def target_in_files(spark: SparkSession, folder: str) -> VersionedTable:
+    """The folder's ``loaded_house_files``, written to the scratch folder as the files it names."""
+    name = "loaded_house_files"
+    target = scratch_table(spark, name, TABLE_SCHEMAS[name], VersionedTable)
+    target.create_in_files(read_table(spark, folder, name), "file_id")
+    return target

@@ -1,25 +1,37 @@
 """A table that is a Parquet file or a plain folder of them."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from deedflow.sources import files
+from deedflow.sources.footers import require_schema_of_files, schema_of_file
 from deedflow.sources.table import Table
 
 
 class ParquetTable(Table):
-    """An append-only table that any Parquet reader can open."""
+    """An append-only table that any Parquet reader can open. Each file is checked once."""
 
     _reads_are_snapshots = True
+    _checked_files: frozenset[str] = frozenset()
 
     def exists(self) -> bool:
         return files.holds_data(self.spark, self.location)
 
-    def _reader(self) -> DataFrameReader:
-        """Finding the stored schema takes a Spark job, so only the first read does it."""
-        return self.spark.read.schema(self.schema) if self._is_checked else self.spark.read
+    def stored_schema(self) -> StructType:
+        stored = files.read_by(self._unchecked())
+        return schema_of_file(self.spark, min(stored)) if stored else self.schema
 
     def _scan(self) -> DataFrame:
-        return self._reader().parquet(self.location)
+        rows = self._unchecked()
+        stored = files.read_by(rows)
+        new = stored - self._checked_files if self._is_checked else stored
+        require_schema_of_files(self.spark, new, self.schema)
+        self._checked_files = stored
+        return rows
+
+    def _unchecked(self) -> DataFrame:
+        """The table's files, read as if they were as declared."""
+        return self.spark.read.schema(self.schema).parquet(self.location)
 
     def _append(self, rows: DataFrame) -> None:
         files.appender(rows).parquet(self.location)

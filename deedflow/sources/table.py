@@ -1,7 +1,8 @@
 """What every stored table offers, wherever it is kept."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from deedflow.schemas import require_schema
 from deedflow.session import small_frame
+from deedflow.sources import files
 from deedflow.sources.scratch import stage
 
+FILE = "_file"
+
 
 class Table(ABC):
     """A stored table with a declared schema. Rows that differ from it are not read or written.
@@ -45,11 +49,21 @@ class Table(ABC):
         self._is_checked = True
         return rows
 
-    def snapshot(self, where: Column | None = None) -> DataFrame:
-        """The table's rows, or those that meet a condition, as a frame that no write changes."""
-        rows = self.read() if where is None else self.read().where(where)
+    def snapshot(self, where: Column | None = None, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The table, or some of its rows and columns, as a frame that no write changes."""
+        rows = (self.read() if where is None else self.read().where(where)).select(*columns)
         return rows if self._reads_are_snapshots else stage(rows, "snapshot")
 
+    def stored_schema(self) -> StructType:
+        """The columns that the table really has, whatever was declared."""
+        return self._scan().schema
+
+    def declared_as(self, schema: StructType) -> "Table":
+        """The same table under another declaration."""
+        other = copy(self)
+        other.schema, other._is_checked = schema, False
+        return other
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. An absent table is created."""
         if not self._is_checked and self.exists():
@@ -94,3 +108,26 @@ class RewritableTable(Table):
     @abstractmethod
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, which may be computed from the table, its whole content in one step."""
+
+    @abstractmethod
+    def replace_files(self, locations: Collection[str], rows: DataFrame) -> None:
+        """Put the rows in the place of these files, in one step. No other file is touched."""
+
+    @abstractmethod
+    def read_with_files(self) -> DataFrame:
+        """The table's rows, each with the ``FILE`` that holds it."""
+
+    def read_files(self, locations: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*sorted(locations), recursiveFileLookup=True)
+
+
+def with_file(stored: DataFrame) -> DataFrame:
+    """Add ``FILE`` to rows that are read straight from files."""
+    return stored.withColumn(FILE, F.col("_metadata.file_path"))
+
+
+def files_of(rows: DataFrame) -> set[str]:
+    """The locations of the rows' ``FILE``: no more than Spark lists to read the table."""
+    return {files.location_of(uri) for (uri,) in rows.select(FILE).distinct().collect()}

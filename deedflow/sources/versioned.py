@@ -1,4 +1,4 @@
-"""Parquet tables whose rows can be replaced, as a whole or day by day.
+"""Parquet tables whose rows can be replaced, as a whole, file by file or day by day.
 
 Spark's overwrite mode deletes the old files first and cannot read the table it writes. Here new
 rows are written beside the old ones and take over in one step, so a failed rewrite changes nothing
@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.sources import files
-from deedflow.sources.commits import Commits
+from deedflow.sources.commits import FOLDER_PATTERN, Commits, new_folder
 from deedflow.sources.parquet import ParquetTable
-from deedflow.sources.table import RewritableTable
+from deedflow.sources.table import RewritableTable, with_file
+
+# Once so many of the latest writes are small, an append rewrites the smaller half of them as one.
+_MOST_SMALL_WRITES = 16
+_SMALL_WRITE_BYTES = 128 << 20
 
 
 class CommittedTable(ParquetTable):
     """A table that consists of the folders which its latest commit names."""
 
-    _folder_pattern = "[0-9]*"
+    _folder_pattern = FOLDER_PATTERN
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         super().__init__(spark, location, schema)
@@ -41,26 +45,69 @@ class CommittedTable(ParquetTable):
         They may be removed at a time when nothing writes the table and no older read is under way.
         """
         stored = files.matching(self.spark, self.location, self._folder_pattern)
-        current = set(self.commits.latest())
+        depth = self._folder_pattern.count("/") + 1
+        current = {"/".join(name.split("/")[:depth]) for name in self.commits.latest()}
         return [f"{self.location}/{folder}" for folder in stored if folder not in current]
 
     def _current_folders(self) -> list[str]:
         return self.commits.latest() if self.exists() else []
 
-    def _scan(self) -> DataFrame:
+    def _unchecked(self) -> DataFrame:
         folders = [f"{self.location}/{name}" for name in self.commits.latest()]
-        reader = self._reader() if folders else self.spark.read.schema(self.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class VersionedTable(CommittedTable, RewritableTable):
-    """A table with one folder per write, each of which takes effect whole or not at all."""
+    """A table with one folder per write, each of which takes effect whole or not at all.
+
+    Small writes are folded together, so its folders grow with its size and not with its age.
+    """
+
+    def create_in_files(self, rows: DataFrame, column: str) -> None:
+        """Create the table with one file for each value of a column."""
+        if self.exists():
+            raise FileExistsError(f"{self.location} exists already")
+        folder = new_folder(0)
+        filed = self._in_declared_form(rows).withColumn("file", F.col(column)).repartition("file")
+        filed.write.parquet(f"{self.location}/{folder}", partitionBy="file")
+        self.commits.record(0, [folder])
+
+    def read_with_files(self) -> DataFrame:
+        return with_file(self.read())
 
     def replace(self, rows: DataFrame) -> None:
         self.commits.write(self.commits.count(), self._in_declared_form(rows))
 
+    def replace_files(self, locations: Collection[str], rows: DataFrame) -> None:
+        root = f"{files.qualified(self.spark, self.location)}/"
+        dropped = {location.removeprefix(root) for location in locations}
+        split = {name.partition("/")[0] for name in dropped}
+        kept = [name for name in self._current_folders() if name.partition("/")[0] not in split]
+        if dropped:
+            uris = files.read_by(self.read())
+            stored = {files.location_of(uri).removeprefix(root) for uri in uris}
+            if unknown := dropped - stored:
+                raise FileNotFoundError(f"{min(unknown)} is not a file of {self.location}")
+            kept += sorted(name for name in stored - dropped if name.partition("/")[0] in split)
+        self.commits.write(self.commits.count(), self._in_declared_form(rows), beside=kept)
+
     def _append(self, rows: DataFrame) -> None:
-        self.commits.write(self.commits.count(), rows, beside=self._current_folders())
+        current = self._current_folders()
+        if sizes := self._due_for_folding(current):
+            small = self.read_files([f"{self.location}/{name}" for name in sizes])
+            folded = small.coalesce(sum(sizes.values()) // _SMALL_WRITE_BYTES + 1)
+            rows = rows.union(folded.sortWithinPartitions(self.schema.names[0]))
+        kept = [name for name in current if name not in sizes]
+        self.commits.write(self.commits.count(), rows, beside=kept)
+
+    def _due_for_folding(self, current: list[str]) -> dict[str, int]:
+        """The writes to fold into the next one, with their sizes."""
+        latest = current[-2 * _MOST_SMALL_WRITES :] if len(current) >= _MOST_SMALL_WRITES else []
+        sizes = {name: files.size_of(self.spark, f"{self.location}/{name}") for name in latest}
+        small = sorted((name for name in latest if sizes[name] < _SMALL_WRITE_BYTES), key=sizes.get)
+        if len(small) < _MOST_SMALL_WRITES:
+            return {}
+        return {name: sizes[name] for name in small[: len(small) // 2]}
 
 
 class DailyTable(CommittedTable):
@@ -74,6 +121,7 @@ class DailyTable(CommittedTable):
         (
             self._in_declared_form(rows)
             .withColumns({"day": F.to_date("time_stamp"), "revision": F.lit(revision)})
+            .repartitionByRange("day", self.schema.names[0])
             .sortWithinPartitions("day", "revision", self.schema.names[0])
             .write.parquet(self.location, mode="append", partitionBy=["day", "revision"])
         )

@@ -96,6 +96,7 @@ def odd_tables(seed=0):
         "house_batches": _with_resends(chance, _house_batches(chance, houses)),
         "run_history": _with_resends(chance, _runs(chance)),
     }
+    tables["loaded_house_files"] = _in_files(random.Random(seed), tables["loaded_houses"])
     return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -162,6 +163,17 @@ def _loaded_houses(chance, houses, persons):
     return rows
 
 
+def _in_files(chance, loaded):
+    """Files of neighbouring ids, and a few that mix ids and times around 5 January."""
+    midnight, rows = datetime(2026, 1, 5), []
+    for row in loaded:
+        file_id = row["id"] // 40 if chance.random() < 0.9 else -chance.randint(100, 102)
+        offset = file_id % 3 - 1 if file_id > -100 else chance.choice([-1, 0, 1, 10**9])
+        written_at = midnight + timedelta(microseconds=offset)
+        rows.append(row | {"file_id": file_id, "written_at": written_at})
+    return rows
+
+
 def _extracts(chance, houses):
     rows = []
     for number, row in enumerate(chance.sample(houses, 200)):

@@ -3,6 +3,7 @@
 import math
 from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -133,8 +134,9 @@ def plan_of(rows):
 
 def run_sql(statement, folder):
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE TABLE {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                database.execute(f"CREATE TABLE {path.stem} AS FROM '{path}'")
         return pa.table(database.sql(statement))
 
 
