@@ -4,6 +4,10 @@
 times that a change to summer time skips. These expressions give the same result in every zone.
 """
 
+from collections.abc import Iterable
+from datetime import date, datetime
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +17,22 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL {count} SECONDS")
 
 
+def local_time(moment: datetime) -> Column:
+    """The moment as a timestamp without time zone."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'")
+
+
+def falls_on(column: str, days: Iterable[date]) -> Column:
+    """Whether a timestamp lies on one of the days; as ranges, which reach the scan."""
+    in_order = enumerate(sorted(set(days)))
+    ranges = []
+    for _, consecutive in groupby(in_order, lambda placed: placed[1].toordinal() - placed[0]):
+        stretch = [day for _, day in consecutive]
+        first, last = f"{stretch[0]} 00:00:00", f"{stretch[-1]} 23:59:59.999999"
+        ranges.append(f"`{column}` BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def floor_time(moment: Column, step_seconds: int = 1) -> Column:
     """The moment rounded down to a multiple of ``step_seconds``; null for null.
 
@@ -26,3 +46,9 @@ def floor_time(moment: Column, step_seconds: int = 1) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, rounded down, also when it is negative."""
     return F.floor((end - start).cast("decimal(20,6)")).cast("bigint")
+
+
+def microseconds(moment: Column) -> Column:
+    """The microseconds from the start of 1970 to the moment."""
+    since = moment - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (since.cast("decimal(20,6)") * 1_000_000).cast("bigint")

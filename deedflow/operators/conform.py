@@ -6,19 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
-
-
-def fits(field: StructField) -> Column:
-    """False where the column of that name has a value that the field's type cannot hold.
-
-    For a field of whole numbers, the column must be numeric.
-    """
-    value = F.col(field.name)
-    if bits := _INTEGER_BITS.get(field.dataType.simpleString()):
-        # A range is pushed down to the source, while each failing try_cast costs an exception.
-        return value.isNull() | value.between(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1)
-    return value.isNull() | value.try_cast(field.dataType).isNotNull()
+from deedflow.functions.numbers import fits
 
 
 def is_altered(field: StructField) -> Column:

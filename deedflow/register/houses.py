@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.gaps import is_complete
+from deedflow.functions.numbers import fits
 from deedflow.functions.text import is_digits
 from deedflow.functions.times import floor_time
-from deedflow.operators.conform import conform, fits
+from deedflow.operators.conform import conform
 from deedflow.operators.id_sets import flag_shared_ids
 from deedflow.operators.joins import balanced_join
 from deedflow.register import limits

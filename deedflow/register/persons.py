@@ -8,6 +8,9 @@ from deedflow.functions.json_text import number_members
 from deedflow.functions.text import is_blank, is_digits
 from deedflow.register import limits
 
+# All that a load needs of persons.
+NAME_COLUMNS = ("id", "f_name", "l_name")
+
 COORDINATE = DecimalType(3 + limits.COORDINATE_DECIMALS, limits.COORDINATE_DECIMALS)
 
 
