@@ -6,9 +6,14 @@ any number of copies of an id shrinks to one bit. Scattered ids cost no more tha
 Sets are intersected and subtracted word by word, without touching the rows they came from.
 """
 
+from heapq import nlargest
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.functions.gaps import any_of
+from deedflow.functions.numbers import log_bucket
 from deedflow.operators.joins import fits_broadcast, with_known_size
 from deedflow.sources.scratch import stage
 
@@ -16,6 +21,8 @@ WORD = "word"
 IDS_PER_WORD = 64
 
 _SHIFT = 6
+# Gives under 4,500 cells for 64-bit ids.
+_AGE_WIDTH = 0.01
 
 
 def word_of(id_column: str = "id") -> Column:
@@ -94,6 +101,24 @@ def unpacked(words: DataFrame, bits: str = "bits") -> DataFrame:
     return ids.where(is_member(bits)).drop("_place")
 
 
+def near_ids_of(rows: DataFrame, ranges: int = 16) -> Column:
+    """A condition on ``id`` that holds for all ids of the rows, and lets a scan skip most others.
+
+    It consists of a few ranges that leave out the widest gaps. Those are sought on a logarithmic
+    scale below the highest id, so that late houses do not stretch the range of the recent ones.
+    """
+    highest = rows.agg(F.max("id")).scalar().cast("double")
+    age = log_bucket(highest - F.col("id"), _AGE_WIDTH)
+    cells = rows.dropna(subset="id").withColumn("age", age)
+    spans = sorted(row[1:] for row in cells.groupBy("age").agg(F.min("id"), F.max("id")).collect())
+    if not spans:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain(*widest), spans[-1][1]]
+    return any_of(map(F.col("id").between, edges[::2], edges[1::2]))
+
+
 def _place(id_column: str) -> str:
     """SQL for an id's place in its word, from 0."""
     return f"int(`{id_column}` & {IDS_PER_WORD - 1})"

@@ -8,7 +8,6 @@ from pyspark.sql.types import IntegerType, LongType, TimestampNTZType
 
 from deedflow.operators.id_sets import id_set, size_of
 from deedflow.operators.joins import balanced_join
-from deedflow.operators.keys import latest_per_key
 from deedflow.operators.ordering import (
     max_before,
     min_after,
@@ -22,7 +21,6 @@ from deedflow.plans.metrics import record_runs
 from deedflow.register.houses import (
     in_target_form,
     is_complete_house,
-    is_loadable,
     not_loaded,
     price_fits_target,
 )
@@ -45,9 +43,12 @@ HOUSE_VERSIONS = schema_of(
 def load_latest_versions(
     extracts: DataFrame, persons: DataFrame, target: Table, history: Table | None = None
 ) -> LoadResult:
-    """Load all extracts as one run, each new house in its latest loadable version."""
-    latest = latest_per_key(extracts.where(is_loadable()), ["id"], "extracted_at")
-    return run_load(stage(latest.select(HOUSES.names), "latest"), persons, target, history)
+    """Load all extracts as one run, each new house in its latest loadable version.
+
+    The counters cover every row of the extracts. A new house counts once in ``new_rows``, and its
+    other complete versions count as old.
+    """
+    return run_load(extracts, persons, target, history, newest_by="extracted_at")
 
 
 def catch_up(
