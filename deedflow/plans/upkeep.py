@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.gaps import all_of
 from deedflow.functions.numbers import exact_sum
 from deedflow.functions.text import first_label
+from deedflow.functions.times import falls_on
 from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.keys import copies_per_key, count_on_both_sides
 from deedflow.operators.ordering import in_key_order
@@ -24,7 +26,7 @@ from deedflow.schemas import TARGET
 from deedflow.session import small_frame
 from deedflow.sources.folder import copy_as, read_table, read_tables, working_copy
 from deedflow.sources.scratch import stage_and_count
-from deedflow.sources.table import RewritableTable
+from deedflow.sources.table import RewritableTable, files_of
 from deedflow.sources.versioned import DailyTable
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ _ACTIONS = ("inserted", "updated", "unchanged", "kept", "deleted")
 
 @dataclass(frozen=True)
 class MergeResult:
-    """The final target with each row's ``action``, and the number of rows per action."""
+    """The final target as stored, with each row's ``action``, and the number of rows per action."""
 
     rows: DataFrame
     counters: dict[str, int]
@@ -59,41 +61,47 @@ def _best_copies(rows: DataFrame) -> DataFrame:
 def merge(houses: DataFrame, persons: DataFrame, target: RewritableTable) -> MergeResult:
     """Carry the source's inserts, edits and deletions over to the target.
 
-    A house that exists but can no longer be loaded keeps its old rows. If nothing differs, no new
-    version of the target is written.
+    A house that exists but can no longer be loaded keeps its old rows. Only the files that hold an
+    edited or deleted house are rewritten, and if nothing differs, no new version is written.
     """
     target.create_if_absent()
-    stored = target.read()
     action = F.col("action")
-    is_rewritten = action.isin("inserted", "updated", "unchanged")
-    weight = F.when(is_rewritten, 1).otherwise(F.col("copies"))
-    planned, counters = stage_and_count(
-        _plan_merge(as_expected_in_target(houses, persons), stored),
+    weight = F.when(action.isin("kept", "deleted"), F.col("copies")).otherwise(1)
+    changes, counters = stage_and_count(
+        _plan_merge(as_expected_in_target(houses, persons), target.read()),
         "merge",
-        keep=lambda plan: plan.where(action != "deleted"),
+        keep=lambda plan: plan.where(action != "unchanged"),
         **{name: F.sum(F.when(action == name, weight)) for name in _ACTIONS},
     )
-    kept_ids = with_known_size(planned.where(action == "kept").select("id", "action"), "kept-ids")
-    kept = balanced_join(with_row_tag(stored), kept_ids, ["id"], "inner", spread_by=ROW_TAG)
-    kept = with_known_size(kept, "kept-rows")
-    rewritten = planned.where(is_rewritten).drop("copies").withColumn(ROW_TAG, F.lit(0))
-    final = rewritten.unionByName(kept)
+
+    def having(*actions: str) -> DataFrame:
+        return with_known_size(changes.where(action.isin(*actions)).select("id", "action"), "ids")
+
     if counters["inserted"] or counters["updated"] or counters["deleted"]:
-        target.replace(in_key_order(final, "id", ROW_TAG).select(TARGET.names))
+        outdated = having("updated", "deleted")
+        touched = files_of(_by_id(target.read_with_files(), outdated, "left_semi"))
+        carried = _by_id(target.read_files(touched), outdated, "left_anti")
+        written = changes.where(action.isin("inserted", "updated")).withColumn(ROW_TAG, F.lit(0))
+        _rewrite(target, touched, carried.unionByName(written.select(carried.columns)))
     log.info("merged into %s: %s", target.location, counters)
-    return MergeResult(final.drop(ROW_TAG), counters)
+    final = _by_id(target.read(), having("inserted", "updated", "kept"), "left")
+    return MergeResult(final.drop(ROW_TAG).fillna("unchanged", "action"), counters)
 
 
-def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per id of either side: the house in target form, its stored ``copies`` and the ``action``.
+def _by_id(stored: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return balanced_join(with_row_tag(stored), ids, ["id"], how, spread_by=ROW_TAG)
 
-    Stored values only tell an update from no change, so just their fingerprint is shuffled.
-    """
-    fingerprint = F.xxhash64(*TARGET_VALUES)
+
+def _rewrite(target: RewritableTable, touched: set[str], tagged: DataFrame) -> None:
+    target.replace_files(touched, in_key_order(tagged, "id", ROW_TAG).select(TARGET.names))
+
+
+def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per id of either side: the house in target form, its stored ``copies`` and the ``action``."""
     summary = stored.groupBy("id").agg(
-        F.count("*").alias("copies"), F.max(fingerprint).alias("stored_fingerprint")
+        F.count("*").alias("copies"), F.first(F.struct(*TARGET_VALUES)).alias("stored")
     )
-    is_same = fingerprint == F.col("stored_fingerprint")
+    is_same = all_of(F.col(name).eqNullSafe(F.col("stored")[name]) for name in TARGET_VALUES)
     is_stored = F.col("copies").isNotNull()
     action = first_label(
         {
@@ -111,7 +119,8 @@ def _plan_merge(expected: DataFrame, stored: DataFrame) -> DataFrame:
 def refresh_names(persons: DataFrame, target: RewritableTable) -> DataFrame:
     """Give the target's rows their owners' current names; return the changes per owner.
 
-    Rows of owners who are not among the persons stay as they are.
+    Rows of owners who are not among the persons stay as they are. Only the files that hold a stale
+    name are rewritten.
     """
     stored = target.read()
     in_use = stored.groupBy("person_id", F.col("owner_full_name").alias("old_name")).agg(
@@ -125,14 +134,15 @@ def refresh_names(persons: DataFrame, target: RewritableTable) -> DataFrame:
         updated_rows=F.sum("updated_rows"),
     )
     if counters["updated_rows"]:
-        renamed = balanced_join(
-            with_row_tag(stored),
-            changes.select("person_id", "new_name").distinct(),
-            ["person_id"],
-            "left",
-            spread_by=ROW_TAG,
-        ).withColumn("owner_full_name", F.coalesce("new_name", "owner_full_name"))
-        target.replace(in_key_order(renamed, "id", ROW_TAG).select(TARGET.names))
+        stale = changes.selectExpr("person_id", "old_name AS owner_full_name", "new_name")
+
+        def with_new_name(rows: DataFrame, how: str) -> DataFrame:
+            return balanced_join(with_row_tag(rows), stale, stale.columns[:2], how, ROW_TAG)
+
+        touched = files_of(with_new_name(target.read_with_files(), "left_semi"))
+        affected = with_new_name(target.read_files(touched), "left")
+        name = F.coalesce("new_name", "owner_full_name")
+        _rewrite(target, touched, affected.withColumn("owner_full_name", name))
     log.info("refreshed names in %s: %s", target.location, counters)
     return changes.select("person_id", "old_name", "new_name", "updated_rows")
 
@@ -155,8 +165,8 @@ def reload_days(houses: DataFrame, persons: DataFrame, target: DailyTable) -> Da
     # One row per calendar day, however many houses there are.
     days = per_day.collect()
     if mismatched := [row.day for row in days if row.reloaded]:
-        fresh = in_target_form(loadable.where(creation_day().isin(mismatched)), persons)
-        target.replace_days(mismatched, fresh.repartitionByRange(creation_day(), "id"))
+        fresh = loadable.where(falls_on("time_stamp", mismatched))
+        target.replace_days(mismatched, in_target_form(fresh, persons))
     totals = (
         target.read()
         .groupBy(creation_day())

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from deedflow.plans.load import find_new_houses
+from deedflow.plans.upkeep import reload_days
 from deedflow.register.houses import is_loadable
 from deedflow.schemas import HOUSES, PERSONS, TARGET
+from deedflow.sources.versioned import DailyTable
 from tests.rows import house, loaded_house, person, plan_of, settings, table_of
 
 
@@ -52,3 +54,33 @@ def test_of_many_persons_only_the_new_houses_owners_are_shuffled(spark, plan_of_
 
 def test_the_limits_of_the_target_reach_the_scan(houses):
     assert "LessThanOrEqual(house_price,2147483647)" in plan_of(houses.where(is_loadable()))
+
+
+def plan_of_load(spark, loaded_ids):
+    houses, recorder = table_of(spark, HOUSES, map(house, range(0, 6400, 8))), PlanOfAppend()
+    target = table_of(spark, TARGET, map(loaded_house, loaded_ids))
+    persons = table_of(spark, PERSONS, [person(1)])
+    find_new_houses(houses.read(), target.read()).append_to(recorder, persons.read())
+    return recorder.plan
+
+
+def test_a_first_load_joins_no_ids(spark, as_if_large):
+    assert "word" not in plan_of_load(spark, [])
+
+
+def test_a_large_load_joins_only_loadable_houses_among_the_old_ids(spark, as_if_large):
+    plan = plan_of_load(spark, [0, 8, 800])
+    recent, late = re.findall(r"PushedFilters: (.*house_price.*)", plan)
+    assert "GreaterThan(id,800)" in recent and "LessThanOrEqual(id,800)" in late
+    assert "IsNotNull(owner_id)" in recent and "IsNotNull(owner_id)" in late
+
+
+def test_a_reload_reads_only_the_mismatched_days(spark, houses):
+    class Recording(DailyTable):
+        def replace_days(self, days, rows):
+            self.plan = plan_of(rows)
+            super().replace_days(days, rows)
+
+    target = table_of(spark, TARGET, [], Recording)
+    reload_days(houses, table_of(spark, PERSONS, []).read(), target)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(time_stamp,2026-01-10", target.plan)
