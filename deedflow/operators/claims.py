@@ -5,90 +5,102 @@ of its keys; a refused claimant holds nothing. That is how a unique column treat
 transactions. Only keys that several want take part, and their conflicts are settled in parallel.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.components import connected_components
+from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.sources.scratch import stage, stage_and_count
 
+# Appending to an array copies it, so refusals are gathered in stretches of so many claimants.
+_STRETCH = 512
 
-def refused_claimants(claims: DataFrame, claims_per_task: int = 200_000) -> DataFrame:
+
+def refused_claimants(claims: DataFrame) -> DataFrame:
     """The refused ones among the ``claimant`` of distinct rows (``claimant``, ``key``).
 
-    Each pass accepts everyone who is first in line for all of their keys, and refuses their rivals.
-    That settles most conflicts at once, but only two links of a chain. So after a pass that leaves
-    more than half, the next also serves the earliest ``claims_per_task`` claims in turn. Once no
-    more than that are left, they are all served in turn.
+    A pass refuses everyone for whom a key is certain to be gone, which ends even the longest line
+    at once. It shortens a chain of conflicts only by a link or two, though. So once a pass fails to
+    halve the contested claims, each chain that is left is served in turn, all chains side by side.
     """
     refused = [claims.select("claimant").limit(0)]
     contested, count = _contested(claims)
-    is_slow = False
-    while count > claims_per_task:
-        accepted = _first_in_every_line(contested)
-        if is_slow:
-            accepted = accepted.union(_accepted_among_earliest(contested, claims_per_task))
-        accepted = stage(accepted.distinct(), "accepted")
-        refused.append(stage(_rivals_of(accepted, contested), "refused"))
-        undecided = _matching(contested, accepted.union(refused[-1]), "claimant", "left_anti")
-        contested, remaining = _contested(undecided)
-        is_slow, count = remaining > count / 2, remaining
-    if count:
-        served = _serve_in_turn(contested, skip_last=False)
-        refused.append(stage(served.where(~F.col("is_accepted")).select("claimant"), "refused"))
+    while count:
+        refused.append(stage(_too_late(contested), "refused"))
+        contested, left = _contested(_matching(contested, refused[-1], "claimant", "left_anti"))
+        if left > count / 2:
+            refused.append(stage(_refused_in_turn(contested), "refused"))
+            break
+        count = left
     return reduce(DataFrame.union, refused)
 
 
 def _matching(claims: DataFrame, other: DataFrame, column: str, how: str) -> DataFrame:
+    other = with_known_size(other, f"by-{column}")
     return balanced_join(claims, other, [column], how, spread_by=F.struct("claimant", "key"))
 
 
 def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
-    """The claims on keys that several want, with the ``first`` in line, and their number."""
-    lines = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("size"))
-    wanted = lines.where(F.col("size") > 1).select("key", "first")
+    """The claims on keys that several want, with ``first`` and ``last`` in line; and how many."""
+    lines = claims.groupBy("key").agg(
+        F.min("claimant").alias("first"), F.max("claimant").alias("last")
+    )
+    wanted = lines.where(F.col("first") < F.col("last"))
     contested = _matching(claims.select("claimant", "key"), wanted, "key", "inner")
     staged, counters = stage_and_count(contested, "claims", claims=F.count("*"))
     return staged, counters["claims"]
 
 
-def _first_in_every_line(contested: DataFrame) -> DataFrame:
-    leads = F.bool_and(F.col("claimant") == F.col("first")).alias("leads")
-    return contested.groupBy("claimant").agg(leads).where("leads").select("claimant")
-
-
-def _rivals_of(accepted: DataFrame, contested: DataFrame) -> DataFrame:
-    taken = _matching(contested, accepted, "claimant", "left_semi")
-    holders = taken.select("key", F.col("claimant").alias("holder"))
-    rivals = _matching(contested, holders, "key", "inner").where("claimant <> holder")
-    return rivals.select("claimant").distinct()
-
-
-def _accepted_among_earliest(contested: DataFrame, claims: int) -> DataFrame:
-    """No later claimant can change their fate, but the limit may cut off keys of the last one."""
-    earliest = contested.orderBy("claimant").limit(claims)
-    return _serve_in_turn(earliest, skip_last=True).where("is_accepted").select("claimant")
+def _too_late(contested: DataFrame) -> DataFrame:
+    """Those behind a claimant who is first in all its other lines.
 
-
-def _serve_in_turn(few_claims: DataFrame, skip_last: bool) -> DataFrame:
-    """Whether each claimant ``is_accepted``, for claims that are known to fit one task."""
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of: dict[int, list] = {}
-        for batch in batches:
-            for claim in batch.to_pylist():
-                keys_of.setdefault(claim["claimant"], []).append(claim["key"])
-        claimants = sorted(keys_of)[: -1 if skip_last else None]
-        taken, verdicts = set(), []
-        for claimant in claimants:
-            verdicts.append(taken.isdisjoint(keys_of[claimant]))
-            if verdicts[-1]:
-                taken.update(keys_of[claimant])
-        columns = [pa.array(claimants, pa.int64()), pa.array(verdicts, pa.bool_())]
-        yield pa.record_batch(columns, ["claimant", "is_accepted"])
-
-    in_one_task = few_claims.select("claimant", "key").repartition(1)
-    return in_one_task.mapInArrow(serve, "claimant bigint, is_accepted boolean")
+    That claimant either takes the key or finds it taken, so it is gone for all who come later.
+    """
+    waits = (F.col("claimant") > F.col("first")).cast("int")
+    waiting = contested.groupBy("claimant").agg(F.sum(waits).alias("waits"))
+    sure = _matching(contested, waiting, "claimant", "inner").where(F.col("waits") == waits)
+    gone = sure.groupBy("key").agg(F.min("claimant").alias("gone_after"))
+    late = _matching(contested, gone, "key", "inner").where("claimant > gone_after")
+    return late.select("claimant").distinct()
+
+
+def _refused_in_turn(contested: DataFrame) -> DataFrame:
+    """Serve the claimants of each connected chain one after another."""
+    links = contested.selectExpr("claimant AS node", "first AS root")
+    chain_of = connected_components(links).withColumnRenamed("node", "claimant")
+    turns = contested.groupBy("claimant").agg(
+        F.collect_list("key").alias("keys"),
+        F.collect_list(F.when(F.col("claimant") == F.col("last"), F.col("key"))).alias("last_keys"),
+    )
+    chains = (
+        turns.join(chain_of, "claimant", "left")
+        .groupBy(F.coalesce("root", "claimant"))
+        .agg(F.sort_array(F.collect_list(F.struct(*turns.columns))).alias("turns"))
+    )
+    nobody = F.array().cast("array<bigint>")
+    no_keys = F.array().cast(f"array<{contested.schema['key'].dataType.simpleString()}>")
+
+    def serve(state: Column, turn: Column) -> Column:
+        is_refused = F.arrays_overlap(state.taken, turn["keys"])
+        taken = F.when(is_refused, state.taken).otherwise(F.concat(state.taken, turn["keys"]))
+        refused = F.when(is_refused, F.array_append(state.refused, turn.claimant))
+        return _state(F.array_except(taken, turn.last_keys), refused.otherwise(state.refused))
+
+    def serve_stretch(state: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.slice("turns", start, _STRETCH),
+            _state(state.taken, nobody),
+            serve,
+            finish=lambda own: _state(own.taken, F.concat(state.refused, own.refused)),
+        )
+
+    starts = F.sequence(F.lit(1), F.size("turns"), F.lit(_STRETCH))
+    served = F.aggregate(starts, _state(no_keys, nobody), serve_stretch)
+    return chains.select(F.explode(served.refused).alias("claimant"))
+
+
+def _state(taken: Column, refused: Column) -> Column:
+    """The taken keys that later claimants still want, and the claimants refused so far."""
+    return F.struct(taken.alias("taken"), refused.alias("refused"))

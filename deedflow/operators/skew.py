@@ -15,8 +15,6 @@ _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 5
 # Pieces reach partitions by hash, so it takes many small ones to fill them evenly.
 _PIECES_PER_PARTITION = 64
-# Any further key holds under a thousandth of the rows, and is treated like an ordinary one.
-_MOST_HOT_KEYS = 1000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,7 +35,8 @@ class HotKeys:
 
     def holds_row(self) -> Column:
         """True for the rows that have one of these keys; never null."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        names = ", ".join(f"`{name}`" for name in self.columns)
+        return F.expr(f"xxhash64({names}) IN ({', '.join(f'{key}L' for key in self.hashes)})")
 
     def pieces(self) -> Column:
         """Into how many pieces to split the row's key; 1 unless it is hot."""
@@ -48,6 +47,8 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample of the key columns. Null counts as a key."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    # The total comes first, and no more keys than these can each fill half a partition.
     counts = (
         rows.select(F.xxhash64(*columns).alias("hash"))
         .sample(fraction=_SAMPLE_FRACTION, seed=0)
@@ -55,12 +56,12 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(_MOST_HOT_KEYS + 1)
+        .take(1 + 2 * partitions)
     )
     if len(counts) < 2:
         return HotKeys(columns, {})
     total, *heaviest = counts
-    rows_per_partition = total.rows / shuffle_partitions(rows.sparkSession)
+    rows_per_partition = total.rows / partitions
     pieces = {
         key.hash: math.ceil(key.rows / rows_per_partition * _PIECES_PER_PARTITION)
         for key in heaviest

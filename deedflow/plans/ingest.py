@@ -4,8 +4,8 @@ The outcome is that of inserting one batch per transaction, in the order of ``ba
 database with the register's length, type, unique and foreign-key constraints.
 
 The register does not say which batch a row came from. With a table of receipts an insert can still
-be repeated: each batch's highest id is noted before the rows are written, and later runs skip the
-batch if that id is in the register. Ids that a stopped run noted but never wrote stay unused.
+be repeated: each row's new id is noted before the rows are written, and later runs skip a batch
+whose ids are in the register. Ids that a stopped run noted but never wrote stay unused.
 This relies on appends that are all or nothing, as in versioned tables and ``atomic`` databases.
 """
 
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from deedflow.functions.json_text import is_json
 from deedflow.functions.text import first_label
@@ -34,17 +34,30 @@ from deedflow.sources.table import Table
 log = logging.getLogger(__name__)
 
 REFUSALS = schema_of(batch_id=LongType(), reason=StringType())
-RECEIPTS = schema_of(batch_id=LongType(), id=LongType())
+RECEIPTS = schema_of(batch_id=LongType(), row_no=IntegerType(), id=LongType())
 
 
 @dataclass(frozen=True)
 class IngestResult:
-    """The accepted rows with their new ids, the refused batches, and the table's size after."""
+    """The accepted rows with their new ids, the refused batches, those that an earlier run had
+    stored, and the table's size afterwards.
+    """
 
     accepted: DataFrame
     refused: DataFrame
+    already_stored: DataFrame
     table_rows: int
 
+    def outcomes(self) -> DataFrame:
+        """A row per batch with its ``outcome``: inserted, already_stored or refused."""
+        batches = {
+            "inserted": self.accepted,
+            "already_stored": self.already_stored,
+            "refused": self.refused,
+        }
+        ids = {outcome: rows.select("batch_id").distinct() for outcome, rows in batches.items()}
+        return stack_labelled("outcome", ids)
+
 
 def ingest_persons(
     batches: DataFrame, persons: Table, refusals: Table, receipts: Table | None = None
@@ -55,10 +68,10 @@ def ingest_persons(
     date, or a national code that is registered, twice in the batch, or in an earlier accepted one.
     """
     persons.create_if_absent()
-    waiting = _not_yet_inserted(batches, persons, receipts)
+    waiting, stored = _waiting_and_stored(batches, persons, receipts)
     refused = _refused_person_batches(waiting, persons.read())
     typed = waiting.withColumn("birthday", _birthday())
-    return _insert(typed, refused, persons, refusals, receipts)
+    return _insert(typed, refused, stored, persons, refusals, receipts)
 
 
 def ingest_houses(
@@ -73,21 +86,32 @@ def ingest_houses(
     A batch is refused for an overlong year, or an owner who is not among the persons.
     """
     houses.create_if_absent()
-    waiting = _not_yet_inserted(batches, houses, receipts)
-    return _insert(waiting, _refused_house_batches(waiting, persons), houses, refusals, receipts)
+    waiting, stored = _waiting_and_stored(batches, houses, receipts)
+    refused = _refused_house_batches(waiting, persons)
+    return _insert(waiting, refused, stored, houses, refusals, receipts)
+
+
+def with_origin(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """A register's rows with the ``batch_id`` and ``row_no`` they came from; null if unknown."""
+    return rows.join(receipts, "id", "left").select(*BATCH_KEY, *rows.columns)
 
 
-def _not_yet_inserted(batches: DataFrame, table: Table, receipts: Table | None) -> DataFrame:
+def _waiting_and_stored(
+    batches: DataFrame, table: Table, receipts: Table | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the batches that are not in the table yet, and the ids of the other batches."""
     if receipts is None:
-        return batches
+        return batches, batches.select("batch_id").limit(0)
     receipts.create_if_absent()
-    inserted = with_known_size(members_among(receipts.read(), id_set(table.read())), "receipts")
-    return stage(_without_batches(batches, inserted), "waiting-batches")
+    last_ids = receipts.read().groupBy("batch_id").agg(F.max("id").alias("id"))
+    given = last_ids.join(batches.select("batch_id").distinct(), "batch_id")
+    stored = stage(members_among(given, id_set(table.read())).select("batch_id"), "stored-batches")
+    return stage(_without_batches(batches, stored), "waiting-batches"), stored
 
 
 def _without_batches(batches: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of the other batches, each once."""
-    once = batches.dropDuplicates(BATCH_KEY)
+    once = with_known_size(batches.dropDuplicates(BATCH_KEY), "distinct-rows")
     return balanced_join(once, unwanted, ["batch_id"], "left_anti", spread_by="row_no")
 
 
@@ -102,54 +126,56 @@ def _overlong(lengths: Mapping[str, int]) -> dict[str, Column]:
 
 
 def _refused_person_batches(batches: DataFrame, persons: DataFrame) -> DataFrame:
-    place = F.col("place_of_birth")
-    codes = batches.where(F.col("national_code").isNotNull()).groupBy("batch_id", "national_code")
-    claims = codes.agg((F.min("row_no") < F.max("row_no")).alias("is_repeated"))
+    """The batches are read once, into a row per batch and national code with any fault it has."""
+    place, code = F.col("place_of_birth"), F.col("national_code")
+    faults = {
+        **_overlong(limits.PERSON_TEXT_LENGTHS),
+        "place_of_birth_not_json": place.isNotNull() & ~is_json(place),
+        "birthday_not_a_date": F.col("birthday").isNotNull() & _birthday().isNull(),
+    }
+    twice = F.when(code.isNotNull() & (F.min("row_no") < F.max("row_no")), "code_twice_in_batch")
+    reason = F.least(F.min(first_label(faults)), twice).alias("reason")
+    checked = stage(batches.groupBy("batch_id", "national_code").agg(reason), "claims")
+    claims = checked.where(code.isNotNull()).drop("reason")
     registered = persons.select("national_code").distinct()
-    on_their_own = _refusals(
-        batches,
-        {
-            **_overlong(limits.PERSON_TEXT_LENGTHS),
-            "place_of_birth_not_json": place.isNotNull() & ~is_json(place),
-            "birthday_not_a_date": F.col("birthday").isNotNull() & _birthday().isNull(),
-        },
-        code_twice_in_batch=claims.where("is_repeated"),
-        code_registered=balanced_join(
-            claims, registered, ["national_code"], "left_semi", spread_by="batch_id"
-        ),
-    )
+    taken = balanced_join(claims, registered, ["national_code"], "left_semi", spread_by="batch_id")
+    on_their_own = _refusals(checked, taken.withColumn("reason", F.lit("code_registered")))
     contenders = balanced_join(
         claims, on_their_own, ["batch_id"], "left_anti", spread_by="national_code"
     ).selectExpr("batch_id AS claimant", "national_code AS key")
-    beaten = refused_claimants(contenders)
+    beaten = refused_claimants(with_known_size(contenders, "contenders"))
     return on_their_own.union(beaten.select("claimant", F.lit("code_in_earlier_batch")))
 
 
 def _refused_house_batches(batches: DataFrame, persons: DataFrame) -> DataFrame:
     owners = batches.where(F.col("owner_id").isNotNull()).select("batch_id", "owner_id").distinct()
+    owners = with_known_size(owners, "owners")
     known = persons.select(F.col("id").alias("owner_id"))
+    strangers = balanced_join(owners, known, ["owner_id"], "left_anti", spread_by="batch_id")
     return _refusals(
-        batches,
-        _overlong(limits.HOUSE_TEXT_LENGTHS),
-        unknown_owner=balanced_join(owners, known, ["owner_id"], "left_anti", spread_by="batch_id"),
+        batches.withColumn("reason", first_label(_overlong(limits.HOUSE_TEXT_LENGTHS))),
+        strangers.withColumn("reason", F.lit("unknown_owner")),
     )
 
 
-def _refusals(rows: DataFrame, faults: Mapping[str, Column], **offenders: DataFrame) -> DataFrame:
-    """Each batch that has a faulty row or is among the offenders, with one of its reasons."""
-    faulty = rows.select("batch_id", first_label(faults).alias("reason")).dropna()
-    named = stack_labelled("reason", {why: o.select("batch_id") for why, o in offenders.items()})
-    reasons = faulty.unionByName(named).groupBy("batch_id").agg(F.min("reason").alias("reason"))
-    return stage(reasons, "refusals")
+def _refusals(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Each batch that has a ``reason`` in either frame, with one of them."""
+    reasons = rows.select(REFUSALS.names).union(others.select(REFUSALS.names)).dropna()
+    return stage(reasons.groupBy("batch_id").agg(F.min("reason").alias("reason")), "refusals")
 
 
 def _insert(
-    batches: DataFrame, refused: DataFrame, table: Table, refusals: Table, receipts: Table | None
+    batches: DataFrame,
+    refused: DataFrame,
+    stored: DataFrame,
+    table: Table,
+    refusals: Table,
+    receipts: Table | None,
 ) -> IngestResult:
     last_id = max(used.highest("id") or 0 for used in (table, receipts) if used is not None)
     accepted = numbered(_without_batches(batches, refused), BATCH_KEY, "id", last_id + 1)
     if receipts is not None:
-        receipts.append(accepted.groupBy("batch_id").agg(F.max("id").alias("id")))
+        receipts.append(accepted.select(RECEIPTS.names))
     concurrently(
         table.spark,
         lambda: table.append(accepted.drop(*BATCH_KEY)),
@@ -157,7 +183,8 @@ def _insert(
     )
     table_rows = table.read().count()
     log.info("%s has %d rows; refusals are in %s", table.location, table_rows, refusals.location)
-    return IngestResult(accepted.select(*BATCH_KEY, *table.schema.names), refused, table_rows)
+    numbered_rows = accepted.select(*BATCH_KEY, *table.schema.names)
+    return IngestResult(numbered_rows, refused, stored, table_rows)
 
 
 def ingest_person_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from deedflow.plans.ingest import (
     ingest_person_batches,
     ingest_persons,
     refused_batches,
+    with_origin,
 )
 from deedflow.schemas import HOUSE_BATCHES, HOUSES, PERSON_BATCHES, PERSONS
 from deedflow.sources.parquet import ParquetTable
@@ -148,7 +149,8 @@ def test_with_receipts_a_stopped_insert_can_be_run_again(spark, is_written, ids)
 
     def ingest(batches, table):
         persons = frame(spark, PERSONS, [person(1)])
-        ingest_houses(frame(spark, HOUSE_BATCHES, batches), persons, table, refusals, receipts)
+        given = frame(spark, HOUSE_BATCHES, batches)
+        return ingest_houses(given, persons, table, refusals, receipts).outcomes()
 
     batches = [waiting_house(n, row_no, floor=n) for n, row_no in ((1, 1), (1, 2), (3, 1))]
     refused = [waiting_house(2, 1, owner_id=9)]
@@ -157,6 +159,9 @@ def test_with_receipts_a_stopped_insert_can_be_run_again(spark, is_written, ids)
     with pytest.raises(OSError, match="stopped"):
         ingest(batches[:2], Stopping(spark, houses.location, HOUSES))
     for _ in range(2):
-        ingest(batches + refused, houses)
+        outcomes = ingest(batches + refused, houses)
         assert values(houses.read(), "id", "floor") == list(zip(ids, [1, 1, 3]))
         assert values(refusals.read(), "batch_id") == [2]
+    assert values(outcomes, "outcome") == ["already_stored", "already_stored", "refused"]
+    traced = with_origin(houses.read(), receipts.read())
+    assert values(traced, "batch_id", "row_no", "id") == list(zip([1, 1, 3], [1, 2, 1], ids))
