@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, LongType
 
-from deedflow.operators.bloom import FILTER, build_filter, probe_filter
+from deedflow.operators.id_screen import ID_SUMMARY, screen_ids, summarize_ids
 from deedflow.register.houses import creation_day, is_complete_house
 from deedflow.schemas import schema_of
 from deedflow.sources.folder import read_table, read_tables, scratch_table
@@ -112,13 +112,12 @@ def heavy_owners(houses: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
-def screen_houses(houses: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Per complete house ``maybe_loaded``, from a Bloom filter of the target's ids alone.
+def screen_houses(houses: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per complete house ``maybe_loaded``, from ``summarize_ids`` of the target alone.
 
     Where it is false the house is certainly new, so only the others need an exact check.
     """
-    ids = houses.where(is_complete_house()).select("id")
-    return probe_filter(ids, "id", id_filter, "maybe_loaded")
+    return screen_ids(houses.where(is_complete_house()), summary, "maybe_loaded")
 
 
 def approx_target_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,6 +146,6 @@ def approx_loaded_id_screen(spark: SparkSession, folder: str) -> DataFrame:
     Stores the summary, so that later runs can screen houses without reading the target.
     """
     houses, target = read_tables(spark, folder, "houses", "loaded_houses")
-    id_filter = scratch_table(spark, "id-filter", FILTER)
-    id_filter.create(build_filter(target, "id"))
-    return screen_houses(houses, id_filter.read())
+    summary = scratch_table(spark, "id-summary", ID_SUMMARY)
+    summary.create(summarize_ids(target))
+    return screen_houses(houses, summary.read())

@@ -2,7 +2,8 @@
 
 Each key sets a few bits in a single small block (Putze et al., "Cache-, Hash- and Space-Efficient
 Bloom Filters", 2007). Building is an aggregation by block and probing is a join on the block; no
-machine ever has to hold the whole filter.
+machine ever has to hold the whole filter. Keys with the same ``place`` share their block, so one
+row of that join can serve them all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,16 +13,15 @@ from pyspark.sql.types import LongType
 from deedflow.functions.gaps import all_of
 from deedflow.schemas import schema_of
 
-# 256 bits for 16 keys: two bytes per key, and under two false positives in a thousand.
+# 256 bits for 16 keys: two bytes per key, and about two false positives in a thousand.
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _KEYS_PER_BLOCK = 16
-_BLOCKS_PER_FILE = 100_000
 
 FILTER = schema_of(**dict.fromkeys(("blocks", "block", *_WORDS), LongType()))
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
+def _block(place: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(place), F.lit(blocks))
 
 
 def _masks(key: str) -> dict[str, Column]:
@@ -35,25 +35,26 @@ def _masks(key: str) -> dict[str, Column]:
     return {word: bit(2 * n).bitwiseOR(bit(2 * n + 1)) for n, word in enumerate(_WORDS)}
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """A filter of the rows' keys, sized by the number of rows."""
-    blocks = rows.count() // _KEYS_PER_BLOCK + 1
+def build_filter(rows: DataFrame, key: str, place: str, n_keys: int) -> DataFrame:
+    """A filter of the rows' keys, with room for so many."""
+    blocks = n_keys // _KEYS_PER_BLOCK + 1
     words = (F.bit_or(mask).alias(word) for word, mask in _masks(key).items())
-    built = rows.groupBy(_block(key, blocks).alias("block")).agg(*words)
-    sized = built.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
-    return sized.coalesce(blocks // _BLOCKS_PER_FILE + 1)
+    built = rows.groupBy(_block(place, blocks).alias("block")).agg(*words)
+    return built.select(F.lit(blocks).cast("bigint").alias("blocks"), "*")
 
 
-def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> DataFrame:
-    """Add a column that is true for every key in the filter, and for few others.
+def with_blocks(rows: DataFrame, place: str, bloom_filter: DataFrame) -> DataFrame:
+    """Add to each row the columns of its block."""
+    any_block = bloom_filter.select("blocks").first()
+    located = rows.withColumn("block", _block(place, any_block.blocks if any_block else 1))
+    return located.join(bloom_filter if any_block else bloom_filter.limit(0), "block", "left")
+
+
+def may_hold(key: str) -> Column:
+    """Over ``with_blocks``: true for every key in the filter, and for few others.
 
     The key must have the type that it had when the filter was built.
     """
-    any_block = bloom_filter.select("blocks").first()
-    if any_block is None:
-        return rows.withColumn(flag, F.lit(False))
-    has_bits = all_of(
+    return all_of(
         F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks(key).items()
     )
-    located = rows.withColumn("block", _block(key, any_block.blocks))
-    return located.join(bloom_filter, "block", "left").select(*rows.columns, has_bits.alias(flag))

@@ -5,14 +5,15 @@ from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from deedflow.monitoring import sketches
-from deedflow.operators.bloom import FILTER, build_filter
+from deedflow.operators.id_screen import ID_SUMMARY, screen_ids, summarize_ids
 from deedflow.plans.generate import make_houses
 from deedflow.quality.reconcile import inspection_sample, sample_per_day
 from deedflow.sources.folder import read_table
-from tests.rows import complete_houses, dicts, stored_rows, table_of, values
+from tests.rows import complete_houses, dicts, plan_of, stored_rows, table_of, values
 
 
 def rows_per_day(folder):
@@ -107,11 +108,26 @@ def test_the_id_screen_never_misses_a_loaded_house(spark, any_folder):
     assert sum(others) <= len(others) / 100 + 10
 
 
-def test_the_stored_id_filter_is_small(spark, any_folder):
-    target, stored = read_table(spark, any_folder, "loaded_houses"), table_of(spark, FILTER)
-    stored.create(build_filter(target, "id"))
+def small_summary(target):
+    stored = table_of(target.sparkSession, ID_SUMMARY)
+    stored.create(summarize_ids(target))
     size = sum(path.stat().st_size for path in Path(stored.location).iterdir())
     assert size <= 4 * target.count() + 4096
+    return stored.read()
+
+
+def test_the_stored_id_summary_is_small(spark, any_folder):
+    small_summary(read_table(spark, any_folder, "loaded_houses"))
+
+
+@pytest.mark.parametrize(("per_word", "most_false"), [(1, 0.01), (4, 0.01), (5, 0), (60, 0)])
+def test_ids_of_any_density_are_screened_word_by_word(spark, as_if_large, per_word, most_false):
+    ids = spark.range(64 * 3000).selectExpr("shiftleft(xxhash64(id div 64), 6) + id % 64 AS id")
+    is_member = F.pmod("id", F.lit(64)) < per_word
+    screened = screen_ids(ids, small_summary(ids.where(is_member)), "maybe")
+    passed = dict(screened.groupBy(is_member).agg(F.avg(F.col("maybe").cast("int"))).collect())
+    assert passed[True] == 1 and passed[False] <= most_false
+    assert "Exchange" not in plan_of(screened).partition("Generate")[0]
 
 
 def test_the_sample_has_twenty_distinct_ids_of_each_day(spark, any_folder):

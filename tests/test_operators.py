@@ -12,11 +12,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from deedflow.operators import id_sets
-from deedflow.operators.bloom import build_filter, probe_filter
+from deedflow.functions.numbers import fits
+from deedflow.operators import id_sets, skew
+from deedflow.operators.bloom import build_filter, may_hold, with_blocks
 from deedflow.operators.claims import refused_claimants
 from deedflow.operators.components import connected_components
-from deedflow.operators.conform import conform, fits
+from deedflow.operators.conform import conform
 from deedflow.operators.joins import balanced_join, with_known_size
 from deedflow.operators.keys import thin_out_copies, top_per_key
 from deedflow.operators.near_matches import pairs_within_one_edit
@@ -63,6 +64,13 @@ def test_balanced_join_spreads_hot_keys(spark, skewed):
     assert largest_share(balanced_join(skewed, other, ["key"], "left", spread_by="id")) < 1 / 4
 
 
+def test_every_key_that_would_fill_one_of_many_partitions_is_hot(spark):
+    rows = spark.range(3_000_000).select((F.col("id") % 1500).alias("key"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "shuffle_partitions", lambda session: 20_000)
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 1500
+
+
 def test_balanced_join_refuses_joins_that_would_return_repeated_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         balanced_join(skewed, skewed, ["key"], "full", spread_by="id")
@@ -94,6 +102,14 @@ def test_id_sets_hold_exactly_their_ids(spark):
     assert values(id_sets.flag_members(candidates, ids, "found").where("found"), "id") == members
 
 
+@pytest.mark.parametrize("top", [10**6, 2**63 - 1])
+def test_a_few_ranges_hold_all_ids_and_leave_out_the_gaps_to_late_ones(spark, top):
+    ids = [-(2**63), top - 900_000, top - 500_000, *range(top - 999, top + 1)]
+    near = id_sets.near_ids_of(numbers(spark, "id", zip([None, *ids])))
+    others = [top - 700_000, top - 100_000]
+    assert values(numbers(spark, "id", zip(ids + others)).where(near), "id") == ids
+
+
 def test_rows_are_not_shuffled_if_few_of_their_ids_are_missing_from_a_large_table(spark):
     rows = spark.range(50_000).selectExpr("xxhash64(id) AS id", "id AS place")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
@@ -223,24 +239,24 @@ def served_in_turn(keys_of):
     return refused
 
 
-def refused_by_spark(spark, keys_of, claims_per_task):
+def refused_by_spark(spark, keys_of):
     rows = [(claimant, key) for claimant, keys in keys_of.items() for key in keys]
-    refused = refused_claimants(numbers(spark, "claimant key", rows), claims_per_task)
-    return values(refused, "claimant")
+    return values(refused_claimants(numbers(spark, "claimant key", rows)), "claimant")
 
 
-@pytest.mark.parametrize("claims_per_task", [2500, 200_000])
-def test_claims_with_a_long_chain_and_a_key_that_many_want(spark, claims_per_task):
+def test_claims_with_a_long_chain_and_a_key_that_many_want(spark):
     chance = random.Random(6)
     keys_of = {n: {n, n + 1} for n in range(3000)}
     keys_of |= {n: {-1, chance.randrange(3000)} for n in range(3000, 5000)}
     keys_of |= {n: set(chance.sample(range(9000, 9300), 3)) for n in range(5000, 5200)}
-    assert refused_by_spark(spark, keys_of, claims_per_task) == served_in_turn(keys_of)
+    keys_of |= {n: {n, n + 1, n + 2} for n in range(6000, 6025)}
+    assert refused_by_spark(spark, keys_of) == served_in_turn(keys_of)
 
 
-def test_claims_whose_keys_are_cut_off_by_the_limit_of_a_task(spark):
-    keys_of = {n: {n, n + 1, n + 2} for n in range(25)}
-    assert refused_by_spark(spark, keys_of, claims_per_task=20) == served_in_turn(keys_of)
+def test_the_line_for_a_hot_key_is_never_gathered(spark, monkeypatch):
+    monkeypatch.delattr("deedflow.operators.claims._refused_in_turn")
+    keys_of = {0: {5}, 1: {5, -1}} | {n: {-1, 10 + n} for n in range(2, 3000)}
+    assert refused_by_spark(spark, keys_of) == served_in_turn(keys_of)
 
 
 def is_one_edit(a, b):
@@ -287,8 +303,8 @@ def test_the_pairs_of_a_common_text_come_from_many_tasks(spark):
 
 def test_bloom_filter_has_all_keys_and_few_others(spark):
     members = spark.range(0, 200_000, 2)
-    probed = probe_filter(spark.range(200_000), "id", build_filter(members, "id"), "maybe")
-    found = dict(probed.where("maybe").groupBy(F.col("id") % 2).count().collect())
+    probed = with_blocks(spark.range(200_000), "id", build_filter(members, "id", "id", 100_000))
+    found = dict(probed.where(may_hold("id")).groupBy(F.col("id") % 2).count().collect())
     assert found[0] == 100_000
     assert found[1] < 300
 
