@@ -4,23 +4,26 @@ The loaded houses are summed up as a Chow-Liu tree (1968): each feature is cut i
 and explained by the one other feature that says most about it. A house's score is its surprise in
 bits under that model. So it is high for a rare value, and also for common values that do not go
 together, and the feature that contributes most says where to look.
+
+A class does not make its values alike: one beyond the usual range adds surprise with its distance,
+and a category's rare values, which share a class, add surprise by how rare each is.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.functions.numbers import log_bucket
 from deedflow.functions.text import all_labels
-from deedflow.operators.keys import top_per_key
 from deedflow.operators.ordering import numbered
+from deedflow.register import limits
 from deedflow.register.houses import building_year, house_rules, is_complete_house, with_loaded_flag
-from deedflow.session import concurrently
 from deedflow.sources.folder import read_tables
 from deedflow.sources.scratch import stage
 
@@ -36,14 +39,26 @@ _CATEGORIES = (
 )
 _FEATURES = (*_MEASURES, *_CATEGORIES)
 
-# A category's most frequent values get a class each, and all others share class 0.
-_CLASSES = 32
+# A category's value needs this share of the houses to show how it goes with other features.
+_COMMON_SHARE = 0.005
 # A measure is cut at these quantiles, finely in the tails so that far values fall in rare classes.
 _CUTS = (0.0005, 0.005, 0.03, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.97, 0.995, 0.9995)
-# Measures are first put in buckets of this relative width, so that their histograms are bounded.
+# The quantiles between which a feature's values are usual.
+_USUAL = (0.005, 0.995)
+# Features are first put in buckets of this relative width, so that their histograms are bounded.
 _BUCKET_WIDTH = 0.004
+_LARGEST_VALUE = 1e30
 # What an unseen combination counts as, so that its surprise is large but finite.
-_PSEUDO_COUNT = 1 / _CLASSES
+_PSEUDO_COUNT = 1 / 32
+
+
+@dataclass(frozen=True, eq=False)
+class _Classes:
+    """A feature's class from 0, how many there are, and a value's surprise within its class."""
+
+    number: Column
+    count: int
+    own_bits: Column
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,25 +70,28 @@ class _Branch:
     bits: np.ndarray
 
     def surprise(self) -> Column:
-        cell = F.col(self.given) * _CLASSES + F.col(self.feature)
-        return _constant_array(self.bits.ravel().tolist())[cell]
+        cell = F.col(self.given) * self.bits.shape[1] + F.col(self.feature)
+        return _constant_array(self.bits.ravel().tolist())[cell] + F.col("_own_bits")[self.feature]
 
 
 @dataclass(frozen=True, eq=False)
 class AnomalyModel:
     """How to cut each feature into classes, and how the classes of usual houses go together."""
 
-    classes: dict[str, Column]
+    classes: dict[str, _Classes]
     tree: list[_Branch]
 
     @classmethod
     def fit(cls, usual: DataFrame) -> "AnomalyModel":
         """Learn from ``house_features``. The model's size does not depend on their number."""
-        measures, categories = concurrently(
-            usual.sparkSession, lambda: _measure_classes(usual), lambda: _category_classes(usual)
-        )
-        classes = measures | categories
-        return cls(classes, _strongest_tree(_pair_counts(usual.withColumns(classes))))
+        values = usual.unpivot([], list(_FEATURES), "feature", "bucket")
+        counted = values.groupBy("feature", "bucket").count().toArrow().to_pandas()
+        histograms = counted.set_index("bucket")
+        classes = {
+            name: _classes_of(name, histograms.loc[histograms["feature"] == name, "count"])
+            for name in _FEATURES
+        }
+        return cls(classes, _strongest_tree(_pair_counts(usual, classes)))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Replace the features by ``anomaly_score``, and the one that is ``most_unusual``."""
@@ -82,27 +100,31 @@ class AnomalyModel:
             "anomaly_score": F.aggregate(bits, F.lit(0.0), lambda total, part: total + part),
             "most_unusual": names[F.array_position(bits, F.array_max(bits)) - 1],
         }
+        own_bits = F.struct(*(own.own_bits.alias(name) for name, own in self.classes.items()))
         return (
-            features.withColumns(self.classes)
+            _classified(features.withColumn("_own_bits", own_bits), self.classes)
             .withColumn("_bits", F.array(*(branch.surprise() for branch in self.tree)))
             .withColumns(verdict)
-            .drop("_bits", *_FEATURES)
+            .drop("_bits", "_own_bits", *_FEATURES)
         )
 
 
 def house_features(houses: DataFrame) -> DataFrame:
-    """The complete houses as numbers, with their ``id`` and the names of their ``broken_rules``."""
+    """The complete houses as buckets, with their ``id`` and the names of their ``broken_rules``."""
     features = {name: F.col(name) for name in _FEATURES} | {
         "unit_price": F.col("house_price") / F.greatest("area", F.lit(1)),
-        "year": F.coalesce(building_year(), F.lit(-1)),
+        "year": F.coalesce(building_year(), F.lit(0)) - limits.FIRST_YEAR,
     }
-    for name in _MEASURES:
-        features[name] = log_bucket(features[name].cast("double"), _BUCKET_WIDTH)
+
+    def bucket(value: Column) -> Column:
+        finite = F.greatest(F.least(value, F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE))
+        return log_bucket(finite, _BUCKET_WIDTH)
+
     broken = {name: ~rule.holds for name, rule in house_rules().items()}
     return houses.where(is_complete_house()).select(
         "id",
         all_labels(broken).alias("broken_rules"),
-        *(value.cast("double").alias(name) for name, value in features.items()),
+        *(bucket(value.cast("double")).alias(name) for name, value in features.items()),
     )
 
 
@@ -124,52 +146,69 @@ def _constant_array(numbers: Sequence[float]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
 
 
-def _value_counts(usual: DataFrame, features: Sequence[str]) -> DataFrame:
-    return usual.unpivot([], list(features), "feature", "value").groupBy("feature", "value").count()
-
-
-def _measure_classes(usual: DataFrame) -> dict[str, Column]:
-    histograms = _value_counts(usual, _MEASURES).toArrow().to_pandas().sort_values("value")
-    classes = dict.fromkeys(_MEASURES, F.lit(0))
-    for name, histogram in histograms.groupby("feature"):
-        reached = histogram["count"].cumsum() / histogram["count"].sum()
-        cuts = histogram["value"].iloc[reached.searchsorted(_CUTS)].unique()
-        branches = " ".join(f"WHEN {name} <= {cut} THEN {n}" for n, cut in enumerate(cuts))
-        classes[name] = F.expr(f"CASE {branches} ELSE {len(cuts)} END")
-    return classes
-
-
-def _category_classes(usual: DataFrame) -> dict[str, Column]:
-    counted = _value_counts(usual, _CATEGORIES)
-    order = [F.desc("count"), F.asc("value")]
-    frequent = top_per_key(counted, ["feature"], order, _CLASSES - 1, rank="rank").collect()
-
-    def class_of(name: str) -> Column:
-        known = sorted(row.value for row in frequent if row.feature == name)
-        return F.array_position(_constant_array(known), F.col(name)).cast("int")
-
-    return {name: class_of(name) for name in _CATEGORIES}
-
-
-def _pair_counts(classified: DataFrame) -> dict[tuple[str, str], np.ndarray]:
-    """For each ordered pair of features, how often their classes meet; a fixed number of cells."""
+def _classes_of(name: str, histogram: pd.Series) -> _Classes:
+    """A feature's classes, from how many usual houses lie in each of its buckets."""
+    if histogram.empty:
+        return _Classes(F.lit(0), 1, F.lit(0.0))
+    histogram = histogram.sort_index()
+    reached = histogram.cumsum() / histogram.sum()
+    far_bits = _distance_bits(name, *histogram.index[reached.searchsorted(_USUAL)])
+    if name in _CATEGORIES:
+        return _category_classes(name, histogram, far_bits)
+    cuts = histogram.index[reached.searchsorted(_CUTS)].unique()
+    # The lowest cut can be a common value, so what lies below it gets a class of its own.
+    branches = (f"WHEN {name} <= {cut} THEN {n}" for n, cut in enumerate([cuts[0] - 1, *cuts]))
+    number = F.expr(f"CASE {' '.join(branches)} ELSE {len(cuts) + 1} END")
+    return _Classes(number, len(cuts) + 2, far_bits)
+
+
+def _category_classes(name: str, histogram: pd.Series, far_bits: Column) -> _Classes:
+    """A class for each common value, and class 0 for all rare and unseen ones."""
+    counts = histogram.sort_values(ascending=False, kind="stable")
+    is_common = counts >= _COMMON_SHARE * counts.sum()
+    in_rare_class = counts[~is_common].sum() + 1
+    rare_bits = np.log2(in_rare_class / counts).mask(is_common, 0.0)
+    rank = F.array_position(_constant_array(counts.index.tolist()), F.col(name)).cast("int")
+    own_bits = _constant_array([np.log2(2 * in_rare_class), *rare_bits])[rank]
+    common = int(is_common.sum())
+    return _Classes(F.when(rank <= common, rank).otherwise(0), common + 1, own_bits + far_bits)
+
+
+def _distance_bits(name: str, *usual_buckets: float) -> Column:
+    """The surprise of a heavy tail: two bits per doubling of the distance from usual values."""
+    low, high = (np.sign(usual_buckets) * np.expm1(np.abs(usual_buckets) * _BUCKET_WIDTH)).tolist()
+    value = F.signum(name) * F.expm1(F.abs(name) * _BUCKET_WIDTH)
+    beyond = F.greatest(low - value, value - high, F.lit(0.0))
+    return 2 * F.log2(1 + 16 * beyond / max(high - low, 1))
+
+
+def _classified(features: DataFrame, classes: Mapping[str, _Classes]) -> DataFrame:
+    return features.withColumns({name: own.number for name, own in classes.items()})
+
+
+def _pair_counts(
+    usual: DataFrame, classes: Mapping[str, _Classes]
+) -> dict[tuple[str, str], np.ndarray]:
+    """For each ordered pair of features, how often their classes meet."""
     pairs = list(combinations(_FEATURES, 2))
+    shapes = [(classes[first].count, classes[second].count) for first, second in pairs]
+    starts = list(accumulate((height * width for height, width in shapes), initial=0))
     cells = (
-        F.expr(f"({number} * {_CLASSES} + {first}) * {_CLASSES} + {second}")
-        for number, (first, second) in enumerate(pairs)
+        F.expr(f"{start} + {first} * {width} + {second}")
+        for (first, second), (_, width), start in zip(pairs, shapes, starts)
     )
-    met = classified.select(F.explode(F.array(*cells)).alias("cell")).groupBy("cell").count()
-    counts = np.full((len(pairs), _CLASSES, _CLASSES), _PSEUDO_COUNT)
-    found = met.toArrow()
-    counts.flat[found["cell"].to_numpy()] += found["count"].to_numpy()
-    forward = dict(zip(pairs, counts, strict=True))
+    met = _classified(usual, classes).select(F.explode(F.array(*cells)).alias("cell"))
+    found = met.groupBy("cell").count().toArrow()
+    counts = np.full(starts[-1], _PSEUDO_COUNT)
+    counts[found["cell"].to_numpy()] += found["count"].to_numpy()
+    forward = dict(zip(pairs, map(np.reshape, np.split(counts, starts[1:-1]), shapes), strict=True))
     return forward | {(second, first): table.T for (first, second), table in forward.items()}
 
 
 def _strongest_tree(counts: Mapping[tuple[str, str], np.ndarray]) -> list[_Branch]:
     """The spanning tree of the features with the greatest mutual information."""
     root, other = _FEATURES[:2]
-    alone = np.tile(counts[root, other].sum(axis=1), (_CLASSES, 1))
+    alone = np.tile(counts[root, other].sum(axis=1), (len(counts[root, other]), 1))
     tree = {root: _Branch(root, root, _bits_per_row(alone))}
     while len(tree) < len(_FEATURES):
         reachable = [pair for pair in counts if pair[0] in tree and pair[1] not in tree]

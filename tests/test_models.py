@@ -142,3 +142,19 @@ def test_planted_defects_rank_first_even_if_each_value_is_common(spark):
     ranked = rank_unusual_houses(frame(spark, HOUSES, houses), spark.range(18_001))
     first = set(values(ranked.where(f"anomaly_rank <= {1.5 * len(planted)}"), "id"))
     assert {row["id"] for row in planted} <= first
+
+
+def test_values_rank_by_how_far_out_and_how_rare_they_are(spark):
+    usual = [house(n, plot_size=n % 61, year=str(1980 + n % 40)) for n in range(6000)]
+    usual += [house(6000 + n, number_of_bathroom=1.25 if n < 9 else 1.75) for n in range(10)]
+    changes = [
+        *({"plot_size": size} for size in (0, -1, 61, 12_000)),
+        *({"year": year} for year in ("1990", "2019")),
+        *({"number_of_bathroom": rooms} for rooms in (1.25, 1.75)),
+    ]
+    houses = usual + [house(7000 + n, **change) for n, change in enumerate(changes)]
+    ranked = rank_unusual_houses(frame(spark, HOUSES, houses), spark.range(7000))
+    scores = [score for _, score in values(ranked, "id", "anomaly_score")]
+    none, negative, just_over, far_over, one_year, another_year, rare, rarer = scores
+    assert negative > none + 5 and far_over > just_over + 10
+    assert one_year == pytest.approx(another_year, abs=1) and rarer > rare + 2
