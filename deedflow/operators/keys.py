@@ -24,14 +24,16 @@ def _one_per_key(
     return rows.groupBy(*key).agg(*chosen)
 
 
-def thin_out_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop most copies of a very common key, without shuffle or state. Copies must be identical.
+def thin_out_copies(rows: DataFrame, key: Sequence[str], newest_by: str | None = None) -> DataFrame:
+    """Drop most rows of a very common key, without shuffle or state.
 
-    A stream's ``dropDuplicates`` sends every copy to one task. This leaves one per Arrow batch.
+    A stream's stateful steps send every row of a key to one task. This leaves one per Arrow batch:
+    that with the greatest ``newest_by``, or any if the key's rows are identical.
     """
 
     def thinned(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
+        for given in chunks:
+            chunk = given.sort_by([(newest_by, "descending")]) if newest_by else given
             is_copy = chunk.select(list(key)).to_pandas(integer_object_nulls=True).duplicated()
             yield chunk.filter(pa.array(~is_copy))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from deedflow.functions.times import floor_time
@@ -11,8 +10,8 @@ from deedflow.register.houses import is_complete_house
 from deedflow.schemas import BATCH_KEY, HOUSE_BATCHES, schema_of
 from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob, for_each_batch
-from deedflow.streaming.upserts import UpsertTable
+from deedflow.sources.versioned import VersionedTable
+from deedflow.streaming.job import KeyedJob, StreamJob, run_for_state
 
 MONITORING_INTERVAL_SECONDS = 15
 
@@ -25,48 +24,43 @@ FEED_COUNTS = schema_of(
 class FirstArrivals(StreamJob):
     """Passes each waiting house on once, however long after the original a resend arrives."""
 
-    def writer(self, batches: DataFrame) -> DataStreamWriter:
-        first_arrivals = thin_out_copies(batches, BATCH_KEY).dropDuplicates(BATCH_KEY)
-        return first_arrivals.writeStream.format("parquet").option("path", self._output)
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.table = VersionedTable(spark, f"{location}/table", HOUSE_BATCHES)
+
+    def changes(self, batches: DataFrame) -> DataFrame:
+        return thin_out_copies(batches, BATCH_KEY).dropDuplicates(BATCH_KEY)
+
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Each batch is one commit of the table, so their numbers tell whether it is a repeat."""
+        if batch_id < self.table.commits.count():
+            run_for_state(changes)
+        else:
+            self.table.append(changes)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(HOUSE_BATCHES).parquet(self._output)
+        return self.table.read() if self.table.exists() else self.table.read_files([])
 
-    @property
-    def _output(self) -> str:
-        return f"{self.location}/houses"
+    def obsolete_folders(self) -> list[str]:
+        return self.table.obsolete_folders()
 
 
-class FeedHealth(StreamJob):
+class FeedHealth(KeyedJob):
     """Counts arriving and defective houses per monitoring interval of their creation time.
 
     A late house counts in its own interval, and houses without a time share a null interval.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.counts = UpsertTable(spark, f"{location}/counts", FEED_COUNTS, ["window_start"])
+    schema, key = FEED_COUNTS, ("window_start",)
 
-    def writer(self, houses: DataFrame) -> DataStreamWriter:
+    def changes(self, houses: DataFrame) -> DataFrame:
         window_start = floor_time(F.col("time_stamp"), MONITORING_INTERVAL_SECONDS)
-        counts = houses.groupBy(window_start.alias("window_start")).agg(
+        return houses.groupBy(window_start.alias("window_start")).agg(
             F.count("*").alias("source_rows"),
             F.count_if(F.col("owner_id").isNull()).alias("no_owner_rows"),
             F.count_if(~is_complete_house()).alias("rejected_rows"),
             F.count_if(is_complete_house()).alias("total_rows"),
         )
-        return for_each_batch(counts, self.add_batch).outputMode("update")
-
-    def result(self) -> DataFrame:
-        return self.counts.read()
-
-    def add_batch(self, changed_counts: DataFrame, batch_id: int) -> None:
-        """Store the new totals of the intervals that the batch added to."""
-        if batch_id < self.counts.batches():
-            # A repeated batch has nothing to store, but Spark saves its state only if it is run.
-            changed_counts.write.format("noop").mode("append").save()
-        else:
-            self.counts.upsert(batch_id, changed_counts)
 
 
 def stream_drop_resent_rows(spark: SparkSession, folder: str) -> DataFrame:

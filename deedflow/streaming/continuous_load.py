@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
+from deedflow.operators.id_sets import near_ids_of
 from deedflow.plans.load import find_new_houses
 from deedflow.plans.metrics import utc_now
 from deedflow.schemas import schema_of
-from deedflow.session import small_frame
+from deedflow.session import cached, small_frame
+from deedflow.sources.commits import Commits
 from deedflow.sources.folder import table_in, working_copy
 from deedflow.sources.scratch import scratch_path
 from deedflow.sources.table import Table
-from deedflow.streaming.job import StreamJob, for_each_batch
+from deedflow.streaming.job import StreamJob
 from deedflow.streaming.upserts import UpsertTable
 
 _COUNTERS = ("source_rows", "total_rows", "new_rows", "appended_rows")
@@ -32,25 +33,36 @@ class ContinuousLoad(StreamJob):
         super().__init__(spark, location)
         self.persons = persons
         self.target = target
-        self.history = UpsertTable(spark, f"{location}/history", BATCH_HISTORY, ["batch_id"])
+        self._counters = UpsertTable(spark, f"{location}/history", BATCH_HISTORY, ["batch_id"])
+        self._finished = Commits(spark, f"{location}/finished")
 
-    def writer(self, houses: DataFrame) -> DataStreamWriter:
+    def changes(self, houses: DataFrame) -> DataFrame:
         self.target.create_if_absent()
-        return for_each_batch(houses, self.add_batch)
+        return houses
+
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Append the batch's new houses. A repeat appends just those that a stop left out."""
+        if batch_id < self._finished.count():
+            return
+        with cached(changes) as houses:
+            # Each of the target's files covers a span of ids, so this skips nearly all of them.
+            new = find_new_houses(houses, self.target.read().where(near_ids_of(houses)))
+            # Counters go first: a repeat would count the rows of its first attempt as old.
+            row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
+            self._counters.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
+            new.append_to(self.target, self.persons.read())
+        self._finished.record(batch_id, [])
 
     def result(self) -> DataFrame:
         return self.target.read()
 
-    def add_batch(self, houses: DataFrame, batch_id: int) -> None:
-        """Append the batch's new houses. A repeat appends just those that a stop left out."""
-        # Each of the target's files covers a span of ids, so this skips those that cannot match.
-        lowest, highest = houses.agg(F.min("id"), F.max("id")).first()
-        nearby = self.target.read().where(F.col("id").between(lowest, highest))
-        new = find_new_houses(houses, nearby)
-        # Counters go first: a repeat would count the rows of its first attempt as old.
-        row = (batch_id, utc_now(), *(new.counters[name] for name in _COUNTERS))
-        self.history.upsert(batch_id, small_frame(self.spark, [row], BATCH_HISTORY))
-        new.append_to(self.target, self.persons.read())
+    def history(self) -> DataFrame:
+        """Each batch's counters, and whether its write has ``finished``."""
+        finished = F.col("batch_id") < self._finished.count()
+        return self._counters.read().withColumn("finished", finished)
+
+    def obsolete_folders(self) -> list[str]:
+        return self._counters.obsolete_folders()
 
 
 def stream_load_new_houses(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,47 +2,59 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from deedflow.session import default_settings
 from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path, temporary_scratch
+from deedflow.streaming.upserts import UpsertTable
 
 FILES_PER_BATCH = 1000
 
 _FEWEST_BATCHES = 3
 
-# State is kept on disk instead of the heap, and only its changes are uploaded after a batch.
 _STATE_SETTINGS = {
+    # State is kept on disk instead of the heap, and only its changes are uploaded after a batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join needs one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Spark refuses some chains of stateful steps for fear of late rows; here none is late.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
-def watch_folder(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int, names: str = "*"
-) -> DataFrame:
-    """A stream of the Parquet files with such names that arrive in a folder or its subfolders."""
-    # By default Spark ignores a file that is a week older than the newest one that it has read.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(inbox, pathGlobFilter=names, recursiveFileLookup=True)
+class Inbox(ParquetTable):
+    """The Parquet files with such ``names`` that arrive in a folder or its subfolders."""
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        files_per_batch: int,
+        names: str = "*",
+    ):
+        super().__init__(spark, location, schema)
+        self._files_per_batch = files_per_batch
+        self._listing = {"pathGlobFilter": names, "recursiveFileLookup": True}
 
-def for_each_batch(stream: DataFrame, add: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls ``add`` with each batch and its number, and then frees what it staged."""
+    def stream(self) -> DataFrame:
+        """The rows of each file, once."""
+        # By default Spark ignores a file that is a week older than the newest one that it has read.
+        pace = {"maxFilesPerTrigger": self._files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.options(**pace).schema(self.schema)
+        return reader.parquet(self.location, **self._listing)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        with temporary_scratch(batch.sparkSession):
-            add(batch, batch_id)
-
-    return stream.writeStream.foreachBatch(run)
+    def _unchecked(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.location, **self._listing)
 
 
 class StreamJob(ABC):
@@ -50,39 +62,97 @@ class StreamJob(ABC):
 
     A job that is started on the location of a stopped one resumes it. The batch that was under way
     is run again, and every write is made so that this neither loses nor repeats a row.
+
+    A file that is not as declared stops the job with ``SchemaMismatch`` before its rows are used.
+    The job can resume once the file has been replaced by a right one.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
     @abstractmethod
-    def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """What the job does with its input streams."""
+    def changes(self, *streams: DataFrame) -> DataFrame:
+        """The stream that the job makes of its input streams."""
+
+    @abstractmethod
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        """Store one batch of ``changes``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table, as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    @abstractmethod
+    def obsolete_folders(self) -> list[str]:
+        """The folders of the job's own table that later ones have taken the place of."""
+
+    def start(self, *inboxes: Inbox, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has arrived and stop."""
+
+        def run_batch(changes: DataFrame, batch_id: int) -> None:
+            for inbox in inboxes:
+                inbox.read()
+            with temporary_scratch(changes.sparkSession):
+                self.add_batch(changes, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(*streams).trigger(**trigger)
+        changes = self.changes(*(inbox.stream() for inbox in inboxes))
+        writer = changes.writeStream.foreachBatch(run_batch).outputMode(self.output_mode)
         with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=f"{self.location}/checkpoint")
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def replay(self, *tables: ParquetTable) -> DataFrame:
         """Feed stored tables through the job in several batches, and return its result.
 
         The job stops after each table's first file, and resumes from its checkpoint for the rest.
         """
-        for streams in zip(*map(_beginning_and_whole, tables), strict=True):
-            self.start(*streams).awaitTermination()
+        for inboxes in zip(*map(_beginning_and_whole, tables), strict=True):
+            self.start(*inboxes).awaitTermination()
         return self.result()
 
 
-def _beginning_and_whole(table: ParquetTable) -> tuple[DataFrame, DataFrame]:
-    """A stream of the table's first file, and one of all its files.
+class KeyedJob(StreamJob):
+    """A job whose ``changes`` are the new rows of some keys, which it upserts into ``table``.
+
+    That table is only its output; what it must remember lies in Spark's state store.
+    """
+
+    output_mode = "update"
+    schema: StructType
+    key: Sequence[str]
+    newest_by: str | None = None
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.table = UpsertTable(spark, f"{location}/table", self.schema, self.key, self.newest_by)
+
+    def removes_key(self) -> Column | bool:
+        """True for a changed row that takes its key out of the table."""
+        return False
+
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        if batch_id < self.table.batches():
+            run_for_state(changes)
+        else:
+            self.table.upsert(batch_id, changes, self.removes_key())
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def obsolete_folders(self) -> list[str]:
+        return self.table.obsolete_folders()
+
+
+def run_for_state(changes: DataFrame) -> None:
+    """Run a repeated batch that has nothing to store; Spark saves its state only if it is run."""
+    changes.write.format("noop").mode("append").save()
+
+
+def _beginning_and_whole(table: ParquetTable) -> tuple[Inbox, Inbox]:
+    """An inbox of the table's first file, and one of all its files.
 
     They are read where they lie. Only a table with too few files for several batches is copied.
     """
@@ -93,5 +163,5 @@ def _beginning_and_whole(table: ParquetTable) -> tuple[DataFrame, DataFrame]:
         rows = table.spark.read.schema(table.schema).parquet(folder)
     first, *others = sorted(rows.inputFiles())
     files_per_batch = min(math.ceil(len(others) / (_FEWEST_BATCHES - 1)) or 1, FILES_PER_BATCH)
-    watch = partial(watch_folder, table.spark, folder, table.schema, files_per_batch)
-    return watch(names=first.rpartition("/")[2]), watch()
+    inbox = partial(Inbox, table.spark, folder, table.schema, files_per_batch)
+    return inbox(names=first.rpartition("/")[2]), inbox()

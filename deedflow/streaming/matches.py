@@ -1,76 +1,51 @@
-"""Joining arriving houses to arriving persons.
-
-Spark's stream-to-stream join keeps all of a key's rows in one task, and one owner may hold a third
-of all houses. Without a watermark it also never lets go of a matched house. This job keeps its
-state in tables instead, and a house only for as long as it waits.
-"""
+"""Joining arriving houses to arriving persons."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
-from deedflow.operators.joins import balanced_join, rows_with_keys
+from deedflow.operators.keys import latest_per_key
 from deedflow.register.houses import is_complete_house
 from deedflow.register.persons import owner_names
 from deedflow.schemas import schema_of
-from deedflow.session import cached
 from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob, for_each_batch
-from deedflow.streaming.upserts import UpsertTable
+from deedflow.streaming.job import KeyedJob
+
+OWNED_HOUSES = schema_of(
+    id=LongType(), person_id=LongType(), status=StringType(), owner_full_name=StringType()
+)
 
-_NAMES = schema_of(person_id=LongType(), owner_full_name=StringType())
-_WAITING = schema_of(id=LongType(), person_id=LongType())
-_MATCHED = schema_of(id=LongType(), person_id=LongType(), owner_full_name=StringType())
 
+class OwnerMatches(KeyedJob):
+    """Joins complete houses to persons, whichever arrives first and however much earlier.
 
-class OwnerMatches(StreamJob):
-    """Joins complete houses to persons, whichever arrives first and however much earlier."""
+    Both sides stay in Spark's state store, where an arrival looks up only its own key. One owner
+    may hold a third of all houses, so each owner's houses are dealt over ``salts`` keys and the
+    name is stored under all of them. That number must stay the same when the job is resumed.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    output_mode = "append"
+    schema, key = OWNED_HOUSES, ("id",)
+
+    def __init__(self, spark: SparkSession, location: str, salts: int = 16):
         super().__init__(spark, location)
-        self.names = UpsertTable(spark, f"{location}/names", _NAMES, ["person_id"])
-        self.waiting = UpsertTable(spark, f"{location}/waiting", _WAITING, ["id"])
-        self.matched = UpsertTable(spark, f"{location}/matched", _MATCHED, ["id"])
+        self.salts = salts
 
-    def writer(self, houses: DataFrame, persons: DataFrame) -> DataStreamWriter:
+    def changes(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
+        """Each house as waiting when it arrives, and as matched once its owner has."""
         owned = houses.where(is_complete_house()).select("id", F.col("owner_id").alias("person_id"))
-        arrivals = owned.unionByName(owner_names(persons), allowMissingColumns=True)
-        return for_each_batch(arrivals, self.add_batch)
-
-    def result(self) -> DataFrame:
-        # The waiting table is written last, so both tables have all of its batches.
-        finished = self.waiting.batches()
-        houses = self.matched.read(finished).unionByName(
-            self.waiting.read(finished), allowMissingColumns=True
+        dealt = owned.withColumn("salt", F.pmod(F.hash("id"), F.lit(self.salts)))
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        names = owner_names(persons).withColumn("salt", every_salt)
+        matched = dealt.join(names, ["person_id", "salt"]).drop("salt")
+        return matched.withColumn("status", F.lit("matched")).unionByName(
+            owned.withColumn("status", F.lit("waiting")), allowMissingColumns=True
         )
-        status = F.when(F.col("owner_full_name").isNull(), "waiting").otherwise("matched")
-        return houses.select("id", "person_id", status.alias("status"), "owner_full_name")
 
-    def add_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Match the batch's houses, and those that waited for its persons (rows without ``id``)."""
-        with cached(arrivals):
-            self._match(arrivals, batch_id)
-
-    def _match(self, arrivals: DataFrame, batch_id: int) -> None:
-        persons = arrivals.where(F.col("id").isNull()).drop("id")
-        houses = arrivals.where(F.col("id").isNotNull()).select(_WAITING.names)
-        self.names.upsert(batch_id, persons)
-
-        def of_new_persons(waiting: DataFrame) -> DataFrame:
-            return rows_with_keys(waiting, persons, "person_id", spread_by="id")
-
-        released = self.waiting.read(batch_id, of_new_persons)
-        candidates = houses.withColumn("waited", F.lit(False)).union(
-            released.withColumn("waited", F.lit(True))
-        )
-        names = self.names.look_up(arrivals, before=batch_id + 1)
-        joined = balanced_join(candidates, names, ["person_id"], "left", spread_by="id")
-        is_matched = F.col("owner_full_name").isNotNull()
-        with cached(joined):
-            self.matched.upsert(batch_id, joined.where(is_matched))
-            self.waiting.upsert(batch_id, joined.where(F.col("waited") | ~is_matched), is_matched)
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
+        ranked = changes.withColumn("is_matched", F.col("status") == "matched")
+        super().add_batch(latest_per_key(ranked, ["id"], "is_matched"), batch_id)
 
 
 def stream_join_houses_to_owners(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,25 +1,27 @@
 """Grouping each owner's arriving houses into bursts.
 
 Spark's session window keeps all of a key's rows in one task, and without a watermark can only
-rewrite its whole result after every batch. This job stores just the sessions that a batch changes.
+rewrite its whole result after every batch. This job keys its state by owner and time instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from deedflow.functions.numbers import EXACT, exact_sum
 from deedflow.functions.times import floor_time, seconds
-from deedflow.operators.joins import fits_broadcast
+from deedflow.operators.ordering import max_before, running, running_in_small_groups
+from deedflow.operators.skew import with_hot_keys_apart
 from deedflow.schemas import schema_of
 from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path, stage
-from deedflow.streaming.job import StreamJob, for_each_batch
-from deedflow.streaming.upserts import UpsertTable
+from deedflow.streaming.job import KeyedJob
 
-SESSIONS = schema_of(
+_CELLS = schema_of(
     owner_id=LongType(),
+    cell_start=TimestampNTZType(),
     first_at=TimestampNTZType(),
     last_at=TimestampNTZType(),
     house_count=LongType(),
@@ -27,84 +29,54 @@ SESSIONS = schema_of(
 )
 
 
-class OwnerSessions(StreamJob):
+class OwnerSessions(KeyedJob):
     """Groups each owner's houses into sessions, which a pause of over ``gap_seconds`` ends.
 
-    A batch is first reduced to cells as long as that pause. An owner's window then grows with the
-    time that the batch spans, not with the number of houses.
+    The state store has an entry per owner and cell of time as long as that pause, so all houses of
+    a cell are in one session, and a batch touches only its own cells. Neighbouring cells are joined
+    up when the result is read, and a late house between two sessions needs no special case.
     """
 
+    schema, key = _CELLS, ("owner_id", "cell_start")
+
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 60):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
-        self.sessions = UpsertTable(
-            spark, f"{location}/sessions", SESSIONS, ["owner_id", "first_at"]
-        )
 
-    def writer(self, houses: DataFrame) -> DataStreamWriter:
+    def changes(self, houses: DataFrame) -> DataFrame:
         timed = houses.where(F.col("owner_id").isNotNull() & F.col("time_stamp").isNotNull())
-        needed = timed.select("owner_id", "time_stamp", "house_price")
-        return for_each_batch(needed, self.add_batch)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def add_batch(self, houses: DataFrame, batch_id: int) -> None:
-        """Merge the batch into the stored sessions around it, which a late house may join up."""
-        cells = houses.groupBy("owner_id", floor_time(F.col("time_stamp"), self.gap_seconds)).agg(
+        cell_start = floor_time(F.col("time_stamp"), self.gap_seconds).alias("cell_start")
+        return timed.groupBy("owner_id", cell_start).agg(
             F.min("time_stamp").alias("first_at"),
             F.max("time_stamp").alias("last_at"),
             F.count("*").alias("house_count"),
             exact_sum("house_price").alias("total_price"),
         )
-        pieces = cells.select(*SESSIONS.names, F.lit(False).alias("is_stored")).union(
-            self._stored_around(houses, batch_id).withColumn("is_stored", F.lit(True))
-        )
-        self.sessions.upsert(batch_id, self._changes(pieces), deleted=~F.col("starts"))
 
-    def _stored_around(self, houses: DataFrame, batch_id: int) -> DataFrame:
-        gap = seconds(self.gap_seconds)
-        reach = houses.groupBy(F.col("owner_id").alias("owner")).agg(
-            (F.min("time_stamp") - gap).alias("earliest"),
-            (F.max("time_stamp") + gap).alias("latest"),
-        )
-        # A session with the same start only ever grows, so its newer rows pass if an older does.
-        return self.sessions.read(batch_id, lambda stored: _within_reach(stored, reach))
-
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that got houses (``starts``), and the stored ones that these absorbed."""
-        in_time = Window.partitionBy("owner_id").orderBy("first_at", F.desc("is_stored"))
-        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        continues = (F.col("first_at") - reached <= seconds(self.gap_seconds)).eqNullSafe(True)
-        session = Window.partitionBy("owner_id", "session_no")
-        totals = {
-            "last_at": F.max("last_at").over(session),
-            "house_count": F.sum("house_count").over(session),
-            "total_price": F.sum("total_price").over(session),
-            "is_unchanged": F.bool_and("is_stored").over(session),
-        }
-        return (
-            pieces.withColumn("starts", ~continues)
-            .withColumn("session_no", F.count_if("starts").over(in_time))
-            .withColumns(totals)
-            .where(~F.col("is_unchanged") & (F.col("starts") | F.col("is_stored")))
+    def result(self) -> DataFrame:
+        return with_hot_keys_apart(
+            stage(self.table.read(), "cells"),
+            ["owner_id"],
+            ordinary=lambda cells: self._sessions(cells, running_in_small_groups),
+            crowded=lambda cells: self._sessions(cells, running),
         )
 
-
-def _within_reach(sessions: DataFrame, reach: DataFrame) -> DataFrame:
-    """The sessions that touch the time from their ``owner``'s ``earliest`` to ``latest``."""
-    if not fits_broadcast(sessions):
-        # Lets Spark see the size of the reach, and skip the files of sessions that ended long ago.
-        reach = stage(reach, "reach")
-        sessions = sessions.where(F.col("last_at") >= reach.agg(F.min("earliest")).scalar())
-    is_near = F.expr("owner_id = owner AND last_at >= earliest AND first_at <= latest")
-    return sessions.join(reach, is_near, "left_semi")
+    def _sessions(self, cells: DataFrame, along: Callable[..., DataFrame]) -> DataFrame:
+        compared = along(cells, ["cell_start"], ["owner_id"], reached=max_before("last_at"))
+        continues = F.col("first_at") - F.col("reached") <= seconds(self.gap_seconds)
+        own_start = F.when(~continues.eqNullSafe(True), F.col("first_at"))
+        placed = along(compared, ["cell_start"], ["owner_id"], started=max_before(own_start))
+        return placed.groupBy("owner_id", F.coalesce(own_start, "started").alias("first_at")).agg(
+            F.max("last_at").alias("last_at"),
+            F.sum("house_count").alias("house_count"),
+            exact_sum("total_price").alias("total_price"),
+        )
 
 
 def stream_owner_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each owner's arriving houses into bursts, to spot bulk registrations.
 
-    Replays the folder's houses as a stream, and returns the stored sessions.
+    Replays the folder's houses as a stream, and returns the sessions.
     """
     job = OwnerSessions(spark, scratch_path(spark, "owner-sessions"))
     return job.replay(table_in(spark, folder, "houses"))

@@ -1,17 +1,17 @@
 """The table behind a stream's result: a row per key, updated once by each batch."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from deedflow.operators.joins import rows_with_keys
 from deedflow.operators.keys import latest_per_key
 from deedflow.operators.ordering import in_key_order
 from deedflow.schemas import require_schema, schema_of, types_of
 from deedflow.session import small_frame
-from deedflow.sources.commits import Commits
+from deedflow.sources import files
+from deedflow.sources.commits import FOLDER_PATTERN, Commits
 
 _MERGED_AT_ONCE = 8
 
@@ -31,12 +31,12 @@ class UpsertTable:
         location: str,
         schema: StructType,
         key: Sequence[str],
-        newest_by: str = "_batch",
+        newest_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
-        self._newest_by = newest_by
+        self._newest_by = newest_by or "_batch"
         self._commits = Commits(spark, location)
         self._stored = schema_of(**types_of(schema), _batch=LongType(), _deleted=BooleanType())
 
@@ -58,35 +58,35 @@ class UpsertTable:
         first_batch = _first_batch_in(batch_id)
         if first_batch < batch_id:
             merged = self._newest(changes.union(self._changes(first_batch, batch_id)))
+            if first_batch == 0:
+                # No older row is left for a deletion to hide.
+                merged = merged.where(~F.col("_deleted"))
             changes = in_key_order(merged, self.key[-1])
         self._commits.write(batch_id, changes)
 
-    def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The rows as they are now, or as they were before the given batch.
-
-        ``narrow`` discards stored rows before they are shuffled. If it keeps a row of some key, it
-        must keep that key's newer rows as well.
-        """
-        changes = self._changes(0, self.batches() if before is None else before)
-        newest = self._newest(changes if narrow is None else narrow(changes))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the given batch."""
+        newest = self._newest(self._changes(0, self.batches() if before is None else before))
         return newest.where(~F.col("_deleted")).select(self.schema.names)
 
-    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that these keys had before the given batch. The key must be one whole number."""
-        (key,) = self.key
-        return self.read(before, lambda stored: rows_with_keys(stored, keys, key))
+    def obsolete_folders(self) -> list[str]:
+        """The folders of failed writes, and of batches that a later one has merged."""
+        location, current = self._commits.location, self._folders(0, self.batches())
+        stored = files.matching(self.spark, location, FOLDER_PATTERN)
+        return sorted({f"{location}/{folder}" for folder in stored}.difference(current))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.key, self._newest_by)
 
-    def _changes(self, first_batch: int, before: int) -> DataFrame:
-        folders = [
+    def _folders(self, first_batch: int, before: int) -> list[str]:
+        return [
             f"{self._commits.location}/{folder}"
             for number in _covering(first_batch, before)
             for folder in self._commits.folders(number)
         ]
+
+    def _changes(self, first_batch: int, before: int) -> DataFrame:
+        folders = self._folders(first_batch, before)
         if not folders:
             return small_frame(self.spark, [], self._stored)
         return self.spark.read.schema(self._stored).parquet(*folders)

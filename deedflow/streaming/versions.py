@@ -1,89 +1,95 @@
 """Streams of extracts, which arrive late and twice: the latest versions, and who holds them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType
 
 from deedflow.functions.numbers import EXACT, exact_sum
-from deedflow.operators.keys import latest_per_key
+from deedflow.functions.times import microseconds
+from deedflow.operators.keys import latest_per_key, thin_out_copies
 from deedflow.schemas import HOUSE_EXTRACTS, schema_of
-from deedflow.session import cached
 from deedflow.sources.folder import table_in
 from deedflow.sources.scratch import scratch_path
-from deedflow.streaming.job import StreamJob, for_each_batch
-from deedflow.streaming.upserts import UpsertTable
+from deedflow.sources.shipping import ship_package
+from deedflow.streaming.job import KeyedJob
 
 HOLDINGS = schema_of(owner_id=LongType(), house_count=LongType(), total_price=EXACT)
 
-_OWNERSHIP = StructType(
-    [HOUSE_EXTRACTS[name] for name in ("id", "extracted_at", "owner_id", "house_price")]
-)
+# What is remembered of a house: 64-bit numbers without nulls, which pandas keeps exact.
+_OWNERSHIP = ["id", "version", "is_owned", "owner_id", "house_price"]
+# An entry of the state store covers 1,024 consecutive ids, so that it is updated as arrays.
+_ID_BITS_PER_ENTRY = 10
 
 
-class LatestHouses(StreamJob):
+class LatestHouses(KeyedJob):
     """Keeps each house's latest version. An older one that arrives later never replaces it."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.houses = UpsertTable(
-            spark, f"{location}/houses", HOUSE_EXTRACTS, ["id"], newest_by="extracted_at"
-        )
-
-    def writer(self, extracts: DataFrame) -> DataStreamWriter:
-        return for_each_batch(extracts, self.add_batch)
+    schema, key, newest_by = HOUSE_EXTRACTS, ("id",), "extracted_at"
 
-    def result(self) -> DataFrame:
-        return self.houses.read()
+    def changes(self, extracts: DataFrame) -> DataFrame:
+        return extracts
 
-    def add_batch(self, extracts: DataFrame, batch_id: int) -> None:
+    def add_batch(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert the batch's latest version of each house."""
-        self.houses.upsert(batch_id, latest_per_key(extracts, ["id"], "extracted_at"))
+        self.table.upsert(batch_id, latest_per_key(changes, ["id"], "extracted_at"))
 
 
-class OwnerHoldings(StreamJob):
+class OwnerHoldings(KeyedJob):
     """Keeps each owner's number and value of houses while houses change owner and price.
 
-    A batch moves each changed house from its former owner's totals to its present owner's, so an
-    owner's other houses are never read again, however many they are.
+    The state store has each house's current version and each owner's totals. A batch moves each
+    changed house from its former owner's totals to its present owner's, so an owner's other houses
+    are never read again, however many they are.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.ownership = UpsertTable(spark, f"{location}/ownership", _OWNERSHIP, ["id"])
-        self.holdings = UpsertTable(spark, f"{location}/holdings", HOLDINGS, ["owner_id"])
-
-    def writer(self, extracts: DataFrame) -> DataStreamWriter:
-        return for_each_batch(extracts.select(_OWNERSHIP.names), self.add_batch)
-
-    def result(self) -> DataFrame:
-        return self.holdings.read()
-
-    def add_batch(self, extracts: DataFrame, batch_id: int) -> None:
-        """Apply those of the batch's versions that are newer than the stored ones."""
-        stored = self.ownership.look_up(extracts, before=batch_id)
-        former = stored.select("id", F.struct("*").alias("former"))
-        is_newer = F.col("former").isNull() | (F.col("extracted_at") > F.col("former.extracted_at"))
-        arrived = latest_per_key(extracts, ["id"], "extracted_at").join(former, "id", "left")
-        with cached(arrived.where(is_newer)) as changed:
-            self.ownership.upsert(batch_id, changed)
-            moves = _moves(changed)
-            totals = (
-                moves.union(self.holdings.look_up(moves, before=batch_id))
-                .groupBy("owner_id")
-                .agg(
-                    F.sum("house_count").alias("house_count"),
-                    exact_sum("total_price").alias("total_price"),
-                )
+    schema, key = HOLDINGS, ("owner_id",)
+
+    def changes(self, extracts: DataFrame) -> DataFrame:
+        ship_package(self.spark)
+        versions = extracts.select(
+            "id",
+            microseconds(F.col("extracted_at")),
+            F.col("owner_id").isNotNull().cast("bigint"),
+            F.coalesce("owner_id", F.lit(0)),
+            F.coalesce("house_price", F.lit(0)),
+        ).toDF(*_OWNERSHIP)
+        moves = (
+            thin_out_copies(versions, ["id"], newest_by="version")
+            .withColumn("entry", F.shiftright("id", _ID_BITS_PER_ENTRY))
+            .groupBy("entry")
+            .applyInPandasWithState(
+                _moves,
+                outputStructType="owner_id bigint, house_price bigint, houses bigint",
+                stateStructType="versions binary",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.NoTimeout,
             )
-            self.holdings.upsert(batch_id, totals, deleted=F.col("house_count") == 0)
-
+        )
+        return moves.groupBy("owner_id").agg(
+            F.sum("houses").alias("house_count"),
+            exact_sum(F.col("house_price").cast(EXACT) * F.col("houses")).alias("total_price"),
+        )
 
-def _moves(changed: DataFrame) -> DataFrame:
-    """What each changed house adds to its present owner and takes from its former one."""
-    gains = changed.select("owner_id", F.lit(1), F.col("house_price").cast(EXACT))
-    losses = changed.select("former.owner_id", F.lit(-1), -F.col("former.house_price").cast(EXACT))
-    return gains.union(losses).toDF(*HOLDINGS.names).where(F.col("owner_id").isNotNull())
+    def removes_key(self) -> Column:
+        return F.col("house_count") == 0
+
+
+def _moves(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply newer versions to one entry's houses; yield what owners gain (1) and lose (-1)."""
+    stored = np.frombuffer(state.get[0] if state.exists else b"", "<i8")
+    current = former = pd.DataFrame(stored.reshape(-1, len(_OWNERSHIP)), columns=_OWNERSHIP)
+    for arrived in arrivals:
+        in_time = pd.concat([current, arrived[_OWNERSHIP]]).sort_values("version")
+        current = in_time.drop_duplicates("id", keep="last")
+    state.update((current.to_numpy("<i8").tobytes(),))
+    both = pd.concat([current.assign(houses=1), former.assign(houses=-1)])
+    changed = both.drop_duplicates(["id", "version"], keep=False)
+    yield changed.loc[changed["is_owned"] == 1, ["owner_id", "house_price", "houses"]]
 
 
 def stream_upsert_latest_houses(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,13 +11,14 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from deedflow.schemas import HOUSES, PERSONS, TARGET, SchemaMismatch, schema_of
 from deedflow.session import small_frame
+from deedflow.sources import footers
 from deedflow.sources.catalog import CatalogTable
 from deedflow.sources.csv import CsvTable
-from deedflow.sources.jdbc import JdbcTable
+from deedflow.sources.jdbc import Database, JdbcTable
 from deedflow.sources.parquet import ParquetTable
 from deedflow.sources.scratch import scratch_path, stage, temporary_scratch
 from deedflow.sources.versioned import DailyTable, VersionedTable
@@ -88,6 +89,41 @@ def test_undeclared_rows_are_neither_read_nor_written(spark, tmp_path, change, c
         table.read()
 
 
+@pytest.mark.parametrize("few_files", [0, 64], ids=["on executors", "directly"])
+@pytest.mark.parametrize(
+    ("change", "complaint"),
+    [
+        (lambda rows: rows.withColumnRenamed("l_name", "surname"), "missing column l_name"),
+        (lambda rows: rows.drop("id"), "missing column id"),
+        (lambda rows: rows.withColumn("id", F.lit(1)), "id is int, not bigint"),
+    ],
+)
+def test_one_wrong_file_among_many_fails_a_read(
+    spark, tmp_path, monkeypatch, few_files, change, complaint
+):
+    monkeypatch.setattr(footers, "_FEW_FILES", few_files)
+    table = ParquetTable(spark, str(tmp_path / "100% of persons"), PERSONS)
+    table.create(frame(spark, PERSONS, map(person, range(20))).repartition(5))
+    assert table.read().count() == 20
+    change(frame(spark, PERSONS, [person(20)])).write.parquet(table.location, mode="append")
+    for reader in (table, ParquetTable(spark, table.location, PERSONS)):
+        with pytest.raises(SchemaMismatch, match=complaint):
+            reader.read()
+
+
+def test_a_column_may_come_from_the_names_of_folders(spark, tmp_path):
+    frame(spark, PERSONS, [person(1)]).write.parquet(f"{tmp_path}/persons", partitionBy="f_name")
+    assert dicts(ParquetTable(spark, f"{tmp_path}/persons", PERSONS).read()) == [person(1)]
+
+
+def test_many_small_appends_leave_few_folders(spark):
+    table = table_of(spark, COUNTS, kind=VersionedTable)
+    for key in range(26):
+        table.append(small_frame(spark, [(key, 1)], COUNTS))
+        assert len(table.commits.latest()) <= 16
+    assert values(table.read(), "key") == list(range(26))
+
+
 @pytest.mark.parametrize("kind", [ParquetTable, CsvTable, VersionedTable, DailyTable, CatalogTable])
 def test_an_append_publishes_nothing_of_a_killed_write(spark, tmp_path, kind):
     table = kind(spark, tmp_path.name if kind is CatalogTable else str(tmp_path), PERSONS)
@@ -145,6 +181,21 @@ def test_a_database_is_read_evenly_despite_huge_id_gaps(spark, database):
     assert largest_share(table.read()) < 2 / database.connections
 
 
+def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark):
+    unreachable = JdbcTable(spark, "persons", PERSONS, Database("jdbc:derby:memory:never-made"))
+    with pytest.raises(Exception, match="never-made' not found"):
+        unreachable.exists()
+
+
+def test_a_key_too_large_for_a_database_is_caught_before_any_row_is_sent(spark, database):
+    JdbcTable(spark, "ids", schema_of(id=IntegerType()), database).create_if_absent()
+    table = JdbcTable(spark, "ids", schema_of(id=LongType()), database)
+    with pytest.raises(OverflowError, match="id"):
+        table.append(spark.range(2**31 - 100, 2**31 + 1))
+    table.append(spark.range(2**31 - 1, 2**31))
+    assert values(table.read(), "id") == [2**31 - 1]
+
+
 @pytest.mark.parametrize(("stutters", "stored"), [(1, [1, 2, 3]), (3, [1])])
 def test_an_atomic_append_lands_once_or_not_at_all(spark, database, monkeypatch, stutters, stored):
     table = JdbcTable(spark, "persons", PERSONS, replace(database, atomic=True))
@@ -214,6 +265,14 @@ def test_upserts_follow_a_dictionary_through_merges_and_repeats(spark, tmp_path)
             table.upsert(out_of_turn, rows)
 
 
+def test_a_full_merge_drops_deletions_and_leaves_its_inputs_obsolete(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"])
+    for batch_id in range(8):
+        table.upsert(batch_id, small_frame(spark, [(batch_id // 2, 1)], COUNTS), batch_id % 2 == 1)
+    assert spark.read.parquet(*table.read().inputFiles()).isEmpty()
+    assert len(table.obsolete_folders()) == 7
+
+
 def test_temporary_scratch_removes_only_its_own_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     lasting = stage(spark.range(3), "lasting")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from deedflow.queries import sql_definition
 from deedflow.schemas import HOUSE_BATCHES, HOUSE_EXTRACTS, HOUSES, PERSONS, TARGET
@@ -14,7 +15,7 @@ from deedflow.sources.folder import read_table
 from deedflow.sources.parquet import ParquetTable
 from deedflow.streaming import arrivals, matches, sessions, versions
 from deedflow.streaming.continuous_load import ContinuousLoad
-from deedflow.streaming.job import watch_folder
+from deedflow.streaming.job import Inbox
 from tests.rows import NOON, assert_matches_sql, frame, house, person, stored_rows, table_of, values
 
 
@@ -22,7 +23,7 @@ def stream_of(rows, files=2):
     """The rows as a stream that takes a batch per file."""
     inbox = table_of(rows.sparkSession, rows.schema)
     inbox.create(rows.repartition(files))
-    return watch_folder(rows.sparkSession, inbox.location, rows.schema, files_per_batch=1)
+    return Inbox(rows.sparkSession, inbox.location, rows.schema, files_per_batch=1)
 
 
 class Inboxes:
@@ -36,7 +37,7 @@ class Inboxes:
         spark = self.job.spark
         for table, rows in zip(self.tables, deliveries, strict=True):
             table.append(frame(spark, table.schema, rows))
-        streams = [watch_folder(spark, t.location, t.schema, 100) for t in self.tables]
+        streams = [Inbox(spark, t.location, t.schema, 100) for t in self.tables]
         self.job.start(*streams).awaitTermination()
         return self.job.result()
 
@@ -46,11 +47,11 @@ class Inboxes:
     [
         (arrivals.FeedHealth, arrivals.stream_feed_health, ["houses"], 1),
         (versions.LatestHouses, versions.stream_upsert_latest_houses, ["house_extracts"], 1),
-        (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 3),
-        (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 4),
+        (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 1),
+        (versions.OwnerHoldings, versions.stream_owner_holdings, ["house_extracts"], 2),
         (sessions.OwnerSessions, sessions.stream_owner_sessions, ["houses"], 2),
-        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 4),
-        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 5),
+        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 1),
+        (matches.OwnerMatches, matches.stream_join_houses_to_owners, ["houses", "persons"], 2),
     ],
 )
 def test_a_job_resumes_inside_a_batch(
@@ -95,10 +96,43 @@ def test_the_continuous_load_finishes_a_half_written_batch(spark, tmp_path):
     stopping = ContinuousLoad(spark, str(tmp_path), persons, failing_target)
     with pytest.raises(StreamingQueryException, match="stopped"):
         stopping.start(stream).awaitTermination()
+    counters = ("batch_id", "source_rows", "appended_rows", "finished")
+    assert values(stopping.history(), *counters) == [(0, 3, 2, False)]
     resumed = ContinuousLoad(spark, str(tmp_path), persons, target)
     resumed.start(stream).awaitTermination()
     assert values(target.read(), "id") == [1, 2]
-    assert values(resumed.history.read(), "batch_id", "source_rows", "appended_rows") == [(0, 3, 2)]
+    assert values(resumed.history(), *counters) == [(0, 3, 2, True)]
+
+
+def test_a_wrong_file_stops_a_running_load_before_its_rows_are_written(spark, tmp_path):
+    houses, target = table_of(spark, HOUSES, [house(1)]), table_of(spark, TARGET)
+    job = ContinuousLoad(spark, str(tmp_path), table_of(spark, PERSONS, []), target)
+    running = job.start(Inbox(spark, houses.location, HOUSES, 100), interval="1 second")
+    running.processAllAvailable()
+    wrong = frame(spark, HOUSES, [house(2)]).withColumn("note", F.lit("undeclared"))
+    wrong.write.parquet(houses.location, mode="append")
+    with pytest.raises(StreamingQueryException, match="SchemaMismatch.*unexpected column note"):
+        running.awaitTermination(120)
+    assert values(target.read(), "id") == [1] and values(job.history(), "batch_id") == [0]
+
+
+@pytest.mark.parametrize(
+    ("kind", "schemas"),
+    [
+        (matches.OwnerMatches, [HOUSES, PERSONS]),
+        (sessions.OwnerSessions, [HOUSES]),
+        (versions.OwnerHoldings, [HOUSE_EXTRACTS]),
+    ],
+)
+def test_a_batch_does_not_read_what_earlier_ones_stored(spark, tmp_path, kind, schemas):
+    inboxes = Inboxes(kind(spark, str(tmp_path)), *schemas)
+    inboxes.job.result = inboxes.job.table.batches
+    for number in (1, 2):
+        arrivals = [house(number, extracted_at=NOON)], [person(number)]
+        assert inboxes.deliver(*arrivals[: len(schemas)]) == number
+        # Deliberately corrupted, so that any read of it would fail.
+        for path in Path(tmp_path, "table").rglob("*.parquet"):
+            path.write_bytes(b"unreadable")
 
 
 def test_the_continuous_load_sees_new_persons_and_skips_resent_houses(spark, tmp_path):
@@ -118,7 +152,7 @@ def test_a_replay_takes_several_batches_and_each_row_once(spark, tmp_path, files
     persons, target = table_of(spark, PERSONS, []), table_of(spark, TARGET)
     job = ContinuousLoad(spark, str(tmp_path), persons, target)
     assert values(job.replay(houses), "id") == list(range(5))
-    assert values(job.history.read(), "batch_id", "source_rows") == list(enumerate(batches))
+    assert values(job.history(), "batch_id", "source_rows") == list(enumerate(batches))
 
 
 def test_a_file_is_read_however_old_it_is_when_it_arrives(spark, tmp_path):
