@@ -1,19 +1,24 @@
 """How well the target's files are ordered by id, which tells when it is time to compact it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.ordering import running, sum_before
+from deedflow.sources.folder import target_in_files
+
+_PATH_AND_SIZE = ("_metadata.file_path", "_metadata.file_size")
 
 
-def describe_files(stored: DataFrame) -> DataFrame:
-    """Per file of a table its size, its range of ids, and how many other files' ranges meet it.
+def describe_files(stored: DataFrame, by: Sequence[str] = _PATH_AND_SIZE) -> DataFrame:
+    """Per file, known ``by`` these columns, its range of ids and how many others meet it.
 
     A search for an id must open every file whose range holds it, so after a compaction just one.
     No pairs of files are formed: a range meets those that begin before its end, except those that
     end before its beginning.
     """
-    per_file = stored.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+    per_file = stored.groupBy(*by).agg(
         F.count("*").alias("row_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )
     is_end = F.col("is_end")
@@ -22,9 +27,20 @@ def describe_files(stored: DataFrame) -> DataFrame:
     )
     swept = running(
         ends,
-        ["id", "is_end", "file_path"],
+        ["id", "is_end", per_file.columns[0]],
         begun=sum_before((~is_end).cast("int")),
         ended=sum_before(is_end.cast("int")),
     )
     met = F.sum(F.when(is_end, F.col("begun") - 1).otherwise(-F.col("ended")))
     return swept.groupBy(per_file.columns).agg(met.alias("overlapping_files"))
+
+
+def target_file_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Show each target file's id range and how many others overlap it, to tell when to compact.
+
+    Works on a copy of the folder's target files, and returns a row per file.
+    """
+    stored = target_in_files(spark, folder).read()
+    return describe_files(stored, ["_metadata.file_path", "file_id"]).selectExpr(
+        "file_id", "row_count", "first_id AS min_id", "last_id AS max_id", "overlapping_files"
+    )

@@ -14,8 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.analytics import owners, prices
 from deedflow.models import anomalies, districts, expected_prices, single_units
-from deedflow.monitoring import backlog, edits, feed, runs, sketches
-from deedflow.plans import cleaning, extracts, gated_load, generate, ingest, load, persons, upkeep
+from deedflow.monitoring import backlog, edits, feed, layout, runs, sketches
+from deedflow.plans import (
+    cleaning,
+    databases,
+    extracts,
+    gated_load,
+    generate,
+    ingest,
+    load,
+    persons,
+    rollback,
+    upkeep,
+)
 from deedflow.quality import identity, keys, profiles, reconcile, rules
 from deedflow.streaming import arrivals, continuous_load, matches, sessions, versions
 
@@ -27,6 +38,8 @@ QUERIES_BY_AREA: dict[str, list[Query]] = {
         load.load_run_metrics,
         load.create_target_and_first_load,
         load.load_from_csv_dumps,
+        databases.create_database_tables,
+        databases.load_between_databases,
         gated_load.quality_gated_load,
         extracts.load_deduplicated_extracts,
         extracts.load_successive_extracts,
@@ -50,6 +63,8 @@ QUERIES_BY_AREA: dict[str, list[Query]] = {
         upkeep.merge_source_into_target,
         upkeep.refresh_owner_names,
         upkeep.reload_mismatched_days,
+        rollback.roll_back_target,
+        layout.target_file_layout,
     ],
     "Data quality": [
         keys.table_key_counts,

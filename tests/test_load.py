@@ -1,6 +1,7 @@
 """What the loads write and record, also when they are repeated, stopped or overtaken."""
 
 from datetime import timedelta
+from itertools import count
 
 import pytest
 from pyspark import TaskContext
@@ -10,8 +11,10 @@ from deedflow.plans.extracts import catch_up, load_latest_versions
 from deedflow.plans.gated_load import QUARANTINED_HOUSES, run_gated_load
 from deedflow.plans.generate import make_houses, make_persons
 from deedflow.plans.load import LoadError, load_run_metrics, run_load
-from deedflow.plans.snapshot import pin_moment, read_as_of
-from deedflow.schemas import HOUSE_EXTRACTS, HOUSES, PERSONS, RUN_HISTORY, TARGET
+from deedflow.plans.narrow_load import OVERFLOWING_HOUSES, run_narrow_load
+from deedflow.plans.snapshot import SourceNeverPaused, pin_moment, read_as_of
+from deedflow.register.tables import with_narrow_keys
+from deedflow.schemas import HOUSE_EXTRACTS, HOUSES, PERSONS, RUN_HISTORY, TARGET, SchemaMismatch
 from deedflow.sources.jdbc import JdbcTable
 from deedflow.sources.parquet import ParquetTable
 from tests.rows import (
@@ -217,6 +220,52 @@ def test_a_moment_is_pinned_again_if_houses_arrive_between_its_marks(spark):
     assert pin_moment(houses, table_of(spark, PERSONS, [person(1)], Overtaken)) == (2, 7)
 
 
+def test_a_source_that_never_pauses_fails_visibly(spark):
+    class Busy(ParquetTable):
+        marks = count()
+
+        def highest(self, column):
+            return next(self.marks)
+
+    with pytest.raises(SourceNeverPaused):
+        pin_moment(table_of(spark, HOUSES, kind=Busy), table_of(spark, PERSONS, kind=Busy))
+
+
+def test_a_database_gives_both_marks_in_one_statement_and_only_names(spark, database, monkeypatch):
+    houses = JdbcTable(spark, "houses", HOUSES, database)
+    persons = JdbcTable(spark, "persons", PERSONS, database)
+    houses.create(frame(spark, HOUSES, [house(5)]))
+    persons.create_if_absent()
+    monkeypatch.setattr(JdbcTable, "highest", None)
+    moment = pin_moment(houses, persons)
+    assert moment == (5, None)
+    assert read_as_of(moment, houses, persons)[1].columns == ["id", "f_name", "l_name"]
+
+
+def test_a_house_without_an_id_fails_the_load(spark, persons, target):
+    with pytest.raises(SchemaMismatch, match="without an id"):
+        run_load(frame(spark, HOUSES, [house(2), house(None)]), persons, target)
+    assert dicts(target.read()) == ALREADY_LOADED
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_narrow_target_takes_what_fits_and_the_rest_is_noted_once(
+    spark, database, persons, in_database
+):
+    schema = with_narrow_keys(TARGET)
+    target = JdbcTable(spark, "slim", schema, database) if in_database else table_of(spark, schema)
+    target.create(frame(spark, schema, [loaded_house(1)]))
+    source = [house(1), house(2**31 - 1), house(2**32 + 1), house(3, owner_id=2**31), *SOURCE[4:]]
+    quarantine = table_of(spark, OVERFLOWING_HOUSES)
+    refused = [(3, "person_id"), (5, "house_price"), (2**32 + 1, "id")]
+    for loaded in ([2**31 - 1], []):
+        houses = frame(spark, HOUSES, source)
+        report = run_narrow_load(houses, persons, target.declared_as(TARGET), quarantine)
+        assert values(report.where("outcome = 'loaded'"), "stored_id") == loaded
+        assert dicts(target.read()) == [loaded_house(1), loaded_house(2**31 - 1)]
+        assert values(quarantine.read(), "id", "overflow_columns") == refused
+
+
 def extract(run, house_id, **changes):
     return house(house_id, extracted_at=NOON + timedelta(hours=run), **changes)
 
@@ -246,6 +295,9 @@ def test_latest_versions_are_loaded_once(spark, persons, target):
     first = load_latest_versions(extracts, persons, target)
     assert load_latest_versions(extracts, persons, target).metrics.appended_rows == 0
     assert values(first.read_back(), "id", "area") == [(2, 80), (3, 90)]
+    incomplete = sum(None in row.values() for row in EXTRACTS)
+    assert (first.metrics.source_rows, first.metrics.rejected_rows) == (len(EXTRACTS), incomplete)
+    assert (first.metrics.new_rows, first.metrics.appended_rows) == (2, 2)
 
 
 def test_a_quarantined_house_is_noted_once_and_loaded_when_corrected(spark, persons, target):

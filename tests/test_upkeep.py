@@ -1,12 +1,17 @@
 """What the cleaning and upkeep jobs leave in their tables, and that a rerun changes nothing."""
 
 import math
+from datetime import datetime
+
+import pytest
+from pyspark.sql import functions as F
 
 from deedflow.plans.cleaning import REJECTED_HOUSES, quarantine, repair_gaps
+from deedflow.plans.rollback import roll_back
 from deedflow.plans.upkeep import compact, merge, refresh_names, reload_days
 from deedflow.quality.reconcile import compare_houses
-from deedflow.schemas import HOUSES, PERSONS, TARGET
-from deedflow.sources.folder import copy_as, read_table, read_tables
+from deedflow.schemas import HOUSES, PERSONS, TARGET, TARGET_FILES
+from deedflow.sources.folder import WorkingCopy, copy_as, read_table, read_tables, target_in_files
 from deedflow.sources.versioned import DailyTable, VersionedTable
 from tests.rows import (
     assert_same_rows,
@@ -106,3 +111,41 @@ def test_reloading_keeps_the_files_of_matching_days(spark, sample_folder):
     assert kept and kept == before & set(target.read().inputFiles())
     assert all(ids == sorted(ids) for ids in ids_per_file(target))
     assert reload_days(*source, target).where("reloaded").isEmpty()
+
+
+@pytest.mark.parametrize("is_working_copy", [False, True])
+@pytest.mark.parametrize("job", ["merge", "refresh names"])
+def test_one_edit_rewrites_one_file(spark, tmp_path, job, is_working_copy):
+    stored = [loaded_house(n, **({"owner_full_name": "old"} if n == 7 else {})) for n in range(40)]
+    target = VersionedTable(spark, str(tmp_path / "the target"), TARGET)
+    target.create(frame(spark, TARGET, stored).repartitionByRange(4, "id"))
+    if is_working_copy:
+        target = WorkingCopy(target, str(tmp_path / "copy"))
+    before, persons = set(target.read().inputFiles()), frame(spark, PERSONS, [person(1)])
+    if job == "merge":
+        merge(frame(spark, HOUSES, map(house, range(40))), persons, target)
+    else:
+        refresh_names(persons, target)
+    assert len(before & set(target.read().inputFiles())) == 3
+    assert dicts(target.read()) == [loaded_house(n) for n in range(40)]
+    assert is_working_copy or not target.obsolete_folders()
+
+
+def test_a_merge_does_not_rely_on_hashes(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0))
+    target = table_of(spark, TARGET, [loaded_house(1, house_price=10_000)], VersionedTable)
+    merged = merge(frame(spark, HOUSES, [house(1)]), frame(spark, PERSONS, [person(1)]), target)
+    assert dicts(merged.rows) == [loaded_house(1) | {"action": "updated"}]
+
+
+def test_a_roll_back_moves_later_rows_out_and_spares_the_other_files(spark, odd_folder):
+    target, moment = target_in_files(spark, odd_folder), datetime(2026, 1, 5)
+    before, removed = set(target.read().inputFiles()), table_of(spark, TARGET_FILES)
+    rows = stored_rows(odd_folder, "loaded_house_files")
+    later = [row for row in rows if row["written_at"] > moment]
+    roll_back(target, moment, removed)
+    assert_same_rows(dicts(removed.read()), later)
+    assert_same_rows(dicts(target.read()) + later, rows)
+    assert len(before) == len({row["file_id"] for row in rows})
+    assert len(before - set(target.read().inputFiles())) == len({row["file_id"] for row in later})
+    assert roll_back(target, moment, table_of(spark, TARGET_FILES)).isEmpty()
