@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedflow.cli.locations import open_table
+from deedflow.register.persons import NAME_COLUMNS
+from deedflow.schemas import PERSONS
 from deedflow.sources.folder import AnyTable
 from deedflow.sources.jdbc import Database
 from deedflow.sources.table import Table
@@ -43,6 +45,15 @@ class Call:
         """A snapshot of the table that an option names."""
         return self.table(option, schema).snapshot()
 
+    def names(self) -> DataFrame:
+        """A snapshot of the ids and names in ``--persons``."""
+        return self.table("persons", PERSONS).snapshot(columns=NAME_COLUMNS)
+
+    def require_new_output(self) -> None:
+        """Fail before any work is done if its report could not be written afterwards."""
+        if getattr(self.arguments, "output", None) and self.table("output", StructType()).exists():
+            raise FileExistsError(f"{self.arguments.output} exists already")
+
     def deliver(self, report: DataFrame) -> None:
         """Write the whole report to ``--output``; without that option, show its beginning."""
         if output := self.table("output", report.schema):
@@ -86,3 +97,5 @@ HOUSES_OPTION = table_option("--houses", "the register's houses")
 PERSONS_OPTION = table_option("--persons", "the register's persons")
 TARGET_OPTION = table_option("--target", "the warehouse table")
 OUTPUT_OPTION = table_option("--output", "a new table for the report", required=False)
+# A job that changes tables cannot give its report a second time, so all of it must be kept.
+KEPT_OUTPUT_OPTION = table_option("--output", "a new table for the report")

@@ -8,6 +8,7 @@ from string import Template
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from deedflow.register.tables import constraints_of
 from deedflow.sources.catalog import CatalogTable
 from deedflow.sources.csv import CsvTable
 from deedflow.sources.jdbc import Database, JdbcTable
@@ -40,14 +41,19 @@ def open_table(
     prefix, _, rest = location.partition(":")
     if prefix == "db":
         database, _, name = rest.partition("/")
-        if database not in databases:
-            raise ValueError(f"the connections file has no section [{database}]")
-        return JdbcTable(spark, name, schema, databases[database])
+        return JdbcTable(spark, name, schema, named(database, databases), constraints_of(schema))
     if prefix in _KINDS and rest:
         return _KINDS[prefix](spark, rest, schema)
     return ParquetTable(spark, location, schema)
 
 
+def named(section: str, databases: Mapping[str, Database]) -> Database:
+    """The database that a section of the connections file describes."""
+    if section not in databases:
+        raise ValueError(f"the connections file has no section [{section}]")
+    return databases[section]
+
+
 def read_connections(path: str) -> dict[str, Database]:
     """The databases in an INI file, by section.
 

@@ -38,5 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("deedflow").setLevel(logging.INFO)
     databases = locations.read_connections(arguments.connections) if arguments.connections else {}
     spark = start_session(f"deedflow {arguments.command.name}")
+    call = Call(spark, arguments, databases)
+    call.require_new_output()
     with temporary_scratch(spark):
-        arguments.command.run(Call(spark, arguments, databases))
+        arguments.command.run(call)

@@ -14,11 +14,11 @@ from deedflow.cli.command import (
 from deedflow.models.expected_prices import price_waiting_houses
 from deedflow.monitoring import sketches
 from deedflow.monitoring.layout import describe_files
-from deedflow.operators.bloom import FILTER, build_filter
+from deedflow.operators.id_screen import ID_SUMMARY, summarize_ids
 from deedflow.queries import QUERIES, QUERIES_BY_AREA, purpose_of
 from deedflow.schemas import HOUSES, TARGET
 from deedflow.sources.parquet import ParquetTable
-from deedflow.sources.versioned import CommittedTable
+from deedflow.sources.versioned import CommittedTable, VersionedTable
 
 
 def queries(call: Call) -> None:
@@ -46,10 +46,14 @@ def obsolete(call: Call) -> None:
 
 
 def sketch_target(call: Call) -> None:
-    """Store small summaries of the target: its distinct counts per day, and a filter of its ids."""
-    target = call.rows("target", TARGET)
-    call.table("sketches", sketches.DAILY_SKETCHES).create(sketches.sketch_days(target))
-    call.table("filter", FILTER).create(build_filter(target, "id"))
+    """Store small summaries of the target: its distinct counts per day, and a filter of its ids.
+
+    Both go to versioned tables. Run it again after a load to bring them up to date.
+    """
+    daily = call.table("sketches", sketches.DAILY_SKETCHES, VersionedTable)
+    ids, target = call.table("filter", ID_SUMMARY, VersionedTable), call.rows("target", TARGET)
+    daily.replace(sketches.sketch_days(target))
+    ids.replace(summarize_ids(target))
 
 
 def estimate_span(call: Call) -> None:
@@ -59,8 +63,9 @@ def estimate_span(call: Call) -> None:
 
 
 def screen(call: Call) -> None:
-    """Tell from a stored filter which houses are certainly not in the target."""
-    call.deliver(sketches.screen_houses(call.rows("houses", HOUSES), call.rows("filter", FILTER)))
+    """Tell from a stored filter which houses the target lacked when it was last sketched."""
+    summary = call.rows("filter", ID_SUMMARY)
+    call.deliver(sketches.screen_houses(call.rows("houses", HOUSES), summary))
 
 
 def price(call: Call) -> None:

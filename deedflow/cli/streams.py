@@ -13,7 +13,7 @@ from deedflow.cli.command import (
 from deedflow.schemas import HOUSE_BATCHES, HOUSE_EXTRACTS, HOUSES, PERSONS, TARGET
 from deedflow.streaming.arrivals import FeedHealth, FirstArrivals
 from deedflow.streaming.continuous_load import ContinuousLoad
-from deedflow.streaming.job import FILES_PER_BATCH, StreamJob, watch_folder
+from deedflow.streaming.job import FILES_PER_BATCH, Inbox, StreamJob
 from deedflow.streaming.matches import OwnerMatches
 from deedflow.streaming.sessions import OwnerSessions
 from deedflow.streaming.versions import LatestHouses, OwnerHoldings
@@ -50,14 +50,21 @@ def stream_result(call: Call) -> None:
     call.deliver(job(call.spark, call.arguments.location).result())
 
 
+def stream_obsolete(call: Call) -> None:
+    """List the folders that a stopped job's table no longer needs. None is removed."""
+    job, _ = _JOBS[call.arguments.job]
+    for folder in job(call.spark, call.arguments.location).obsolete_folders():
+        print(folder)
+
+
 def _run(call: Call, job: StreamJob, schemas: list[StructType]) -> None:
     if len(call.arguments.inbox) != len(schemas):
         raise ValueError(f"this job takes {len(schemas)} folders after --inbox")
-    streams = [
-        watch_folder(call.spark, inbox, schema, call.arguments.files_per_batch)
+    inboxes = [
+        Inbox(call.spark, inbox, schema, call.arguments.files_per_batch)
         for inbox, schema in zip(call.arguments.inbox, schemas, strict=True)
     ]
-    job.start(*streams, interval=call.arguments.interval).awaitTermination()
+    job.start(*inboxes, interval=call.arguments.interval).awaitTermination()
 
 
 _JOB = option("job", "the job", choices=_JOBS)
@@ -73,4 +80,5 @@ COMMANDS = [
     Command(stream_load, [*_RUNNING, PERSONS_OPTION, TARGET_OPTION]),
     Command(stream, [_JOB, *_RUNNING]),
     Command(stream_result, [_JOB, _LOCATION, OUTPUT_OPTION]),
+    Command(stream_obsolete, [_JOB, _LOCATION]),
 ]

@@ -1,9 +1,13 @@
 """Commands for the batch jobs that write to the register or the target."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from deedflow.cli import locations
 from deedflow.cli.command import (
     HOUSES_OPTION,
+    KEPT_OUTPUT_OPTION,
     OUTPUT_OPTION,
     PERSONS_OPTION,
     TARGET_OPTION,
@@ -14,10 +18,11 @@ from deedflow.cli.command import (
     switch,
     table_option,
 )
-from deedflow.plans import cleaning, extracts, ingest, upkeep
+from deedflow.plans import cleaning, databases, extracts, ingest, rollback, upkeep
 from deedflow.plans.gated_load import QUARANTINED_HOUSES, run_gated_load
 from deedflow.plans.generate import make_houses, make_persons
 from deedflow.plans.load import run_load
+from deedflow.plans.narrow_load import OVERFLOWING_HOUSES, run_narrow_load
 from deedflow.plans.snapshot import pin_moment, read_as_of
 from deedflow.schemas import (
     HOUSE_BATCHES,
@@ -28,16 +33,17 @@ from deedflow.schemas import (
     RUN_HISTORY,
     TABLE_SCHEMAS,
     TARGET,
+    TARGET_FILES,
 )
 from deedflow.sources.versioned import DailyTable, VersionedTable
 
 
-def _source(call: Call) -> tuple[DataFrame, DataFrame]:
+def _source(call: Call) -> list[DataFrame]:
     """Houses and then persons, so that every house's owner is there by the time it is read."""
     houses, persons = call.table("houses", HOUSES), call.table("persons", PERSONS)
     if call.arguments.live:
         return read_as_of(pin_moment(houses, persons), houses, persons)
-    return houses.snapshot(), persons.snapshot()
+    return [houses.snapshot(), call.names()]
 
 
 def load(call: Call) -> None:
@@ -62,6 +68,12 @@ def gated_load(call: Call) -> None:
     call.deliver(run_gated_load(*_source(call), call.table("target", TARGET), quarantined))
 
 
+def narrow_load(call: Call) -> None:
+    """Load into a target with narrower numbers, such as 32-bit keys; quarantine what overflows."""
+    quarantined = call.table("quarantine", OVERFLOWING_HOUSES)
+    call.deliver(run_narrow_load(*_source(call), call.table("target", TARGET), quarantined))
+
+
 def load_latest(call: Call) -> None:
     """Load extracts as one run, each new house in its latest usable version."""
     print_json(**extracts.load_latest_versions(*_extract_tables(call)).metrics.counters())
@@ -75,7 +87,7 @@ def catch_up(call: Call) -> None:
 def _extract_tables(call: Call) -> tuple:
     return (
         call.rows("extracts", HOUSE_EXTRACTS),
-        call.rows("persons", PERSONS),
+        call.names(),
         call.table("target", TARGET),
         call.table("history", RUN_HISTORY),
     )
@@ -98,7 +110,7 @@ def ingest_houses(call: Call) -> None:
     _print_ingested(
         ingest.ingest_houses(
             call.rows("batches", HOUSE_BATCHES),
-            call.rows("persons", PERSONS),
+            call.names(),
             call.table("houses", HOUSES),
             call.table("refusals", ingest.REFUSALS),
             call.table("receipts", ingest.RECEIPTS),
@@ -109,6 +121,7 @@ def ingest_houses(call: Call) -> None:
 def _print_ingested(result: ingest.IngestResult) -> None:
     print_json(
         accepted_rows=result.accepted.count(),
+        batches=dict(result.outcomes().groupBy("outcome").count().collect()),
         refused_batches=dict(result.refused.groupBy("reason").count().collect()),
         table_rows=result.table_rows,
     )
@@ -144,7 +157,7 @@ def merge(call: Call) -> None:
 def refresh_names(call: Call) -> None:
     """Replace stale owner names in a versioned target, and report the changes."""
     target = call.table("target", TARGET, VersionedTable)
-    call.deliver(upkeep.refresh_names(call.rows("persons", PERSONS), target))
+    call.deliver(upkeep.refresh_names(call.names(), target))
 
 
 def reload_days(call: Call) -> None:
@@ -152,6 +165,18 @@ def reload_days(call: Call) -> None:
     call.deliver(upkeep.reload_days(*_source(call), call.table("target", TARGET, DailyTable)))
 
 
+def roll_back(call: Call) -> None:
+    """Take back what was written after a time, from a versioned target that records write times."""
+    target = call.table("target", TARGET_FILES, VersionedTable)
+    call.deliver(rollback.roll_back(target, call.arguments.to, call.table("removed", TARGET_FILES)))
+
+
+def create_database(call: Call) -> None:
+    """Create persons, houses and loaded_houses in a database, with their keys and limits."""
+    database = locations.named(call.arguments.database, call.databases)
+    databases.create_tables(call.spark, database, call.arguments.narrow_keys)
+
+
 def create(call: Call) -> None:
     """Create an empty table with its declared schema; an existing one keeps its rows."""
     print_json(created=call.table("table", TABLE_SCHEMAS[call.arguments.schema]).create_if_absent())
@@ -172,6 +197,7 @@ def generate(call: Call) -> None:
 
 _LIVE = switch("--live", "pin one moment of a source that is taking inserts")
 _HISTORY = table_option("--history", "the run history, created if absent", required=False)
+_QUARANTINE = table_option("--quarantine", "gets the houses that are not loaded")
 _FROM_SOURCE = [HOUSES_OPTION, PERSONS_OPTION, TARGET_OPTION, _LIVE]
 _FROM_EXTRACTS = [
     table_option("--extracts", "the versions of houses that successive reads saw"),
@@ -201,12 +227,10 @@ COMMANDS = [
             switch("--gauges", "print the counters as OpenMetrics text instead of JSON"),
         ],
     ),
-    Command(
-        gated_load,
-        [*_FROM_SOURCE, table_option("--quarantine", "gets the failing houses"), OUTPUT_OPTION],
-    ),
+    Command(gated_load, [*_FROM_SOURCE, _QUARANTINE, KEPT_OUTPUT_OPTION]),
+    Command(narrow_load, [*_FROM_SOURCE, _QUARANTINE, KEPT_OUTPUT_OPTION]),
     Command(load_latest, _FROM_EXTRACTS),
-    Command(catch_up, [*_FROM_EXTRACTS, OUTPUT_OPTION]),
+    Command(catch_up, [*_FROM_EXTRACTS, KEPT_OUTPUT_OPTION]),
     Command(ingest_persons, _FROM_BATCHES),
     Command(ingest_houses, [*_FROM_BATCHES, HOUSES_OPTION]),
     Command(
@@ -220,8 +244,24 @@ COMMANDS = [
     Command(repair, [HOUSES_OPTION, table_option("--repaired", "a new table"), OUTPUT_OPTION]),
     Command(compact, [TARGET_OPTION]),
     Command(merge, _FROM_SOURCE),
-    Command(refresh_names, [PERSONS_OPTION, TARGET_OPTION, OUTPUT_OPTION]),
-    Command(reload_days, [*_FROM_SOURCE, OUTPUT_OPTION]),
+    Command(refresh_names, [PERSONS_OPTION, TARGET_OPTION, KEPT_OUTPUT_OPTION]),
+    Command(reload_days, [*_FROM_SOURCE, KEPT_OUTPUT_OPTION]),
+    Command(
+        roll_back,
+        [
+            TARGET_OPTION,
+            option("--to", "the last time to keep", type=datetime.fromisoformat, required=True),
+            table_option("--removed", "a new table for the removed rows"),
+            KEPT_OUTPUT_OPTION,
+        ],
+    ),
+    Command(
+        create_database,
+        [
+            option("database", "a section of the connections file"),
+            switch("--narrow-keys", "declare ids with 32 bits instead of 64"),
+        ],
+    ),
     Command(create, _ANY_TABLE),
     Command(copy, [*_ANY_TABLE, table_option("--to", "the new table")]),
     Command(

@@ -6,6 +6,7 @@ import pytest
 
 from deedflow.cli.main import main
 from deedflow.schemas import SchemaMismatch
+from tests.rows import values
 
 
 @pytest.fixture
@@ -63,23 +64,53 @@ def test_errors_are_not_swallowed(run):
         run("compact --target ~/target")
 
 
-def test_upkeep_commands(run):
+def test_upkeep_commands(run, count):
     source = "--houses @houses --persons @persons"
     run("copy --table @loaded_houses --to versioned:~/target")
     run("compact --target versioned:~/target")
     assert "overlapping_files" in run("layout --target versioned:~/target")
     assert len(run("obsolete --target versioned:~/target").splitlines()) == 1
-    assert "old_name" in run("refresh-names --persons @persons --target versioned:~/target")
+    refresh = "refresh-names --persons @persons --target versioned:~/target"
+    with pytest.raises(SystemExit):
+        run(refresh)
+    with pytest.raises(FileExistsError):
+        run(f"{refresh} --output @persons")
+    run(f"{refresh} --output ~/renamed")
+    assert count("renamed") > 0
     assert run(f"merge {source} --target versioned:~/target")["deleted"] == 1
     run("copy --table versioned:~/target --to daily:~/days")
-    assert "price_after" in run(f"reload-days {source} --target daily:~/days")
+    run(f"reload-days {source} --target daily:~/days --output ~/reloaded")
+    assert count("reloaded") > 0
+    run("copy --schema loaded_house_files --table @loaded_house_files --to versioned:~/files")
+    run("roll-back --target versioned:~/files --to 2026-01-05 --removed ~/removed --output ~/lost")
+    assert count("removed") > count("lost") > 0
+
+
+def test_a_database_is_created_filled_and_loaded(run, count, tmp_path, database):
+    (tmp_path / "db.ini").write_text(f"[own]\nurl = {database.url}\n")
+    source = "--houses db:own/houses --persons db:own/persons --connections ~/db.ini"
+    run("create-database own --narrow-keys --connections ~/db.ini")
+    run(f"generate {source} --cycles 1")
+    run(f"narrow-load {source} --target db:own/loaded_houses --quarantine ~/held --output ~/new")
+    assert count("new") > count("held") == 0
+
+
+def test_refreshed_summaries_know_the_houses_of_the_last_load(spark, run, tmp_path):
+    source = "--houses ~/houses --persons ~/persons"
+    for cycle in range(2):
+        run(f"generate {source} --cycles 1 --first-cycle {cycle}")
+        run(f"load {source} --target ~/target")
+        run("sketch-target --target ~/target --sketches versioned:~/days --filter versioned:~/ids")
+    run("screen --houses ~/houses --filter versioned:~/ids --output ~/screened")
+    assert set(values(spark.read.parquet(f"{tmp_path}/screened"), "maybe_loaded")) == {True}
 
 
 def test_cleaning_and_extract_commands(run, count):
     run("quarantine --houses @houses --accepted ~/accepted --rejected ~/rejected")
     run("repair --houses @houses --repaired ~/repaired --output ~/repairs")
     assert count("accepted") + count("rejected") == count("repaired") > count("repairs") > 0
-    run("gated-load --houses ~/accepted --persons @persons --target ~/gated --quarantine ~/held")
+    gated = "--target ~/gated --quarantine ~/held --output ~/outcomes"
+    run(f"gated-load --houses ~/accepted --persons @persons {gated}")
     assert count("gated") + count("held") == count("accepted")
     extracts = "--extracts @house_extracts --persons @persons"
     run(f"catch-up {extracts} --target ~/first --history ~/history --output ~/runs")
@@ -107,9 +138,10 @@ def test_stream_commands(run, count):
 
 def test_report_commands(run, count, odd_folder):
     assert "is_single_unit" in run(f"query house_rule_counts --tables {odd_folder}")
-    run("sketch-target --target @loaded_houses --sketches ~/sketches --filter ~/filter")
+    summaries = "--sketches versioned:~/days --filter versioned:~/ids"
+    run(f"sketch-target --target @loaded_houses {summaries}")
     span = "--first-day 2025-01-01 --last-day 2025-01-01"
-    assert "|1  |1     |" in run(f"estimate-span --sketches ~/sketches {span}")
-    run("screen --houses @houses --filter ~/filter --output ~/screened")
+    assert "|1  |1     |" in run(f"estimate-span --sketches versioned:~/days {span}")
+    run("screen --houses @houses --filter versioned:~/ids --output ~/screened")
     run("price --houses @houses --target @loaded_houses --model ~/model --output ~/prices")
     assert count("screened") > count("prices") > 0
