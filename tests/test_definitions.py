@@ -1,12 +1,12 @@
 """Every query that has a SQL definition returns what DuckDB computes from that definition."""
 
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import deedflow
 from deedflow.queries import QUERIES, purpose_of, sql_definition
 from tests.rows import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
@@ -46,8 +46,8 @@ def test_a_query_equals_its_definition(request, comparisons, name, tables):
 
 
 def test_every_definition_belongs_to_a_query():
-    definitions = {path.stem for path in Path(deedflow.__file__).parent.glob("*/*.sql")}
-    assert definitions == set(DEFINED)
+    packages = {Path(inspect.getfile(query)).parent for query in QUERIES.values()}
+    assert {path.stem for package in packages for path in package.glob("*.sql")} == set(DEFINED)
 
 
 def test_every_query_is_documented():
