@@ -13,6 +13,8 @@ _SAVING_DISK = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+# About 100 MB as a hash table.
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -63,8 +65,18 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return store(chosen.select("row.*"), "identified")
 
 
+def joined_to_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents that are (``left_semi``) or are not (``left_anti``) among distinct ids.
+
+    The ids are counted first. Broadcasting them is worth far more than Spark's threshold allows,
+    since it spares a shuffle of every text; beyond their own bound, both sides are shuffled.
+    """
+    ids, n_ids = store_and_count(ids.select("doc_id"), "ids")
+    same_id = documents["doc_id"] == ids["doc_id"]
+    return documents.join(F.broadcast(ids) if n_ids <= _MOST_BROADCAST_IDS else ids, same_id, how)
+
+
 def kept_documents(documents: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents, one per id and with all their columns, that ``judge`` marks as ``kept``."""
     documents = one_row_per_id(documents)
-    dropped = store(judge(documents).where(~F.col("kept")).select("doc_id"), "dropped")
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    return joined_to_ids(documents, judge(documents).where(~F.col("kept")), "left_anti")

@@ -20,7 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm.corpus import ids_and_texts, kept_documents, one_row_per_id, read_corpus, store
+from deedflow.llm.corpus import (
+    ids_and_texts,
+    joined_to_ids,
+    kept_documents,
+    one_row_per_id,
+    read_corpus,
+    store,
+)
 from deedflow.llm.order_minhash import OrderMinHash
 from deedflow.llm.tasks import Record, as_columns, map_batches, map_partitions, spread
 from deedflow.operators.components import connected_components
@@ -62,11 +69,10 @@ def _classes(texts: DataFrame, method: OrderMinHash, block_shingles: int) -> Dat
     copies = store(_copies(sketches), "copies")
     followers = store(_followers(sketches.join(copies, "doc_id", "left_anti")), "followers")
     compared = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
-    texts = store(texts.join(compared, "doc_id", "left_semi"), "compared")
+    texts = store(joined_to_ids(texts, compared, "left_semi"), "compared")
 
     to_leaders = store(_links_to_leaders(followers, texts, method), "links")
-    seats = _seats(followers, to_leaders, block_shingles).join(texts, "doc_id")
-    tiles = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
+    tiles = _tiles(_in_blocks(followers, to_leaders, block_shingles).join(texts, "doc_id"))
     in_tiles = store(map_partitions(tiles, partial(_links_in_tiles, method), _LINK), "links")
 
     roots = connected_components(to_leaders.union(in_tiles))
@@ -120,11 +126,12 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, method: OrderMinHa
     return map_batches(both_texts, verified, _LINK)
 
 
-def _seats(followers: DataFrame, to_leaders: DataFrame, block_shingles: int) -> DataFrame:
-    """A row for each unsettled follower and each tile, or pair of blocks, that it takes part in.
+def _in_blocks(followers: DataFrame, to_leaders: DataFrame, block_shingles: int) -> DataFrame:
+    """The followers in unsettled buckets, each with its ``block`` and the number of ``partners``.
 
     A follower's family is the smallest leader that it is linked to, or else itself. A bucket's
-    ``open_blocks`` come first, and the further ones hold its largest family.
+    ``open_blocks`` come first, and the further ones, which are not partners of each other, hold
+    its largest family.
     """
     families = to_leaders.groupBy(F.col("node").alias("doc_id")).agg(F.min("root").alias("family"))
     members = (
@@ -152,15 +159,19 @@ def _seats(followers: DataFrame, to_leaders: DataFrame, block_shingles: int) ->
     return (
         balanced_join(members, store(unsettled, "unsettled"), ["bucket"], "inner", "doc_id")
         .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), open_blocks + partners - 1)))
-        .select(
-            "bucket",
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-            "block",
-            "doc_id",
-            "family",
-        )
+        .select("bucket", "block", "doc_id", "family", (open_blocks + partners).alias("partners"))
+    )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every tile, or pair of blocks, that it is in; a tile's rows together."""
+    ends = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    return (
+        members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns(ends)
+        .drop("partner", "partners")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "block", "doc_id")
     )
 
 
