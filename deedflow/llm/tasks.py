@@ -1,7 +1,7 @@
 """Running Python over the partitions of a frame, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ from deedflow.operators.joins import estimated_bytes
 from deedflow.sources.shipping import ship_package
 
 Record = dict[str, Any]
+RecordStep = Callable[[Iterator[Record]], Iterable[Record]]
 
 # The arrays made from a batch of this size fit the processor's caches.
 _BATCH_BYTES = 1 << 20
@@ -59,15 +60,26 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
-def map_records(
-    rows: DataFrame, step: Callable[[Iterator[Record]], Iterable[Record]], schema: str
-) -> DataFrame:
+def map_records(rows: DataFrame, step: RecordStep, schema: str) -> DataFrame:
     """Like ``map_partitions``, for a step that takes and yields rows as dictionaries."""
+    return map_partitions(rows, lambda batches: through_records(batches, step), schema)
+
+
+def through_records(batches: Iterator[pa.RecordBatch], step: RecordStep) -> Iterator[Record]:
+    """What the step makes of the batches' rows, as batches of columns.
+
+    They are passed on whenever the step begins another batch, so that large rows do not pile up.
+    """
+    begun = 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        return as_columns(step(record for batch in batches for record in batch.to_pylist()))
+    def records() -> Iterator[Record]:
+        nonlocal begun
+        for batch in batches:
+            begun += 1
+            yield from batch.to_pylist()
 
-    return map_partitions(rows, run, schema)
+    for _, made in groupby(step(records()), lambda _: begun):
+        yield from as_columns(made)
 
 
 def as_columns(records: Iterable[Record], rows_per_batch: int = 256) -> Iterator[Record]:
