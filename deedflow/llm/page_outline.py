@@ -141,7 +141,7 @@ class Outline:
 
     def _node_for(self, tag: str, attributes: str) -> Node | None:
         """The node that takes the text of an element that starts here."""
-        outer, names = self._open[-1][1], _names_if_visible(attributes)
+        outer, names = self._open[-1][1], _names_if_visible(tag, attributes)
         if not outer or tag in _UNSEEN or names is None:
             return None
         label, role = _described(tag, names, outer.in_article)
@@ -203,11 +203,14 @@ class Outline:
 
 
 @lru_cache(maxsize=256)
-def _names_if_visible(attributes: str) -> str | None:
+def _names_if_visible(tag: str, attributes: str) -> str | None:
     """What an element's attributes call it, or None if they hide it."""
     given = html_tokens.attributes_in(attributes)
     if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
         return None
+    if tag in _HEADINGS or tag in _INLINE:
+        # Their ids are link targets, which repeat words of the text.
+        given.pop("id", None)
     return " ".join(filter(None, map(given.get, ("id", "class", "role", "itemprop"))))
 
 

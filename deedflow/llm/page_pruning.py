@@ -13,6 +13,8 @@ from deedflow.llm.tasks import Record
 
 # A site can have one article several times, so text that it repeats may still be the main text.
 _LEAST_IMPORTANCE_OF_MAIN_TEXT = 0.1
+# How much longer unmarked text must be to be taken for the main text instead of marked text.
+_FAVOUR = {Role.NAMED_MAIN: 4, Role.MAIN: 8, Role.ARTICLE: 12}
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Pruning:
             node["chars"] * weight * max(importance, _LEAST_IMPORTANCE_OF_MAIN_TEXT)
             for node, weight, importance in zip(nodes, weights, importances)
         ]
-        main = _main_text(masses, roles)
+        main = _main_text(nodes, masses, roles)
         trunk = _path_to(nodes, main)
         if roles[main] > Role.UNKNOWN or nodes[main]["has_headline"]:
             # If even the announced main text is repeated, that much repetition means nothing.
@@ -124,15 +126,13 @@ def _markup_weights(nodes: list[Record]) -> tuple[list[float], list[Role]]:
     return weights, roles
 
 
-def _main_text(masses: list[float], roles: list[Role]) -> int:
-    """The content node with the most important text; that in an article or main element first."""
+def _main_text(nodes: list[Record], masses: list[float], roles: list[Role]) -> int:
+    """The content node with the most important text, favouring its role and a headline."""
 
-    def standing(place: int) -> tuple[int, float]:
-        role, mass = roles[place], masses[place]
-        is_marked = role >= Role.MAIN and mass > 0
-        return is_marked, mass * (role if role > Role.UNKNOWN else 0.5)
+    def standing(place: int) -> float:
+        return masses[place] * _FAVOUR.get(roles[place], 1) * (1 + nodes[place]["has_headline"])
 
-    return max(range(len(masses)), key=standing)
+    return max(range(len(nodes)), key=standing)
 
 
 def _region(nodes: list[Record], roles: list[Role], trunk: list[int], headline: list[int]) -> int:

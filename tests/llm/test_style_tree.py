@@ -31,6 +31,7 @@ ANNOUNCED = {
         <p class="copyright">{SMALL_PRINT}</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{{headline}}{{body}}<td>{{a}}
         <tr><td colspan=3>{{b}}</table>""",
+    "teaser": "<div><div>{headline}{body}</div><div><article>Next</article></div></div>",
     "wrapped": f"""<form><div class="sidebar-layout"><div>{LINKS}</div><article>{{headline}}{{body}}
         </article><div>{{a}}</div></div></form>""",
 }
@@ -76,6 +77,7 @@ def assert_extracts(spark, sites):
         ("<p><b>a<br>b<br> <br>c<p>d</span></div>e", ["a b", "c", "de"]),
         ("<title>t</title><script>'</p>x'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<p hidden>a<p>b<span style='display: none'>c</span><span class=ad>d</span>", ["b"]),
+        ("<h2 id=related-work>a</h2><p><span id=search>b</span>&#" + "1" * 5000, ["a", "b�"]),
         ("<pre><code>x <span class=comment># y</span></code></pre>", ["x # y"]),
         ("<table><tr><th>a<td>b<tr><td>c</table>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<![x]><?y?><p a='>' b=\">\">c<p", ["c"]),
