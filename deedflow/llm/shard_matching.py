@@ -1,8 +1,9 @@
-"""What the tasks of substring deduplication do with a batch of documents or shards.
+"""What the tasks of substring deduplication do with a batch of texts or passages.
 
-A window is ``window`` consecutive words. A shard is the words of ``shard_windows`` consecutive
-windows of a document, and is named by ``doc_id`` and ``part``. An anchor is a fingerprint for
-``count`` consecutive windows from ``start`` in a shard; equal windows always have equal anchors.
+A window is ``window`` consecutive words. A text is a document, or its words from an ``origin`` on.
+A shard is ``shard_windows`` consecutive windows of a text, named by ``doc_id`` and its ``first``
+word. An anchor is a fingerprint for ``count`` consecutive windows from ``start`` in a shard; equal
+windows always have equal anchors.
 """
 
 import pickle
@@ -18,9 +19,11 @@ from deedflow.llm.tasks import Record
 from deedflow.llm.words import Words
 
 SPANS = "array<struct<start: long, end: long>>"
-ANCHOR = "fingerprint long, doc_id long, part int, start int, count int"
-SHARD = "doc_id long, part int, words binary"
-OUTCOME = f"doc_id long, part int, repeats {SPANS}, starts array<int>, fingerprints array<long>"
+ANCHOR = "fingerprint long, doc_id long, first long, start int, count int"
+PASSAGE = """
+    doc_id long, first long, reference_id long, reference_first long, wanted array<array<int>>,
+    words binary"""
+OUTCOME = f"doc_id long, repeats {SPANS}, unsettled array<struct<origin: long, text: string>>"
 REMAINDER = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS}"
 
 
@@ -35,82 +38,85 @@ class ShardMatcher:
         if min(self.window, self.shard_windows) < 1:
             raise ValueError("a window needs a word, and a shard a window")
 
-    def anchors(self, documents: pa.RecordBatch) -> Record:
-        """Anchor each window by its minimizer: the least fingerprint of half a window inside it."""
-        words, half = Words(documents["text"]), (self.window + 1) // 2
-        least = words.fingerprints(np.arange(len(words) - half + 1), half)
-        reach = half
+    def anchors(self, texts: pa.RecordBatch, anchor_words: int) -> Record:
+        """Anchor each window by its minimizer: the least fingerprint of so many words inside it."""
+        words, reach = Words(texts["text"]), anchor_words
+        least = words.fingerprints(np.arange(len(words) - anchor_words + 1), anchor_words)
         while reach < self.window:
-            step = min(reach - half + 1, self.window - reach)
+            step = min(reach - anchor_words + 1, self.window - reach)
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
 
         bounds = arrays.bounds_of(np.maximum(np.diff(words.bounds) - self.window + 1, 0))
-        document, place = arrays.owners(bounds), arrays.places(bounds)
-        least = least[words.bounds[document] + place]
+        text, place = arrays.owners(bounds), arrays.places(bounds)
+        least = least[words.bounds[text] + place]
         is_new = place % self.shard_windows == 0
         is_new[1:] |= least[1:] != least[:-1]
         firsts = np.flatnonzero(is_new)
+        text, start = text[firsts], place[firsts] % self.shard_windows
         return {
             "fingerprint": least[firsts].view(np.int64),
-            "doc_id": documents["doc_id"].take(document[firsts]),
-            "part": place[firsts] // self.shard_windows,
-            "start": place[firsts] % self.shard_windows,
+            "doc_id": texts["doc_id"].take(text),
+            "first": texts["origin"].to_numpy()[text] + place[firsts] - start,
+            "start": start,
             "count": np.diff(firsts, append=len(place)),
         }
 
-    def shards(self, documents: Iterator[Record]) -> Iterator[Record]:
-        """The shards that each document's ``parts`` name, with a space between words."""
-        for document in documents:
-            words = document["text"].encode().split()
-            for part in document["parts"]:
-                first = part * self.shard_windows
-                own = words[first : first + self.shard_windows + self.window - 1]
-                yield {"doc_id": document["doc_id"], "part": part, "words": b" ".join(own)}
+    def passages(self, texts: Iterator[Record]) -> Iterator[Record]:
+        """Each text's ``needs`` with their ``words``: those of the wanted windows of a probe, or
+        those of a whole shard that serves as a reference and wants nothing.
+        """
+        for text in texts:
+            words = text["text"].encode().split()
+            for need in text["needs"]:
+                runs = need["wanted"] or [(0, self.shard_windows)]
+                low, (last, count, *_) = min(runs)[0], max(runs)
+                at = need["first"] - text["origin"]
+                yield need | {
+                    "doc_id": text["doc_id"],
+                    "first": need["first"] + low,
+                    "wanted": need["wanted"] and [(start - low, *rest) for start, *rest in runs],
+                    "words": b" ".join(words[at + low : at + last + count + self.window - 1]),
+                }
 
     def match(
-        self, probes: Iterator[pa.RecordBatch], broadcast: Mapping[tuple[int, int], bytes]
+        self, probes: Iterator[Record], broadcast: Mapping[tuple[int, int], bytes]
     ) -> Iterator[Record]:
-        """Stream the ``wanted`` windows of shards through the automata of their references.
+        """Stream the probes through the automata of their references.
 
         An automaton is taken from those broadcast or built from ``reference_words``, and is kept
-        while the reference stays the same. The outcome has the spans of words that are ``repeats``
-        of another document, and an anchor of its own for each crowded window that was not found.
+        while the reference stays the same.
         """
         reference = automaton = None
-        for batch in probes:
-            words = Words(batch["words"])
-            for row, probe in enumerate(batch.drop_columns("reference_words").to_pylist()):
-                if reference != (probe["reference_id"], probe["reference_part"]):
-                    reference = probe["reference_id"], probe["reference_part"]
-                    if reference in broadcast:
-                        automaton = pickle.loads(broadcast[reference])
-                    else:
-                        automaton = automaton_of(batch["reference_words"][row].as_py())
-                is_found, is_crowded = self._search(automaton, probe)
-                first = probe["part"] * self.shard_windows
-                found = arrays.runs(is_found) if probe["doc_id"] != probe["reference_id"] else []
-                repeats = [(first + start, first + end + self.window - 1) for start, end in found]
-                unsettled = np.flatnonzero(is_crowded & ~is_found)
-                fingerprints = words.fingerprints(words.bounds[row] + unsettled, self.window)
-                yield {
-                    "doc_id": probe["doc_id"],
-                    "part": probe["part"],
-                    "repeats": repeats,
-                    "starts": unsettled.astype(np.int32),
-                    "fingerprints": fingerprints.view(np.int64),
-                }
-
-    def _search(self, automaton: SuffixAutomaton, probe: Record) -> tuple[np.ndarray, np.ndarray]:
-        """Which of a shard's wanted windows the automaton knows, and which are crowded."""
-        symbols = probe["words"].split()
-        is_wanted, is_found, is_crowded = np.zeros((3, len(symbols)), bool)
+        for probe in probes:
+            if reference != (probe["reference_id"], probe["reference_first"]):
+                reference = probe["reference_id"], probe["reference_first"]
+                if reference in broadcast:
+                    automaton = pickle.loads(broadcast[reference])
+                else:
+                    automaton = automaton_of(probe["reference_words"])
+            yield self._outcome(probe, automaton)
+
+    def _outcome(self, probe: Record, automaton: SuffixAutomaton) -> Record:
+        """The spans of words that are ``repeats`` of another document, and as ``unsettled`` texts
+        the crowded windows that the reference does not hold.
+        """
+        words, first, overhang = probe["words"].split(), probe["first"], self.window - 1
+        is_wanted, is_found, is_crowded = np.zeros((3, len(words)), bool)
         for start, count, crowded in probe["wanted"]:
             is_wanted[start : start + count] = True
             is_crowded[start : start + count] = crowded
         for start, end in arrays.runs(is_wanted):
-            matched = automaton.matching_statistics(symbols[start : end + self.window - 1])
-            is_found[start:end] = np.array(matched[self.window - 1 :]) >= self.window
-        return is_found, is_crowded
+            matched = automaton.matching_statistics(words[start : end + overhang])
+            is_found[start:end] = np.array(matched[overhang:]) >= self.window
+        found = arrays.runs(is_found) if probe["doc_id"] != probe["reference_id"] else []
+        return {
+            "doc_id": probe["doc_id"],
+            "repeats": [(first + start, first + end + overhang) for start, end in found],
+            "unsettled": [
+                (first + start, b" ".join(words[start : end + overhang]))
+                for start, end in arrays.runs(is_crowded & ~is_found)
+            ],
+        }
 
 
 def automaton_of(words: bytes) -> SuffixAutomaton:

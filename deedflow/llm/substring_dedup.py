@@ -12,27 +12,20 @@ only automata decide, so colliding fingerprints can add a pass but never change
 
 import pickle
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import shard_matching
-from deedflow.llm.corpus import (
-    ids_and_texts,
-    one_row_per_id,
-    read_corpus,
-    single_spaced,
-    store,
-    store_and_count,
-)
+from deedflow.llm.corpus import ids_and_texts, one_row_per_id, read_corpus, single_spaced, store
 from deedflow.llm.shard_matching import ShardMatcher
-from deedflow.llm.tasks import Record, as_columns, map_batches, map_partitions, map_records, spread
+from deedflow.llm.tasks import Record, map_batches, map_records, spread
 from deedflow.operators.joins import balanced_join
 from deedflow.session import small_frame
 
-_SHARD = ["doc_id", "part"]
-_REFERENCE = ["reference_id", "reference_part"]
+_SHARD = ["doc_id", "first"]
+_REFERENCE = ["reference_id", "reference_first"]
 
 
 def remove_repeated_passages(
@@ -51,74 +44,73 @@ def remove_repeated_passages(
     missing and repeated ids. Further columns are ignored.
     """
     matcher = ShardMatcher(window, shard_windows)
-    texts = one_row_per_id(ids_and_texts(documents))
-    anchors = store(map_batches(spread(texts), matcher.anchors, shard_matching.ANCHOR), "anchors")
-    probes = store(_probes(anchors), "probes")
-    shards = store(_shards_of(texts, probes, matcher), "shards")
-    outcomes = []
-    while True:
-        outcomes.append(_matched(probes, shards, matcher, broadcast_shards))
-        probes, n_probes = store_and_count(_probes(_next_anchors(outcomes[-1])), "probes")
-        if not n_probes:
-            break
+    documents = one_row_per_id(ids_and_texts(documents))
+    whole = documents.withColumn("origin", F.lit(0).cast("long"))
+    probes = _probes(spread(whole), matcher, (window + 1) // 2)
+    outcomes = [_matched(_passages(whole, probes, F.lit(0), matcher), matcher, broadcast_shards)]
+    while not (texts := outcomes[-1].select("doc_id", F.inline("unsettled"))).isEmpty():
+        passages = _passages(texts, _probes(texts, matcher, window), F.col("first"), matcher)
+        outcomes.append(_matched(passages, matcher, broadcast_shards))
     repeats = (
         reduce(DataFrame.union, outcomes)
         .select("doc_id", F.explode("repeats").alias("span"))
         .groupBy("doc_id")
         .agg(F.collect_list("span").alias("repeats"))
     )
-    marked = texts.join(store(repeats, "repeats"), "doc_id", "left")
+    marked = documents.join(repeats, "doc_id", "left")
     return map_batches(marked, shard_matching.remainders, shard_matching.REMAINDER)
 
 
-def _probes(anchors: DataFrame) -> DataFrame:
+def _probes(texts: DataFrame, matcher: ShardMatcher, anchor_words: int) -> DataFrame:
     """For each shard and reference, the runs of windows that are ``wanted`` there."""
+    anchored = partial(matcher.anchors, anchor_words=anchor_words)
+    anchors = store(map_batches(texts, anchored, shard_matching.ANCHOR), "anchors")
     earliest = anchors.groupBy("fingerprint").agg(
         F.min("doc_id").alias("reference_id"),
-        F.min_by("part", "doc_id").alias("reference_part"),
+        F.min_by("first", "doc_id").alias("reference_first"),
         F.count("*").alias("sharers"),
     )
     shared = store(earliest.where(F.col("sharers") > 1), "shared-anchors")
     run = F.array("start", "count", (F.col("sharers") > 2).cast("int"))
-    return (
+    probes = (
         balanced_join(anchors, shared, ["fingerprint"], "inner", spread_by=F.struct(*_SHARD))
-        .where("doc_id != reference_id OR part != reference_part")
+        .where("doc_id != reference_id OR first != reference_first")
         .groupBy(*_SHARD, *_REFERENCE)
         .agg(F.collect_list(run).alias("wanted"))
     )
+    return store(probes, "probes")
 
 
-def _next_anchors(outcome: DataFrame) -> DataFrame:
-    windows = outcome.select(*_SHARD, F.inline(F.arrays_zip("starts", "fingerprints")))
-    return windows.toDF(*_SHARD, "start", "fingerprint").withColumn("count", F.lit(1))
-
-
-def _shards_of(texts: DataFrame, probes: DataFrame, matcher: ShardMatcher) -> DataFrame:
-    """The words of the shards that the probes name. Later passes need no others."""
-    named = probes.select(*_SHARD).union(probes.select(*_REFERENCE))
-    parts = named.groupBy("doc_id").agg(F.collect_set("part").alias("parts"))
-    return map_records(texts.join(parts, "doc_id"), matcher.shards, shard_matching.SHARD)
+def _passages(
+    texts: DataFrame, probes: DataFrame, origin: Column, matcher: ShardMatcher
+) -> DataFrame:
+    """The probes and their references with their words. ``origin`` is that of a shard's text."""
+    used = probes.select(*_REFERENCE).distinct()
+    references = used.selectExpr("reference_id AS doc_id", "reference_first AS first", *_REFERENCE)
+    needs = (
+        probes.unionByName(references, allowMissingColumns=True)
+        .groupBy("doc_id", origin.cast("long").alias("origin"))
+        .agg(F.collect_list(F.struct("first", *_REFERENCE, "wanted")).alias("needs"))
+    )
+    needed = texts.join(needs, ["doc_id", "origin"])
+    return store(map_records(needed, matcher.passages, shard_matching.PASSAGE), "passages")
 
 
-def _matched(
-    probes: DataFrame, shards: DataFrame, matcher: ShardMatcher, broadcast_shards: int
-) -> DataFrame:
+def _matched(passages: DataFrame, matcher: ShardMatcher, broadcast_shards: int) -> DataFrame:
     """The stored outcome of ``ShardMatcher.match`` for all probes."""
-    spark = probes.sparkSession
-    references = shards.toDF(*_REFERENCE, "reference_words")
+    spark, is_probe = passages.sparkSession, F.col("wanted").isNotNull()
+    probes = passages.where(is_probe)
+    references = passages.where(~is_probe).selectExpr(*_REFERENCE, "words AS reference_words")
     automata = _most_used_automata(probes, references, broadcast_shards)
     shipped = F.broadcast(small_frame(spark, automata, references.select(*_REFERENCE).schema))
-    in_place = probes.join(shipped, _REFERENCE, "left_semi").join(shards, _SHARD)
-    others = probes.join(shipped, _REFERENCE, "left_anti").join(shards, _SHARD)
+    in_place, others = (probes.join(shipped, _REFERENCE, how) for how in ("left_semi", "left_anti"))
     joined = balanced_join(others, references, _REFERENCE, "inner", spread_by=F.struct(*_SHARD))
     ready = joined.sortWithinPartitions(*_REFERENCE).unionByName(
         in_place.sortWithinPartitions(*_REFERENCE), allowMissingColumns=True
     )
     broadcast = spark.sparkContext.broadcast(automata)
-    outcome = map_partitions(
-        ready,
-        lambda batches: as_columns(matcher.match(batches, broadcast.value)),
-        shard_matching.OUTCOME,
+    outcome = map_records(
+        ready, lambda rows: matcher.match(rows, broadcast.value), shard_matching.OUTCOME
     )
     try:
         return store(outcome, "matches")
@@ -139,8 +131,8 @@ def _most_used_automata(
     uses = probes.groupBy(*_REFERENCE).count()
     most_used = uses.orderBy(F.desc("count"), *_REFERENCE).limit(number)
     chosen = references.join(F.broadcast(most_used), _REFERENCE, "left_semi")
-    automata = map_records(chosen, built, "reference_id long, reference_part int, automaton binary")
-    return {(doc_id, part): automaton for doc_id, part, automaton in automata.collect()}
+    rows = map_records(chosen, built, "reference_id long, reference_first long, automaton binary")
+    return {(doc_id, first): automaton for doc_id, first, automaton in rows.collect()}
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

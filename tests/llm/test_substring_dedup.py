@@ -83,8 +83,8 @@ def test_copies_of_copies_odd_texts_and_passages_at_the_limit(spark):
 
 def test_colliding_anchors_change_nothing(spark, monkeypatch):
     class Colliding(ShardMatcher):
-        def anchors(self, batch):
-            anchors = super().anchors(batch)
+        def anchors(self, texts, anchor_words):
+            anchors = super().anchors(texts, anchor_words)
             return anchors | {"fingerprint": np.zeros_like(anchors["fingerprint"])}
 
     monkeypatch.setattr(substring_dedup, "ShardMatcher", Colliding)
