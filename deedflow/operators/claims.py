@@ -5,65 +5,89 @@ of its keys; a refused claimant holds nothing. That is how a unique column treat
 transactions. Only keys that several want take part, and their conflicts are settled in parallel.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.operators.components import connected_components
 from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.skew import find_hot_keys
 from deedflow.sources.scratch import stage, stage_and_count
 
+_CLAIM = ["claimant", "key"]
+
+_CLAIMS_PER_TASK = 500_000
 # Appending to an array copies it, so refusals are gathered in stretches of so many claimants.
 _STRETCH = 512
 
 
-def refused_claimants(claims: DataFrame) -> DataFrame:
+def refused_claimants(claims: DataFrame, excluded: DataFrame) -> DataFrame:
     """The refused ones among the ``claimant`` of distinct rows (``claimant``, ``key``).
 
-    A pass refuses everyone for whom a key is certain to be gone, which ends even the longest line
-    at once. It shortens a chain of conflicts only by a link or two, though. So once a pass fails to
-    halve the contested claims, each chain that is left is served in turn, all chains side by side.
+    The ``excluded`` claimants take no part. A pass refuses everyone for whom a key is certain to be
+    gone, which ends even the longest line at once. It shortens a chain of conflicts only by a link
+    or two, though. So once a pass fails to halve the waiting claims, each chain that is left is
+    served in turn, all chains side by side.
     """
-    refused = [claims.select("claimant").limit(0)]
-    contested, count = _contested(claims)
-    while count:
-        refused.append(stage(_too_late(contested), "refused"))
-        contested, left = _contested(_matching(contested, refused[-1], "claimant", "left_anti"))
-        if left > count / 2:
-            refused.append(stage(_refused_in_turn(contested), "refused"))
+    shared = with_known_size(claims.groupBy("key").count().where("count > 1"), "shared-keys")
+    rivals = with_known_size(_matching(claims, shared, "key", "left_semi"), "claims")
+    taking_part = _matching(rivals, excluded, "claimant", "left_anti")
+    left, counters = stage_and_count(taking_part, "claims", claims=F.count("*"))
+    refused, waiting = [claims.select("claimant").limit(0)], counters["claims"]
+    while waiting:
+        tasks = counters["claims"] // _CLAIMS_PER_TASK + 1
+        is_skewed = tasks > 1 and any(find_hot_keys(left, [column]) for column in _CLAIM)
+        judged, counters = stage_and_count(
+            _judged(left.coalesce(tasks), _joined_totals if is_skewed else _window_totals),
+            "claims",
+            claims=F.count_if(~F.col("is_refused")),
+            waiting=F.count_if(~F.col("is_refused") & _waits()),
+        )
+        refused.append(judged.where("is_refused").select("claimant"))
+        left = judged.where(~F.col("is_refused"))
+        if counters["waiting"] > waiting / 2:
+            refused.append(_refused_in_turn(left))
             break
-        count = left
-    return reduce(DataFrame.union, refused)
+        waiting = counters["waiting"]
+    return stage(reduce(DataFrame.union, refused).distinct(), "refused")
 
 
-def _matching(claims: DataFrame, other: DataFrame, column: str, how: str) -> DataFrame:
-    other = with_known_size(other, f"by-{column}")
-    return balanced_join(claims, other, [column], how, spread_by=F.struct("claimant", "key"))
+def _waits() -> Column:
+    return F.col("claimant") > F.col("first")
 
 
-def _contested(claims: DataFrame) -> tuple[DataFrame, int]:
-    """The claims on keys that several want, with ``first`` and ``last`` in line; and how many."""
-    lines = claims.groupBy("key").agg(
-        F.min("claimant").alias("first"), F.max("claimant").alias("last")
+def _judged(claims: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFrame:
+    """The claims on keys that several want, with ``first`` and ``last`` in line and ``is_refused``.
+
+    Whoever is first in all other lines either takes a key or finds it taken. So the key is gone for
+    all who come later.
+    """
+    lined_up = with_totals(
+        claims.select(_CLAIM), "key", first=F.min("claimant"), last=F.max("claimant")
     )
-    wanted = lines.where(F.col("first") < F.col("last"))
-    contested = _matching(claims.select("claimant", "key"), wanted, "key", "inner")
-    staged, counters = stage_and_count(contested, "claims", claims=F.count("*"))
-    return staged, counters["claims"]
+    contested = with_totals(lined_up.where("first < last"), "claimant", waits=F.count_if(_waits()))
+    is_sure = F.col("waits") == _waits().cast("int")
+    closed = with_totals(contested, "key", gone_after=F.min(F.when(is_sure, F.col("claimant"))))
+    is_late = (F.col("claimant") > F.col("gone_after")).eqNullSafe(True)
+    return with_totals(closed, "claimant", is_refused=F.bool_or(is_late))
 
 
-def _too_late(contested: DataFrame) -> DataFrame:
-    """Those behind a claimant who is first in all its other lines.
+def _window_totals(claims: DataFrame, column: str, **totals: Column) -> DataFrame:
+    group = Window.partitionBy(column)
+    return claims.withColumns({name: total.over(group) for name, total in totals.items()})
 
-    That claimant either takes the key or finds it taken, so it is gone for all who come later.
-    """
-    waits = (F.col("claimant") > F.col("first")).cast("int")
-    waiting = contested.groupBy("claimant").agg(F.sum(waits).alias("waits"))
-    sure = _matching(contested, waiting, "claimant", "inner").where(F.col("waits") == waits)
-    gone = sure.groupBy("key").agg(F.min("claimant").alias("gone_after"))
-    late = _matching(contested, gone, "key", "inner").where("claimant > gone_after")
-    return late.select("claimant").distinct()
+
+def _joined_totals(claims: DataFrame, column: str, **totals: Column) -> DataFrame:
+    """Like ``_window_totals``, without gathering a hot group in one task."""
+    claims = stage(claims, "claims")
+    groups = claims.groupBy(column).agg(*(total.alias(name) for name, total in totals.items()))
+    return _matching(claims, with_known_size(groups, "totals"), column, "inner")
+
+
+def _matching(claims: DataFrame, other: DataFrame, column: str, how: str) -> DataFrame:
+    return balanced_join(claims, other, [column], how, spread_by=F.struct(*_CLAIM))
 
 
 def _refused_in_turn(contested: DataFrame) -> DataFrame:

@@ -140,10 +140,9 @@ def _refused_person_batches(batches: DataFrame, persons: DataFrame) -> DataFrame
     registered = persons.select("national_code").distinct()
     taken = balanced_join(claims, registered, ["national_code"], "left_semi", spread_by="batch_id")
     on_their_own = _refusals(checked, taken.withColumn("reason", F.lit("code_registered")))
-    contenders = balanced_join(
-        claims, on_their_own, ["batch_id"], "left_anti", spread_by="national_code"
-    ).selectExpr("batch_id AS claimant", "national_code AS key")
-    beaten = refused_claimants(with_known_size(contenders, "contenders"))
+    beaten = refused_claimants(
+        claims.toDF("claimant", "key"), excluded=on_their_own.selectExpr("batch_id AS claimant")
+    )
     return on_their_own.union(beaten.select("claimant", F.lit("code_in_earlier_batch")))
 
 

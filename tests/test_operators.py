@@ -241,7 +241,9 @@ def served_in_turn(keys_of):
 
 def refused_by_spark(spark, keys_of):
     rows = [(claimant, key) for claimant, keys in keys_of.items() for key in keys]
-    return values(refused_claimants(numbers(spark, "claimant key", rows)), "claimant")
+    excluded = [(-1, key) for key in {key for _, key in rows}]
+    claims = numbers(spark, "claimant key", rows + excluded)
+    return values(refused_claimants(claims, numbers(spark, "claimant", [[-1]])), "claimant")
 
 
 def test_claims_with_a_long_chain_and_a_key_that_many_want(spark):
@@ -255,7 +257,9 @@ def test_claims_with_a_long_chain_and_a_key_that_many_want(spark):
 
 def test_the_line_for_a_hot_key_is_never_gathered(spark, monkeypatch):
     monkeypatch.delattr("deedflow.operators.claims._refused_in_turn")
-    keys_of = {0: {5}, 1: {5, -1}} | {n: {-1, 10 + n} for n in range(2, 3000)}
+    monkeypatch.delattr("deedflow.operators.claims._window_totals")
+    monkeypatch.setattr("deedflow.operators.claims._CLAIMS_PER_TASK", 100)
+    keys_of = {n: {-1, n // 2} for n in range(3000)}
     assert refused_by_spark(spark, keys_of) == served_in_turn(keys_of)
 
 
