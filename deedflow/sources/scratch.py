@@ -3,6 +3,8 @@
 They lie on storage that all executors see, so losing an executor loses none of them.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,7 +27,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
+    own = tempfile.mkdtemp(prefix="deedflow-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
