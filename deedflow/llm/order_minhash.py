@@ -6,7 +6,6 @@ that are matches: the Jaccard similarity if they differ by edits, and less if pa
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -137,11 +136,17 @@ def aligns(first: np.ndarray, second: np.ndarray, matches: int) -> bool:
         high = min(len(columns), top + len(block) + len(columns) - matches)
         band = (1 << (high - low)) - 1
         bits = (bits >> left_behind) | (band >> (known - low) << (known - low))
-        wanted, places = set(block), defaultdict(int)
-        for place, symbol in enumerate(columns[low:high]):
-            if symbol in wanted:
-                places[symbol] |= 1 << place
+        places = _places_as_bits(set(block), columns[low:high])
         for symbol in block:
             hits = bits & places[symbol]
             bits = ((bits + hits) | (bits - hits)) & band
     return found + high - low - bits.bit_count() >= matches
+
+
+def _places_as_bits(symbols: set[int], columns: list[int]) -> dict[int, int]:
+    """For each of the symbols, an integer with a bit set for every column that holds it."""
+    bitmaps = {symbol: bytearray(len(columns) // 8 + 1) for symbol in symbols}
+    for place, symbol in enumerate(columns):
+        if symbol in bitmaps:
+            bitmaps[symbol][place >> 3] |= 1 << (place & 7)
+    return {symbol: int.from_bytes(bitmap, "little") for symbol, bitmap in bitmaps.items()}
