@@ -123,7 +123,8 @@ class Outline:
             self._close_implied(_ENDED_BY_START_OF.get(tag, ()))
         elif tag == "br":
             self._break_line()
-        if tag not in _VOID and tag not in ("html", "head", "body"):
+        is_link_target = tag == "a" and "href" not in attributes.lower()
+        if tag not in _VOID and tag not in ("html", "head", "body") and not is_link_target:
             self._open.append((tag, self._node_for(tag, attributes)))
             self._open_count[tag] += 1
 

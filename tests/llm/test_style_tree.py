@@ -130,7 +130,7 @@ def test_copies_of_an_article_are_not_taken_for_a_template(spark):
 def test_odd_pages(spark):
     long = prose(2, 100_000).replace("\n", " ")
     rows = [
-        (1, None, "<p>no host"),
+        (1, None, "<a name=top><p>no host"),
         (2, "", None),
         (3, "http://a.example", ""),
         (4, "http://b.example", "<nav>only a menu</nav>"),
