@@ -23,8 +23,8 @@ def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> Da
 
 
 def or_empty(column: str) -> Column:
-    """The column as text, with null counted as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """The column as text, with null counted as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

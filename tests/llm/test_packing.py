@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deedflow.llm.corpus import read_corpus
-from deedflow.llm.packing import Packing, Piece, pack_documents, packed_pieces
+from deedflow.llm.packing import Packing, Piece, describe_pieces, pack_documents, packed_pieces
 from tests.llm.corpora import (
     ODD_TEXTS,
     QUICKLY,
@@ -85,3 +85,10 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_i
 def test_a_power_of_two_is_not_padded_and_no_documents_give_no_sequences(spark):
     assert list(map(len, values(pack_documents(documents(spark, ["a b c"])), "ids"))) == [4 * 4]
     assert pack_documents(documents(spark, [])).isEmpty()
+
+
+def test_broken_bytes_are_packed_as_replacement_characters(spark, library_ids):
+    # The text is deliberately corrupted.
+    given = spark.range(1).selectExpr("id AS doc_id", "string(unhex('61FF62')) AS text")
+    (ids,) = values(describe_pieces(pack_documents(given)), "ids")
+    assert ids_in(ids) == [*library_ids("a\ufffdb"), 0]
