@@ -55,6 +55,7 @@ class Mixture:
         return _looked_up(F.concat_ws("\0", *path), listed, default=1.0)
 
 
+# For numbered sources: half web text, and English as much as three other languages.
 STANDARD_MIXTURE = Mixture(
     domain_of={f"src{n}": "reference" if n < 5 else "forums" for n in range(1, 10)},
     weights={

@@ -27,6 +27,9 @@ from deedflow.session import small_frame
 _SHARD = ["doc_id", "first"]
 _REFERENCE = ["reference_id", "reference_first"]
 
+# Only a shard with freakishly long words is larger.
+_MOST_BYTES_OF_BROADCAST_SHARD = 128 << 10
+
 
 def remove_repeated_passages(
     documents: DataFrame, window: int = 50, shard_windows: int = 2048, broadcast_shards: int = 256
@@ -37,8 +40,8 @@ def remove_repeated_passages(
     the ``removed`` spans of word places. Windows are judged on the input, not on what is left.
 
     The automata of the ``broadcast_shards`` most used references are broadcast, so that the many
-    documents with a common passage never meet in one place. Each covers under ``shard_windows +
-    window`` words. Other references meet their documents in a join. Neither number changes results.
+    documents with a common passage never meet in one place. Each covers ``shard_windows`` windows
+    and 128 KB at most. Other references meet their documents in a join, with the same results.
 
     A null text counts as empty, and a document does not repeat itself. See ``one_row_per_id`` for
     missing and repeated ids. Further columns are ignored.
@@ -121,7 +124,7 @@ def _matched(passages: DataFrame, matcher: ShardMatcher, broadcast_shards: int)
 def _most_used_automata(
     probes: DataFrame, references: DataFrame, number: int
 ) -> dict[tuple[int, int], bytes]:
-    """That many automata, built and serialized by the executors."""
+    """At most that many automata, built and serialized by the executors."""
 
     def built(rows: Iterator[Record]) -> Iterator[Record]:
         for row in rows:
@@ -130,7 +133,8 @@ def _most_used_automata(
 
     uses = probes.groupBy(*_REFERENCE).count()
     most_used = uses.orderBy(F.desc("count"), *_REFERENCE).limit(number)
-    chosen = references.join(F.broadcast(most_used), _REFERENCE, "left_semi")
+    small = references.where(F.length("reference_words") <= _MOST_BYTES_OF_BROADCAST_SHARD)
+    chosen = small.join(F.broadcast(most_used), _REFERENCE, "left_semi")
     rows = map_records(chosen, built, "reference_id long, reference_first long, automaton binary")
     return {(doc_id, first): automaton for doc_id, first, automaton in rows.collect()}
 
