@@ -4,30 +4,29 @@ A conversation is rendered whole and encoded once, so its ids are those that the
 use. The mask comes from a binary search for each turn's characters among the tokens' offsets.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from deedflow.llm import arrays
 from deedflow.llm.chat_template import ChatTemplate, Turn
 from deedflow.llm.corpus import or_empty
-from deedflow.llm.tasks import Record, map_records
-from deedflow.llm.tokens import load_tokenizer, tokenizer_file
+from deedflow.llm.tasks import Record, as_columns, map_partitions, map_records, through_records
+from deedflow.llm.tokens import Encoder, encoder_for, tokenizer_file
 
-_PART = "conv_id long, section long, piece long"
-_EXAMPLE = f"{_PART}, text string, input_ids array<int>, loss_mask array<boolean>"
-_READ_BACK = f"{_PART}, n_turns long, transcript string, loss_text string, formatted_chars long"
+_PIECE = "conv_id long, section long, piece long, is_whole boolean"
+_EXAMPLE = f"{_PIECE}, text string, input_ids array<int>, loss_mask array<boolean>"
+_DECODED = "n_turns long, transcript string, loss_text string, formatted_chars long"
 _AUDIT = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long"""
+    n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"""
 
 
 @dataclass(frozen=True)
@@ -41,116 +40,135 @@ class ChatFormat:
     learned_roles: tuple[str, ...] = ("assistant",)
     learn_closing: bool = False
 
-    def encode(self, turns: list[Turn]) -> Record:
-        """The rendered ``text`` of the turns, its ``input_ids`` and their ``loss_mask``."""
-        text, spans = self.template.render(turns)
-        encoding = self._tokenizer().encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        starts, ends = np.array(spans)[[turn.role in self.learned_roles for turn in turns]].T
+    def encode(self, conversations: Sequence[list[Turn]]) -> Record:
+        """The rendered ``text`` of each conversation, its ``input_ids`` and their ``loss_mask``."""
+        texts, learned, earlier = [], [], 0
+        for turns in conversations:
+            text, spans = self.template.render(turns)
+            for turn, (start, end) in zip(turns, spans):
+                if turn.role in self.learned_roles:
+                    learned.append((earlier + start, earlier + end))
+            texts.append(text)
+            earlier += len(text)
+        starts, ends = np.array(learned, np.int64).reshape(-1, 2).T
         if self.learn_closing:
             ends += len(self.template.closing)
+        ids, bounds, (token_starts, token_ends) = self._encoder().encode_with_offsets(texts)
         first = np.searchsorted(token_ends, starts, "right")
         last = np.searchsorted(token_starts, ends)
         return {
-            "text": text,
-            "input_ids": np.array(encoding.ids, np.int32),
-            "loss_mask": arrays.covered(len(encoding), first, last),
+            "text": texts,
+            "input_ids": pa.ListArray.from_arrays(bounds, ids.view(np.int32)),
+            "loss_mask": pa.ListArray.from_arrays(bounds, arrays.covered(len(ids), first, last)),
         }
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The rendered text that the ids stand for."""
-        return self._tokenizer().decode(ids, skip_special_tokens=False)
+        return self._encoder().decode(np.asarray(ids))
 
-    def _tokenizer(self) -> Tokenizer:
-        return _with_markers(self.tokenizer_path, self.template.markers)
-
-
-@lru_cache(maxsize=1)
-def _with_markers(path: str, markers: tuple[str, ...]) -> Tokenizer:
-    tokenizer = load_tokenizer(path)
-    tokenizer.add_special_tokens(list(markers))
-    return tokenizer
+    def _encoder(self) -> Encoder:
+        return encoder_for(self.tokenizer_path, self.template.markers)
 
 
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat, max_turns: int = 4096, max_chars: int = 1_000_000
 ) -> DataFrame:
-    """A training example per conversation: ``conv_id``, ``section``, ``piece`` and the columns of
-    ``ChatFormat.encode``.
+    """A training example per conversation: ``conv_id``, ``section``, ``piece``, ``is_whole`` and
+    the columns of ``ChatFormat.encode``.
 
     So that no task has to hold an endless conversation, one goes on in a further example, between
     two turns, at each multiple of ``max_turns`` in ``turn`` (a new section) and after ``max_chars``
-    of text (a new piece). Its examples in that order are, id for id, the whole conversation.
+    of text (a new piece). Its examples in that order are, id for id, the whole conversation. An
+    example ``is_whole`` if it is the only piece of section 0 and there is no other section.
 
     A null role or text counts as empty, and rows without a ``conv_id`` form one conversation. Turns
     without a number come last, ties are ordered by role and text, and a repeated row is a repeated
     turn. Further columns are ignored.
     """
+    section = F.expr(f"bigint(turn) div {max_turns:d}").alias("section")
+    given = turns.select(
+        F.col("conv_id").cast("long"), section, "turn", or_empty("role"), or_empty("text")
+    )
+    # A row without a text tells section 0 that there are others.
+    continued = given.where(~F.col("section").eqNullSafe(0)).select("conv_id").distinct()
     ordered = (
-        turns.select(F.col("conv_id").cast("long"), "turn", or_empty("role"), or_empty("text"))
-        .withColumn("section", F.expr(f"bigint(turn) div {max_turns:d}"))
+        given.unionByName(continued.withColumn("section", F.lit(0)), allowMissingColumns=True)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
 
-    def examples(rows: Iterator[Record]) -> Iterator[Record]:
-        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
-            for piece, some in enumerate(_pieces(own, max_chars)):
-                part = {"conv_id": conv_id, "section": section, "piece": piece}
-                yield part | chat_format.encode(some)
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        for pieces in through_records(batches, partial(_pieces, max_chars=max_chars)):
+            yield pieces | chat_format.encode(pieces["turns"])
 
-    return map_records(ordered, examples, _EXAMPLE)
+    return map_partitions(ordered, examples, _EXAMPLE)
 
 
-def _pieces(rows: Iterable[Record], max_chars: int) -> Iterator[list[Turn]]:
-    turns, size = [], 0
-    for row in rows:
-        if size >= max_chars:
-            yield turns
-            turns, size = [], 0
-        turns.append(Turn(row["role"], row["text"]))
-        size += 1 + len(row["role"]) + len(row["text"])
-    yield turns
+def _pieces(rows: Iterator[Record], max_chars: int) -> Iterator[Record]:
+    for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+        piece = {"conv_id": conv_id, "section": section, "piece": 0, "is_whole": section == 0}
+        turns, size = [], 0
+        for row in own:
+            piece["is_whole"] &= row["text"] is not None and size < max_chars
+            if size >= max_chars:
+                yield piece | {"turns": turns}
+                piece["piece"], turns, size = piece["piece"] + 1, [], 0
+            if row["text"] is not None:
+                turns.append(Turn(row["role"], row["text"]))
+                size += 1 + len(row["role"]) + len(row["text"])
+        if turns:
+            yield piece | {"turns": turns}
 
 
 def audit_examples(examples: DataFrame, chat_format: ChatFormat) -> DataFrame:
     """Read each conversation back from the ids and masks alone, to show what a model would learn.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. A digest has to see a conversation in
-    order, so its examples pass through one task, but one at a time.
+    ``loss_sha256`` cover the unescaped text under the mask. A whole conversation is digested where
+    it lies. The texts of a split one must be seen in order, and pass through one task one by one.
     """
-    template = chat_format.template
-
-    def read_back(rows: Iterator[Record]) -> Iterator[Record]:
-        for row in rows:
-            ids, mask = row.pop("input_ids"), np.array(row.pop("loss_mask"))
-            rendered = chat_format.decode(ids)
-            turns = template.parse(rendered)
-            learned = (chat_format.decode(ids[start:end]) for start, end in arrays.runs(mask))
-            yield row | {
-                "n_turns": len(turns),
-                "transcript": "".join(f"{role}\n{text}\n" for role, text in turns),
-                "loss_text": "".join(map(template.unescape, learned)),
-                "formatted_chars": len(rendered),
-            }
-
-    parts = map_records(examples.drop("text"), read_back, _READ_BACK)
+
+    def read_back(batch: pa.RecordBatch) -> Iterator[Record]:
+        examples = batch.drop_columns(["input_ids", "loss_mask"]).to_pylist()
+        for example, ids, mask in zip(examples, batch["input_ids"], batch["loss_mask"]):
+            part = _decoded(np.asarray(ids.values), np.asarray(mask.values), chat_format)
+            audit = _audit([part]) if example["is_whole"] else None
+            yield example | {"audit": audit, "part": None if audit else part}
+
+    def combined(rows: Iterator[Record]) -> Iterator[Record]:
+        for (conv_id, audit), own in groupby(rows, itemgetter("conv_id", "audit")):
+            yield {"conv_id": conv_id} | (audit or _audit(map(itemgetter("part"), own)))
+
+    parts = map_partitions(
+        examples.drop("text"),
+        lambda batches: chain.from_iterable(as_columns(read_back(batch)) for batch in batches),
+        f"{_PIECE}, audit struct<{_AUDIT}>, part struct<{_DECODED}>",
+    )
     ordered = parts.repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_last("section"), "piece"
     )
-    return map_records(ordered, _digests, _AUDIT)
-
-
-def _digests(rows: Iterator[Record]) -> Iterator[Record]:
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        turns, loss = sha256(), sha256()
-        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
-        for part in parts:
-            turns.update(part["transcript"].encode())
-            loss.update(part["loss_text"].encode())
-            totals["n_turns"] += part["n_turns"]
-            totals["loss_chars"] += len(part["loss_text"])
-            totals["formatted_chars"] += part["formatted_chars"]
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id} | totals | digests
+    return map_records(ordered, combined, f"conv_id long, {_AUDIT}")
+
+
+def _decoded(ids: np.ndarray, mask: np.ndarray, chat_format: ChatFormat) -> Record:
+    rendered = chat_format.decode(ids)
+    turns = chat_format.template.parse(rendered)
+    learned = (chat_format.decode(ids[start:end]) for start, end in arrays.runs(mask))
+    return {
+        "n_turns": len(turns),
+        "transcript": "".join(f"{role}\n{text}\n" for role, text in turns),
+        "loss_text": "".join(map(chat_format.template.unescape, learned)),
+        "formatted_chars": len(rendered),
+    }
+
+
+def _audit(parts: Iterable[Record]) -> Record:
+    turns, loss = sha256(), sha256()
+    totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars"], 0)
+    for part in parts:
+        turns.update(part["transcript"].encode())
+        loss.update(part["loss_text"].encode())
+        totals["n_turns"] += part["n_turns"]
+        totals["loss_chars"] += len(part["loss_text"])
+        totals["formatted_chars"] += part["formatted_chars"]
+    return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}

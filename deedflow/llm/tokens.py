@@ -85,12 +85,11 @@ class Encoder:
         self._memo = _Memo(memo_bytes) if _encodes_words_apart(tokenizer) else None
         self._opens_word = np.ones(256, bool)
         self._opens_word[list(_SPACE_OPENERS)] = False
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, added in tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(added.content.encode())
+        for added in tokenizer.get_added_tokens_decoder().values():
             self._opens_word[added.content.encode()[0]] = False
+        if self._memo:
+            self._spellings = _spellings(tokenizer)
+            self._token_bytes = pc.binary_length(self._spellings).to_numpy()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and their bounds. Null is empty."""
@@ -100,6 +99,27 @@ class Encoder:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def encode_with_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids, their bounds, and the tokens' starts and ends among all texts' characters."""
+        if not self._memo:
+            encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+            bounds = arrays.bounds_of(list(map(len, encodings)))
+            ids = np.array([token for own in encodings for token in own.ids], TOKEN_ID)
+            offsets = np.array([span for own in encodings for span in own.offsets]).reshape(-1, 2)
+            earlier_chars = arrays.bounds_of(list(map(len, texts)))[arrays.owners(bounds)]
+            return ids, bounds, offsets.T + earlier_chars
+        data, bounds = arrays.flat_bytes(pa.array(texts, pa.large_string()))
+        ids, bounds = self._by_words(data, bounds)
+        chars_before = arrays.bounds_of(data >> 6 != 0b10)
+        edges = arrays.bounds_of(self._token_bytes[ids])
+        return ids, bounds, np.array([chars_before[edges[:-1] + 1] - 1, chars_before[edges[1:]]])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the ids stand for, special tokens included."""
+        if not self._memo:
+            return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return self._spellings.take(ids).buffers()[2].to_pybytes().decode(errors="replace")
+
     def _whole(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts = arrays.binary_column(data, bounds).view(pa.large_string())
         ids, lengths = [np.empty(0, TOKEN_ID)], []
@@ -149,9 +169,30 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(path: str) -> Encoder:
-    """This process's encoder for a tokenizer file, which outlasts the task that asked for it."""
-    return Encoder(load_tokenizer(path))
+def encoder_for(path: str, special_tokens: tuple[str, ...] = ()) -> Encoder:
+    """This process's encoder for a tokenizer file, which outlasts the task that asked for it.
+
+    Those of the ``special_tokens`` that the vocabulary lacks get the next free ids.
+    """
+    tokenizer = load_tokenizer(path)
+    tokenizer.add_special_tokens(list(special_tokens))
+    return Encoder(tokenizer)
+
+
+def _spellings(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id of a byte-level tokenizer.
+
+    Its alphabet has the printable bytes as themselves, and all others in order from code point 256.
+    """
+    letters = sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    moved = dict(enumerate(sorted(set(range(256)).difference(letters)), 256))
+    spelled = {
+        token_id: token.translate(moved).encode("latin-1", "replace")
+        for token, token_id in tokenizer.get_vocab().items()
+    }
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        spelled[token_id] = added.content.encode()
+    return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary())
 
 
 def _encodes_words_apart(tokenizer: Tokenizer) -> bool:

@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -53,7 +54,8 @@ def test_other_backslashes_stay_and_ambiguous_templates_are_refused():
 @given(conversations, st.booleans())
 def test_the_mask_covers_exactly_what_the_assistant_says(turns, learn_closing):
     chat_format = ChatFormat(learn_closing=learn_closing)
-    text, ids, mask = chat_format.encode(turns).values()
+    encoded = chat_format.encode([[Turn("assistant", "é before")], turns])
+    text, ids, mask = pa.table(encoded).to_pylist()[1].values()
     assert chat_format.decode(ids) == text and TEMPLATE.parse(text) == turns
     ending = TEMPLATE.closing if learn_closing else ""
     said = [TEMPLATE.escape(text) + ending for role, text in turns if role == "assistant"]
@@ -82,7 +84,8 @@ def test_an_endless_conversation_is_split_without_changing_its_ids(spark, as_if_
     given = table(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(turns)])
     examples = format_conversations(given, ChatFormat(), max_turns=40, max_chars=900)
     parts = values(examples, "section", "piece", "input_ids")
-    whole = ChatFormat().encode(turns)["input_ids"].tolist()
+    whole = ChatFormat().encode([turns])["input_ids"][0].as_py()
     assert [token for *_, ids in parts for token in ids] == whole
+    assert not any(values(examples, "is_whole"))
     assert len(parts) > 100 and largest_share(examples) < 0.3
     assert audits_in(examples) == {1: audit_of(turns)}

@@ -67,11 +67,17 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(forgetful_encoder, libra
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_any_tokenizer_gives_its_own_ids(name):
+def test_any_tokenizer_gives_its_own_ids_offsets_and_texts(name):
     tokenizer = load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    texts = [*ODD_TEXTS, prose(2, 3000)]
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert split(*Encoder(tokenizer).encode(column(texts))) == expected
+    encoder, texts = Encoder(tokenizer), [*ODD_TEXTS[1:], prose(2, 3000)]
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    ids, bounds, offsets = encoder.encode_with_offsets(texts)
+    assert split(ids, bounds) == split(*encoder.encode(column(texts))) == [e.ids for e in expected]
+    earlier = 0
+    for text, encoding, start, end in zip(texts, expected, bounds, bounds[1:]):
+        assert list(zip(*offsets[:, start:end] - earlier)) == encoding.offsets
+        assert encoder.decode(ids[start:end]) == tokenizer.decode(encoding.ids, False)
+        earlier += len(text)
 
 
 def test_a_task_gets_large_texts_a_few_at_a_time(spark):
