@@ -5,8 +5,10 @@ however large the bucket is, and yet its pairs are never listed:
 
 1. Documents with the same words are represented by one of them.
 2. Each member of a bucket is aligned with the bucket's leader, which settles most groups.
-3. A bucket whose other members are still unconnected is cut into blocks of bounded size, and pairs
-   of blocks go to separate tasks. Its largest connected family is not compared with itself.
+3. A bucket can be crowded by documents that merely share a passage. Those with too few shingles in
+   common with all the others together cannot be near any one of them, and leave it.
+4. A bucket whose members are still unconnected is cut into blocks of bounded size, and pairs of
+   blocks go to separate tasks. Its largest connected family is not compared with itself.
 """
 
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.llm import arrays
 from deedflow.llm.corpus import (
     ids_and_texts,
     joined_to_ids,
@@ -27,19 +30,23 @@ from deedflow.llm.corpus import (
     one_row_per_id,
     read_corpus,
     store,
+    store_and_count,
 )
-from deedflow.llm.order_minhash import OrderMinHash
+from deedflow.llm.order_minhash import OrderMinHash, labelled
 from deedflow.llm.tasks import Record, as_columns, map_batches, map_partitions, spread
 from deedflow.operators.components import connected_components
 from deedflow.operators.joins import balanced_join
 
 _SKETCH = "doc_id long, size long, digest binary, buckets array<long>"
+_SHINGLE = "doc_id long, family long, shingle long"
 _LINK = "node long, root long"
 _TILE = ["bucket", "low_block", "high_block"]
 
 _BLOCK_SHINGLES = 100_000
 # A document counts as at least so many shingles, which bounds the documents in a block.
 _LEAST_SIZE = 256
+# Beyond so many blocks, counting a bucket's shingles is cheaper than pairing its blocks.
+_CROWDED_BLOCKS = 4
 
 
 def find_near_copies(
@@ -71,26 +78,35 @@ def _classes(texts: DataFrame, method: OrderMinHash, block_shingles: int) -> Dat
     compared = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     texts = store(joined_to_ids(texts, compared, "left_semi"), "compared")
 
-    to_leaders = store(_links_to_leaders(followers, texts, method), "links")
-    tiles = _tiles(_in_blocks(followers, to_leaders, block_shingles).join(texts, "doc_id"))
-    in_tiles = store(map_partitions(tiles, partial(_links_in_tiles, method), _LINK), "links")
+    families = connected_components(_links_to_leaders(followers, texts, method))
+    others = followers.where(F.col("members") > 2).select("bucket", "doc_id", "size")
+    members = store(_relabelled(others.withColumn("family", F.col("doc_id")), families), "members")
+    blocks = _in_blocks(_without_loners(members, texts, method, block_shingles), block_shingles)
+    tiles = _tiles(blocks.join(texts, "doc_id"))
+    merged = connected_components(map_partitions(tiles, partial(_links_in_tiles, method), _LINK))
 
-    roots = connected_components(to_leaders.union(in_tiles))
     represented = sketches.join(copies, "doc_id", "left").select(
-        "doc_id", F.coalesce("original", "doc_id").alias("node")
+        "doc_id", F.coalesce("original", "doc_id").alias("family")
     )
     return (
-        balanced_join(represented, roots, ["node"], "left", spread_by="doc_id")
-        .select("doc_id", F.coalesce("root", "node").alias("class_id"))
+        _relabelled(store(_relabelled(represented, families), "families"), merged)
+        .select("doc_id", F.col("family").alias("class_id"))
         .withColumn("kept", F.col("doc_id") == F.col("class_id"))
     )
 
 
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each row's ``family`` by the smallest id of its component."""
+    roots = components.withColumnRenamed("node", "family")
+    joined = balanced_join(rows, roots, ["family"], "left", spread_by="doc_id")
+    return joined.withColumn("family", F.coalesce("root", "family")).drop("root")
+
+
 def _sketched(method: OrderMinHash, batch: pa.RecordBatch) -> Record:
     texts = method.shingles(batch["text"])
     return {
         "doc_id": batch["doc_id"],
-        "size": [max(len(shingles), _LEAST_SIZE) for shingles in texts],
+        "size": list(map(len, texts)),
         "digest": [blake2b(shingles, digest_size=16).digest() for shingles in texts],
         "buckets": list(map(method.buckets, texts)),
     }
@@ -126,32 +142,63 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, method: OrderMinHa
     return map_batches(both_texts, verified, _LINK)
 
 
-def _in_blocks(followers: DataFrame, to_leaders: DataFrame, block_shingles: int) -> DataFrame:
-    """The followers in unsettled buckets, each with its ``block`` and the number of ``partners``.
-
-    A follower's family is the smallest leader that it is linked to, or else itself. A bucket's
-    ``open_blocks`` come first, and the further ones, which are not partners of each other, hold
-    its largest family.
-    """
-    families = to_leaders.groupBy(F.col("node").alias("doc_id")).agg(F.min("root").alias("family"))
-    members = (
-        followers.where(F.col("members") > 2)
-        .join(families, "doc_id", "left")
-        .select("bucket", "doc_id", "size", F.coalesce("family", "doc_id").alias("family"))
-    )
-    members = store(members, "members")
-    unsettled = (
+def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The buckets with several families: the blocks for the ``largest``, and for all others."""
+    return (
         members.groupBy("bucket", "family")
-        .agg(F.sum("size").alias("size"))
+        .agg(
+            F.sum(F.greatest("size", F.lit(_LEAST_SIZE))).alias("size"),
+            F.min("size").alias("shortest"),
+        )
         .groupBy("bucket")
         .agg(
             F.max_by("family", "size").alias("largest"),
-            F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("open_blocks"),
             F.ceil(F.max("size") / block_shingles).alias("family_blocks"),
+            F.ceil((F.sum("size") - F.max("size")) / block_shingles).alias("open_blocks"),
             (F.sum("size") <= block_shingles).alias("is_small"),
+            F.min("shortest").alias("shortest"),
         )
         .where(F.col("open_blocks") > 0)
     )
+
+
+def _without_loners(
+    members: DataFrame, texts: DataFrame, method: OrderMinHash, block_shingles: int
+) -> DataFrame:
+    """Take out of crowded buckets whoever has too few shingles that another family has too."""
+
+    def listed(batch: pa.RecordBatch) -> Record:
+        shingles = list(map(labelled, method.shingles(batch["text"])))
+        rows = arrays.owners(arrays.bounds_of(list(map(len, shingles))))
+        named = {name: batch[name].take(rows) for name in ("doc_id", "family")}
+        return named | {"shingle": np.concatenate(shingles).view(np.int64)}
+
+    crowded = _unsettled(members, block_shingles).where(F.col("open_blocks") > _CROWDED_BLOCKS)
+    crowded, n_crowded = store_and_count(crowded.select("bucket", "shortest"), "crowded")
+    if not n_crowded:
+        return members
+    placed = balanced_join(members, crowded, ["bucket"], "left", spread_by="doc_id")
+    crowd = placed.where(F.col("shortest").isNotNull()).select("doc_id", "family").distinct()
+    shingles = store(map_batches(crowd.join(texts, "doc_id"), listed, _SHINGLE), "shingles")
+    is_shared = (F.min("family") < F.max("family")).alias("is_shared")
+    shared = store(shingles.groupBy("shingle").agg(is_shared).where("is_shared"), "shared-shingles")
+    counts = balanced_join(shingles, shared, ["shingle"], "left_semi", "doc_id").groupBy("doc_id")
+
+    size, threshold = F.col("size"), method.threshold
+    partner = F.greatest("shortest", size * threshold)
+    can_match = F.col("count") >= F.floor((size + partner) * threshold / (1 + threshold))
+    counted = placed.join(counts.count(), "doc_id", "left")
+    staying = counted.where(F.col("shortest").isNull() | can_match)
+    return store(staying.select(members.columns), "members")
+
+
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of unsettled buckets, each with its ``block`` and the number of ``partners``.
+
+    A bucket's open blocks come first. The further ones hold its largest family, and are not
+    partners of each other.
+    """
+    unsettled = _unsettled(members, block_shingles)
     draw, open_blocks = F.xxhash64("doc_id", "bucket"), F.col("open_blocks")
     is_apart = (F.col("family") == F.col("largest")) & ~F.col("is_small")
     block = F.when(is_apart, open_blocks + F.pmod(draw, "family_blocks"))
@@ -176,6 +223,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 
 def _links_in_tiles(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """Pairs of families that a pair of near copies connects."""
     seats = (
         seat | {"shingles": shingles}
         for batch in batches
@@ -186,12 +234,11 @@ def _links_in_tiles(method: OrderMinHash, batches: Iterator[pa.RecordBatch]) ->
 
     def links() -> Iterator[Record]:
         for (_, low_block, high_block), tile in groupby(seats, itemgetter(*_TILE)):
-            columns = map(itemgetter("block", "doc_id", "family", "shingles"), tile)
-            blocks, doc_ids, families, texts = zip(*columns)
+            blocks, families, texts = zip(*map(itemgetter("block", "family", "shingles"), tile))
             divide = None if low_block == high_block else blocks.count(low_block)
             if divide not in (0, len(blocks)):
                 for left, right in method.links(texts, np.array(families), divide):
-                    yield {"node": doc_ids[left], "root": doc_ids[right]}
+                    yield {"node": families[left], "root": families[right]}
 
     return as_columns(links())
 

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from deedflow.llm import order_minhash
+from deedflow.llm import near_dedup, order_minhash
 from deedflow.llm.corpus import read_corpus
 from deedflow.llm.near_dedup import drop_near_copies, find_near_copies, near_copies
 from deedflow.llm.order_minhash import OrderMinHash, aligns, labelled
@@ -107,6 +107,16 @@ def test_a_crowded_bucket_loses_no_link_between_its_followers(spark, as_if_large
     assert classes_in(found) == classes_of_all_pairs(texts)
 
 
+def test_documents_that_only_share_a_long_passage_are_not_paired(spark, monkeypatch):
+    texts = [f"{prose(0, 150)} {prose(n, 50)}" for n in range(1, 400)]
+    texts += [edited(text, n, 1) for n, text in enumerate(texts[:20])]
+    tiles, paired = near_dedup._tiles, []
+    monkeypatch.setattr(near_dedup, "_tiles", lambda rows: paired.append(rows) or tiles(rows))
+    found = find_near_copies(documents(spark, texts), block_shingles=3000)
+    assert classes_in(found) == [*range(399), *range(20)]
+    assert max(values(paired[0], "partners"), default=0) <= 5
+
+
 def test_chains_odd_texts_and_pairs_at_the_threshold(spark):
     chain, long = [prose(4, 300)], prose(5, 40_000)
     for step in range(6):
