@@ -104,6 +104,14 @@ def test_the_continuous_load_finishes_a_half_written_batch(spark, tmp_path):
     assert values(resumed.history(), *counters) == [(0, 3, 2, True)]
 
 
+def test_the_continuous_load_reads_a_batch_once(spark, tmp_path):
+    persons, target = table_of(spark, PERSONS, []), table_of(spark, TARGET)
+    job = ContinuousLoad(spark, str(tmp_path), persons, target)
+    running = job.start(stream_of(frame(spark, HOUSES, map(house, range(5))), files=1))
+    running.awaitTermination()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 5
+
+
 def test_a_wrong_file_stops_a_running_load_before_its_rows_are_written(spark, tmp_path):
     houses, target = table_of(spark, HOUSES, [house(1)]), table_of(spark, TARGET)
     job = ContinuousLoad(spark, str(tmp_path), table_of(spark, PERSONS, []), target)
