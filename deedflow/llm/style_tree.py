@@ -64,10 +64,11 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
         key = F.col("nodes")[place]["key"].alias("key")
         return F.struct(key, F.xxhash64(text).alias("block"), F.length(text).alias("chars"))
 
-    distinct_pages = outlines.select(
+    hashed = outlines.select(
         F.transform("nodes", lambda node: F.struct(node.key, node.style)).alias("styles"),
         F.array_distinct(F.zip_with("block_nodes", "blocks", feature)).alias("features"),
-    ).distinct()
+    )
+    distinct_pages = store(hashed.distinct(), "page-features")
     count = F.col("count")
     presentation = (
         distinct_pages.select(F.inline("styles"))
