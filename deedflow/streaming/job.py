@@ -101,7 +101,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         changes = self.changes(*(inbox.stream() for inbox in inboxes))
         writer = changes.writeStream.foreachBatch(run_batch).outputMode(self.output_mode)
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS | _local_settings(self.spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def replay(self, *tables: ParquetTable) -> DataFrame:
@@ -151,6 +151,13 @@ def run_for_state(changes: DataFrame) -> None:
     changes.write.format("noop").mode("append").save()
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition opens its state stores in each batch, so one machine gets one per core."""
+    context = spark.sparkContext
+    is_local = context.master.startswith("local")
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if is_local else {}
+
+
 def _beginning_and_whole(table: ParquetTable) -> tuple[Inbox, Inbox]:
     """An inbox of the table's first file, and one of all its files.
 
