@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import arrays
+from deedflow.llm.classes import LINK, classes_of, relabelled
 from deedflow.llm.corpus import (
     ids_and_texts,
     joined_to_ids,
@@ -34,12 +35,10 @@ from deedflow.llm.corpus import (
 )
 from deedflow.llm.order_minhash import OrderMinHash, labelled
 from deedflow.llm.tasks import Record, as_columns, map_batches, map_partitions, spread
-from deedflow.operators.components import connected_components
 from deedflow.operators.joins import balanced_join
 
 _SKETCH = "doc_id long, size long, digest binary, buckets array<long>"
 _SHINGLE = "doc_id long, family long, shingle long"
-_LINK = "node long, root long"
 _TILE = ["bucket", "low_block", "high_block"]
 
 _BLOCK_SHINGLES = 100_000
@@ -78,28 +77,19 @@ def _classes(texts: DataFrame, method: OrderMinHash, block_shingles: int) -> Dat
     compared = followers.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).distinct()
     texts = store(joined_to_ids(texts, compared, "left_semi"), "compared")
 
-    families = connected_components(_links_to_leaders(followers, texts, method))
-    others = followers.where(F.col("members") > 2).select("bucket", "doc_id", "size")
-    members = store(_relabelled(others.withColumn("family", F.col("doc_id")), families), "members")
+    families = classes_of(_links_to_leaders(followers, texts, method))
+    others = followers.where("members > 2").selectExpr("bucket", "doc_id", "size", "doc_id family")
+    members = store(relabelled(others, "family", families), "members")
     blocks = _in_blocks(_without_loners(members, texts, method, block_shingles), block_shingles)
     tiles = _tiles(blocks.join(texts, "doc_id"))
-    merged = connected_components(map_partitions(tiles, partial(_links_in_tiles, method), _LINK))
+    merged = classes_of(map_partitions(tiles, partial(_links_in_tiles, method), LINK))
 
     represented = sketches.join(copies, "doc_id", "left").select(
-        "doc_id", F.coalesce("original", "doc_id").alias("family")
+        "doc_id", F.coalesce("original", "doc_id").alias("class_id")
     )
-    return (
-        _relabelled(store(_relabelled(represented, families), "families"), merged)
-        .select("doc_id", F.col("family").alias("class_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("class_id"))
-    )
-
-
-def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each row's ``family`` by the smallest id of its component."""
-    roots = components.withColumnRenamed("node", "family")
-    joined = balanced_join(rows, roots, ["family"], "left", spread_by="doc_id")
-    return joined.withColumn("family", F.coalesce("root", "family")).drop("root")
+    in_families = store(relabelled(represented, "class_id", families), "families")
+    classes = relabelled(in_families, "class_id", merged)
+    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
 def _sketched(method: OrderMinHash, batch: pa.RecordBatch) -> Record:
@@ -139,7 +129,7 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, method: OrderMinHa
     pairs = followers.select("doc_id", "leader").distinct().join(texts, "doc_id")
     leaders = texts.toDF("leader", "leader_text")
     both_texts = balanced_join(pairs, leaders, ["leader"], "inner", spread_by="doc_id")
-    return map_batches(both_texts, verified, _LINK)
+    return map_batches(both_texts, verified, LINK)
 
 
 def _unsettled(members: DataFrame, block_shingles: int) -> DataFrame:

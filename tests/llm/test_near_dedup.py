@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deedflow.llm import near_dedup, order_minhash
+from deedflow.llm.classes import LINK, classes_of
 from deedflow.llm.corpus import read_corpus
 from deedflow.llm.near_dedup import drop_near_copies, find_near_copies, near_copies
 from deedflow.llm.order_minhash import OrderMinHash, aligns, labelled
@@ -22,6 +23,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     prose,
+    table,
     with_clashing_columns,
     words_of,
 )
@@ -91,6 +93,16 @@ def test_sketches_follow_similarity_and_order():
     assert shared_buckets(method, text, reordered) == pytest.approx(2 * 0.5**4, abs=0.03)
 
 
+@pytest.mark.parametrize("links_per_task", [40, 1000])
+def test_links_form_classes_within_and_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("deedflow.llm.classes._LINKS_PER_TASK", links_per_task)
+    chains = [random.Random(low).sample(range(low, low + 50), 50) for low in (-50, 0, 2**62)]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    found = classes_of(table(spark, LINK, links))
+    expected = [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]]
+    assert values(found, "node", "root") == expected
+
+
 def test_the_sample(spark, sample_folder):
     texts = [text for _, text in values(read_corpus(spark, sample_folder), "doc_id", "text")]
     assert classes_in(near_copies(spark, sample_folder)) == classes_of_all_pairs(texts)
