@@ -18,6 +18,10 @@ RecordStep = Callable[[Iterator[Record]], Iterable[Record]]
 # The arrays made from a batch of this size fit the processor's caches.
 _BATCH_BYTES = 1 << 20
 
+# With Spark's default of 64 MB, the JVM and each worker keep several buffers of that size.
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 3_500_000
+
 _UNSPLIT_FILE_BYTES = 32 << 20
 
 
@@ -36,7 +40,8 @@ def map_partitions(
 ) -> DataFrame:
     """Apply ``step`` to each partition's batches. It yields batches, or their columns by name.
 
-    A batch has one row at least, and more only if they stay within a megabyte.
+    A batch has one row at least, and more only if they stay within a megabyte. Unless the session
+    limits the bytes that Spark sends to Python at once, it is given such a limit.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     layout, names = to_arrow_schema(declared), rows.columns
@@ -46,7 +51,10 @@ def map_partitions(
         for made in step(part for batch in named for part in _halved(batch)):
             yield pa.RecordBatch.from_pydict(made, layout) if isinstance(made, dict) else made
 
-    ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     # mapInArrow would take a dot in a column's name for the access to a field.
     return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, declared)
 
