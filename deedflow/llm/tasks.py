@@ -50,6 +50,8 @@ def map_partitions(
         named = (batch.rename_columns(names) for batch in batches)
         for made in step(part for batch in named for part in _halved(batch)):
             yield pa.RecordBatch.from_pydict(made, layout) if isinstance(made, dict) else made
+        # The worker is kept for further tasks, and would keep this one's memory too.
+        pa.default_memory_pool().release_unused()
 
     spark = rows.sparkSession
     ship_package(spark)

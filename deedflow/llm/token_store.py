@@ -30,6 +30,9 @@ _SHARD = """
 _INDEX = "part int, part_start long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
+# Writing a store needs much time and little memory, so its workers remember more words than usual.
+_MEMO_BYTES = 128 << 20
+
 # Rows are large, so row groups are kept small, and their size is checked after every row.
 _WRITER_OPTIONS = {
     "compression": "zstd",
@@ -95,7 +98,7 @@ def _runs(
     """The encoded documents, a shard's worth at a time."""
     run, size = [], 0
     for batch in batches:
-        ids, bounds = encoder_for(path).encode(batch["text"], end_id)
+        ids, bounds = encoder_for(path, memo_bytes=_MEMO_BYTES).encode(batch["text"], end_id)
         for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
             run.append((doc_id, own))
             size += len(own)

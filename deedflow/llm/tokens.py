@@ -18,7 +18,7 @@ from deedflow.llm import arrays
 TOKEN_ID = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_MEMO_BYTES = 128 << 20
+_MEMO_BYTES = 64 << 20
 _WORDS_PER_TEXT = 256
 _TEXTS_PER_CALL = 64
 # The bytes with which a Unicode white-space character can begin.
@@ -169,14 +169,16 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(path: str, special_tokens: tuple[str, ...] = ()) -> Encoder:
+def encoder_for(
+    path: str, special_tokens: tuple[str, ...] = (), memo_bytes: int = _MEMO_BYTES
+) -> Encoder:
     """This process's encoder for a tokenizer file, which outlasts the task that asked for it.
 
     Those of the ``special_tokens`` that the vocabulary lacks get the next free ids.
     """
     tokenizer = load_tokenizer(path)
     tokenizer.add_special_tokens(list(special_tokens))
-    return Encoder(tokenizer)
+    return Encoder(tokenizer, memo_bytes)
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.Array:
