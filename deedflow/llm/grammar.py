@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 
 from deedflow.llm import arrays
 
@@ -20,6 +19,8 @@ _FEWEST_USES = 4
 # Passes end once one shortens the sequence by less than this share.
 _LEAST_GAIN = 0.05
 
+_SORT_KEY_BITS = 64
+
 
 @dataclass(frozen=True)
 class Grammar:
@@ -81,27 +82,52 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _replacements(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One pass: where pairs start that are replaced, the new rule for each, and those rules."""
-    neighbours = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(SYMBOL.itemsize,))
-    encoded = pa.array(neighbours.copy()).dictionary_encode()
-    pair_at, pairs = encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy()
-    counts = np.bincount(pair_at)
-    frequent = np.flatnonzero(counts >= _FEWEST_USES)
-    # Equal counts are ordered by a hash, so that equal stretches are cut alike.
-    by_count = frequent[np.lexsort((arrays.scrambled(pairs[frequent]), counts[frequent]))]
-    ranks = np.zeros(len(pairs), np.int32)
-    ranks[by_count] = np.arange(1, len(by_count) + 1)
-
-    rank_at = ranks[pair_at]
-    wins = rank_at > 0
+    rank_at, pairs = _ranked_pairs(sequence)
+    wins = rank_at >= 0
     wins[1:] &= rank_at[1:] >= rank_at[:-1]
     wins[:-1] &= rank_at[:-1] >= rank_at[1:]
     _thin_out_runs(wins)
     places = np.flatnonzero(wins)
-    chosen = pair_at[places]
+    chosen = rank_at[places].astype(np.intp)
     pays = np.bincount(chosen, minlength=len(pairs)) >= _FEWEST_USES
     paying = np.flatnonzero(pays[chosen])
     numbers = (np.cumsum(pays) - 1)[chosen[paying]]
-    return places[paying], numbers, pairs[pays].view(SYMBOL).reshape(-1, 2)
+    return places[paying], numbers, pairs[pays]
+
+
+def _ranked_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of the pair at each place, or -1 if it is rare; and the others, by rising count."""
+    codes, places = _sorted_pairs(sequence)
+    reach = _FEWEST_USES - 1
+    has_enough = codes[reach:] == codes[:-reach]
+    edges = np.flatnonzero(np.diff(has_enough, prepend=False, append=False))
+    starts, counts = edges[::2], edges[1::2] - edges[::2] + reach
+    # Equal counts are ordered by a hash, so that equal stretches are cut alike.
+    by_count = np.argsort(counts.view(np.uint64) << 32 | arrays.scrambled(codes[starts]) >> 32)
+    starts, counts = starts[by_count], counts[by_count]
+    bounds = arrays.bounds_of(counts)
+    occurrences = np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])
+    rank_at = np.full(len(codes), -1, np.int32)
+    rank_at[places[occurrences]] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    return rank_at, sequence[places[starts, None] + np.arange(2)]
+
+
+def _sorted_pairs(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for every pair of neighbours, in ascending order, and the place of each."""
+    symbol_bits, place_bits = int(sequence.max()).bit_length(), len(sequence).bit_length()
+    codes = np.left_shift(sequence[:-1], symbol_bits, dtype=np.uint64)
+    codes |= sequence[1:]
+    if 2 * symbol_bits + place_bits > _SORT_KEY_BITS:
+        places = np.argsort(codes)
+        return codes[places], places
+    # Sorting numbers that carry their places is several times quicker than sorting the places.
+    places = np.arange(len(codes), dtype=np.uint64)
+    codes <<= place_bits
+    codes |= places
+    codes.sort()
+    np.bitwise_and(codes, (1 << place_bits) - 1, out=places)
+    codes >>= place_bits
+    return codes, places.view(np.int64)
 
 
 def _thin_out_runs(wins: np.ndarray) -> None:

@@ -1,12 +1,15 @@
 """The token store and its grammars: exact round trips, whole and in part."""
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from deedflow.llm.corpus import read_corpus
-from deedflow.llm.grammar import compress
+from deedflow.llm.grammar import SYMBOL, _ranked_pairs, compress
 from deedflow.llm.token_store import read_token_store, stored_token_ids, write_token_store
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -45,6 +48,17 @@ def test_any_span_of_a_grammar_expands_to_its_ids(pattern, repeats, data):
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+@QUICKLY
+@given(st.lists(st.integers(0, 3), min_size=8, max_size=200), st.sampled_from([1, 2**30]))
+def test_pairs_of_small_and_large_symbols_are_ranked_by_their_counts(pattern, scale):
+    symbols = [symbol * scale for symbol in pattern]
+    counts = Counter(pairwise(symbols))
+    rank_at, pairs = _ranked_pairs(np.array(symbols, SYMBOL))
+    ranks = {tuple(pair): rank for rank, pair in enumerate(pairs.tolist())}
+    assert [counts[pair] for pair in ranks] == sorted(n for n in counts.values() if n >= 4)
+    assert rank_at.tolist() == [ranks.get(pair, -1) for pair in pairwise(symbols)]
+
+
 def test_the_most_frequent_pair_is_replaced_first():
     ids = [n for other in range(10, 15) for n in (1, 2, 3, other, 2, 3, other + 10)]
     grammar = compress(np.array(ids))
