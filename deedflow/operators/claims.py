@@ -2,7 +2,7 @@
 
 Claimants are served in ascending order. One is refused if an earlier, accepted claimant holds one
 of its keys; a refused claimant holds nothing. That is how a unique column treats a sequence of
-transactions. Only keys that several want take part, and their conflicts are settled in parallel.
+transactions. Only keys that several want matter, and their conflicts are settled in parallel.
 """
 
 from collections.abc import Callable
@@ -24,16 +24,14 @@ _STRETCH = 512
 
 
 def refused_claimants(claims: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The refused ones among the ``claimant`` of distinct rows (``claimant``, ``key``).
+    """The refused ones, each once, among the ``claimant`` of distinct (``claimant``, ``key``).
 
     The ``excluded`` claimants take no part. A pass refuses everyone for whom a key is certain to be
     gone, which ends even the longest line at once. It shortens a chain of conflicts only by a link
     or two, though. So once a pass fails to halve the waiting claims, each chain that is left is
-    served in turn, all chains side by side.
+    served in turn, all chains side by side. Claims that nobody contests may be left out.
     """
-    shared = with_known_size(claims.groupBy("key").count().where("count > 1"), "shared-keys")
-    rivals = with_known_size(_matching(claims, shared, "key", "left_semi"), "claims")
-    taking_part = _matching(rivals, excluded, "claimant", "left_anti")
+    taking_part = _matching(claims, excluded, "claimant", "left_anti")
     left, counters = stage_and_count(taking_part, "claims", claims=F.count("*"))
     refused, waiting = [claims.select("claimant").limit(0)], counters["claims"]
     while waiting:
@@ -45,13 +43,13 @@ def refused_claimants(claims: DataFrame, excluded: DataFrame) -> DataFrame:
             claims=F.count_if(~F.col("is_refused")),
             waiting=F.count_if(~F.col("is_refused") & _waits()),
         )
-        refused.append(judged.where("is_refused").select("claimant"))
+        refused.append(judged.where("is_refused AND key = least_key").select("claimant"))
         left = judged.where(~F.col("is_refused"))
         if counters["waiting"] > waiting / 2:
-            refused.append(_refused_in_turn(left))
+            refused.append(stage(_refused_in_turn(left), "refused"))
             break
         waiting = counters["waiting"]
-    return stage(reduce(DataFrame.union, refused).distinct(), "refused")
+    return reduce(DataFrame.union, refused)
 
 
 def _waits() -> Column:
@@ -71,7 +69,7 @@ def _judged(claims: DataFrame, with_totals: Callable[..., DataFrame]) -> DataFra
     is_sure = F.col("waits") == _waits().cast("int")
     closed = with_totals(contested, "key", gone_after=F.min(F.when(is_sure, F.col("claimant"))))
     is_late = (F.col("claimant") > F.col("gone_after")).eqNullSafe(True)
-    return with_totals(closed, "claimant", is_refused=F.bool_or(is_late))
+    return with_totals(closed, "claimant", is_refused=F.bool_or(is_late), least_key=F.min("key"))
 
 
 def _window_totals(claims: DataFrame, column: str, **totals: Column) -> DataFrame:

@@ -136,16 +136,36 @@ def _refused_person_batches(batches: DataFrame, persons: DataFrame) -> DataFrame
     twice = F.when(code.isNotNull() & (F.min("row_no") < F.max("row_no")), "code_twice_in_batch")
     reason = F.least(F.min(first_label(faults)), twice).alias("reason")
     checked = stage(batches.groupBy("batch_id", "national_code").agg(reason), "claims")
-    claims = checked.where(code.isNotNull()).drop("reason")
-    registered = persons.select("national_code").distinct()
-    taken = balanced_join(claims, registered, ["national_code"], "left_semi", spread_by="batch_id")
-    on_their_own = _refusals(checked, taken.withColumn("reason", F.lit("code_registered")))
+    disputed = _disputed_claims(checked.where(code.isNotNull()).drop("reason"), persons)
+    taken = disputed.where("is_registered").withColumn("reason", F.lit("code_registered"))
+    on_their_own = _refusals(checked, taken)
     beaten = refused_claimants(
-        claims.toDF("claimant", "key"), excluded=on_their_own.selectExpr("batch_id AS claimant")
+        disputed.selectExpr("batch_id AS claimant", "national_code AS key"),
+        excluded=on_their_own.selectExpr("batch_id AS claimant"),
     )
     return on_their_own.union(beaten.select("claimant", F.lit("code_in_earlier_batch")))
 
 
+def _disputed_claims(claims: DataFrame, persons: DataFrame) -> DataFrame:
+    """The claims on a code that several batches want, or that ``is_registered``.
+
+    One aggregate finds both kinds of code. They are usually few enough to be broadcast, so that the
+    claims are not shuffled again.
+    """
+    uses = claims.select("national_code", F.lit(True).alias("is_claim")).union(
+        persons.select("national_code", F.lit(False))
+    )
+    codes = (
+        uses.groupBy("national_code")
+        .agg(F.count_if("is_claim").alias("claims"), F.count("*").alias("uses"))
+        .where("claims > 0 AND uses > 1")
+        .selectExpr("national_code", "uses > claims AS is_registered")
+    )
+    codes = with_known_size(codes, "disputed-codes")
+    disputed = balanced_join(claims, codes, ["national_code"], "inner", spread_by="batch_id")
+    return stage(disputed, "disputed-claims")
+
+
 def _refused_house_batches(batches: DataFrame, persons: DataFrame) -> DataFrame:
     owners = batches.where(F.col("owner_id").isNotNull()).select("batch_id", "owner_id").distinct()
     owners = with_known_size(owners, "owners")
