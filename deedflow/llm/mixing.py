@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from deedflow.llm.corpus import kept_documents, one_row_per_id, or_empty, read_corpus, store
 from deedflow.llm.tasks import Record, map_batches, spread
 from deedflow.llm.tokens import encoder_for, tokenizer_file
-from deedflow.operators.joins import balanced_join
+from deedflow.operators.joins import balanced_join, with_known_size
+from deedflow.operators.ordering import running, sum_after, sum_before
 from deedflow.session import shuffle_partitions
 
 LEVELS = ["domain", "lang", "source"]
@@ -71,45 +72,59 @@ STANDARD_MIXTURE = Mixture(
 def allot_quotas(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """From each leaf's ``supply`` of tokens, its ``quota``.
 
-    The quotas add up to the budget, or to all that the leaves can give if that is less.
+    The quotas add up to the budget, or to all that the leaves can give if that is less. A node may
+    have any number of children, such as a source per web host.
     """
     paths = [LEVELS[:depth] for depth in range(1, len(LEVELS) + 1)]
     is_wanted = F.least(*map(mixture.weight, paths)) > 0
     capacity = F.when(is_wanted, F.col("supply") * mixture.max_epochs).otherwise(0)
-    leaves = leaves.withColumn("capacity", capacity)
-    parents = None
+    leaves = leaves.withColumns({"capacity": capacity, "root": F.lit("corpus")})
+    budget = F.coalesce(F.lit(mixture.tokens), F.floor(F.sum("supply") * mixture.share))
+    nodes = leaves.groupBy("root").agg(budget.alias("quota"))
     for path in paths:
-        nodes = leaves.groupBy(*path).agg(
+        children = leaves.groupBy("root", *path).agg(
             F.sum("supply").alias("supply"), F.sum("capacity").alias("capacity")
         )
-        if parents is None:
-            by_share = F.floor(F.sum("supply").over(Window.partitionBy()) * mixture.share)
-            nodes = nodes.withColumn("budget", F.coalesce(F.lit(mixture.tokens), by_share))
-        else:
-            nodes = nodes.join(parents, path[:-1])
-        nodes = _divided(nodes.withColumn("weight", mixture.weight(path)), path)
-        parents = nodes.select(*path, F.col("quota").alias("budget"))
+        weighted = children.withColumn("weight", mixture.weight(path))
+        nodes = _divided(nodes, weighted, ["root", *path])
     return nodes.select(*LEVELS, "supply", "quota")
 
 
-def _divided(nodes: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Divide each ``budget`` among siblings: the same amount per weight, up to their capacities.
+def _divided(parents: DataFrame, children: DataFrame, path: Sequence[str]) -> DataFrame:
+    """Divide each ``quota`` among the children: the same amount per weight, up to their capacities.
 
     Ordered by how soon they run out, each sibling assumes that all before it have. Every such guess
-    of the amount per weight is too low, except the right one.
+    of the amount per weight is too low, except the right one. Shares are rounded down, and the
+    spare tokens go one each to the siblings that would run out last.
     """
-    siblings = Window.partitionBy(*path[:-1])
-    in_turn = siblings.orderBy(F.try_divide("capacity", "weight"), path[-1])
-    so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    left = F.col("budget") - F.sum("capacity").over(so_far) + F.col("capacity")
-    sharing = F.sum("weight").over(in_turn.rowsBetween(0, Window.unboundedFollowing))
-    exact = F.least("capacity", F.max("per_weight").over(siblings) * F.col("weight"))
-    return (
-        nodes.withColumn("per_weight", F.try_divide(left, sharing))
-        .withColumn("exact", exact)
-        .withColumn("reached", F.round(F.sum("exact").over(so_far)).cast("long"))
-        .withColumn("quota", F.col("reached") - F.lag("reached", 1, 0).over(in_turn))
+    *parent, name = path
+    siblings = running(
+        children.withColumn("runs_out", F.try_divide("capacity", "weight")),
+        ["runs_out", name],
+        parent,
+        earlier_capacity=sum_before("capacity"),
+        later_weight=sum_after("weight"),
+        later_siblings=sum_after(F.lit(1)),
+    ).fillna(0)
+
+    def beside(per_parent: DataFrame) -> DataFrame:
+        sized = with_known_size(per_parent, "parents")
+        return balanced_join(siblings, sized, parent, "inner", spread_by=name)
+
+    guess = F.expr("try_divide(budget - earlier_capacity, weight + later_weight)")
+    levels = (
+        beside(parents.select(*parent, F.col("quota").alias("budget")))
+        .groupBy(*parent, "budget")
+        .agg(F.max(guess).alias("per_weight"))
+    )
+    share = F.floor(F.least("capacity", F.col("per_weight") * F.col("weight")))
+    spares = (
+        beside(levels)
+        .groupBy(*parent, "budget", "per_weight")
+        .agg((F.least("budget", F.sum("capacity")) - F.sum(share)).alias("spare"))
     )
+    gets_spare = F.col("later_siblings") < F.col("spare")
+    return beside(store(spares, "spares")).withColumn("quota", share + gets_spare.cast("long"))
 
 
 def mix_documents(

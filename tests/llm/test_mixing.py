@@ -62,6 +62,17 @@ def test_rounding_keeps_a_huge_budget_exact(spark):
     assert all(0 <= quota <= leaf[-1] for quota, leaf in zip(found, sorted(leaves)))
 
 
+def test_a_language_may_have_very_many_sources(spark, as_if_large):
+    supplies = [1 + n * 7919 % 1000 for n in range(200_000)]
+    leaves = [("web", "en", f"host{n:06}", supply) for n, supply in enumerate(supplies)]
+    shares = [min(supply, 300) for supply in supplies]
+    found = quotas(spark, leaves, Mixture(sum(shares) + 54_321))
+    by_supply = sorted(range(len(leaves)), key=supplies.__getitem__)
+    for n in by_supply[-54_321:]:
+        shares[n] += 1
+    assert found == shares
+
+
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, as_if_large, library_ids):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(n, 5 + n % 40) for n in range(600))]
     rows = [
