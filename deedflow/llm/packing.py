@@ -1,8 +1,9 @@
 """Packing documents into training sequences that are full and cost about the same to train on.
 
 With attention confined to each piece of a sequence, a long piece costs more than several short ones
-of the same total length. Documents are dealt into pools by a hash of their ids. In each pool the
-pieces go, longest first, to the cheapest sequence that still has room for them.
+of the same total length. Documents are dealt into pools by a hash of id and text, which also spreads
+rows that lack or share an id. In each pool the pieces go, longest first, to the cheapest sequence
+that still has room for them.
 """
 
 import math
@@ -117,7 +118,7 @@ def pack_documents(
     size = texts.agg(F.sum(F.octet_length("text").cast("long") + _BYTES_PER_DOCUMENT)).first()[0]
     pools = math.ceil((size or 1) / pool_bytes)
     pooled = (
-        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
+        texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
         .repartitionById(min(pools, shuffle_partitions(documents.sparkSession)), "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
     )

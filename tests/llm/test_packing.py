@@ -82,6 +82,13 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, library_i
     assert all(sorted(found[doc_id]) == sorted(own) for doc_id, own in expected.items())
 
 
+def test_rows_that_lack_or_share_an_id_are_spread_over_tasks(spark, as_if_large):
+    given = documents(spark, [([None, 7][n % 2], prose(n, 40)) for n in range(400)])
+    pieces = describe_pieces(pack_documents(given, pool_bytes=5000))
+    per_task = Counter(values(pieces.selectExpr("spark_partition_id() AS task"), "task"))
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 def test_a_power_of_two_is_not_padded_and_no_documents_give_no_sequences(spark):
     assert list(map(len, values(pack_documents(documents(spark, ["a b c"])), "ids"))) == [4 * 4]
     assert pack_documents(documents(spark, [])).isEmpty()
