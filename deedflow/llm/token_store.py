@@ -30,6 +30,10 @@ _SHARD = """
 _INDEX = "part int, part_start long"
 _DOCUMENT = "doc_id long, start long, n_tokens long, ids binary"
 
+# Rows that lack or share an id are divided among tasks by so much of their texts. Spark gathers a
+# sample of such boundaries, so they must be short.
+_BOUNDARY_CHARS = 32
+
 # Writing a store needs much time and little memory, so its workers remember more words than usual.
 _MEMO_BYTES = 128 << 20
 
@@ -57,7 +61,11 @@ def write_token_store(
     stored, ordered by their texts, and rows without one come last. Further columns are ignored.
     """
     by_id = F.asc_nulls_last("doc_id")
-    ordered = ids_and_texts(documents).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = (
+        ids_and_texts(documents)
+        .repartitionByRange(by_id, F.substring("text", 1, _BOUNDARY_CHARS))
+        .sortWithinPartitions(by_id, "text")
+    )
     path = tokenizer_file(tokenizer_path)
 
     def shards_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:

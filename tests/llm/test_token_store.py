@@ -93,6 +93,15 @@ def test_odd_rows_come_back_whole_and_by_range(spark, as_if_large, tmp_path, lib
         assert read_back(some) == [row for row in expected[:-1] if low <= row[0] <= high]
 
 
+def test_rows_that_lack_or_share_an_id_are_spread(spark, as_if_large, tmp_path, library_ids):
+    rows = [(doc_id, prose(n, 20)) for doc_id in (7, None) for n in range(200)]
+    write_token_store(documents(spark, rows), str(tmp_path), end_id=2)
+    in_order = sorted(rows, key=lambda row: (row[0] is None, row[1]))
+    assert read_back(read_token_store(spark, str(tmp_path))) == laid_out(in_order, library_ids)
+    shards = spark.read.parquet(f"{tmp_path}/shards").selectExpr("size(doc_ids) AS n_documents")
+    assert max(values(shards, "n_documents")) < len(rows) / 4
+
+
 def test_a_store_without_documents(spark, tmp_path):
     write_token_store(documents(spark, []), str(tmp_path), end_id=2)
     assert read_token_store(spark, str(tmp_path)).isEmpty()
