stream_join_houses_to_owners: join houses in bundles per owner

Symptom: The stream join took 3,683 CPU seconds per GB on 2.6 million houses.
Evidence: Its join stages used 130 of about 140 CPU seconds, and a profile shows RocksDB reads and writes. The state took a row per house, and 16 per person to spread large owners.
Fix: Bundle each owner's house ids per Arrow batch before the join, store each name once, and spread matched bundles over all tasks before unpacking them. The state layout changes, so a job begun earlier needs a new location.
Effect: at 1 GB of input CPU 1925 -> 1106 s, shuffle 2.19 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11598 -> 3011 s, shuffle 12.87 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 6.63 -> 6.63 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2145 -> 1089 s, shuffle 1.98 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], by: str) -> DataFrame:
@@ -40,6 +41,22 @@ def thin_out_copies(rows: DataFrame, key: Sequence[str], newest_by: str | None =
     return rows.mapInArrow(thinned, rows.schema)
 
 
+def bundle_per_key(rows: DataFrame, key: str, value: str, bundle: str) -> DataFrame:
+    """Gather each key's values in the array ``bundle``, without shuffle or state.
+
+    Spark cannot group a stream ahead of a join unless it has a watermark. This leaves a row per key
+    and Arrow batch, so no array is longer than such a batch, however common its key is.
+    """
+
+    def bundled(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            lists = pa.table(chunk).group_by(key, use_threads=False).aggregate([(value, "list")])
+            yield from pa.table({key: lists[key], bundle: lists[f"{value}_list"]}).to_batches()
+
+    schema = StructType([rows.schema[key]]).add(bundle, ArrayType(rows.schema[value].dataType))
+    return rows.select(key, value).mapInArrow(bundled, schema)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from deedflow.operators.keys import latest_per_key
+from deedflow.operators.keys import bundle_per_key, latest_per_key
 from deedflow.register.houses import is_complete_house
 from deedflow.register.persons import owner_names
 from deedflow.schemas import schema_of
@@ -20,25 +20,22 @@ OWNED_HOUSES = schema_of(
 class OwnerMatches(KeyedJob):
     """Joins complete houses to persons, whichever arrives first and however much earlier.
 
-    Both sides stay in Spark's state store, where an arrival looks up only its own key. One owner
-    may hold a third of all houses, so each owner's houses are dealt over ``salts`` keys and the
-    name is stored under all of them. That number must stay the same when the job is resumed.
+    Both sides stay in Spark's state store, where an arrival looks up only its own key. Each row
+    costs several reads and writes there, so an owner's houses enter the join in bundles. Even an
+    owner of a third of all houses then brings only one row for some thousands of them.
     """
 
     output_mode = "append"
     schema, key = OWNED_HOUSES, ("id",)
 
-    def __init__(self, spark: SparkSession, location: str, salts: int = 16):
-        super().__init__(spark, location)
-        self.salts = salts
-
     def changes(self, houses: DataFrame, persons: DataFrame) -> DataFrame:
         """Each house as waiting when it arrives, and as matched once its owner has."""
         owned = houses.where(is_complete_house()).select("id", F.col("owner_id").alias("person_id"))
-        dealt = owned.withColumn("salt", F.pmod(F.hash("id"), F.lit(self.salts)))
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        names = owner_names(persons).withColumn("salt", every_salt)
-        matched = dealt.join(names, ["person_id", "salt"]).drop("salt")
+        bundles = bundle_per_key(owned, "person_id", "id", "ids")
+        named = bundles.join(owner_names(persons), "person_id")
+        # A large owner's bundles are spread over all tasks before they become single houses again.
+        spread = named.repartition(F.col("ids")[0])
+        matched = spread.select(F.explode("ids").alias("id"), "person_id", "owner_full_name")
         return matched.withColumn("status", F.lit("matched")).unionByName(
             owned.withColumn("status", F.lit("waiting")), allowMissingColumns=True
         )

@@ -19,7 +19,7 @@ from deedflow.operators.claims import refused_claimants
 from deedflow.operators.components import connected_components
 from deedflow.operators.conform import conform
 from deedflow.operators.joins import balanced_join, with_known_size
-from deedflow.operators.keys import thin_out_copies, top_per_key
+from deedflow.operators.keys import bundle_per_key, thin_out_copies, top_per_key
 from deedflow.operators.near_matches import pairs_within_one_edit
 from deedflow.operators.ordering import (
     max_before,
@@ -213,6 +213,16 @@ def test_thinning_keeps_every_key_and_few_copies(skewed):
     assert max(kept.values()) <= 3 + rows.rdd.getNumPartitions()
 
 
+def test_bundles_keep_every_value_and_stay_short(spark):
+    pairs = [(2**62 + 1, number) for number in range(2000)] + [(None, 1), (None, 1), (2, None)]
+    rows = small_frame(spark, pairs, schema_of(key=LongType(), id=LongType())).coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        bundles = bundle_per_key(rows, "key", "id", "ids")
+        assert values(bundles, F.size("ids")) == [1, 2, 500, 500, 500, 500]
+        assert values(bundles, "key", F.explode("ids")) == values(rows, "key", "id")
+        assert bundle_per_key(rows.limit(0), "key", "id", "ids").isEmpty()
+
+
 def test_components_of_a_long_chain_a_large_star_and_random_edges(spark):
     chance = random.Random(5)
     chain = chance.sample(range(300), 300)

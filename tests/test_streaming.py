@@ -38,7 +38,8 @@ class Inboxes:
         for table, rows in zip(self.tables, deliveries, strict=True):
             table.append(frame(spark, table.schema, rows))
         streams = [Inbox(spark, t.location, t.schema, 100) for t in self.tables]
-        self.job.start(*streams).awaitTermination()
+        self.last_run = self.job.start(*streams)
+        self.last_run.awaitTermination()
         return self.job.result()
 
 
@@ -180,6 +181,28 @@ def test_a_house_waits_until_its_owner_arrives(spark, tmp_path):
     assert values(matched, "status", "owner_full_name") == [("matched", "Ada Stone1")]
 
 
+def test_the_join_remembers_a_name_once_and_a_large_owners_houses_in_few_rows(spark, tmp_path):
+    inboxes = Inboxes(matches.OwnerMatches(spark, str(tmp_path)), HOUSES, PERSONS)
+    found = inboxes.deliver(map(house, range(3000)), map(person, range(100)))
+    assert values(found, "id", "status") == [(number, "matched") for number in range(3000)]
+    (join,) = inboxes.last_run.lastProgress.stateOperators
+    assert 100 < join.numRowsTotal <= 100 + len(inboxes.tables[0].read().inputFiles())
+
+
+def test_the_join_takes_repeated_ids_and_missing_values(spark, tmp_path):
+    inboxes = Inboxes(matches.OwnerMatches(spark, str(tmp_path)), HOUSES, PERSONS)
+    assert inboxes.deliver([house(None), house(9, owner_id=None)], []).isEmpty()
+    repeated = [house(1), house(1), house(2), house(2, owner_id=7)]
+    inboxes.deliver([*repeated, house(3, owner_id=2)], [person(1), person(1), person(7, id=None)])
+    found = inboxes.deliver([house(1), house(4, owner_id=7)], [person(2, f_name=None, l_name=None)])
+    assert values(found, *matches.OWNED_HOUSES.names) == [
+        (1, 1, "matched", "Ada Stone1"),
+        (2, 1, "matched", "Ada Stone1"),
+        (3, 2, "matched", ""),
+        (4, 7, "waiting", None),
+    ]
+
+
 def test_a_late_house_joins_two_sessions(spark, tmp_path):
     def after(seconds):
         return house(seconds, time_stamp=NOON + timedelta(seconds=seconds))
